@@ -1,0 +1 @@
+"""Find where the raw tables break the database's rules or contradict each other."""

@@ -1,0 +1 @@
+"""The normalised database of 25 tables: its rules, and the ways into and out of it."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railmill.functions.amounts import TOTAL
 from railmill.functions.lists import first_entry_per
+from railmill.operators.combining import spread
 
 MAX_SEATS_PER_COACH = 100
 
@@ -37,13 +38,16 @@ def seat_price() -> Column:
 
 
 def seats(coach_rows: DataFrame) -> DataFrame:
-    """Each numbered seat of the given coaches, with its berth type."""
+    """Each numbered seat of the given coaches, with its berth type.
+
+    A coach becomes up to a hundred rows, so the coaches are first spread over all tasks.
+    """
     layouts = (
         F.when(F.col("coach_type") == coach_type, F.lit(layout))
         for coach_type, layout in BERTH_LAYOUTS.items()
     )
     numbered = (
-        coach_rows.where(F.col("total_seats") > 0)
+        spread(coach_rows.where(F.col("total_seats") > 0), "train_id", "coach_code")
         .withColumn("layout", F.coalesce(*layouts, F.lit(DEFAULT_BERTH_LAYOUT)))
         .withColumn("number", F.explode(F.sequence(F.lit(1), seat_count())))
     )

@@ -39,6 +39,15 @@ def plus_seconds(moment: Column, seconds: Column) -> Column:
     return moment + F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def microseconds_since(start: datetime, moment: Column) -> Column:
+    """A timestamp as a whole number; :func:`plus_microseconds` turns it back."""
+    return ((moment - timestamp(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def plus_microseconds(start: datetime, microseconds: Column) -> Column:
+    return timestamp(start) + F.expr("INTERVAL 1 MICROSECOND") * microseconds
+
+
 def start_of_hour(moment: Column) -> Column:
     """A timestamp cut down to the full hour; ``date_trunc`` would pass through a time zone."""
     midnight = moment.cast("date").cast("timestamp_ntz")

@@ -1,0 +1,9 @@
+"""Predictions that are learned from the past and scored with a stored model.
+
+Each job trains on what lies before ``train_before``, stores the model in ``output_dir`` and
+scores the rest with what it reads back. With ``retrain=False`` it scores with the stored model.
+"""
+
+from datetime import datetime
+
+DEFAULT_TRAIN_BEFORE = datetime(2026, 4, 13)

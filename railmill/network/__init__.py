@@ -1,0 +1 @@
+"""Questions that follow chains of links of any length."""

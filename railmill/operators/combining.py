@@ -16,17 +16,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def count_rows(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per frame, also for an empty one: its name in ``label``, and ``row_count``."""
-    spark = next(iter(frames.values())).sparkSession
-    zeros = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(frames))).alias(label), F.lit(0).alias("row_count")
+def sum_per_label(figures: DataFrame, label: str, labels: Iterable[str]) -> DataFrame:
+    """Sum all other columns per ``label``, with zeros for those ``labels`` that have no rows."""
+    measures = [column for column in figures.columns if column != label]
+    zeros = figures.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(labels))).alias(label), *(F.lit(0).alias(name) for name in measures)
     )
+    sums = (F.sum(name).alias(name) for name in measures)
+    return figures.unionByName(zeros).groupBy(label).agg(*sums)
+
+
+def count_rows(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
+    """One row per frame, also for an empty one, with its name and its number of rows."""
     ones = (
-        rows.select(F.lit(name).alias(label), F.lit(1).alias("row_count"))
+        rows.select(F.lit(name).alias(label), F.lit(1).alias(count))
         for name, rows in frames.items()
     )
-    return union_all([zeros, *ones]).groupBy(label).agg(F.sum("row_count").alias("row_count"))
+    return sum_per_label(union_all(ones), label, frames)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are few, but each cause a lot of work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def run_each(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -34,10 +34,20 @@ def flag_known(rows: DataFrame, flag: str, on: Sequence[str], keys: DataFrame) -
     return join_skewed(rows, known, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def with_group_values(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group; they are null where a group column is null.
+def flag_outranked(
+    rows: DataFrame, flag: str, on: Sequence[str], rank: str, claims: DataFrame
+) -> DataFrame:
+    """Add a boolean that tells whether one of ``claims`` has the same values and a smaller rank.
 
-    A window would bring each group into one task. Here a group is reduced where its rows lie,
-    and only the result is joined back.
+    The claims must include the rows that compete. A window would bring all claims on one value
+    into one task. Here they are reduced where they lie, and only the winners of contested values
+    are joined back. Nulls are never contested.
     """
-    return join_skewed(rows, rows.groupBy(*group).agg(*aggregates), group, "left")
+    winners = (
+        claims.groupBy(*on)
+        .agg(F.min(rank).alias("_winner"), F.count("*").alias("_claims"))
+        .where(F.col("_claims") > 1)
+        .drop("_claims")
+    )
+    outranked = F.coalesce(F.col("_winner") < F.col(rank), F.lit(False))
+    return join_skewed(rows, winners, on, "left").withColumn(flag, outranked).drop("_winner")

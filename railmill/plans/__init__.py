@@ -1,0 +1 @@
+"""Runs of many steps that publish one folder per result and resume where they were stopped."""

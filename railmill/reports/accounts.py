@@ -1,5 +1,6 @@
 """User accounts and the booking habits that deserve a second look."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,17 @@ from railmill.sources.railway import Source, open_railway
 PROFILE = ("user_id", "user_name", "email", "dob", "address", "phone")
 
 
-def find_profiles(spark: SparkSession, source: Source, *, requests: DataFrame) -> DataFrame:
-    """Answer a table of profile requests with the accounts that match by id or by email.
+def user_profile_lookup(
+    spark: SparkSession, source: Source, *, requests: DataFrame | Iterable[tuple] = ()
+) -> DataFrame:
+    """Answer a batch of profile requests with the accounts that match by id or by email.
 
-    ``requests`` has the columns ``request_id``, ``user_id`` and ``email``; a null matches
+    ``requests`` is a table or list of ``request_id``, ``user_id`` and ``email``; a null matches
     nothing. Ids and emails are stacked into one column, so that a single equi-join does what
     an "or" of two conditions would do with a nested loop.
     """
+    if not isinstance(requests, DataFrame):
+        requests = spark.createDataFrame(requests, "request_id string, user_id string, email string")
     profiles = open_railway(spark, source).rows("registered_users", *PROFILE)
     handles = F.posexplode(F.array("user_id", "email")).alias("handle_kind", "handle")
     return (

@@ -46,6 +46,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, new_location = _locate(spark, new_path)
     if system.exists(new_location):
         raise FileExistsError(f"{new_path} was written by another run")
+    system.mkdirs(new_location.getParent())
     if not system.rename(location, new_location):
         raise OSError(f"could not rename {path} to {new_path}")
     # If another run took the name in the meantime, Hadoop moves the folder into that run's.
@@ -55,10 +56,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new hidden folder in ``parent``, and remove that folder after the block."""
+    """Yield a new hidden path in ``parent``, and afterwards remove what was written there."""
     folder = f"{parent}/_work-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
-    system.mkdirs(location)
     try:
         yield folder
     finally:

@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railmill.operators.combining import run_each
 from railmill.sources.schemas import FEEDS, RAW_TABLES
 
 
@@ -38,8 +39,9 @@ class Railway(ABC):
 
     def verify(self, *names: str) -> None:
         """Fail unless the named tables, or all of them, have their declared schemas."""
-        for name in names or RAW_TABLES:
-            RAW_TABLES[name].verify(self._as_found(name))
+        names = names or tuple(RAW_TABLES)
+        for name, found in zip(names, run_each(self.spark, self._as_found, names), strict=True):
+            RAW_TABLES[name].verify(found)
 
     def _as_found(self, name: str) -> DataFrame:
         return self.delivered(name)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def casts(self) -> list[Column]:
+        """The expressions that pick this table's columns, in their declared types."""
+        return [F.col(column).cast(kind) for column, kind in self.types.items()]
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets Catalyst drop joins against it."""
         nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items())

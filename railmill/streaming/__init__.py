@@ -1,0 +1,11 @@
+"""Structured Streaming jobs that keep stored tables current as feed files arrive.
+
+Feed rows come days late and more than once, and all of them must count exactly once. No
+watermark allows that, and state without one would grow for ever. So the jobs keep what they
+have seen in tables stored by day. A micro-batch reads only the days that its rows fall on and
+writes only what changed, in one step, so replaying it changes nothing.
+
+Each job takes ``output_dir``, which also holds its checkpoint; ``files_per_batch``, which limits
+the size of a micro-batch; and ``every``. Without ``every`` it works off the files that are there
+and returns the table. With an interval such as "1 minute" it runs until it is stopped.
+"""
