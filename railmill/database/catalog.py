@@ -1,6 +1,7 @@
 """The 25 tables of the railway database, with their keys, text lengths and value ranges.
 
-Columns are named as in the raw tables. Times of day and durations are whole seconds.
+Columns are named as in the raw tables. Times of day and durations are whole seconds. The raw
+tables say nothing about headquarters or the heads of departments, so only an import fills those.
 """
 
 from itertools import groupby
@@ -51,10 +52,24 @@ _MONEY = Field("decimal(12,2)", at_least=0)
 _DISTANCE = Field("decimal(10,2)", at_least=0)
 _MULTIPLIER = Field("decimal(6,2)", above=0)
 
-ZONE = _declare("zone", {"zone_id": _ID, "zone_name": _text(100, unique=True)})
+ZONE = _declare(
+    "zone",
+    {
+        "zone_id": _ID,
+        "zone_name": _text(100, unique=True),
+        "zone_headquarters": _text(100, required=False),
+    },
+)
 
 DIVISION = _declare(
-    "division", {"division_id": _ID, "zone_id": _ID, "division_name": _text(100)}, _needs(ZONE)
+    "division",
+    {
+        "division_id": _ID,
+        "zone_id": _ID,
+        "division_name": _text(100),
+        "division_headquarters": _text(100, required=False),
+    },
+    _needs(ZONE),
 )
 
 STATION = _declare(
@@ -152,7 +167,15 @@ SEAT = _declare(
     key=("train_id", "coach_code", "seat_number"),
 )
 
-DEPARTMENT = _declare("department", {"dept_id": _ID, "dept_name": _text(100, unique=True)})
+DEPARTMENT = _declare(
+    "department",
+    {
+        "dept_id": _ID,
+        "dept_name": _text(100, unique=True),
+        "description": _text(required=False),
+        "head_officer_title": _text(100, required=False),
+    },
+)
 
 STAFF = _declare(
     "staff",

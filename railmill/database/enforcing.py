@@ -24,17 +24,20 @@ def judge(rows: DataFrame, relation: Relation, parents: Store, work_folder: str)
     Values are checked first, then foreign keys against the stored ``parents``, and then the key
     and the unique columns. Only rows that are sound so far compete for a value, so a refused
     row never displaces a good one. Rows are ranked by ``precedence`` if they have it, and
-    otherwise their keys must be distinct and the smallest wins.
+    otherwise their keys must be distinct and the smallest wins. Rows may come marked as
+    ``malformed``.
     """
     contests = [(name,) for name, rules in relation.fields.items() if rules.unique]
     if "precedence" in rows.columns:
-        rows = rows.groupBy(relation.columns).agg(F.min("precedence").alias("precedence"))
+        content = rows.drop("precedence").columns
+        rows = rows.groupBy(content).agg(F.min("precedence").alias("precedence"))
         contests.insert(0, relation.key)
     elif contests:
         rows = rows.withColumn("precedence", F.struct(*relation.key))
 
     kept = rows.columns
-    broken = _broken_value_rules(relation)
+    broken = {"malformed": F.col("malformed")} if "malformed" in kept else {}
+    broken |= _broken_value_rules(relation)
     for link in relation.foreign_keys:
         flag = f"known_{_link_name(link)}"
         rows = flag_known(rows, flag, link.columns, _parent_keys(parents, link.parent))

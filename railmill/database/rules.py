@@ -73,10 +73,14 @@ class Relation(Table):
 
     @cached_property
     def quarantine(self) -> Table:
-        """Where refused rows are kept with their ``outcome``, without secret columns."""
-        shown = {name: rules.kind for name, rules in self.fields.items() if not rules.secret}
-        types = shown | {"outcome": "string"}
-        return Table(f"{self.name}_quarantine", types, (*self.key, "outcome"), self.event_time)
+        """Where refused rows are kept with their ``outcome``, without secret columns.
+
+        Refused rows may share a key, so they are told apart by all that was delivered of them.
+        """
+        shown = {name: rules for name, rules in self.fields.items() if not rules.secret}
+        types = {name: rules.kind for name, rules in shown.items()} | {"outcome": "string"}
+        identity = (*(name for name, rules in shown.items() if not rules.defaulted), "outcome")
+        return Table(f"{self.name}_quarantine", types, identity, self.event_time)
 
     def out_of_bounds(self, *columns: str) -> Column:
         """Whether one of the columns is out of its range or too long."""

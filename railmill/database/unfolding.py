@@ -13,7 +13,7 @@ from railmill.operators.ranking import first_per_key, last_per_key
 from railmill.sources.railway import Railway
 
 # Tables with one row per row of a raw table.
-_ROW_FOR_ROW = {
+ROW_FOR_ROW = {
     catalog.STATION: "stations",
     catalog.ROUTE: "routes",
     catalog.TRAIN: "trains",
@@ -39,7 +39,7 @@ _PARENTS = {
 
 # Children that a raw table holds in a list, and the duties that staff holds in a struct.
 _LISTS = {catalog.ROUTE_STATION: ("routes", "stops"), catalog.COACH: ("trains", "coaches")}
-_DUTIES = {catalog.TICKET_CHECKER: "checker", catalog.DRIVER: "driver", catalog.GUARD: "guard"}
+DUTIES = {catalog.TICKET_CHECKER: "checker", catalog.DRIVER: "driver", catalog.GUARD: "guard"}
 
 
 def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataFrame:
@@ -49,8 +49,8 @@ def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataF
     descriptions: the smallest source id or the first list entry comes first. Status reports
     come as delivered. Seats are not in the raw tables; they follow from the stored coaches.
     """
-    if relation in _ROW_FOR_ROW:
-        rows = railway.rows(_ROW_FOR_ROW[relation], *relation.columns)
+    if relation in ROW_FOR_ROW:
+        rows = railway.rows(ROW_FOR_ROW[relation], *relation.columns)
     elif relation in _PARENTS:
         children = railway.rows(_PARENTS[relation])
         rows = children.withColumn("precedence", F.col(children.columns[0]))
@@ -62,8 +62,8 @@ def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataF
         table, entries = _LISTS[relation]
         listed = F.posexplode(entries).alias("precedence", "entry")
         rows = railway.rows(table).select("*", listed).select("*", "entry.*")
-    elif relation in _DUTIES:
-        duty = _DUTIES[relation]
+    elif relation in DUTIES:
+        duty = DUTIES[relation]
         rows = railway.rows("staff").where(F.col(duty).isNotNull()).select("staff_id", f"{duty}.*")
     elif relation is catalog.MAINTENANCE_STAFF:
         rows = railway.rows("maintenance_records", "staff_ids")
@@ -72,8 +72,9 @@ def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataF
         rows = railway.delivered("live_train_status")
     else:
         raise ValueError(f"the raw tables do not hold {relation.name}")
+    rows = rows.withColumns({name: F.lit(None) for name in relation.types if name not in rows.columns})
     ranking = ["precedence"] if "precedence" in rows.columns else []
-    return relation.with_defaults(rows.select(*relation.columns, *ranking), now)
+    return relation.with_defaults(rows.select(*relation.casts(), *ranking), now)
 
 
 def normalised_rows(railway: Railway, relation: Relation, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -9,14 +9,12 @@ from railmill.sources.railway import Railway
 
 def divisions(railway: Railway) -> DataFrame:
     """Each division with its name and zone, as its smallest station id states them."""
-    stations = railway.rows("stations", "division_id", "division_name", "zone_id", "zone_name")
-    return first_per_key(stations, ["division_id"], "station_id").drop("station_id")
+    return _areas(railway, "division_id", "division_name", "zone_id", "zone_name")
 
 
 def zones(railway: Railway) -> DataFrame:
     """Each zone with its name, as its smallest station id states it."""
-    stations = railway.rows("stations", "zone_id", "zone_name")
-    return first_per_key(stations, ["zone_id"], "station_id").drop("station_id")
+    return _areas(railway, "zone_id", "zone_name")
 
 
 def join_station(rows: DataFrame, railway: Railway, id_column: str, **attributes: str) -> DataFrame:
@@ -30,3 +28,8 @@ def join_station(rows: DataFrame, railway: Railway, id_column: str, **attributes
     )
     located = rows.withColumn("_station_id", F.col(id_column)).drop(*attributes)
     return located.join(stations, "_station_id").drop("_station_id")
+
+
+def _areas(railway: Railway, key: str, *attributes: str) -> DataFrame:
+    stations = railway.padded("stations").dropna(subset=key).select("station_id", key, *attributes)
+    return first_per_key(stations, [key], "station_id").drop("station_id")

@@ -5,8 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from railmill.functions.times import timestamp
+from pyspark.sql.types import StructField
 
 Wanted = DataFrame | Iterable | None
 
@@ -25,17 +24,19 @@ def narrow(rows: DataFrame, wanted: Wanted, *columns: str) -> DataFrame:
 
     keys = [wanted] if isinstance(wanted, str) else list(wanted)
     if len(columns) == 1:
-        return rows.where(F.col(columns[0]).isin([_literal(key) for key in keys]))
+        keys = [(key,) for key in keys]
+    fields = [rows.schema[column] for column in columns]
+    literals = [[_literal(*pair) for pair in zip(key, fields, strict=True)] for key in keys]
 
-    # Parquet takes no filter on a struct, so each column is also narrowed on its own.
+    # Parquet takes no filter on a struct, so each column is first narrowed on its own.
     for index, column in enumerate(columns):
-        rows = narrow(rows, [key[index] for key in keys], column)
-    structs = [
-        F.struct(*(_literal(value).alias(name) for name, value in zip(columns, key, strict=True)))
-        for key in keys
-    ]
-    return rows.where(F.struct(*columns).isin(structs))
+        rows = rows.where(F.col(column).isin([key[index] for key in literals]))
+    if len(columns) > 1:
+        rows = rows.where(F.struct(*columns).isin([F.struct(*key) for key in literals]))
+    return rows
 
 
-def _literal(value: object) -> Column:
-    return timestamp(value) if isinstance(value, datetime) else F.lit(value)
+def _literal(value: object, field: StructField) -> Column:
+    # As text, a timestamp does not pass through the machine's time zone.
+    plain = value.isoformat() if isinstance(value, datetime) else value
+    return F.lit(plain).cast(field.dataType).alias(field.name)

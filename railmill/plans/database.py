@@ -1,4 +1,4 @@
-"""Build the normalised database from the raw tables.
+"""Build the normalised database from the raw tables or from CSV exports, and export it.
 
 Tables are written level by level, parents before children, and those of one level at the same
 time. Each becomes visible as ``<output_dir>/<table>`` only when it is complete, and a rerun
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
 from railmill.database.enforcing import LOADED, judge
+from railmill.database.exports import read_export
+from railmill.database.folding import DatabaseRailway
 from railmill.database.rules import Relation
 from railmill.database.unfolding import candidate_rows, normalised_rows
 from railmill.entities.stock import seats
+from railmill.functions.rows import fingerprint
 from railmill.operators.combining import count_rows, run_each
 from railmill.plans.resuming import claim_output
 from railmill.sources import files
 from railmill.sources.railway import Source, open_railway
 from railmill.sources.store import Folder, Store, write_table
+from railmill.sources.text import write_csv
 
 
 def database_build(
@@ -44,7 +48,8 @@ def database_build(
         with files.publishing(spark, store.folder, relation.name) as draft:
             write_table(relation, rows, draft)
 
-    store = _write_missing(spark, claim_output(railway, output_dir, "database_build", now), build)
+    folder = claim_output(spark, output_dir, "database_build", railway.origin, now)
+    store = _write_missing(spark, folder, build)
     written = {name: store.read(relation) for name, relation in catalog.RELATIONS.items()}
     return count_rows(written, "table_name")
 
@@ -61,24 +66,63 @@ def constrained_database_load(
     railway = open_railway(spark, source)
     railway.verify()
 
-    def load(store: Store, relation: Relation) -> None:
+    def candidates(store: Store, relation: Relation) -> DataFrame:
         if relation is catalog.SEAT:
-            rows = seats(store.read(catalog.COACH))
-        else:
-            rows = candidate_rows(railway, relation, now)
-        with files.temporary_folder(spark, store.folder) as work:
-            _publish_judged(store, relation, judge(rows, relation, store, work), f"{work}/judged")
+            return seats(store.read(catalog.COACH))
+        return candidate_rows(railway, relation, now)
+
+    folder = claim_output(spark, output_dir, "constrained_database_load", railway.origin, now)
+    return _load_under_rules(spark, folder, candidates)
+
+
+def database_import(
+    spark: SparkSession, source: str, *, output_dir: Folder = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Move in from a SQL database: load one ``<table>.csv`` per table under every declared rule.
+
+    Each may be a file or a folder of files, as written by ``COPY ... WITH (FORMAT csv, HEADER)``
+    or by ``database_export``. Bad rows are quarantined as in ``constrained_database_load``.
+    """
+
+    def candidates(_store: Store, relation: Relation) -> DataFrame:
+        rows = read_export(spark, f"{source}/{relation.name}.csv", relation)
+        # Files have no order, so of rows that differ under one key the content picks a winner.
+        return relation.with_defaults(rows, now).withColumn("precedence", fingerprint(relation))
+
+    folder = claim_output(spark, output_dir, "database_import", source, now)
+    return _load_under_rules(spark, folder, candidates)
+
+
+def database_export(spark: SparkSession, source: str, *, output_dir: Folder = None) -> DataFrame:
+    """Write each table of the database at ``source`` as ``<table>.csv``, and count its rows."""
+    store = DatabaseRailway(spark, source).store
+    folder = claim_output(spark, output_dir, "database_export", store.folder, store.version)
+    tables = {name: store.read(relation) for name, relation in catalog.RELATIONS.items()}
+
+    def export(name: str) -> None:
+        with files.publishing(spark, folder, f"{name}.csv") as draft:
+            write_csv(tables[name], draft)
+
+    finished = files.names_in(spark, folder)
+    run_each(spark, export, [name for name in tables if f"{name}.csv" not in finished])
+    return count_rows(tables, "table_name")
+
+
+def _load_under_rules(
+    spark: SparkSession, folder: str, candidates: Callable[[Store, Relation], DataFrame]
+) -> DataFrame:
+    def load(store: Store, relation: Relation) -> None:
+        with files.temporary_folder(spark, folder) as work:
+            judged = judge(candidates(store, relation), relation, store, work)
+            _publish_judged(store, relation, judged, f"{work}/judged")
 
-    folder = claim_output(railway, output_dir, "constrained_database_load", now)
     store = _write_missing(spark, folder, load)
     loaded, refused = {}, {}
     for name, relation in catalog.RELATIONS.items():
         loaded[name] = store.read(relation)
         refused[name] = spark.read.schema(relation.ddl).parquet(f"{folder}/quarantine/{name}")
-    return (
-        count_rows(loaded, "table_name", "loaded_rows")
-        .join(count_rows(refused, "table_name", "quarantined_rows"), "table_name")
-        .orderBy("table_name")
+    return count_rows(loaded, "table_name", "loaded_rows").join(
+        count_rows(refused, "table_name", "quarantined_rows"), "table_name"
     )
 
 

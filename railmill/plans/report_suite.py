@@ -109,7 +109,7 @@ def report_suite_run(
         raise ValueError(f"expected names of standard reports, got {unknown or 'none'}")
     railway = open_railway(spark, source)
     railway.verify()
-    folder = claim_output(railway, output_dir, "report_suite_run", now)
+    folder = claim_output(spark, output_dir, "report_suite_run", railway.origin, now)
     finished = files.names_in(spark, folder)
     pending = [name for name in names if name not in finished]
 

@@ -1,20 +1,19 @@
 """Make sure that a resumed run continues the work that was begun, and no other."""
 
 import json
-from datetime import datetime
+
+from pyspark.sql import SparkSession
 
 from railmill.sources import files
-from railmill.sources.railway import Railway
 from railmill.sources.store import Folder, output_folder
 
 
-def claim_output(railway: Railway, output_dir: Folder, job: str, now: datetime) -> str:
+def claim_output(spark: SparkSession, output_dir: Folder, job: str, *inputs: object) -> str:
     """Record in the output folder what it is built from, or check that this is unchanged.
 
     Finished results are kept on a rerun, so another input or time would silently mix two runs.
     """
-    spark, folder = railway.spark, output_folder(railway.spark, output_dir)
-    wanted = {"job": job, "input": railway.origin, "now": now.isoformat()}
+    folder, wanted = output_folder(spark, output_dir), [job, *map(str, inputs)]
     if not files.exists(spark, f"{folder}/_run"):
         with files.publishing(spark, folder, "_run") as draft:
             files.write_text(spark, f"{draft}/settings.json", json.dumps(wanted))

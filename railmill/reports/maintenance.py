@@ -39,8 +39,10 @@ def train_maintenance_age(
         otherwise=f"OLDER_THAN_{period}",
     )
     return (
-        _serviced_trains(railway, now)
-        .select("train_id", "train_name", last.alias("last_maintenance"), status.alias("maintenance_status"))
+        railway.rows("trains", "train_name")
+        .join(_last_services(railway, now), "train_id", "left")
+        .withColumn("maintenance_status", status)
+        .withColumnRenamed("last_service_date", "last_maintenance")
         .orderBy("train_id")
     )
 
@@ -134,20 +136,21 @@ def runs_under_open_maintenance(
     )
 
 
-def _serviced_trains(railway: Railway, now: datetime) -> DataFrame:
-    """Each train with the date of its latest maintenance record of any type or status."""
-    serviced = (
+def _last_services(railway: Railway, now: datetime) -> DataFrame:
+    """Per train, the date of its latest maintenance record of any type or status."""
+    return (
         railway.delivered("maintenance_records")
         .groupBy("train_id")
         .agg(F.max(date_or_today("maintenance_date", now)).alias("last_service_date"))
     )
-    return railway.rows("trains").join(serviced, "train_id", "left")
 
 
 def _serviced_locomotives(railway: Railway, now: datetime, *details: str) -> DataFrame:
     """Each locomotive's latest service on any of its trains, and ``details`` from the first."""
     return (
-        _serviced_trains(railway, now)
+        railway.padded("trains")
+        .dropna(subset="loco_id")
+        .join(_last_services(railway, now), "train_id", "left")
         .groupBy("loco_id")
         .agg(
             F.min(F.struct("train_id", *details)).alias("train"),

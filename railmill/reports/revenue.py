@@ -22,8 +22,7 @@ from railmill.sources.railway import Railway, Source, open_railway
 def zone_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and bookings by the zone where passengers board, highest revenue first."""
     return (
-        _zone_sales(open_railway(spark, source))
-        .select("zone_id", "zone_name", "total_revenue", "total_bookings")
+        _zone_sales(open_railway(spark, source), "total_bookings")
         .orderBy(F.desc_nulls_first("total_revenue"), "zone_id", "zone_name")
     )
 
@@ -32,8 +31,7 @@ def zone_price_per_passenger(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per passenger by the zone where passengers board, dearest first."""
     price = ratio(F.col("total_revenue"), F.col("total_passengers"))
     return (
-        _zone_sales(open_railway(spark, source))
-        .select("zone_id", "zone_name", "total_revenue", "total_passengers")
+        _zone_sales(open_railway(spark, source), "total_passengers")
         .withColumn("avg_price_per_passenger", price)
         .orderBy(F.desc_nulls_first("avg_price_per_passenger"), "zone_id", "zone_name")
     )
@@ -62,7 +60,7 @@ def top_spenders(spark: SparkSession, source: Source, *, limit: int = 10) -> Dat
     """The registered users who spent most on tickets; ties go to the smaller id."""
     railway = open_railway(spark, source)
     spenders = (
-        _sales_by(railway, "user_id")
+        _sales_by(railway, "user_id", passengers=False)
         .where(F.col("total_revenue").isNotNull())
         .join(railway.rows("registered_users", "user_name"), "user_id")
         .withColumnRenamed("total_revenue", "total_spent")
@@ -162,15 +160,16 @@ def fare_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _sales_by(railway: Railway, column: str) -> DataFrame:
+def _sales_by(railway: Railway, column: str, *, passengers: bool = True) -> DataFrame:
     """Paid tickets summed by one of their columns, before anything is joined on that column."""
+    counts = ["passenger_count"] if passengers else []
     return (
-        railway.rows("tickets", "transaction_id", "passenger_count", column)
+        railway.rows("tickets", "transaction_id", column, *counts)
         .join(railway.rows("payments", "amount"), "transaction_id")
         .groupBy(column)
         .agg(
             F.count("*").alias("total_bookings"),
-            F.sum("passenger_count").alias("total_passengers"),
+            *(F.sum(count).alias("total_passengers") for count in counts),
             total("amount").alias("total_revenue"),
         )
     )
@@ -182,16 +181,13 @@ def _train_sales(railway: Railway) -> DataFrame:
     return sales.withColumnRenamed("schedule_train_id", "train_id").join(trains, "train_id")
 
 
-def _zone_sales(railway: Railway) -> DataFrame:
-    sales = _sales_by(railway, "boarding_station")
+def _zone_sales(railway: Railway, count: str) -> DataFrame:
+    """Revenue per boarding zone, beside the ``count`` of either bookings or passengers."""
+    sales = _sales_by(railway, "boarding_station", passengers=count == "total_passengers")
     return (
         join_station(sales, railway, "boarding_station", zone_id="zone_id", zone_name="zone_name")
         .groupBy("zone_id", "zone_name")
-        .agg(
-            F.sum("total_bookings").alias("total_bookings"),
-            F.sum("total_passengers").alias("total_passengers"),
-            total("total_revenue").alias("total_revenue"),
-        )
+        .agg(total("total_revenue").alias("total_revenue"), F.sum(count).alias(count))
     )
 
 

@@ -12,13 +12,17 @@ from railmill.sources.railway import Source, open_railway
 
 
 def shed_locomotives(spark: SparkSession, source: Source, *, sheds: Wanted = None) -> DataFrame:
-    """The locomotives of each shed. If trains share one, the smallest train id describes it."""
-    trains = open_railway(spark, source).rows("trains")
+    """The locomotives of each shed; an empty shed has one row without a locomotive.
+
+    If trains share a locomotive, the smallest train id describes it.
+    """
+    trains = open_railway(spark, source).padded("trains")
     described = trains.select(
         "train_id", "loco_id", "shed.shed_id", "shed.shed_name", "shed.shed_type", "loco_class"
-    )
-    housed = first_per_key(described, ["loco_id"], "train_id").where(F.col("shed_id").isNotNull())
-    return narrow(housed, sheds, "shed_id").drop("train_id").orderBy("shed_id", "loco_id")
+    ).withColumn("empty_shed", F.when(F.col("loco_id").isNull(), F.col("shed_id")))
+    housed = first_per_key(described, ["loco_id", "empty_shed"], "train_id").dropna(subset="shed_id")
+    listed = narrow(housed, sheds, "shed_id").drop("train_id", "empty_shed")
+    return listed.orderBy("shed_id", "loco_id")
 
 
 def shed_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,31 +30,34 @@ def shed_inventory(spark: SparkSession, source: Source) -> DataFrame:
     held, capacity = F.col("locomotives"), F.col("capacity")
     return (
         open_railway(spark, source)
-        .rows("trains")
+        .padded("trains")
         .select("train_id", "loco_id", "shed.*")
         .where(F.col("shed_id").isNotNull())
         .groupBy("shed_id")
         .agg(
-            F.min_by(F.struct("shed_name", "shed_type", "capacity"), "train_id").alias("shed"),
+            F.min(F.struct("train_id", "shed_name", "shed_type", "capacity")).alias("shed"),
             F.count_distinct("loco_id").alias("locomotives"),
         )
         .select("shed_id", "shed.*", "locomotives")
+        .drop("train_id")
         .withColumn("free_places", capacity - held)
         .withColumn("utilisation_percent", F.when(capacity > 0, percent(held, capacity)))
     )
 
 
 def inactive_locomotives_by_zone(spark: SparkSession, source: Source) -> DataFrame:
-    """Locomotives by the zone of their shed: all, those of idle trains, and those under audit."""
+    """Locomotives by the zone of their shed: all, the idle ones, and those under audit."""
     railway = open_railway(spark, source)
-    trains = railway.rows("trains").select(
-        "loco_id", "train_status", "shed.division_id", "shed.inspection_flag"
+    trains = (
+        railway.padded("trains")
+        .dropna(subset="loco_id")
+        .select("loco_id", "train_status", "shed.division_id", "shed.inspection_flag")
     )
     return (
         join_skewed(trains, divisions(railway), ["division_id"])
         .groupBy("zone_id", "zone_name", "loco_id")
         .agg(
-            F.bool_or(F.col("train_status") != "Active").alias("inactive"),
+            F.bool_or(~F.col("train_status").eqNullSafe("Active")).alias("inactive"),
             F.bool_or("inspection_flag").alias("inspected"),
         )
         .groupBy("zone_id", "zone_name")

@@ -134,14 +134,13 @@ def route_speed(spark: SparkSession, source: Source) -> DataFrame:
 def run_stop_timeline(spark: SparkSession, source: Source, *, runs: Wanted = None) -> DataFrame:
     """Absolute arrival and departure times at every stop of every run, with each leg's length.
 
-    Routes state only times of day. They are unrolled across midnights once per route, and each
-    run adds its own start.
+    Times are unrolled across midnights once per route, and each run adds its own start.
     """
     railway = open_railway(spark, source)
     start = F.col("starting_ts")
     return (
         narrow(railway.rows("schedules", "route_id"), runs, *RUN)
-        .join(_route_timelines(railway), "route_id")
+        .join(route_timeline(spark, railway), "route_id")
         .select(
             *RUN,
             "stop_no",
@@ -154,13 +153,16 @@ def run_stop_timeline(spark: SparkSession, source: Source, *, runs: Wanted = Non
     )
 
 
-def _route_timelines(railway: Railway) -> DataFrame:
-    """Each stop of each route, with its times as seconds since the route's first time."""
+def route_timeline(spark: SparkSession, source: Source, *, routes: Wanted = None) -> DataFrame:
+    """The stops of each route, timed in seconds since its first time, with each leg's length.
+
+    Routes state only times of day; one that is smaller than the one before is on the next day.
+    """
     readings = F.flatten(
         F.transform("stops", lambda stop: F.array(stop["arrival_time"], stop["departure_time"]))
     )
     stops = (
-        railway.rows("routes")
+        narrow(open_railway(spark, source).rows("routes"), routes, "route_id")
         .select("route_id", stops_in_order().alias("stops"))
         .withColumn("elapsed", seconds_since_first(readings))
         .select("*", F.posexplode("stops").alias("index", "stop"))

@@ -76,17 +76,17 @@ def department_salaries(
     spread = F.stddev_samp("salary").cast("decimal(28,8)").cast(TOTAL)
     return (
         open_railway(spark, source)
-        .rows("staff")
+        .padded("staff")
         .groupBy("dept_id", "dept_name")
         .agg(
-            F.count("*").alias("total_staff"),
+            F.count("staff_id").alias("total_staff"),
             rounded_mean("salary").alias("avg_salary"),
             F.min("salary").alias("min_salary"),
             F.max("salary").alias("max_salary"),
             spread.alias("salary_stddev"),
             F.count_if(F.col("salary") > high_salary).alias("high_earners"),
         )
-        .orderBy(F.desc("avg_salary"), "dept_id", "dept_name")
+        .orderBy(F.desc_nulls_last("avg_salary"), "dept_id", "dept_name")
     )
 
 

@@ -33,6 +33,14 @@ class Railway(ABC):
         selected = self.delivered(name).select(*wanted)
         return selected.distinct() if name in self.repeating else selected
 
+    def padded(self, name: str) -> DataFrame:
+        """A register, plus an otherwise null row for each parent that none of its rows names.
+
+        Raw tables cannot hold a division without stations, a department without staff, or a
+        locomotive or shed without trains, but a database can.
+        """
+        return self.rows(name)
+
     def keys(self, name: str) -> DataFrame:
         """Each key of a table once."""
         return self.rows(name, *RAW_TABLES[name].key)

@@ -45,7 +45,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: Folder = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self._version = 0
+        self.version = 0
         self._parts: dict[str, list[_Part]] = {}
         self._day_folders: dict[str, list[str]] = {}
         for name in files.names_in(spark, self.folder):
@@ -100,7 +100,7 @@ class Store:
             self._commit({"compact": {table: self.read(table, days)}})
 
     def _commit(self, changes: Mapping[str, Changes]) -> None:
-        version = self._version + 1
+        version = self.version + 1
         commit = f"{version:08}"
         parts = [
             (table, rows.withColumn("_commit", F.lit(version)), f"{table.name}.{mode}")
@@ -123,7 +123,7 @@ class Store:
             name, _, mode = part.rpartition(".")
             earlier = [] if mode == "replace" else self._parts.get(name, [])
             self._parts[name] = [*earlier, _Part(mode, f"{folder}/{part}")]
-        self._version = int(commit)
+        self.version = int(commit)
 
     def _histories(self, table: Table, days: Days = None) -> dict[date | None, list[_Part]]:
         """The folders that make up each day, oldest first; ``None`` stands for a whole table."""

@@ -15,6 +15,7 @@ from railmill.sources.schemas import Table
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,6 +27,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, lineSep="\n")
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of the files."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
     """Read CSV files under a declared schema; a header that differs from it is an error.
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railmill.sources import files
 from railmill.sources.schemas import Table
@@ -25,7 +26,7 @@ class MicroBatch:
     work_folder: str
 
     def days(self, event_time: Column | str) -> set[date]:
-        """The calendar days that the rows fall on: the only stored ones that they can affect."""
+        """The stored days that the rows can affect: those they fall on, if anything is stored."""
         if self.store.is_empty():
             return set()
         days = self.rows.select(F.to_date(event_time)).distinct().collect()
@@ -45,8 +46,8 @@ def consume(
 ) -> None:
     """Call ``apply`` on each micro-batch, resuming from the checkpoint of an earlier run.
 
-    ``tables`` are those that it changes. The first one names the query and its checkpoint, so
-    that several jobs can take turns on one store.
+    ``tables`` are those that it changes. The first one names the checkpoint, so that several
+    jobs can take turns on one store.
     """
     spark, tables = store.spark, list(tables)
 
@@ -56,14 +57,16 @@ def consume(
         for table in tables:
             store.compact(table, MAX_PARTS_PER_DAY)
 
+    checkpoint = f"{store.folder}/_checkpoints/{tables[0].name}"
+    run_query(stream.writeStream.foreachBatch(process), checkpoint, every)
+
+
+def run_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Work off the files that are there, or with an interval keep going until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{store.folder}/_checkpoints/{tables[0].name}")
-        .trigger(**trigger)
-        .start()
-    )
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return query

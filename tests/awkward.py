@@ -15,7 +15,7 @@ from tests import builders as make
 TICK = timedelta(microseconds=1)
 
 # Variants in case, spacing and Unicode form; the last two sort differently in UTF-16.
-NAMES = ["Ana", "ana", "Ana ", "Ana Li", "René", "René", "", "～", "\U0001f686"]
+NAMES = ["Ana", "ana", "Ana ", "Ana\u00a0Li", "Ren\u00e9", "Rene\u0301", "", "\uff5e", "\U0001f686"]
 LONG_NAMES = ["\U0001f686" * 100, "x" * 101]
 STARTS = [
     datetime(2026, 1, 1, 0, 0),

@@ -11,6 +11,16 @@ import pytest
 
 from railmill.sources.schemas import RAW_TABLES
 
+# Makes small tables behave like large ones: nothing is broadcast, and any skew counts.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def arrow_schema(name):
     """The declared schema of a raw table, obtained by spelling its types the DuckDB way."""
