@@ -4,20 +4,13 @@ Columns are named as in the raw tables. Times of day and durations are whole sec
 tables say nothing about headquarters or the heads of departments, so only an import fills those.
 """
 
-from itertools import groupby
-
 from railmill.database.rules import Field, ForeignKey, OnDelete, Relation
 from railmill.sources.schemas import RUN, SCHEDULED_RUN
 
+# Every table comes after its parents.
 RELATIONS: dict[str, Relation] = {}
 
 
-def levels() -> list[list[Relation]]:
-    """All tables in groups, such that every table comes in a later group than its parents."""
-    ordered = sorted(RELATIONS.values(), key=lambda relation: relation.depth)
-    return [list(level) for _, level in groupby(ordered, key=lambda relation: relation.depth)]
-
-
 def _declare(
     name: str,
     fields: dict[str, Field],

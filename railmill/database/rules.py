@@ -66,10 +66,9 @@ class Relation(Table):
     fields: Mapping[str, Field] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
 
-    @cached_property
-    def depth(self) -> int:
-        """How long the longest chain of parents above this table is."""
-        return max((link.parent.depth + 1 for link in self.foreign_keys), default=0)
+    @property
+    def parents(self) -> list["Relation"]:
+        return [link.parent for link in self.foreign_keys]
 
     @cached_property
     def quarantine(self) -> Table:

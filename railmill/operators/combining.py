@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Semaphore
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,26 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def run_each(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run independent Spark actions at once, so that one's last tasks leave no executors idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+def run_each(
+    spark: SparkSession,
+    action: Callable,
+    items: Iterable,
+    after: Callable[..., Iterable] = lambda _item: (),
+) -> list:
+    """Run a Spark action per item at the same time, so that small jobs leave no executors idle.
+
+    ``after`` names the earlier items that an item has to wait for. The first failure is raised
+    once everything that does not depend on it has finished.
+    """
+    items, slots, futures = list(items), Semaphore(CONCURRENT_JOBS), []
+
+    def run(item: object) -> object:
+        for needed in after(item):
+            futures[items.index(needed)].result()
+        with slots:
+            return action(item)
+
+    with ThreadPoolExecutor(len(items) or 1) as pool:
+        for item in items:
+            futures.append(pool.submit(inheritable_thread_target(spark)(run), item))
+        return [future.result() for future in futures]

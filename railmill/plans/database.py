@@ -1,13 +1,12 @@
 """Build the normalised database from the raw tables or from CSV exports, and export it.
 
-Tables are written level by level, parents before children, and those of one level at the same
-time. Each becomes visible as ``<output_dir>/<table>`` only when it is complete, and a rerun
-writes only the missing ones.
+A table is written as soon as its parents are there. It becomes visible as
+``<output_dir>/<table>`` only when it is complete, and a rerun writes only the missing ones.
 """
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,9 +128,13 @@ def _load_under_rules(
 def _write_missing(
     spark: SparkSession, folder: str, write: Callable[[Store, Relation], None]
 ) -> Store:
-    for level in catalog.levels():
-        store = Store(spark, folder)
-        run_each(spark, partial(write, store), [table for table in level if table not in store])
+    finished = Store(spark, folder)
+
+    def write_if_missing(relation: Relation) -> None:
+        if relation not in finished:
+            write(Store(spark, folder), relation)
+
+    run_each(spark, write_if_missing, catalog.RELATIONS.values(), after=attrgetter("parents"))
     return Store(spark, folder)
 
 

@@ -41,8 +41,10 @@ def stream_closed_delay_hours(
         .stream("live_train_status", files_per_batch)
         .select("report_id", "station_id", or_zero("delay_minutes"), instant.alias("instant"))
         .withWatermark("instant", f"{lateness.total_seconds()} seconds")
-        .dropDuplicates(["report_id", "instant"])
-        .groupBy("station_id", F.window("instant", "1 hour"))
+        # Unlike dropDuplicates, a grouping collapses the copies of a report before the shuffle.
+        .groupBy("station_id", F.window("instant", "1 hour"), "report_id")
+        .agg(F.max("delay_minutes").alias("delay_minutes"))
+        .groupBy("station_id", F.window("window", "1 hour"))
         .agg(
             F.count("*").alias("reports"),
             F.count_if(F.col("delay_minutes") > 0).alias("delayed_reports"),

@@ -151,7 +151,7 @@ def test_a_refused_row_takes_its_dependants_into_quarantine(spark, raw, output):
 def test_a_sql_database_with_the_same_rules_accepts_all_loaded_rows(validated):
     folder, counts = validated
     connection = duckdb.connect()
-    for table in (table for level in catalog.levels() for table in level):
+    for table in catalog.RELATIONS.values():
         rules = [table.ddl.replace("_ntz", ""), f"primary key ({', '.join(table.key)})"]
         for name, field in table.fields.items():
             rules += [f"check ({name} is not null)"] * field.required
