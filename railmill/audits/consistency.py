@@ -69,7 +69,7 @@ def _route_findings(railway: Railway) -> DataFrame:
     violations = {
         "distance_not_rising": F.size(F.filter(neighbours(distances), falls)),
         "halt_mismatch": F.size(F.filter("stops", wrong_halt)),
-        "total_distance_mismatch": F.try_element_at(distances, F.lit(-1)) != F.col("total_distance"),
+        "total_distance_mismatch": F.get(F.reverse(distances), 0) != F.col("total_distance"),
     }
     routes = railway.rows("routes").withColumn("stops", stops_in_order())
     return _findings(routes, "route_id", violations)

@@ -5,6 +5,8 @@ the value that it concerns. The findings themselves are stored in ``output_dir``
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,28 +148,28 @@ def key_audit(spark: SparkSession, source: Source, *, output_dir: Folder = None)
 def reference_audit(spark: SparkSession, source: Source, *, output_dir: Folder = None) -> DataFrame:
     """Count the foreign keys that point at nothing. Null keys are not checked."""
     railway = open_railway(spark, source)
-    entries = []
+    tallies = []
     for table, rows, values in _passes(railway, FOREIGN_KEY_RULES, once_per_list=True):
         broken = {}
         for rule, columns in values.items():
             flag = f"known_{len(broken)}"
             rows = flag_known(rows, flag, columns, railway.keys(FOREIGN_KEY_RULES[rule]))
             broken[rule] = ~F.col(flag)
-        entries.append(_entries(table, rows, values, broken))
-    return _report(Store(spark, output_dir), ORPHANS, entries, FOREIGN_KEY_RULES)
+        tallies.append(_tally(table, rows, values, broken))
+    return _report(Store(spark, output_dir), ORPHANS, tallies, FOREIGN_KEY_RULES)
 
 
 def check_audit(spark: SparkSession, source: Source, *, output_dir: Folder = None) -> DataFrame:
     """Count the values that are out of range or too long. Nulls are not checked."""
     railway = open_railway(spark, source)
-    entries = []
+    tallies = []
     for table, rows, values in _passes(railway, BOUND_RULES, once_per_list=False):
         broken = {
             rule: BOUND_RULES[rule].fields[rule.rpartition(".")[2]].out_of_bounds(F.col(column))
             for rule, (column,) in values.items()
         }
-        entries.append(_entries(table, rows, values, broken))
-    return _report(Store(spark, output_dir), VIOLATIONS, entries, BOUND_RULES)
+        tallies.append(_tally(table, rows, values, broken))
+    return _report(Store(spark, output_dir), VIOLATIONS, tallies, BOUND_RULES)
 
 
 def null_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -247,30 +249,41 @@ def _passes(
         yield table, rows.withColumns({name: F.col(path) for path, name in flat.items()}), columns
 
 
-def _entries(
+def _tally(
     table: Table, rows: DataFrame, values: Mapping[str, list[str]], broken: Mapping[str, Column]
 ) -> DataFrame:
-    """One entry per rule and non-null value. Only offending ones carry their row and value."""
-    entries = (
-        F.struct(
-            F.when(~any_null(*columns), rule).alias("rule_name"),
-            F.when(broken[rule], as_json(*table.key)).alias("row_key"),
-            F.when(broken[rule], _as_text(columns)).alias("value"),
+    """Count the non-null values of each rule: offending ones by row and value, the rest as one.
+
+    Sound rows all look alike here, so each task passes them on as a handful of counts.
+    """
+    checked = {rule: ~any_null(*columns) for rule, columns in values.items()}
+    offends = {rule: checked[rule] & broken[rule] for rule in values}
+    kinds = [F.when(reduce(or_, offends.values()), as_json(*table.key)).alias("row_key")]
+    entries = []
+    for index, (rule, columns) in enumerate(values.items()):
+        is_checked, offender = f"checked_{index}", f"offender_{index}"
+        kinds.append(checked[rule].alias(is_checked))
+        kinds.append(F.when(offends[rule], _as_text(columns)).alias(offender))
+        entries.append(
+            F.struct(
+                F.when(F.col(is_checked), rule).alias("rule_name"),
+                F.when(F.col(offender).isNotNull(), F.col("row_key")).alias("row_key"),
+                F.col(offender).alias("value"),
+            )
         )
-        for rule, columns in values.items()
+    return (
+        rows.groupBy(kinds)
+        .agg(F.count("*").alias("occurrences"))
+        .select(F.inline(F.array(entries)), "occurrences")
+        .where(F.col("rule_name").isNotNull())
     )
-    return rows.select(F.inline(F.array(*entries))).where(F.col("rule_name").isNotNull())
 
 
 def _report(
-    store: Store, findings: Table, entries: Iterable[DataFrame], rules: Iterable[str]
+    store: Store, findings: Table, tallies: Iterable[DataFrame], rules: Iterable[str]
 ) -> DataFrame:
-    """Store the offending entries, and count all entries and the offending ones per rule.
-
-    The sound entries of a rule are all alike, so each task passes them on as a single row.
-    """
-    tally = union_all(entries).groupBy(*findings.key).agg(F.count("*").alias("occurrences"))
-    tally, offending = materialise(tally), F.col("row_key").isNotNull()
+    """Store the offending values, and count all values and the offending ones per rule."""
+    tally, offending = materialise(union_all(tallies)), F.col("row_key").isNotNull()
     store.commit(replace={findings: tally.where(offending)})
     figures = tally.select(
         "rule_name",

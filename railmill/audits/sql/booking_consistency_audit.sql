@@ -13,5 +13,6 @@ union
 select pnr, 'booked_before_payment' from tickets join payments using (transaction_id)
 where booking_ts < payment_time
 union
-select pnr, 'over_refunded' from tickets join payments using (transaction_id) join refunds using (pnr)
+select pnr, 'over_refunded'
+from tickets join payments using (transaction_id) join refunds using (pnr)
 where refunded > amount

@@ -17,7 +17,8 @@ with stop as (select unnest(stops, recursive := true) from routes
     union all select 'staff.staff_name', list(length(staff_name) > 100) from staff
     union all select 'staff.salary', list(salary < 0) from staff
     union all select 'staff.checker.fine_log', list(checker.fine_log < 0) from staff
-    union all select 'registered_users.user_name', list(length(user_name) > 100) from registered_users
+    union all select 'registered_users.user_name', list(length(user_name) > 100)
+        from registered_users
     union all select 'registered_users.phone', list(length(phone) > 20) from registered_users
     union all select 'tickets.pnr', list(length(pnr) > 20) from ticket
     union all select 'tickets.passenger_count', list(passenger_count <= 0) from ticket

@@ -35,7 +35,8 @@ select table_name, column_name, total_rows, total_rows - filled as null_rows,
                 then 'defaulted'
             when column_name in (
                 'is_junction', 'shed', 'checker', 'driver', 'guard', 'transfer_orders',
-                'running_time', 'ending_ts', 'berth_pref', 'work_notes', 'staff_ids', 'delay_reason')
+                'running_time', 'ending_ts', 'berth_pref', 'work_notes', 'staff_ids',
+                'delay_reason')
                 or (table_name = 'staff' and column_name = 'station_id') then 'optional'
             else 'required' end as null_rule,
        null_rule = 'required' and null_rows > 0 as violated

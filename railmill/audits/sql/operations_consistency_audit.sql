@@ -12,7 +12,8 @@ with listed as (
 ), findings (rule_name, entity_id) as (
     select 'distance_not_rising', route_id from stop where distance_from_source <= previous_km
     union all
-    select 'halt_mismatch', route_id from stop where halt_time <> standing + if(standing < 0, 86400, 0)
+    select 'halt_mismatch', route_id from stop
+    where halt_time <> standing + if(standing < 0, 86400, 0)
     union all
     select 'total_distance_mismatch', route_id from stop
     where is_last and distance_from_source <> total_distance

@@ -27,7 +27,8 @@ with parent as (
     union all select 'schedules.destination_station_id', 'stations', list(destination_station_id)
         from run
     union all select 'tickets.boarding_station', 'stations', list(boarding_station) from ticket
-    union all select 'tickets.destination_station', 'stations', list(destination_station) from ticket
+    union all select 'tickets.destination_station', 'stations', list(destination_station)
+        from ticket
     union all select 'tickets.user_id', 'users', list(user_id) from ticket
     union all select 'tickets.transaction_id', 'payments', list(transaction_id) from ticket
     union all select 'tickets.run', 'runs', list(schedule_starting_ts || '|' || schedule_train_id)
@@ -36,7 +37,8 @@ with parent as (
     union all select 'passengers.pnr', 'tickets', list(pnr) from passenger
     union all select 'ticket_refunds.pnr', 'tickets', list(pnr) from refund
     union all select 'maintenance_records.train_id', 'trains', list(train_id) from job
-    union all select 'maintenance_records.staff_ids', 'staff', flatten(list(list_distinct(staff_ids)))
+    union all select 'maintenance_records.staff_ids', 'staff',
+        flatten(list(list_distinct(staff_ids)))
         from job
     union all select 'live_train_status.station_id', 'stations', list(station_id) from report
     union all select 'live_train_status.run', 'runs',

@@ -43,17 +43,17 @@ def _read_accounts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
 
 def _judge(accounts: DataFrame, stored: DataFrame) -> DataFrame:
     identity = ["user_id", "fingerprint"]
-    rank = F.struct((~F.col("stored")).alias("new"), *identity)
-    stored = stored.withColumns({"fingerprint": fingerprint(REGISTERED_USER), "stored": F.lit(True)})
+    stored = stored.withColumn("fingerprint", fingerprint(REGISTERED_USER))
     accounts = (
         accounts.withColumn("fingerprint", fingerprint(REGISTERED_USER))
         .transform(flag_known, "stored", identity, stored.select(identity))
-        .withColumn("rank", rank)
+        .withColumn("rank", F.struct((~F.col("stored")).alias("new"), *identity))
     )
+    stored_rank = F.struct(F.lit(False).alias("new"), *identity).alias("rank")
     claims = (
         accounts.where(~F.col("malformed"))
         .select(*_UNIQUE.values(), "rank")
-        .unionByName(stored.select(*_UNIQUE.values(), rank.alias("rank")))
+        .unionByName(stored.select(*_UNIQUE.values(), stored_rank))
     )
     for label, column in _UNIQUE.items():
         accounts = flag_outranked(accounts, label, [column], "rank", claims)

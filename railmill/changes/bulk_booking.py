@@ -12,15 +12,16 @@ from railmill.database.enforcing import admit
 from railmill.entities.stock import coaches, seat_count
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.operators.combining import run_each
-from railmill.operators.joins import flag_known, flag_outranked, join_skewed
+from railmill.operators.joins import flag_known, flag_outranked
 from railmill.sources import files
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import SCHEDULED_RUN
 from railmill.sources.scratch import materialise, shared_folder
 from railmill.sources.store import Folder, Store
 
-_SEAT_ON_RUN = [*SCHEDULED_RUN, *SEAT.key]
+NO_TICKET = "no_ticket"
+
+_SEAT_ON_RUN = ["schedule_starting_ts", "schedule_train_id", *SEAT.key]
 
 
 def booking_ingest(
@@ -39,13 +40,15 @@ def booking_ingest(
 
     with files.temporary_folder(spark, shared_folder(spark)) as work:
         screened = materialise(_screen(railway, store, now), work)
-        tickets = materialise(_allot_seats(screened, railway, store))
-        payments, passengers = run_each(
-            spark,
-            lambda rows: materialise(rows, work),
-            [_payments_of(tickets, railway, store, now), _passengers_of(tickets, railway, store)],
-        )
-        admit(store, {PAYMENT: payments, TICKETS: tickets, PASSENGER: passengers}, ACCEPTED)
+        passengers = materialise(_passengers_of(screened, railway, store), work)
+        too_late = materialise(_beaten_to_a_seat(passengers, store), work)
+        tickets = materialise(_settle(screened, too_late))
+        judged = {
+            PAYMENT: materialise(_payments_of(tickets, railway, store, now), work),
+            TICKETS: tickets,
+            PASSENGER: _settle(passengers, too_late),
+        }
+        admit(store, judged, ACCEPTED)
 
     written = F.when(F.col("outcome") == ACCEPTED, F.col("passengers")).otherwise(0)
     verdicts = tickets.select("pnr", "booking_ts", written.alias("passengers_written"), "outcome")
@@ -111,27 +114,28 @@ def _parties(railway: Railway) -> DataFrame:
     )
 
 
-def _allot_seats(screened: DataFrame, railway: Railway, store: Store) -> DataFrame:
-    """Accept the tickets that passed screening, unless an earlier one names one of their seats."""
+def _passengers_of(screened: DataFrame, railway: Railway, store: Store) -> DataFrame:
+    """New passengers with the run, rank and screening outcome of their ticket."""
+    tickets = screened.select("pnr", *SCHEDULED_RUN, _rank(stored=False), "outcome")
+    outcome = F.when(F.col("rank").isNull(), NO_TICKET).otherwise(F.col("outcome"))
+    new = store.unseen(PASSENGER, railway.rows("passengers"))
+    return new.join(tickets, "pnr", "left").withColumn("outcome", outcome)
 
-    def claims(tickets: DataFrame, passengers: DataFrame, *, stored: bool) -> DataFrame:
-        return passengers.join(tickets, "pnr").select("pnr", *_SEAT_ON_RUN, _rank(stored=stored))
 
-    passed = screened.where(F.col("outcome").isNull())
-    wanted = claims(passed, railway.rows("passengers", *SEAT.key), stored=False)
-    held = claims(store.read(TICKETS), store.read(PASSENGER), stored=True)
-    too_late = (
-        flag_outranked(wanted, "taken", _SEAT_ON_RUN, "rank", wanted.unionByName(held))
-        .where("taken")
-        .select("pnr")
-        .distinct()
-    )
+def _beaten_to_a_seat(passengers: DataFrame, store: Store) -> DataFrame:
+    """The booking numbers that passed screening, but name a seat that an earlier one names."""
+    wanted = passengers.where(F.col("outcome").isNull()).select(*_SEAT_ON_RUN, "rank")
+    held = store.read(PASSENGER).join(store.read(TICKETS), "pnr")
+    claims = wanted.unionByName(held.select(*_SEAT_ON_RUN, _rank(stored=True)))
+    taken = flag_outranked(wanted, "taken", _SEAT_ON_RUN, "rank", claims).where("taken")
+    return taken.select("rank.pnr").distinct()
+
+
+def _settle(screened: DataFrame, too_late: DataFrame) -> DataFrame:
+    """Give the tickets or passengers that passed screening their final outcome."""
     verdict = F.when(F.col("taken"), "seat_taken").otherwise(ACCEPTED)
-    return (
-        flag_known(screened, "taken", ["pnr"], too_late)
-        .withColumn("outcome", F.coalesce("outcome", verdict))
-        .drop("taken")
-    )
+    flagged = flag_known(screened, "taken", ["pnr"], too_late)
+    return flagged.withColumn("outcome", F.coalesce("outcome", verdict)).drop("taken")
 
 
 def _payments_of(tickets: DataFrame, railway: Railway, store: Store, now: datetime) -> DataFrame:
@@ -140,15 +144,7 @@ def _payments_of(tickets: DataFrame, railway: Railway, store: Store, now: dateti
         F.min_by("outcome", _rank(stored=False)).alias("outcome")
     )
     payments = store.unseen(PAYMENT, PAYMENT.with_defaults(railway.rows("payments"), now))
-    return join_skewed(payments, outcomes, PAYMENT.key, "left").fillna({"outcome": "no_ticket"})
-
-
-def _passengers_of(tickets: DataFrame, railway: Railway, store: Store) -> DataFrame:
-    return (
-        store.unseen(PASSENGER, railway.rows("passengers"))
-        .join(tickets.select("pnr", "outcome"), "pnr", "left")
-        .fillna({"outcome": "no_ticket"})
-    )
+    return payments.join(outcomes, "transaction_id", "left").fillna({"outcome": NO_TICKET})
 
 
 def _stored_verdicts(railway: Railway, store: Store) -> DataFrame:
@@ -158,5 +154,6 @@ def _stored_verdicts(railway: Railway, store: Store) -> DataFrame:
         store.read(TICKETS)
         .join(railway.keys("tickets"), "pnr")
         .join(parties, "pnr", "left")
-        .select("pnr", "booking_ts", or_zero("passengers_written"), F.lit(ACCEPTED).alias("outcome"))
+        .select("pnr", "booking_ts", or_zero("passengers_written"))
+        .withColumn("outcome", F.lit(ACCEPTED))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.database.catalog import RELATIONS
-from railmill.database.folding import DatabaseRailway
+from railmill.database.folding import open_database
 from railmill.database.rules import OnDelete, Relation
 from railmill.operators.combining import count_rows, union_all
 from railmill.operators.narrowing import narrow
@@ -27,7 +27,7 @@ def database_delete(
     """
     if keys is None:
         raise ValueError("name the keys to delete")
-    store, root = DatabaseRailway(spark, source).store, RELATIONS[table]
+    store, root = open_database(spark, source), RELATIONS[table]
     asked = narrow(store.read(root), keys, *root.key)
     asked = materialise(asked.select(*root.key, F.struct(*root.key).alias("_root")))
 

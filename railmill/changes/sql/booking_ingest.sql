@@ -23,12 +23,14 @@ with listed as (
         when boarding_station not in (select station_id from stations)
           or destination_station not in (select station_id from stations) then 'unknown_station'
         when not exists (
-            from schedules where train_id = schedule_train_id and starting_ts = schedule_starting_ts)
+            from schedules
+            where train_id = schedule_train_id and starting_ts = schedule_starting_ts)
             then 'unknown_run'
         when passenger_count < 1 then 'bad_count'
         when pnr in (select pnr from passengers where dob is null or length(passenger_name) > 100)
             then 'bad_passenger'
-        when pnr in (select pnr from passengers anti join seat using (train_id, coach_code, seat_number))
+        when pnr in (
+            select pnr from passengers anti join seat using (train_id, coach_code, seat_number))
             then 'unknown_seat'
         end as failure
     from ticket

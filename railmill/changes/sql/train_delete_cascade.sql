@@ -19,14 +19,17 @@ with in_use as (
     union
     select train_id, 'coach', coach_code, '' from coach
     union
-    select train_id, 'seat', coach_code, unnest(range(least(coalesce(total_seats, 0), 100)))::varchar
+    select train_id, 'seat', coach_code,
+           unnest(range(least(coalesce(total_seats, 0), 100)))::varchar
     from coach
     union
     select train_id, 'record', maintenance_id, '' from maintenance_records
     union
     select train_id, 'assignment', maintenance_id, unnest(staff_ids) from maintenance_records
 ), withdrawn as (
-    select train_id, train_id in (from in_use) as blocked from trains where train_status = 'Withdrawn'
+    select train_id, train_id in (from in_use) as blocked
+    from trains
+    where train_status = 'Withdrawn'
 )
 select train_id, blocked,
        count(part) filter (kind = 'run') as runs_deleted,

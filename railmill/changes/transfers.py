@@ -47,7 +47,7 @@ def staff_transfer_merge(
     railway.verify("staff", "stations")
     staff = railway.rows("staff")
     if orders is None:
-        listed = staff.select("staff_id", F.posexplode("transfer_orders").alias("order_no", "order"))
+        listed = staff.select("*", F.posexplode("transfer_orders").alias("order_no", "order"))
         orders = listed.select("staff_id", "order_no", "order.*", F.lit(True).alias("has_staff"))
     else:
         orders = flag_known(orders, "has_staff", ["staff_id"], railway.keys("staff"))

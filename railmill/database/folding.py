@@ -1,20 +1,16 @@
-"""Present the normalised database in the raw layout, so that every job can also run on it."""
+"""Present the normalised database in the raw layout, so that batch jobs can also run on it."""
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.database import catalog
-from railmill.database.rules import Relation
 from railmill.database.unfolding import DUTIES, ROW_FOR_ROW
 from railmill.sources.railway import Railway
 from railmill.sources.schemas import RAW_TABLES
 from railmill.sources.store import Store
 
-_SHED = ("shed_id", "shed_name", "shed_type", "division_id", "capacity", "inspection_flag")
-
 
 class DatabaseRailway(Railway):
     """A built or imported database as a source, with all changes committed to it so far.
@@ -23,54 +19,85 @@ class DatabaseRailway(Railway):
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
-        self.store = Store(spark, folder)
-        missing = [name for name, table in catalog.RELATIONS.items() if table not in self.store]
-        if missing:
-            raise FileNotFoundError(f"{self.store.folder} lacks the tables {', '.join(missing)}")
-        super().__init__(spark, self.store.folder, repeating=())
+        self._store = open_database(spark, folder)
+        super().__init__(spark, self._store.folder, repeating=())
 
     def delivered(self, name: str) -> DataFrame:
-        return self._folded(name, "left")
+        return _fold(self._store, name, padded=False)
 
     def padded(self, name: str) -> DataFrame:
-        return self._folded(name, "full")
-
-    def _folded(self, name: str, parents: str) -> DataFrame:
-        """A raw table, whose parent tables are attached by the join type ``parents``."""
-        read = self.store.read
-        if name == "live_train_status":
-            rows = read(catalog.LIVE_TRAIN_STATUS).withColumn("received_time", F.col("reported_time"))
-        else:
-            rows = read(next(table for table, raw in ROW_FOR_ROW.items() if raw == name))
-
-        if name == "stations":
-            areas = read(catalog.DIVISION).join(read(catalog.ZONE), "zone_id", parents)
-            rows = rows.join(areas, "division_id", parents)
-        elif name == "routes":
-            stop = F.struct(*catalog.ROUTE_STATION.columns[1:])
-            rows = self._with_list(rows, "stops", catalog.ROUTE_STATION, catalog.ROUTE.key, stop)
-        elif name == "trains":
-            sheds = read(catalog.MAINTENANCE_SHED).select("shed_id", F.struct(*_SHED).alias("shed"))
-            locomotives = read(catalog.LOCOMOTIVE).join(sheds, "shed_id", parents)
-            rows = rows.join(read(catalog.TRAIN_CLASS), "class_id", "left")
-            coach = F.struct(*catalog.COACH.columns[1:])
-            rows = self._with_list(rows, "coaches", catalog.COACH, catalog.TRAIN.key, coach)
-            rows = rows.join(locomotives, "loco_id", parents)
-        elif name == "staff":
-            for table, duty in DUTIES.items():
-                held = read(table).select("staff_id", F.struct(*table.columns[1:]).alias(duty))
-                rows = rows.join(held, "staff_id", "left")
-            rows = rows.join(read(catalog.DEPARTMENT), "dept_id", parents)
-            rows = rows.withColumn("transfer_orders", F.lit(None))
-        elif name == "maintenance_records":
-            job = catalog.MAINTENANCE_RECORD.key
-            rows = self._with_list(rows, "staff_ids", catalog.MAINTENANCE_STAFF, job, F.col("staff_id"))
-        return rows.select(RAW_TABLES[name].casts())
-
-    def _with_list(
-        self, rows: DataFrame, name: str, child: Relation, owner: Sequence[str], entry: Column
-    ) -> DataFrame:
-        """Add the few stops, coaches or crew members that one route, train or job has."""
-        lists = self.store.read(child).groupBy(*owner).agg(F.collect_list(entry).alias(name))
-        listed = F.coalesce(F.sort_array(name), F.array())
-        return rows.join(lists, list(owner), "left").withColumn(name, listed)
+        return _fold(self._store, name, padded=True)
+
+
+def open_database(spark: SparkSession, folder: str | os.PathLike) -> Store:
+    """The store in a folder, which must hold all 25 tables."""
+    store = Store(spark, folder)
+    if missing := [name for name, table in catalog.RELATIONS.items() if table not in store]:
+        raise FileNotFoundError(f"{store.folder} lacks the tables {', '.join(missing)}")
+    return store
+
+
+def _fold(store: Store, name: str, padded: bool) -> DataFrame:
+    match name:
+        case "stations":
+            rows = store.read(catalog.STATION)
+            rows = _with_parent(rows, store.read(catalog.DIVISION), "division_id", padded)
+            rows = _with_parent(rows, store.read(catalog.ZONE), "zone_id", padded)
+        case "routes":
+            stop = F.struct(catalog.ROUTE_STATION.columns[1:])
+            stops = store.read(catalog.ROUTE_STATION)
+            rows = _with_list(store.read(catalog.ROUTE), "route_id", "stops", stops, stop)
+        case "trains":
+            rows = _trains(store, padded)
+        case "staff":
+            rows = _staff(store, padded)
+        case "maintenance_records":
+            jobs = store.read(catalog.MAINTENANCE_RECORD)
+            crews = store.read(catalog.MAINTENANCE_STAFF)
+            rows = _with_list(jobs, "maintenance_id", "staff_ids", crews, F.col("staff_id"))
+        case "live_train_status":
+            reports = store.read(catalog.LIVE_TRAIN_STATUS)
+            rows = reports.withColumn("received_time", F.col("reported_time"))
+        case _:
+            rows = store.read(next(table for table, raw in ROW_FOR_ROW.items() if raw == name))
+    return rows.select(RAW_TABLES[name].casts())
+
+
+def _trains(store: Store, padded: bool) -> DataFrame:
+    coach = F.struct(catalog.COACH.columns[1:])
+    shed = F.struct(
+        "shed_id", "shed_name", "shed_type", "division_id", "capacity", "inspection_flag"
+    )
+    sheds = store.read(catalog.MAINTENANCE_SHED).select("shed_id", shed.alias("shed"))
+    return (
+        store.read(catalog.TRAIN)
+        .transform(_with_list, "train_id", "coaches", store.read(catalog.COACH), coach)
+        .join(store.read(catalog.TRAIN_CLASS), "class_id", "left")
+        .transform(_with_parent, store.read(catalog.LOCOMOTIVE), "loco_id", padded)
+        .transform(_with_parent, sheds, "shed_id", padded)
+    )
+
+
+def _staff(store: Store, padded: bool) -> DataFrame:
+    staff = store.read(catalog.STAFF).withColumn("transfer_orders", F.lit(None))
+    for table, duty in DUTIES.items():
+        held = store.read(table).select("staff_id", F.struct(table.columns[1:]).alias(duty))
+        staff = staff.join(held, "staff_id", "left")
+    return _with_parent(staff, store.read(catalog.DEPARTMENT), "dept_id", padded)
+
+
+def _with_parent(rows: DataFrame, parents: DataFrame, key: str, padded: bool) -> DataFrame:
+    """Add each row's parent. Childless ones are appended, as a full join cannot split hot keys."""
+    joined = rows.join(parents, key, "left")
+    if not padded:
+        return joined
+    childless = parents.join(rows.select(key).distinct(), key, "left_anti")
+    return joined.unionByName(childless, allowMissingColumns=True)
+
+
+def _with_list(
+    rows: DataFrame, key: str, name: str, children: DataFrame, entry: Column
+) -> DataFrame:
+    """Add the few stops, coaches or crew members that one route, train or job has."""
+    lists = children.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -72,7 +72,8 @@ def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataF
         rows = railway.delivered("live_train_status")
     else:
         raise ValueError(f"the raw tables do not hold {relation.name}")
-    rows = rows.withColumns({name: F.lit(None) for name in relation.types if name not in rows.columns})
+    unstated = [name for name in relation.columns if name not in rows.columns]
+    rows = rows.withColumns(dict.fromkeys(unstated, F.lit(None)))
     ranking = ["precedence"] if "precedence" in rows.columns else []
     return relation.with_defaults(rows.select(*relation.casts(), *ranking), now)
 

@@ -28,4 +28,4 @@ def current_delays(railway: Railway) -> DataFrame:
     reports = by_run(railway.delivered("live_train_status")).select(
         *RUN, "station_id", *REPORT_ORDER, or_zero("delay_minutes")
     )
-    return last_per_key(reports, ["starting_ts", "train_id", "station_id"], *REPORT_ORDER)
+    return last_per_key(reports, [*RUN, "station_id"], *REPORT_ORDER)

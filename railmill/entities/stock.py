@@ -10,9 +10,10 @@ from railmill.operators.combining import spread
 MAX_SEATS_PER_COACH = 100
 
 # The berth types of one bay or row by coach type; they repeat along the coach from seat 1.
+THREE_TIERS = ["Lower", "Middle", "Upper", "Lower", "Middle", "Upper", "Side Lower", "Side Upper"]
 BERTH_LAYOUTS = {
-    "Sleeper": ["Lower", "Middle", "Upper", "Lower", "Middle", "Upper", "Side Lower", "Side Upper"],
-    "AC Third": ["Lower", "Middle", "Upper", "Lower", "Middle", "Upper", "Side Lower", "Side Upper"],
+    "Sleeper": THREE_TIERS,
+    "AC Third": THREE_TIERS,
     "AC Second": ["Lower", "Upper", "Lower", "Upper", "Side Lower", "Side Upper"],
     "Exec Class": ["Window", "Aisle", "Aisle", "Window"],
     "Chair Car": ["Window", "Middle", "Aisle", "Aisle", "Window"],

@@ -58,7 +58,7 @@ def parse_seconds(text: Column) -> Column:
     """Read '93600', '26:00:00' or '1 day 02:00:00' as seconds; anything else is null."""
     pattern = r"^(?=.)(?:(\d{1,6}) days? ?)?(?:(\d{1,6}):([0-5]\d)(?::([0-5]\d))?)?$"
     units = enumerate((SECONDS_PER_DAY, SECONDS_PER_HOUR, 60, 1), start=1)
-    parts = (F.regexp_extract(text, pattern, group).try_cast("bigint") * unit for group, unit in units)
+    parts = (F.regexp_extract(text, pattern, at).try_cast("bigint") * unit for at, unit in units)
     seconds = sum(F.coalesce(part, F.lit(0)) for part in parts)
     return F.coalesce(text.try_cast("bigint"), F.when(text.rlike(pattern), seconds))
 

@@ -71,7 +71,7 @@ def _examples(railway: Railway) -> DataFrame:
 
 
 def _features(base_rate: float) -> dict[str, Column]:
-    days_ahead = seconds_between("booking_ts", "schedule_starting_ts").cast("double") / SECONDS_PER_DAY
+    days_ahead = seconds_between("booking_ts", "schedule_starting_ts") / float(SECONDS_PER_DAY)
     user_rate = (or_zero("past_refunds") + PRIOR_BOOKINGS * base_rate) / (
         or_zero("past_bookings") + PRIOR_BOOKINGS
     )

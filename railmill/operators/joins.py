@@ -6,7 +6,7 @@ otherwise shuffles both sides and splits the partitions that turn out too large.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,12 @@ def join_skewed(
     key just before or after the join shares its shuffle, and the hot key stays in one task.
     Joining on a hash of the key as well changes no result but gives the join its own shuffles.
     """
-    key_hash = F.hash(*on)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(other.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    if any(rows.schema[name].dataType != other.schema[name].dataType for name in on):
+        raise TypeError(f"{', '.join(on)} must have the same types on both sides to hash alike")
+    theirs = {name: f"_other_{name}" for name in on}
+    same_key = [F.hash(*on) == F.hash(*theirs.values())]
+    same_key += [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
+    return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def flag_known(rows: DataFrame, flag: str, on: Sequence[str], keys: DataFrame) -> DataFrame:

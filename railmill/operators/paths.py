@@ -81,7 +81,8 @@ def _search_per_origin(links: DataFrame) -> DataFrame:
 def _search_by_joins(links: DataFrame) -> DataFrame:
     spark, path = links.sparkSession, ["origin", "node"]
     with files.temporary_folder(spark, shared_folder(spark)) as work:
-        hops = materialise(links.groupBy("source", "target").agg(F.min("value").alias("value")), work)
+        hops = links.groupBy("source", "target").agg(F.min("value").alias("value"))
+        hops = materialise(hops, work)
         best = hops.toDF(*path, "cost").withColumn("improved", F.lit(True))
         while not best.where("improved").isEmpty():
             onward = (

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from railmill.sources.scratch import materialise
 
@@ -24,6 +25,8 @@ def _one_per_key(
     # Each task passes on one candidate per key. The remaining columns break ties, so a retried
     # task picks the same row.
     rest = [column for column in rows.columns if column not in (*key, *order)]
+    # Spark sorts for this aggregate, fastest if the first bytes differ, which those of ids do not.
+    key = sorted(key, key=lambda column: rows.schema[column].dataType == StringType())
     picked = rows.groupBy(*key).agg(pick(F.struct(*order, *rest)).alias("_picked"))
     return picked.select(*key, "_picked.*").select(rows.columns)
 
@@ -51,7 +54,8 @@ def number_rows(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
     part = F.struct("_slice", *group)
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "_slice")
         .count()

@@ -15,7 +15,7 @@ from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
 from railmill.database.enforcing import LOADED, judge
 from railmill.database.exports import read_export
-from railmill.database.folding import DatabaseRailway
+from railmill.database.folding import open_database
 from railmill.database.rules import Relation
 from railmill.database.unfolding import candidate_rows, normalised_rows
 from railmill.entities.stock import seats
@@ -94,7 +94,7 @@ def database_import(
 
 def database_export(spark: SparkSession, source: str, *, output_dir: Folder = None) -> DataFrame:
     """Write each table of the database at ``source`` as ``<table>.csv``, and count its rows."""
-    store = DatabaseRailway(spark, source).store
+    store = open_database(spark, source)
     folder = claim_output(spark, output_dir, "database_export", store.folder, store.version)
     tables = {name: store.read(relation) for name, relation in catalog.RELATIONS.items()}
 

@@ -27,7 +27,8 @@ def user_profile_lookup(
     an "or" of two conditions would do with a nested loop.
     """
     if not isinstance(requests, DataFrame):
-        requests = spark.createDataFrame(requests, "request_id string, user_id string, email string")
+        layout = "request_id string, user_id string, email string"
+        requests = spark.createDataFrame(requests, layout)
     profiles = open_railway(spark, source).rows("registered_users", *PROFILE)
     handles = F.posexplode(F.array("user_id", "email")).alias("handle_kind", "handle")
     return (

@@ -1,6 +1,6 @@
 """Where trains run late. A missing delay counts as zero, and early running as negative."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railmill.entities.runs import REPORT_ORDER, current_delays
@@ -22,7 +22,7 @@ def route_delays(spark: SparkSession, source: Source) -> DataFrame:
         current_delays(railway)
         .join(railway.rows("schedules", "route_id"), list(RUN))
         .groupBy("route_id")
-        .agg(rounded_mean("delay_minutes").alias("avg_delay_minutes"), F.count("*").alias("reports"))
+        .agg(*_delay_figures())
     )
     return (
         railway.rows("routes", "route_name")
@@ -37,7 +37,7 @@ def top_delayed_stations(spark: SparkSession, source: Source, *, limit: int = 5)
     per_station = (
         current_delays(railway)
         .groupBy("station_id")
-        .agg(rounded_mean("delay_minutes").alias("avg_delay_minutes"), F.count("*").alias("reports"))
+        .agg(*_delay_figures())
     )
     stations = railway.rows("stations", "station_name", "city").join(per_station, "station_id")
     return top(stations, limit, F.desc("avg_delay_minutes"), F.desc("reports"), "station_id")
@@ -85,3 +85,7 @@ def approx_delay_percentiles(
         .agg(F.count("*").alias("reports"), quantiles.alias("quantiles"))
         .select("station_id", "reports", *named)
     )
+
+
+def _delay_figures() -> list[Column]:
+    return [rounded_mean("delay_minutes").alias("avg_delay_minutes"), F.count("*").alias("reports")]

@@ -123,7 +123,8 @@ def runs_under_open_maintenance(
         join_skewed(railway.keys("schedules").where(start > timestamp(now)), blocks, ["train_id"])
         .withColumn("blocks", in_force)
         .where(F.size("blocks") > 0)
-        .select(*RUN, records.alias("open_records"), F.array_min("blocks.opened").alias("open_since"))
+        .withColumns({"open_records": records, "open_since": F.array_min("blocks.opened")})
+        .drop("blocks")
     )
     booked = (
         by_run(railway.rows("tickets", *SCHEDULED_RUN, "passenger_count"))

@@ -10,6 +10,7 @@ from railmill.entities.runs import by_run, stops_in_order
 from railmill.entities.stock import coaches, seat_price, seats
 from railmill.functions.amounts import or_zero
 from railmill.functions.lists import neighbours
+from railmill.functions.rows import any_null
 from railmill.functions.times import time_or_now
 from railmill.operators.joins import join_skewed
 from railmill.operators.narrowing import Wanted, narrow
@@ -105,7 +106,7 @@ def seat_double_bookings(
 ) -> DataFrame:
     """Seats given to more than one passenger on the same run, and the ticket that came first."""
     railway = open_railway(spark, source)
-    seat = [*RUN, "coach_code", "seat_number"]
+    seat = ["starting_ts", *_COACH, "seat_number"]
     seated = railway.rows("passengers", *_COACH, "seat_number").where(
         F.col("coach_code").isNotNull() & F.col("seat_number").isNotNull()
     )
@@ -121,6 +122,7 @@ def seat_double_bookings(
             F.min(F.struct("booking_ts", "pnr"))["pnr"].alias("first_pnr"),
         )
         .where(F.col("claims") > 1)
+        .select(*RUN, "coach_code", "seat_number", "claims", "bookings", "first_pnr")
     )
 
 
@@ -132,8 +134,10 @@ def leg_occupancy(spark: SparkSession, source: Source, *, runs: Wanted = None) -
     and not by its tickets.
     """
     railway = open_railway(spark, source)
-    scheduled = narrow(railway.rows("schedules", "route_id"), runs, *RUN)
-    routes = railway.rows("routes").select("route_id", stops_in_order()["station_id"].alias("calls"))
+    # The first join implies this filter; stating it for both uses lets them share one shuffle.
+    scheduled = narrow(railway.rows("schedules", "route_id"), runs, *RUN).where(~any_null(*RUN))
+    calls = stops_in_order()["station_id"].alias("calls")
+    routes = railway.rows("routes").select("route_id", calls)
     ends = ["boarding_station", "destination_station"]
     stretch = F.struct(
         F.array_position("calls", F.col("boarding_station")).alias("boards"),

@@ -20,7 +20,8 @@ def shed_locomotives(spark: SparkSession, source: Source, *, sheds: Wanted = Non
     described = trains.select(
         "train_id", "loco_id", "shed.shed_id", "shed.shed_name", "shed.shed_type", "loco_class"
     ).withColumn("empty_shed", F.when(F.col("loco_id").isNull(), F.col("shed_id")))
-    housed = first_per_key(described, ["loco_id", "empty_shed"], "train_id").dropna(subset="shed_id")
+    once = first_per_key(described, ["loco_id", "empty_shed"], "train_id")
+    housed = once.where(F.col("shed_id").isNotNull())
     listed = narrow(housed, sheds, "shed_id").drop("train_id", "empty_shed")
     return listed.orderBy("shed_id", "loco_id")
 

@@ -48,4 +48,4 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n")
         nullValue=uuid.uuid4().hex,
         columnNameOfCorruptRecord="_unparsed",
     )
-    return reader.csv(path).select(*table.columns, F.col("_unparsed").isNotNull().alias("malformed"))
+    return reader.csv(path).select(*table.columns, F.isnotnull("_unparsed").alias("malformed"))

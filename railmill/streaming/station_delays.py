@@ -77,10 +77,11 @@ def _add_reports(batch: MicroBatch) -> None:
     )
     sums = ("reports", "delayed_reports", "total_delay_minutes", "late_reports")
     stored = store.read(HOURLY_DELAYS, days).select(*key, F.struct("*").alias("stored"))
+    worst = F.greatest("max_delay_minutes", "stored.max_delay_minutes")
     figures = (
         added.join(stored, key, "left")
         .withColumns({name: or_zero(name) + or_zero(f"stored.{name}") for name in sums})
-        .withColumn("max_delay_minutes", F.greatest("max_delay_minutes", "stored.max_delay_minutes"))
+        .withColumn("max_delay_minutes", worst)
         .withColumn("avg_delay_minutes", ratio(F.col("total_delay_minutes"), F.col("reports")))
     )
     late = store.unseen(LATE_REPORTS, batch.rows.where("late").distinct(), days)

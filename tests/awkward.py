@@ -37,8 +37,8 @@ BOOKING_TIMES = [datetime(2026, 3, 8, 2, 10), datetime(2026, 3, 31, 23, 50), DEF
 GAPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 15, -15, 55)] + [
     timedelta(minutes=15) + TICK
 ]
-BIRTHS = [None, date(2008, 5, 3), date(2008, 5, 4), date(1991, 5, 3), date(1966, 5, 3), date(2030, 1, 1)]
-DAYS = [None, date(2025, 6, 1), date(2026, 3, 28), date(2026, 3, 29), date(2026, 3, 31), date(2026, 5, 10)]
+BIRTHS = [date(2008, 5, 3), date(2008, 5, 4), date(1991, 5, 3), date(1966, 5, 3), date(2030, 1, 1)]
+DAYS = [None, date(2025, 6, 1), *(date(2026, 3, day) for day in (28, 29, 31)), date(2026, 5, 10)]
 AMOUNTS = [Decimal(text) for text in ("0", "0.01", "0.05", "10.25", "100", "333.33", "-0.03")]
 COACH_TYPES = ["Sleeper", "AC Third", "AC Second", "Exec Class", "Chair Car", "sleeper", None]
 
@@ -229,7 +229,7 @@ def awkward_tables(seed=7):
             passenger_name=pick(
                 [*ids("Traveller ", 150), *NAMES, *LONG_NAMES] + ["Name To Follow"] * 9
             ),
-            dob=mostly(pick(BIRTHS[1:]), None),
+            dob=mostly(pick(BIRTHS), None),
         )
         for ticket in tickets
         for passenger_id in ids("N", chance.randint(0, 2))

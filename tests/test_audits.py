@@ -39,7 +39,7 @@ def test_an_orphan_is_stored_with_its_row_and_the_missing_value(spark, make_rail
 def test_a_violation_is_stored_with_its_row_and_value(spark, make_railway, output):
     tables = make.sound_tables(
         payments=[make.payment(amount=Decimal("-0.01"))] * 2,
-        trains=[make.train(coaches=[make.coach("C1", -1), make.coach("C2", -1), make.coach("C3", 0)])],
+        trains=[make.train(coaches=[make.coach("C1", seats) for seats in (-1, -1, 0)])],
     )
     integrity.check_audit(spark, make_railway(**tables), output_dir=output)
     assert sorted(tuples(Store(spark, output).read(integrity.VIOLATIONS))) == [

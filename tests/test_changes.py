@@ -39,7 +39,10 @@ def test_seats_follow_their_layout_and_are_stored_once(spark, make_railway, outp
 
 @pytest.mark.parametrize(
     ("job", "table", "passing"),
-    [(schedule_load, catalog.SCHEDULE, "loaded"), (refund_ingest, catalog.TICKET_REFUND, "accepted")],
+    [
+        (schedule_load, catalog.SCHEDULE, "loaded"),
+        (refund_ingest, catalog.TICKET_REFUND, "accepted"),
+    ],
     ids=["runs", "refunds"],
 )
 def test_a_feed_loaded_twice_is_stored_once(spark, awkward, output, stored, job, table, passing):
@@ -55,7 +58,7 @@ def test_bookings_are_stored_whole_across_a_stop_a_rerun_and_a_later_delivery(
     first = make_railway(
         **make.sound_tables(
             tickets=[make.ticket("1"), make.ticket("2", booking_ts=None)],
-            payments=[make.payment("X1", payment_time=None), make.payment("X2"), make.payment("X9")],
+            payments=[make.payment(payment_time=None), make.payment("X2"), make.payment("X9")],
             passengers=[
                 make.passenger("1"),
                 make.passenger("2", "N1", seat_number="2"),
@@ -113,7 +116,7 @@ def test_bookings_are_stored_whole_across_a_stop_a_rerun_and_a_later_delivery(
     assert stored(catalog.PAYMENT, "transaction_id") == [("X1",), ("X5",)]
 
 
-def test_account_files_are_judged_and_hashes_stay_in_the_user_table(spark, tmp_path, output, stored):
+def test_accounts_are_judged_and_hashes_stay_in_the_user_table(spark, tmp_path, output, stored):
     # The accounts and their password hashes are made up for the test.
     header = "user_id,user_name,email,password_hash,dob,address,phone\n"
     (tmp_path / "first.csv").write_text(
@@ -148,7 +151,8 @@ def test_account_files_are_judged_and_hashes_stay_in_the_user_table(spark, tmp_p
     assert load("first.csv") == load("first.csv") == [("U2", "loaded"), *refused]
     later = [("U1", "duplicate_email"), ("U2", "duplicate_id")]
     assert load("second.csv") == later
-    assert stored(catalog.REGISTERED_USER, "user_id", "password_hash", "address") == [("U2", "hash-kept", "")]
+    users = stored(catalog.REGISTERED_USER, "user_id", "password_hash", "address")
+    assert users == [("U2", "hash-kept", "")]
     assert stored(catalog.REGISTERED_USER.quarantine, "user_id", "outcome") == [*later, *refused]
     quarantine_files = map(str, Path(output).glob("commits/*/*quarantine*/*.parquet"))
     assert "hash-" not in str(tuples(spark.read.parquet(*quarantine_files)))
@@ -163,7 +167,8 @@ def test_transfers_change_only_the_posting_and_only_once(spark, awkward, output,
     assert stored(schemas.STAFF, *others.columns) == in_any_order(tuples(others))
 
     before = stored(schemas.STAFF)
-    moved = {"stations": railway.rows("stations"), "staff": Store(spark, output).read(schemas.STAFF)}
+    staff = Store(spark, output).read(schemas.STAFF)
+    moved = {"stations": railway.rows("stations"), "staff": staff}
     staff_transfer_merge(spark, moved, output_dir=output)
     assert stored(schemas.STAFF) == before
     assert len(stored(REJECTED_ORDERS)) == sum(row[-1] for row in result) > 0
@@ -174,21 +179,26 @@ def test_transfer_orders_can_come_as_a_table(spark, make_railway, output, stored
     folder = make_railway(stations=stations, staff=[make.employee("E1"), make.employee("E2")])
     orders = spark.createDataFrame(
         [("E1", 1, None, "D2", "B"), ("E9", 1, None, "D2", "B")],
-        "staff_id string, order_no int, ordered_at timestamp_ntz, division_id string, station_id string",
+        "staff_id string, order_no int, ordered_at timestamp_ntz, "
+        "division_id string, station_id string",
     )
-    assert sorted(tuples(staff_transfer_merge(spark, folder, output_dir=output, orders=orders))) == [
+    postings = staff_transfer_merge(spark, folder, output_dir=output, orders=orders)
+    assert sorted(tuples(postings)) == [
         ("E1", "Z2", "D2", "B", True, 0),
         ("E2", "Z1", "D1", "A", False, 0),
     ]
     assert stored(REJECTED_ORDERS, "staff_id", "outcome") == [("E9", "unknown_staff")]
 
 
-def test_only_withdrawn_trains_that_nothing_points_at_are_deleted(spark, make_railway, output, stored):
+def test_only_withdrawn_trains_out_of_use_are_deleted(spark, make_railway, output, stored):
     withdrawn = ["Booked", "Free", "Guarded", "Ridden"]
     trains = ["Active", *withdrawn]
     unscheduled = datetime(2026, 1, 1)
     folder = make_railway(
-        trains=[make.train("Active"), *(make.train(t, train_status="Withdrawn") for t in withdrawn)],
+        trains=[
+            make.train("Active"),
+            *(make.train(train, train_status="Withdrawn") for train in withdrawn),
+        ],
         schedules=[make.run(train) for train in trains] * 2,
         tickets=[
             make.ticket("1", schedule_train_id="Booked"),
@@ -216,9 +226,7 @@ def test_only_withdrawn_trains_that_nothing_points_at_are_deleted(spark, make_ra
 
 def test_purging_the_survivors_deletes_nothing(spark, awkward, output):
     first = ticket_purge_cascade(spark, awkward, output_dir=output).collect()
-    survivors = {
-        row.table_name: Store(spark, output).read(schemas.RAW_TABLES[row.table_name]) for row in first
-    }
+    survivors = {name: Store(spark, output).read(schemas.RAW_TABLES[name]) for name, *_ in first}
     assert sorted(tuples(ticket_purge_cascade(spark, survivors))) == sorted(
         (row.table_name, row.rows_kept, 0, row.rows_kept) for row in first
     )

@@ -30,12 +30,18 @@ def two_of_everything():
     """A sound railway, plus a train in a shed of negative capacity with all that hangs on it."""
     return make.sound_tables(
         stations=[make.station("A"), make.station("B", zone_name="Another name")],
-        routes=[make.route(stops=[make.stop("A", 1, 0), make.stop("B", 2, 9), make.stop("A", 3, 20)])],
-        trains=[make.train("T1"), make.train("T2", shed=make.shed("H2", capacity=-1)), make.train("T3")],
+        routes=[make.route(stops=[make.stop(name, n, 9 * n) for n, name in enumerate("ABA", 1)])],
+        trains=[
+            make.train("T1"),
+            make.train("T2", shed=make.shed("H2", capacity=-1)),
+            make.train("T3"),
+        ],
         staff=[
             make.employee("E1", checker={"station_id": "A"}),
             make.employee("E2", driver={"train_id": "T2", "driving_license_no": "K1"}),
-            make.employee("E3", phone="+999 E1", guard={"train_id": "T1", "security_clearance": "Basic"}),
+            make.employee(
+                "E3", phone="+999 E1", guard={"train_id": "T1", "security_clearance": "Basic"}
+            ),
         ],
         registered_users=[make.user("U0", dob=None, phone="+999 U1"), make.user("U1")],
         schedules=[make.run("T1"), make.run("T2"), make.run("T3")] * 2,
@@ -250,7 +256,7 @@ def test_parents_without_children_appear_in_reports(spark, changeable):
     additions = {
         catalog.DIVISION: [("D2", "Z1", "Division 2", None)],
         catalog.DEPARTMENT: [("P2", "Research", None, None)],
-        catalog.MAINTENANCE_SHED: [(shed, "D1", "New", "Diesel", 4, False) for shed in ("H8", "H9")],
+        catalog.MAINTENANCE_SHED: [(h, "D1", "New", "Diesel", 4, False) for h in ("H8", "H9")],
     }
     Store(spark, changeable).commit(
         append={table: spark.createDataFrame(rows, table.ddl) for table, rows in additions.items()}

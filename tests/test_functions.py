@@ -19,7 +19,8 @@ def evaluate(spark, schema, rows, expression):
 
 def test_ratio_rounds_once_and_away_from_zero(spark):
     chance = random.Random(1)
-    pairs = [(Decimal(chance.randint(-10**6, 10**6)) / 100, chance.randint(-40, 40)) for _ in range(500)]
+    amounts = (Decimal(chance.randint(-1000000, 1000000)) / 100 for _ in range(500))
+    pairs = [(amount, chance.randint(-40, 40)) for amount in amounts]
     just_below_a_tie = (Decimal("49999999999.99"), 10**13)
     pairs += [just_below_a_tie, (Decimal("0.01"), 2), (Decimal("-0.01"), 2), (None, 1)]
 
@@ -54,7 +55,8 @@ def test_sql_times_and_intervals_become_seconds(spark):
         "": None,
     }
     texts = [(text,) for text in expected]
-    assert evaluate(spark, "text string", texts, parse_seconds(F.col("text"))) == [*expected.values()]
+    found = evaluate(spark, "text string", texts, parse_seconds(F.col("text")))
+    assert found == list(expected.values())
 
 
 def test_months_are_taken_off_before_days(spark):
@@ -67,7 +69,8 @@ def test_list_functions_skip_nulls_and_keep_the_order_of_ties(spark):
     schema = "entries array<struct<rank:int,name:string>>"
     rows = [([(2, "z"), None, (1, "y"), (None, "x"), (2, "a")],), ([],)]
     entries = F.col("entries")
-    assert evaluate(spark, schema, rows, first_entry_per(entries, "rank")["name"]) == [["z", "y"], []]
+    firsts = first_entry_per(entries, "rank")["name"]
+    assert evaluate(spark, schema, rows, firsts) == [["z", "y"], []]
     in_order = sorted_by(entries, "rank")["name"]
     assert evaluate(spark, schema, rows, neighbours(in_order)) == [[("y", "z"), ("z", "a")], []]
 

@@ -23,7 +23,8 @@ END_DELAYS = """
         from live_train_status group by all)
     select distinct train_id, starting_ts, leaving.minutes, arriving.minutes
     from schedules
-    join delay leaving using (train_id, starting_ts) join delay arriving using (train_id, starting_ts)
+    join delay leaving using (train_id, starting_ts)
+    join delay arriving using (train_id, starting_ts)
     where leaving.station_id = source_station_id and arriving.station_id = destination_station_id
       and source_station_id <> destination_station_id"""
 
@@ -65,7 +66,7 @@ def test_arrival_delays_beat_the_median_without_seeing_later_reports(spark, samp
 
     def worsen_later_stops(reports):
         sources = spark.read.parquet(f"{sample}/schedules.parquet").selectExpr(
-            "train_id as schedule_train_id", "starting_ts as schedule_starting_ts", "source_station_id"
+            "train_id schedule_train_id", "starting_ts schedule_starting_ts", "source_station_id"
         )
         scored_run = F.col("schedule_starting_ts") >= timestamp(DEFAULT_TRAIN_BEFORE)
         later = scored_run & (F.col("station_id") != F.col("source_station_id"))
@@ -73,7 +74,8 @@ def test_arrival_delays_beat_the_median_without_seeing_later_reports(spark, samp
         located = reports.join(sources, sources.columns[:2])
         return located.withColumn("delay_minutes", delay).select(reports.columns)
 
-    blind = arrival_delay_model(spark, altered(spark, sample, "live_train_status", worsen_later_stops))
+    tables = altered(spark, sample, "live_train_status", worsen_later_stops)
+    blind = arrival_delay_model(spark, tables)
     assert predictions(tuples(blind), 2) == pytest.approx(predictions(found, 2), abs=1e-6)
     again = arrival_delay_model(spark, sample, output_dir=output, retrain=False)
     assert sorted(tuples(again)) == sorted(found)
@@ -85,7 +87,8 @@ def test_cancellation_risk_ranks_well_without_seeing_scored_refunds(spark, sampl
                 schedule_starting_ts < '2026-05-03 12:00:00'
                 from tickets where schedule_starting_ts >= '2026-04-13'"""
     assert sorted(row[:3] for row in found) == sorted(query(sample, scored))
-    departed = pd.DataFrame(found, columns=["pnr", "refunded", "departed", "risk"]).query("departed")
+    tickets = pd.DataFrame(found, columns=["pnr", "refunded", "departed", "risk"])
+    departed = tickets[tickets.departed]
     refunded, kept = departed.refunded.sum(), (~departed.refunded).sum()
     area_under_curve = (departed.risk.rank()[departed.refunded].mean() - (refunded + 1) / 2) / kept
     assert area_under_curve > 0.72
@@ -102,7 +105,8 @@ def test_demand_beats_the_zone_mean_without_seeing_later_bookings(spark, sample)
     first_scored = DEFAULT_TRAIN_BEFORE.date()
     means = pd.DataFrame(row for row in examples if row[1] < first_scored).groupby(0)[3].mean()
     found = tuples(passenger_demand_forecast(spark, sample))
-    assert sorted(row[:4] for row in found) == sorted(row for row in examples if row[1] >= first_scored)
+    scored = [row for row in examples if row[1] >= first_scored]
+    assert sorted(row[:4] for row in found) == sorted(scored)
     baseline = mean_error((row[3], means[row[0]]) for row in found)
     assert mean_error(row[3:] for row in found) < 0.65 * baseline
 

@@ -26,7 +26,8 @@ def test_a_stopped_suite_publishes_only_the_missing_reports(spark, awkward, outp
     assert counts.pop("user_profile_lookup") == 1
     for name, count in counts.items():
         unordered = f"select * from (\n{specification_sql(STANDARD_REPORTS[name])})"
-        assert assert_matches_sql(spark.read.parquet(f"{output}/{name}"), awkward, unordered) == count
+        published = spark.read.parquet(f"{output}/{name}")
+        assert assert_matches_sql(published, awkward, unordered) == count
 
 
 def test_the_suite_takes_a_reporting_time_and_report_names(spark, make_railway):

@@ -9,8 +9,17 @@ import pytest
 
 from railmill.clock import DEFAULT_NOW
 from railmill.jobs import all_jobs
-from railmill.reports import accounts, bookings, delays, demand, maintenance, revenue, seating
-from railmill.reports import timetable, travellers
+from railmill.reports import (
+    accounts,
+    bookings,
+    delays,
+    demand,
+    maintenance,
+    revenue,
+    seating,
+    timetable,
+    travellers,
+)
 from railmill.specification import specification_sql
 from tests import builders as make
 from tests.support import SHUFFLED_JOINS, executed_plan, in_any_order, query, settings, tuples
@@ -84,7 +93,7 @@ def test_trip_status_at_the_very_start_and_end_of_a_run(spark, make_railway):
 
 
 def test_a_shared_payment_counts_per_ticket_but_once_per_day(spark, make_railway):
-    tickets = [make.ticket("1"), make.ticket("1"), make.ticket("2", transaction_id="X1", user_id="U2")]
+    tickets = [make.ticket("1")] * 2 + [make.ticket("2", transaction_id="X1", user_id="U2")]
     payments = [make.payment("X1"), make.payment("X1"), make.payment("X9", amount=Decimal("0.01"))]
     folder = make_railway(**make.sound_tables(tickets=tickets, payments=payments))
     assert tuples(revenue.zone_revenue(spark, folder)) == [("Z1", "Zone 1", 200, 2)]
@@ -135,7 +144,8 @@ def test_a_stored_seat_table_is_reconciled_as_it_is(spark, make_railway, output)
 
 def test_profile_requests_match_by_id_or_by_email(spark, make_railway):
     shared = "family@post.example"
-    users = [make.user("U1", email=shared), make.user("U2", email=shared), make.user("U3", email=None)]
+    emails = {"U1": shared, "U2": shared, "U3": None}
+    users = [make.user(user_id, email=email) for user_id, email in emails.items()]
     requests = [
         ("both", "U1", shared),
         ("id", "U3", None),
@@ -144,8 +154,9 @@ def test_profile_requests_match_by_id_or_by_email(spark, make_railway):
         ("swapped", shared, "U1"),
         ("variant", None, shared.upper()),
     ]
-    found = accounts.user_profile_lookup(spark, make_railway(registered_users=users), requests=requests)
-    assert found.columns == ["request_id", "user_id", "user_name", "email", "dob", "address", "phone"]
+    folder = make_railway(registered_users=users)
+    found = accounts.user_profile_lookup(spark, folder, requests=requests)
+    assert found.columns == "request_id user_id user_name email dob address phone".split()
     assert sorted(tuples(found, "request_id", "user_id")) == [
         ("both", "U1"),
         ("both", "U2"),
@@ -162,7 +173,8 @@ def estimated(request, data_dir, awkward):
 
 def test_customer_estimates_are_close_to_the_true_counts(spark, estimated):
     counts = " union all ".join(
-        f"""select zone_id, '{kind}', date_trunc('{kind}', booking_ts)::date, count(distinct user_id)
+        f"""select zone_id, '{kind}', date_trunc('{kind}', booking_ts)::date,
+                   count(distinct user_id)
             from tickets join stations on station_id = boarding_station
             where user_id is not null and booking_ts is not null group by all"""
         for kind in ("day", "week", "month")

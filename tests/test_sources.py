@@ -38,7 +38,7 @@ def test_a_table_that_differs_from_its_schema_is_refused(spark, awkward, tmp_pat
 
 def test_csv_files_restore_every_text_exactly(spark, output):
     # Deliberately troublesome text, made up for the test.
-    pieces = [*'",\\\n\r\t #\0;a', "\r\n", "\u00a0", "\u2028", "\ufeff", "\U0001f686", "null", "\\N"]
+    pieces = [*'",\\\n\r\t #\0;a\N{NBSP}\N{LINE SEPARATOR}\N{BOM}\N{TRAIN}', "\r\n", "null", "\\N"]
     chance = random.Random(3)
     texts = [None, "", "x" * 50000, *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(2000)]

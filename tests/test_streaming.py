@@ -52,7 +52,9 @@ def run_disturbed(spark, make_railway, output, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("job", [stream_train_positions, stream_booking_bursts, stream_payment_matching])
+@pytest.mark.parametrize(
+    "job", [stream_train_positions, stream_booking_bursts, stream_payment_matching]
+)
 def test_a_disturbed_stream_ends_in_the_same_state(run_disturbed, job):
     run_disturbed(job)
 
@@ -63,7 +65,8 @@ def test_refused_reports_are_quarantined_once(run_disturbed):
         select distinct report_id, case
             when delay_minutes < 0 then 'negative_delay'
             when train_id is null then 'unknown_run'
-            when station_id not in (select station_id from stations) then 'unknown_station' end as why
+            when station_id not in (select station_id from stations) then 'unknown_station'
+            end as why
         from live_train_status
         left join schedules on (train_id, starting_ts) = (schedule_train_id, schedule_starting_ts)
         where why is not null"""
@@ -102,7 +105,8 @@ def test_a_closed_hour_is_final(spark, make_railway, output, caplog):
     first_hour = ("A", make.START, 1, 1, 4, 4)
     assert tuples(stream_closed_delay_hours(spark, folder, output_dir=output)) == [first_hour]
 
-    too_late, repeated, in_time, closing = report(3, 0, 90), report(2, 3, 1), report(4, 3, 0), report(5, 6, 0)
+    too_late, repeated = report(3, 0, 90), report(2, 3, 1)
+    in_time, closing = report(4, 3, 0), report(5, 6, 0)
     deliver(folder, "live_train_status", [too_late, repeated, in_time, closing])
     assert sorted(tuples(stream_closed_delay_hours(spark, folder, output_dir=output))) == [
         first_hour,
