@@ -30,21 +30,24 @@ def arrival_delay_model(
     output_dir: Folder = None,
     train_before: datetime = DEFAULT_TRAIN_BEFORE,
     retrain: bool = True,
+    include_running: bool = False,
 ) -> DataFrame:
     """Predict each later run's delay at its destination from its delay at its source.
 
     Delay mostly carries on, and each route typically adds or recovers some. A few runs lose
     hours, so that typical gain is a median and the regression uses the Huber loss. Without
-    training runs the source delay is carried forward.
+    training runs the source delay is carried forward. Runs that have arrived are returned with
+    their actual delay; ``include_running`` adds those that are still on their way.
     """
     store = Store(spark, output_dir)
     examples = materialise(_examples(open_railway(spark, source)))
     in_training = F.col("starting_ts") < timestamp(train_before)
+    arrived = F.col("actual_delay").isNotNull()
     if retrain:
-        _train(examples.where(in_training), store)
+        _train(examples.where(in_training & arrived), store)
     predicted = linear.weighted_sum(linear.read_parameters(store, PARAMETERS), _features())
     return (
-        examples.where(~in_training)
+        examples.where(~in_training & (arrived | include_running))
         .join(store.read(ROUTE_GAINS), "route_id", "left")
         .withColumn("predicted_delay", F.greatest(predicted, F.lit(0.0)))
         .select(*RUN, "source_delay", "actual_delay", "predicted_delay")
@@ -52,7 +55,7 @@ def arrival_delay_model(
 
 
 def _examples(railway: Railway) -> DataFrame:
-    """Runs with a current report at both of their two different ends."""
+    """Runs between two different stations that have left, with their current delay at each."""
     ends = ("source_station_id", "destination_station_id")
     runs = railway.rows("schedules", "route_id", *ends).where(F.col(ends[0]) != F.col(ends[1]))
     report = F.struct(*REPORT_ORDER, or_zero("delay_minutes"))
@@ -64,7 +67,7 @@ def _examples(railway: Railway) -> DataFrame:
         .where(F.col("station_id").isin(*map(F.col, ends)))
         .groupBy("starting_ts", "train_id", "route_id")
         .agg(at_source.alias("source_delay"), at_end.alias("actual_delay"))
-        .dropna()
+        .dropna(subset="source_delay")
     )
 
 

@@ -30,19 +30,21 @@ def passenger_demand_forecast(
     output_dir: Folder = None,
     now: datetime = DEFAULT_NOW,
     first_day: date = date(2026, 3, 2),
+    last_day: date | None = None,
     train_before: datetime = DEFAULT_TRAIN_BEFORE,
     days_ahead: int = 7,
     retrain: bool = True,
 ) -> DataFrame:
-    """Forecast the passengers boarding in each zone on each later finished day, a week ahead.
+    """Forecast the passengers boarding in each zone on each later day, a week ahead.
 
     The forecast is what had been booked ``days_ahead`` before, plus a learned pickup. The pickup
     follows the zone's own bookings, its usual pickup, and how far the whole network is ahead of
-    its usual bookings for that day, which gives away weekends and holidays.
+    its usual bookings for that day, which gives away weekends and holidays. The days end
+    with yesterday, unless ``last_day`` reaches up to ``days_ahead`` into the future.
     """
-    last_day = now.date() - timedelta(days=1)
-    if last_day < first_day:
-        raise ValueError(f"no day is finished between {first_day} and {now}")
+    last_day = last_day or now.date() - timedelta(days=1)
+    if not first_day <= last_day <= now.date() + timedelta(days=days_ahead):
+        raise ValueError(f"cannot forecast the days from {first_day} to {last_day} at {now}")
     store = Store(spark, output_dir)
     examples = materialise(_examples(open_railway(spark, source), first_day, last_day, days_ahead))
     in_training = F.col("travel_date") < train_before.date()

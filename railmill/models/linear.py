@@ -44,8 +44,11 @@ def fit(
         model = estimator.setWeightCol("weight").fit(prepared)
     finally:
         prepared.unpersist()
-    fitted = dict(zip([INTERCEPT, *features], [model.intercept, *model.coefficients], strict=True))
-    return fitted if all(map(math.isfinite, fitted.values())) else dict(fallback)
+    weights = [model.intercept, *model.coefficients]
+    if not all(map(math.isfinite, weights)):
+        return dict(fallback)
+    # Partial sums meet in any order. Without their noise, equal examples give an equal model.
+    return {name: round(value, 6) for name, value in zip([INTERCEPT, *features], weights)}
 
 
 def as_rows(spark: SparkSession, parameters: Mapping[str, float]) -> DataFrame:

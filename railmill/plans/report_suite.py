@@ -144,6 +144,9 @@ class _CleanedOnce(Railway):
     def delivered(self, name: str) -> DataFrame:
         return self._raw.delivered(name)
 
+    def padded(self, name: str) -> DataFrame:
+        return self._raw.padded(name)
+
     def rows(self, name: str, *columns: str) -> DataFrame:
         if name not in self._locks:
             return self._raw.rows(name, *columns)

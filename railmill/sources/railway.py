@@ -70,11 +70,10 @@ class ParquetRailway(Railway):
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
         return self._opened[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A feed as a stream of the files that arrive for it."""
         reader = self.spark.readStream.schema(RAW_TABLES[name].ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only if its path is written as a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

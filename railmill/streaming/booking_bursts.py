@@ -10,7 +10,7 @@ from railmill.operators.joins import join_skewed
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
 from railmill.sources.store import Folder, Store
-from railmill.streaming.running import MicroBatch, consume
+from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 BURST_ALERTS = Table(
     "burst_alerts",
@@ -42,7 +42,7 @@ def stream_booking_bursts(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     min_bookings: int = 3,
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from railmill.functions.amounts import or_zero, rounded_mean
 from railmill.functions.times import microseconds_since, plus_microseconds
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.store import Folder, output_folder
-from railmill.streaming.running import run_query
+from railmill.streaming.running import FILES_PER_BATCH, run_query
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -22,7 +22,7 @@ def stream_closed_delay_hours(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     lateness: timedelta = timedelta(hours=2),
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from railmill.operators.joins import flag_known
 from railmill.sources.railway import ParquetRailway, Railway
 from railmill.sources.schemas import RUN, SCHEDULED_RUN, Table
 from railmill.sources.store import Folder, Store
-from railmill.streaming.running import MicroBatch, consume
+from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 TRAIN_POSITIONS = Table(
     "train_positions",
@@ -40,7 +40,7 @@ def stream_live_status_upsert(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the latest valid report for each run and station in the live status table.
@@ -94,7 +94,7 @@ def stream_train_positions(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Track each scheduled run: its last reported station and delay, and its expected arrival.

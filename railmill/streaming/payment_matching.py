@@ -10,7 +10,7 @@ from railmill.operators.combining import union_all
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
 from railmill.sources.store import Folder, Store
-from railmill.streaming.running import MicroBatch, consume
+from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 PAYMENT_OUTCOMES = Table(
     "payment_outcomes",
@@ -45,7 +45,7 @@ def stream_payment_matching(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     tolerance: timedelta = timedelta(minutes=15),
 ) -> DataFrame:

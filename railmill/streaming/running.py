@@ -13,6 +13,9 @@ from railmill.sources.schemas import Table
 from railmill.sources.scratch import materialise, shared_folder
 from railmill.sources.store import Store
 
+# A backlog is worked off in steps, so that a stop loses little.
+FILES_PER_BATCH = 1000
+
 # A day that this many micro-batches have added to is rewritten, to keep reading it cheap.
 MAX_PARTS_PER_DAY = 24
 

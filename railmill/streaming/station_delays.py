@@ -10,7 +10,7 @@ from railmill.functions.times import start_of_hour
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import LIVE_TRAIN_STATUS, Table
 from railmill.sources.store import Folder, Store
-from railmill.streaming.running import MicroBatch, consume
+from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 HOURLY_DELAYS = Table(
     "hourly_delays",
@@ -41,7 +41,7 @@ def stream_station_delays(
     source: str,
     *,
     output_dir: Folder = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     lateness: timedelta = timedelta(hours=2),
 ) -> DataFrame:

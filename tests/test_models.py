@@ -14,6 +14,7 @@ from railmill.models.cancellation_risk import cancellation_risk_model
 from railmill.models.demand_forecast import passenger_demand_forecast
 from railmill.sources.railway import open_railway
 from railmill.sources.schemas import RAW_TABLES
+from tests import builders as make
 from tests.support import query, tuples
 
 END_DELAYS = """
@@ -137,6 +138,16 @@ def test_predictions_stay_in_range_with_dirty_or_no_training_rows(
     assert all(0 <= row[-1] < highest for row in found)
 
 
+def test_runs_on_their_way_and_coming_days_can_be_scored(spark, make_railway):
+    folder = make_railway(**make.sound_tables(live_train_status=[make.report(delay_minutes=9)]))
+    running = arrival_delay_model(spark, folder, include_running=True)
+    assert tuples(running) == [("T1", make.START, 9, None, 9.0)]
+
+    day = make.START.date()
+    coming = passenger_demand_forecast(spark, folder, now=datetime(2026, 4, 8), last_day=day)
+    assert max(tuples(coming)) == ("Z1", day, 1, 1, 1.0)
+
+
 def test_scoring_needs_a_stored_model(spark, awkward, output):
     with pytest.raises(FileNotFoundError, match="train the model first"):
         cancellation_risk_model(spark, awkward, output_dir=output, retrain=False)

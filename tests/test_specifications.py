@@ -1,5 +1,7 @@
 """Every job that has a SQL specification returns exactly what it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from railmill.jobs import all_jobs
@@ -7,15 +9,27 @@ from railmill.specification import specification_sql
 from tests.support import assert_matches_sql, settings
 
 SPECIFIED = {name: job for name, job in all_jobs().items() if specification_sql(job)}
-specified_jobs = pytest.mark.parametrize("job", SPECIFIED.values(), ids=SPECIFIED)
 
+# The awkward railway has times in the hour that this zone skips in spring.
+TIME_ZONES = {"sample": "UTC", "awkward": "America/New_York"}
+
+
+@pytest.fixture(scope="module", params=TIME_ZONES)
+def comparisons(request, spark):
+    """The comparisons of all selected jobs on one railway, run side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def compare(job):
+        return assert_matches_sql(job(spark, folder), folder, specification_sql(job))
 
-@specified_jobs
-def test_on_realistic_data(spark, sample, job):
-    assert assert_matches_sql(job(spark, sample), sample, specification_sql(job)) > 0
+    zone = {"spark.sql.session.timeZone": TIME_ZONES[request.param]}
+    with settings(spark, zone), ThreadPoolExecutor(6) as pool:
+        names = {item.callspec.params["name"] for item in selected}
+        return {name: pool.submit(compare, SPECIFIED[name]) for name in sorted(names)}
 
 
-@specified_jobs
-def test_on_awkward_data_in_a_zone_with_summer_time(spark, awkward, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert assert_matches_sql(job(spark, awkward), awkward, specification_sql(job)) > 0
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_specification(comparisons, name):
+    rows_compared = comparisons[name].result()
+    assert rows_compared > 0
