@@ -64,8 +64,9 @@ def _screen(railway: Railway, store: Store, now: datetime) -> DataFrame:
     """New tickets with the first test that they fail, or null; seats are not yet compared."""
     new = store.unseen(TICKETS, TICKETS.with_defaults(railway.rows("tickets"), now))
     tickets = new.select("*", _rank(stored=False))
+    rivals = store.matching(TICKETS, new.select("transaction_id"))
     payment_claims = tickets.select("transaction_id", "rank").unionByName(
-        store.read(TICKETS).select("transaction_id", _rank(stored=True))
+        rivals.select("transaction_id", _rank(stored=True))
     )
     payable = railway.rows("payments", "amount").where(~PAYMENT.out_of_bounds("amount"))
     stations = railway.keys("stations")
@@ -125,7 +126,8 @@ def _passengers_of(screened: DataFrame, railway: Railway, store: Store) -> DataF
 def _beaten_to_a_seat(passengers: DataFrame, store: Store) -> DataFrame:
     """The booking numbers that passed screening, but name a seat that an earlier one names."""
     wanted = passengers.where(F.col("outcome").isNull()).select(*_SEAT_ON_RUN, "rank")
-    held = store.read(PASSENGER).join(store.read(TICKETS), "pnr")
+    on_same_runs = store.matching(TICKETS, wanted.select(*SCHEDULED_RUN))
+    held = store.read(PASSENGER).join(on_same_runs, "pnr")
     claims = wanted.unionByName(held.select(*_SEAT_ON_RUN, _rank(stored=True)))
     taken = flag_outranked(wanted, "taken", _SEAT_ON_RUN, "rank", claims).where("taken")
     return taken.select("rank.pnr").distinct()
@@ -149,11 +151,10 @@ def _payments_of(tickets: DataFrame, railway: Railway, store: Store, now: dateti
 
 def _stored_verdicts(railway: Railway, store: Store) -> DataFrame:
     """The verdicts on delivered tickets that an earlier run accepted."""
-    parties = store.read(PASSENGER).groupBy("pnr").agg(F.count("*").alias("passengers_written"))
+    delivered = railway.keys("tickets")
     return (
-        store.read(TICKETS)
-        .join(railway.keys("tickets"), "pnr")
-        .join(parties, "pnr", "left")
-        .select("pnr", "booking_ts", or_zero("passengers_written"))
+        store.matching(TICKETS, delivered)
+        .join(store.matching(PASSENGER, delivered).groupBy("pnr").count(), "pnr", "left")
+        .select("pnr", "booking_ts", or_zero("count").alias("passengers_written"))
         .withColumn("outcome", F.lit(ACCEPTED))
     )

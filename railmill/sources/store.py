@@ -76,11 +76,23 @@ class Store:
             rows = rows.where("_deleted IS NOT TRUE")
         return rows.select(table.columns)
 
+    def matching(self, table: Table, keys: DataFrame, days: Days = None) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in all its columns, nulls included.
+
+        A delivery is usually small beside what is stored. Asking this first lets Spark broadcast
+        the delivery's keys and merely scan the table, where an outer or anti join shuffles it.
+        """
+        key = F.struct(keys.columns)
+        wanted = keys.distinct().select(key.alias("_wanted"))
+        return self.read(table, days).join(wanted, key == F.col("_wanted"), "left_semi")
+
     def unseen(self, table: Table, rows: DataFrame, days: Days = None) -> DataFrame:
         """Those of ``rows`` whose key is not in the table yet."""
-        stored = self.read(table, days).select(F.struct(*table.key).alias("_stored"))
-        same_key = [F.col(name).eqNullSafe(F.col("_stored")[name]) for name in table.key]
-        return rows.join(stored, same_key, "left_anti")
+        if table not in self:
+            return rows
+        key = F.struct(*table.key)
+        stored = self.matching(table, rows.select(*table.key), days).select(key.alias("_stored"))
+        return rows.join(stored, key == F.col("_stored"), "left_anti")
 
     def commit(
         self, *, append: Changes = None, upsert: Changes = None, replace: Changes = None

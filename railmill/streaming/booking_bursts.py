@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.functions.times import start_of_hour
-from railmill.operators.joins import join_skewed
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
 from railmill.sources.store import Folder, Store
@@ -67,10 +66,8 @@ def stream_booking_bursts(
 def _raise_alerts(batch: MicroBatch, min_bookings: int) -> None:
     store, days, slot = batch.store, batch.days("booking_ts"), BURST_ALERTS.key
     new = batch.keep(store.unseen(SEEN_BOOKINGS, batch.rows.distinct(), days))
-    touched = new.select(*slot).distinct()
-    earlier = join_skewed(store.read(SEEN_BOOKINGS, days), touched, slot, "left_semi")
     alerts = (
-        new.unionByName(earlier)
+        new.unionByName(store.matching(SEEN_BOOKINGS, new.select(*slot), days))
         .groupBy(*slot)
         .agg(
             F.count("*").alias("bookings_in_hour"),

@@ -1,5 +1,7 @@
 """What the stream of delay reports says about each run right now."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from railmill.database.enforcing import LOADED, drop_superseded
 from railmill.entities.runs import REPORT_ORDER, by_run
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.functions.times import plus_seconds
+from railmill.functions.times import plus_seconds, timestamp
 from railmill.operators.joins import flag_known
 from railmill.sources.railway import ParquetRailway, Railway
 from railmill.sources.schemas import RUN, SCHEDULED_RUN, Table
-from railmill.sources.store import Folder, Store
+from railmill.sources.store import Days, Folder, Store
 from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 TRAIN_POSITIONS = Table(
@@ -70,18 +72,19 @@ def _upsert_status(batch: MicroBatch, railway: Railway) -> None:
         },
         otherwise=LOADED,
     )
+    store, days = batch.store, batch.days("schedule_starting_ts")
+    runs = _starting_within(railway.keys("schedules"), days)
     judged = batch.keep(
-        batch.rows.transform(flag_known, "has_run", SCHEDULED_RUN, railway.keys("schedules"))
+        batch.rows.transform(flag_known, "has_run", SCHEDULED_RUN, runs)
         .transform(flag_known, "has_station", ["station_id"], railway.keys("stations"))
         .select(*LIVE_TRAIN_STATUS.columns, outcome.alias("outcome"))
         .transform(drop_superseded)
     )
-    store, days = batch.store, batch.days("schedule_starting_ts")
     key, order = list(LIVE_TRAIN_STATUS.key), F.struct(*REPORT_ORDER)
-    stored = store.read(LIVE_TRAIN_STATUS, days).select(*key, order.alias("stored"))
+    stored = store.matching(LIVE_TRAIN_STATUS, judged.select(key), days)
     newer = (
         judged.where(F.col("outcome") == LOADED)
-        .join(stored, key, "left")
+        .join(stored.select(*key, order.alias("stored")), key, "left")
         .where(F.col("stored").isNull() | (order > F.col("stored")))
     )
     quarantine = LIVE_TRAIN_STATUS.quarantine
@@ -115,21 +118,26 @@ def stream_train_positions(
 
 def _move_trains(batch: MicroBatch, railway: Railway) -> None:
     reports = batch.rows.withColumn("worst_delay_minutes", F.col("delay_minutes"))
-    stored = (
-        batch.store.read(TRAIN_POSITIONS, batch.days("starting_ts"))
-        .join(reports.select(*RUN).distinct(), list(RUN), "left_semi")
-        .drop("expected_end")
-    )
+    days = batch.days("starting_ts")
+    stored = batch.store.matching(TRAIN_POSITIONS, reports.select(*RUN), days)
     delay_seconds = F.col("delay_minutes").cast("bigint") * 60
     positions = (
-        reports.unionByName(stored)
+        reports.unionByName(stored.drop("expected_end"))
         .groupBy(*RUN)
         .agg(
             F.max(F.struct(*_POSITION)).alias("latest"),
             F.max("worst_delay_minutes").alias("worst_delay_minutes"),
         )
         .select(*RUN, "latest.*", "worst_delay_minutes")
-        .join(railway.rows("schedules", "ending_ts"), list(RUN))
+        .join(_starting_within(railway.rows("schedules", "ending_ts"), days), list(RUN))
         .withColumn("expected_end", plus_seconds(F.col("ending_ts"), delay_seconds))
     )
     batch.store.commit(upsert={TRAIN_POSITIONS: positions})
+
+
+def _starting_within(runs: DataFrame, days: Days) -> DataFrame:
+    """The part of the timetable that a micro-batch on these days can concern."""
+    if not days:
+        return runs
+    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    return runs.where(F.col("starting_ts").between(timestamp(first), timestamp(last)))

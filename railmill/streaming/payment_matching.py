@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmill.operators.combining import union_all
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
 from railmill.sources.store import Folder, Store
@@ -74,8 +73,8 @@ def _match(batch: MicroBatch, tolerance: timedelta) -> None:
     store, days = batch.store, batch.days("event_ts")
     new = batch.keep(store.unseen(SEEN_EVENTS, batch.rows.distinct(), days))
 
-    reach = tolerance.days + 1
-    near = {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
+    steps = range(-tolerance.days - 1, tolerance.days + 2)
+    near = days and {day + timedelta(days=step) for day in days for step in steps}
     stored = store.read(SEEN_EVENTS, near).withColumn("new", F.lit(False))
     events = new.withColumn("new", F.lit(True)).unionByName(stored)
     payments = events.where(F.col("pnr").isNull()).select(
@@ -107,4 +106,5 @@ def _match(batch: MicroBatch, tolerance: timedelta) -> None:
         }
     )
     booked = matches.withColumns({"outcome": F.lit("booked"), "_deleted": F.lit(False)})
-    store.commit(upsert={PAYMENT_OUTCOMES: union_all([booked, alone])}, append={SEEN_EVENTS: new})
+    outcomes = booked.unionByName(alone)
+    store.commit(upsert={PAYMENT_OUTCOMES: outcomes}, append={SEEN_EVENTS: new})

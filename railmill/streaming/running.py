@@ -2,16 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railmill.sources import files
 from railmill.sources.schemas import Table
 from railmill.sources.scratch import materialise, shared_folder
-from railmill.sources.store import Store
+from railmill.sources.store import Days, Store
 
 # A backlog is worked off in steps, so that a stop loses little.
 FILES_PER_BATCH = 1000
@@ -28,12 +27,12 @@ class MicroBatch:
     store: Store
     work_folder: str
 
-    def days(self, event_time: Column | str) -> set[date]:
-        """The stored days that the rows can affect: those they fall on, if anything is stored."""
+    def days(self, event_time: str) -> Days:
+        """The days that the rows fall on, and so can affect; not worked out for a first batch."""
         if self.store.is_empty():
-            return set()
-        days = self.rows.select(F.to_date(event_time)).distinct().collect()
-        return {day for (day,) in days}
+            return None
+        days = self.rows.select(F.col(event_time).cast("date")).distinct()
+        return {day for (day,) in days.collect()}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses within this micro-batch."""

@@ -62,26 +62,28 @@ def stream_station_delays(
 
 
 def _add_reports(batch: MicroBatch) -> None:
-    store, days, key = batch.store, batch.days("reported_time"), list(HOURLY_DELAYS.key)
+    store, days, key = batch.store, batch.days("reported_time"), HOURLY_DELAYS.key
     counted = batch.rows.select("report_id", "reported_time", "station_id", "delay_minutes", "late")
     new = batch.keep(store.unseen(SEEN_REPORTS, counted.distinct(), days))
 
+    # Each new report takes the shape of a stored hour, so that one sum adds both up.
     delay = F.when(~F.col("late"), or_zero("delay_minutes"))
-    added = new.groupBy("station_id", start_of_hour(F.col("reported_time")).alias("window_start"))
-    added = added.agg(
-        F.count(delay).alias("reports"),
-        F.count_if(delay > 0).alias("delayed_reports"),
-        F.max(delay).alias("max_delay_minutes"),
-        F.sum(delay).alias("total_delay_minutes"),
-        F.count_if("late").alias("late_reports"),
-    )
-    sums = ("reports", "delayed_reports", "total_delay_minutes", "late_reports")
-    stored = store.read(HOURLY_DELAYS, days).select(*key, F.struct("*").alias("stored"))
-    worst = F.greatest("max_delay_minutes", "stored.max_delay_minutes")
+    sums = {
+        "reports": (~F.col("late")).cast("int"),
+        "delayed_reports": (delay > 0).cast("int"),
+        "total_delay_minutes": delay,
+        "late_reports": F.col("late").cast("int"),
+    }
+    hour = start_of_hour(F.col("reported_time"))
+    added = new.withColumns({"window_start": hour, "max_delay_minutes": delay, **sums})
     figures = (
-        added.join(stored, key, "left")
-        .withColumns({name: or_zero(name) + or_zero(f"stored.{name}") for name in sums})
-        .withColumn("max_delay_minutes", worst)
+        store.matching(HOURLY_DELAYS, added.select(*key), days)
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.max("max_delay_minutes").alias("max_delay_minutes"),
+            *(F.sum(or_zero(name)).alias(name) for name in sums),
+        )
         .withColumn("avg_delay_minutes", ratio(F.col("total_delay_minutes"), F.col("reports")))
     )
     late = store.unseen(LATE_REPORTS, batch.rows.where("late").distinct(), days)
