@@ -11,7 +11,7 @@ from railmill.functions.labels import all_labels
 from railmill.functions.lists import neighbours
 from railmill.functions.times import clock_gap, seconds_between
 from railmill.operators.combining import union_all
-from railmill.operators.joins import flag_known
+from railmill.operators.joins import flag_among
 from railmill.sources.railway import Railway, Source, open_railway
 
 
@@ -99,7 +99,7 @@ def _train_findings(railway: Railway) -> DataFrame:
 def _posting_findings(railway: Railway) -> DataFrame:
     staff = railway.rows("staff", "division_id", "zone_id")
     for flag, place in (("has_division", ["division_id"]), ("in_zone", ["division_id", "zone_id"])):
-        staff = flag_known(staff, flag, place, railway.rows("stations").select(place).distinct())
+        staff = flag_among(staff, flag, place, railway.rows("stations").select(place).distinct())
     misplaced = F.col("has_division") & ~F.col("in_zone")
     return _findings(staff, "staff_id", {"zone_mismatch": misplaced})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railmill.database import catalog
 from railmill.functions.rows import any_null, as_json, fingerprint
 from railmill.operators.combining import sum_per_label, union_all
-from railmill.operators.joins import flag_known
+from railmill.operators.joins import flag_among
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import FEEDS, RAW_TABLES, SCHEDULED_RUN, Table
 from railmill.sources.scratch import materialise
@@ -153,7 +153,7 @@ def reference_audit(spark: SparkSession, source: Source, *, output_dir: Folder =
         broken = {}
         for rule, columns in values.items():
             flag = f"known_{len(broken)}"
-            rows = flag_known(rows, flag, columns, railway.keys(FOREIGN_KEY_RULES[rule]))
+            rows = flag_among(rows, flag, columns, railway.keys(FOREIGN_KEY_RULES[rule]))
             broken[rule] = ~F.col(flag)
         tallies.append(_tally(table, rows, values, broken))
     return _report(Store(spark, output_dir), ORPHANS, tallies, FOREIGN_KEY_RULES)

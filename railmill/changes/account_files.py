@@ -7,7 +7,7 @@ from railmill.database.catalog import REGISTERED_USER
 from railmill.database.enforcing import LOADED, admit
 from railmill.functions.labels import first_label
 from railmill.functions.rows import any_null, fingerprint
-from railmill.operators.joins import flag_known, flag_outranked
+from railmill.operators.joins import flag_among, flag_outranked
 from railmill.sources import files
 from railmill.sources.scratch import materialise, shared_folder
 from railmill.sources.store import Folder, Store
@@ -46,7 +46,7 @@ def _judge(accounts: DataFrame, stored: DataFrame) -> DataFrame:
     stored = stored.withColumn("fingerprint", fingerprint(REGISTERED_USER))
     accounts = (
         accounts.withColumn("fingerprint", fingerprint(REGISTERED_USER))
-        .transform(flag_known, "stored", identity, stored.select(identity))
+        .transform(flag_among, "stored", identity, stored.select(identity))
         .withColumn("rank", F.struct((~F.col("stored")).alias("new"), *identity))
     )
     stored_rank = F.struct(F.lit(False).alias("new"), *identity).alias("rank")

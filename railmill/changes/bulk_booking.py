@@ -12,7 +12,7 @@ from railmill.database.enforcing import admit
 from railmill.entities.stock import coaches, seat_count
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.operators.joins import flag_known, flag_outranked
+from railmill.operators.joins import flag_among, flag_outranked
 from railmill.sources import files
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import SCHEDULED_RUN
@@ -83,12 +83,12 @@ def _screen(railway: Railway, store: Store, now: datetime) -> DataFrame:
         }
     )
     return (
-        tickets.transform(flag_known, "paid", ["transaction_id"], payable.drop("amount"))
+        tickets.transform(flag_among, "paid", ["transaction_id"], payable.drop("amount"))
         .transform(flag_outranked, "payment_reused", ["transaction_id"], "rank", payment_claims)
-        .transform(flag_known, "has_user", ["user_id"], railway.keys("registered_users"))
-        .transform(flag_known, "has_boarding", ["boarding_station"], stations)
-        .transform(flag_known, "has_destination", ["destination_station"], stations)
-        .transform(flag_known, "has_run", SCHEDULED_RUN, railway.keys("schedules"))
+        .transform(flag_among, "has_user", ["user_id"], railway.keys("registered_users"))
+        .transform(flag_among, "has_boarding", ["boarding_station"], stations)
+        .transform(flag_among, "has_destination", ["destination_station"], stations)
+        .transform(flag_among, "has_run", SCHEDULED_RUN, railway.keys("schedules"))
         .join(_parties(railway), "pnr", "left")
         .select(*TICKETS.columns, or_zero("passengers"), failure.alias("outcome"))
     )
@@ -136,7 +136,7 @@ def _beaten_to_a_seat(passengers: DataFrame, store: Store) -> DataFrame:
 def _settle(screened: DataFrame, too_late: DataFrame) -> DataFrame:
     """Give the tickets or passengers that passed screening their final outcome."""
     verdict = F.when(F.col("taken"), "seat_taken").otherwise(ACCEPTED)
-    flagged = flag_known(screened, "taken", ["pnr"], too_late)
+    flagged = flag_among(screened, "taken", ["pnr"], too_late)
     return flagged.withColumn("outcome", F.coalesce("outcome", verdict)).drop("taken")
 
 

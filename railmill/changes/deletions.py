@@ -13,7 +13,7 @@ from railmill.entities.stock import coaches, seat_count
 from railmill.functions.amounts import or_zero
 from railmill.functions.times import timestamp
 from railmill.operators.combining import count_rows, union_all
-from railmill.operators.joins import flag_known, join_skewed
+from railmill.operators.joins import flag_among, join_skewed
 from railmill.operators.narrowing import narrow
 from railmill.sources import schemas
 from railmill.sources.railway import Railway, Source, open_railway
@@ -34,7 +34,7 @@ def train_delete_cascade(
     railway = open_railway(spark, source)
     railway.verify("trains", "schedules", "live_train_status", "maintenance_records")
     withdrawn = railway.rows("trains").where(F.col("train_status") == status).select("train_id")
-    verdicts = materialise(flag_known(withdrawn, "blocked", ["train_id"], _trains_in_use(railway)))
+    verdicts = materialise(flag_among(withdrawn, "blocked", ["train_id"], _trains_in_use(railway)))
     trains = verdicts.where(~F.col("blocked")).select("train_id")
     runs = materialise(railway.keys("schedules").join(trains, "train_id", "left_semi"))
 
@@ -136,7 +136,7 @@ def shed_closure(
     closed = materialise(narrow(all_sheds, sheds, "shed_id").select("shed_id"))
 
     def detach(rows: DataFrame) -> DataFrame:
-        flagged = flag_known(rows, "detached", ["shed_id"], closed)
+        flagged = flag_among(rows, "detached", ["shed_id"], closed)
         return flagged.withColumn("shed_id", F.when(~F.col("detached"), F.col("shed_id")))
 
     Store(spark, output_dir).commit(

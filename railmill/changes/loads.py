@@ -10,7 +10,7 @@ from railmill.database.catalog import SCHEDULE, SEAT, TICKET_REFUND
 from railmill.database.enforcing import LOADED, admit
 from railmill.entities.stock import coaches, seats
 from railmill.functions.labels import first_label
-from railmill.operators.joins import flag_known
+from railmill.operators.joins import flag_among
 from railmill.sources.railway import Source, open_railway
 from railmill.sources.scratch import materialise
 from railmill.sources.store import Folder, Store
@@ -50,10 +50,10 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
         railway.delivered("schedules")
         .groupBy(SCHEDULE.columns)
         .agg(F.count("*").alias("deliveries"))
-        .transform(flag_known, "has_train", ["train_id"], railway.keys("trains"))
-        .transform(flag_known, "has_route", ["route_id"], railway.keys("routes"))
-        .transform(flag_known, "has_source", ["source_station_id"], stations)
-        .transform(flag_known, "has_end", ["destination_station_id"], stations)
+        .transform(flag_among, "has_train", ["train_id"], railway.keys("trains"))
+        .transform(flag_among, "has_route", ["route_id"], railway.keys("routes"))
+        .transform(flag_among, "has_source", ["source_station_id"], stations)
+        .transform(flag_among, "has_end", ["destination_station_id"], stations)
         .select(*SCHEDULE.columns, "deliveries", outcome.alias("outcome"))
     )
     admit(Store(spark, output_dir), {SCHEDULE: judged}, LOADED)
@@ -80,7 +80,7 @@ def refund_ingest(
     )
     judged = materialise(
         TICKET_REFUND.with_defaults(railway.rows("ticket_refunds"), now)
-        .transform(flag_known, "has_ticket", ["pnr"], railway.keys("tickets"))
+        .transform(flag_among, "has_ticket", ["pnr"], railway.keys("tickets"))
         .select(*TICKET_REFUND.columns, outcome.alias("outcome"))
     )
     admit(Store(spark, output_dir), {TICKET_REFUND: judged}, ACCEPTED)

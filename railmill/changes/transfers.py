@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railmill.entities.places import divisions
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.operators.joins import flag_known, join_skewed
+from railmill.operators.joins import flag_among, join_skewed
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import STAFF, Table
 from railmill.sources.scratch import materialise
@@ -50,7 +50,7 @@ def staff_transfer_merge(
         listed = staff.select("*", F.posexplode("transfer_orders").alias("order_no", "order"))
         orders = listed.select("staff_id", "order_no", "order.*", F.lit(True).alias("has_staff"))
     else:
-        orders = flag_known(orders, "has_staff", ["staff_id"], railway.keys("staff"))
+        orders = flag_among(orders, "has_staff", ["staff_id"], railway.keys("staff"))
     judged = materialise(_judge(orders, railway))
 
     valid = F.col("outcome").isNull()
@@ -81,7 +81,7 @@ def _judge(orders: DataFrame, railway: Railway) -> DataFrame:
     zones = divisions(railway).select("division_id", "zone_id")
     return (
         join_skewed(orders, zones, ["division_id"], "left")
-        .transform(flag_known, "has_station", ["station_id"], railway.keys("stations"))
+        .transform(flag_among, "has_station", ["station_id"], railway.keys("stations"))
         .withColumn("outcome", fault)
         .select(*REJECTED_ORDERS.columns, "zone_id")
     )

@@ -10,7 +10,7 @@ from railmill.database.rules import ForeignKey, Relation
 from railmill.entities.runs import REPORT_ORDER
 from railmill.functions.labels import first_label
 from railmill.functions.rows import any_null
-from railmill.operators.joins import flag_known, flag_outranked
+from railmill.operators.joins import flag_among, flag_outranked
 from railmill.operators.ranking import last_per_key
 from railmill.sources.scratch import materialise
 from railmill.sources.store import Store
@@ -40,7 +40,7 @@ def judge(rows: DataFrame, relation: Relation, parents: Store, work_folder: str)
     broken |= _broken_value_rules(relation)
     for link in relation.foreign_keys:
         flag = f"known_{_link_name(link)}"
-        rows = flag_known(rows, flag, link.columns, _parent_keys(parents, link.parent))
+        rows = flag_among(rows, flag, link.columns, _parent_keys(parents, link.parent))
         broken[f"unknown_{_link_name(link)}"] = ~(any_null(*link.columns) | F.col(flag))
     rows = rows.select(*kept, first_label(broken, LOADED).alias("outcome"))
 

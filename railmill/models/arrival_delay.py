@@ -6,11 +6,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmill.entities.runs import REPORT_ORDER, by_run
-from railmill.functions.amounts import or_zero
+from railmill.entities.runs import current_delays
 from railmill.functions.times import timestamp
 from railmill.models import DEFAULT_TRAIN_BEFORE, linear
-from railmill.operators.joins import join_skewed
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import RUN, Table
 from railmill.sources.scratch import materialise
@@ -58,14 +56,13 @@ def _examples(railway: Railway) -> DataFrame:
     """Runs between two different stations that have left, with their current delay at each."""
     ends = ("source_station_id", "destination_station_id")
     runs = railway.rows("schedules", "route_id", *ends).where(F.col(ends[0]) != F.col(ends[1]))
-    report = F.struct(*REPORT_ORDER, or_zero("delay_minutes"))
     at_source, at_end = (
-        F.max(F.when(F.col("station_id") == F.col(end), report))["delay_minutes"] for end in ends
+        F.max(F.when(F.col("station_id") == F.col(end), F.col("delay_minutes"))) for end in ends
     )
     return (
-        join_skewed(by_run(railway.delivered("live_train_status")), runs, RUN)
-        .where(F.col("station_id").isin(*map(F.col, ends)))
-        .groupBy("starting_ts", "train_id", "route_id")
+        current_delays(railway)
+        .join(runs, list(RUN))
+        .groupBy(*RUN, "route_id")
         .agg(at_source.alias("source_delay"), at_end.alias("actual_delay"))
         .dropna(subset="source_delay")
     )

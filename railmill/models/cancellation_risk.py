@@ -11,7 +11,7 @@ from railmill.clock import DEFAULT_NOW
 from railmill.functions.amounts import or_zero
 from railmill.functions.times import SECONDS_PER_DAY, seconds_between, timestamp
 from railmill.models import DEFAULT_TRAIN_BEFORE, linear
-from railmill.operators.joins import flag_known, join_skewed
+from railmill.operators.joins import flag_among, join_skewed
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import Table
 from railmill.sources.scratch import materialise
@@ -67,7 +67,7 @@ def _examples(railway: Railway) -> DataFrame:
         "tickets", "user_id", "schedule_starting_ts", "booking_ts", "passenger_count"
     )
     refunded = railway.delivered("ticket_refunds").select("pnr").distinct()
-    return flag_known(tickets, "refunded", ["pnr"], refunded)
+    return flag_among(tickets, "refunded", ["pnr"], refunded)
 
 
 def _features(base_rate: float) -> dict[str, Column]:

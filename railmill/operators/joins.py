@@ -1,7 +1,9 @@
 """Joins in which one key may hold a large share of the left side.
 
 None of them forces a broadcast. Spark broadcasts a side that it finds small enough, and
-otherwise shuffles both sides and splits the partitions that turn out too large.
+otherwise shuffles both sides and splits the partitions that turn out too large. It goes by
+compressed size, so identical rows hide a hot key: jobs either collapse such rows before a join or
+carry the column that tells them apart.
 """
 
 from collections.abc import Sequence
@@ -28,7 +30,7 @@ def join_skewed(
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def flag_known(rows: DataFrame, flag: str, on: Sequence[str], keys: DataFrame) -> DataFrame:
+def flag_among(rows: DataFrame, flag: str, on: Sequence[str], keys: DataFrame) -> DataFrame:
     """Add a boolean that tells whether the ``on`` columns are among the distinct ``keys``."""
     known = keys.toDF(*on).withColumn(flag, F.lit(True))
     return join_skewed(rows, known, on, "left").withColumn(flag, F.col(flag).isNotNull())

@@ -41,6 +41,7 @@ def _search_per_origin(links: DataFrame) -> DataFrame:
     table = links.toArrow().sort_by("source")
     names = pc.unique(pa.chunked_array(table["source"].chunks + table["target"].chunks))
     source, target = (pc.index_in(table[end], names).to_numpy() for end in ("source", "target"))
+    # The links that leave node n are those from first_link[n] up to first_link[n + 1].
     first_link = np.searchsorted(source, np.arange(len(names) + 1))
     value = table["value"].to_numpy()
     deadline = table["deadline"].to_numpy() if timed else None
@@ -56,6 +57,7 @@ def _search_per_origin(links: DataFrame) -> DataFrame:
                 best[origin] = limits.min if timed else 0
                 improved = np.array([origin])
                 while improved.size:
+                    # All links that leave an improved node, each with the cost of getting there.
                     degree = first_link[improved + 1] - first_link[improved]
                     skipped = first_link[improved + 1] - np.cumsum(degree)
                     onward = np.arange(degree.sum()) + np.repeat(skipped, degree)

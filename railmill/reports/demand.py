@@ -116,7 +116,7 @@ def approx_unique_customers(
     """Estimated distinct booking users per boarding zone by day, week and month.
 
     One scan fills a HyperLogLog sketch of ``2 ** precision`` buckets per zone and day, and weeks
-    and months are unions of those. No ticket is shuffled. The default errs by about 0.8%.
+    and months are unions of those. Repeats need no removing. The default errs by about 0.8%.
     """
     railway = open_railway(spark, source)
     tickets = railway.delivered("tickets").where(

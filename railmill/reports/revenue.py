@@ -115,7 +115,7 @@ def net_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .join(railway.rows("payments", "amount"), "transaction_id")
         .groupBy("boarding_station")
         .agg(
-            F.count("*").alias("bookings"),
+            F.count("pnr").alias("bookings"),
             total(or_zero("amount")).alias("gross_revenue"),
             total(or_zero("refunded")).alias("refunded"),
         )
@@ -161,14 +161,17 @@ def fare_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _sales_by(railway: Railway, column: str, *, passengers: bool = True) -> DataFrame:
-    """Paid tickets summed by one of their columns, before anything is joined on that column."""
+    """Paid tickets summed by one of their columns, before anything is joined on that column.
+
+    Counting booking numbers keeps them in the join, where they make a hot payment visible.
+    """
     counts = ["passenger_count"] if passengers else []
     return (
         railway.rows("tickets", "transaction_id", column, *counts)
         .join(railway.rows("payments", "amount"), "transaction_id")
         .groupBy(column)
         .agg(
-            F.count("*").alias("total_bookings"),
+            F.count("pnr").alias("total_bookings"),
             *(F.sum(count).alias("total_passengers") for count in counts),
             total("amount").alias("total_revenue"),
         )
@@ -202,6 +205,8 @@ def _takings_by(railway: Railway, payments: DataFrame, column: str) -> DataFrame
     )
     customers = (
         railway.delivered("tickets")
+        .select("transaction_id", "user_id")
+        .distinct()
         .join(payments, "transaction_id")
         .groupBy(column)
         .agg(F.count_distinct("user_id").alias("unique_customers"))

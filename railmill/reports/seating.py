@@ -34,7 +34,7 @@ def seat_availability(spark: SparkSession, source: Source, *, runs: Wanted = Non
         railway.rows("passengers", *_COACH)
         .join(tickets, ["pnr", "train_id"])
         .groupBy(*RUN, "coach_code")
-        .count()
+        .agg(F.count("passenger_id").alias("count"))
         .join(priced.select(_COACH), _COACH)
         .groupBy(*RUN)
         .agg(F.map_from_entries(F.collect_list(F.struct("coach_code", "count"))).alias("booked"))
@@ -114,7 +114,7 @@ def seat_double_bookings(
     return (
         join_skewed(seated, tickets, ["pnr", "train_id"])
         .groupBy(*seat, "pnr", time_or_now("booking_ts", now))
-        .count()
+        .agg(F.count("passenger_id").alias("count"))
         .groupBy(seat)
         .agg(
             F.sum("count").alias("claims"),

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Ids and lists shrink a lot in Parquet; unadjusted, file sizes invite oversized broadcasts.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Removing repeats groups by nearly unique keys, where the first-level hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

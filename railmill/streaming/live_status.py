@@ -11,7 +11,7 @@ from railmill.entities.runs import REPORT_ORDER, by_run
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
 from railmill.functions.times import plus_seconds, timestamp
-from railmill.operators.joins import flag_known
+from railmill.operators.joins import flag_among
 from railmill.sources.railway import ParquetRailway, Railway
 from railmill.sources.schemas import RUN, SCHEDULED_RUN, Table
 from railmill.sources.store import Days, Folder, Store
@@ -67,16 +67,19 @@ def _upsert_status(batch: MicroBatch, railway: Railway) -> None:
     outcome = first_label(
         {
             "negative_delay": LIVE_TRAIN_STATUS.out_of_bounds("delay_minutes"),
-            "unknown_run": ~F.col("has_run"),
+            "unknown_run": F.col("unknown_run"),
             "unknown_station": ~F.col("has_station"),
         },
         otherwise=LOADED,
     )
     store, days = batch.store, batch.days("schedule_starting_ts")
+    # Unknown runs are few, so finding them first spares the reports a shuffle with the timetable.
     runs = _starting_within(railway.keys("schedules"), days)
+    reported = by_run(batch.rows).select(*RUN).distinct()
+    unknown = batch.keep(reported.join(runs, list(RUN), "left_anti"))
     judged = batch.keep(
-        batch.rows.transform(flag_known, "has_run", SCHEDULED_RUN, runs)
-        .transform(flag_known, "has_station", ["station_id"], railway.keys("stations"))
+        batch.rows.transform(flag_among, "unknown_run", SCHEDULED_RUN, unknown)
+        .transform(flag_among, "has_station", ["station_id"], railway.keys("stations"))
         .select(*LIVE_TRAIN_STATUS.columns, outcome.alias("outcome"))
         .transform(drop_superseded)
     )

@@ -14,6 +14,7 @@ from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
 from railmill.database.exports import read_export
 from railmill.database.folding import DatabaseRailway
+from railmill.database.views import create_views
 from railmill.jobs import all_jobs
 from railmill.plans import database
 from railmill.sources.schemas import SchemaMismatchError
@@ -220,6 +221,14 @@ def test_reports_on_the_database_match_those_on_the_raw_tables(spark, sample, ou
         assert_matches_sql(JOBS[name](spark, railway), sample, specification_sql(JOBS[name]))
 
 
+def test_the_tables_can_be_queried_with_sql(spark, built):
+    session = spark.newSession()
+    create_views(session, built, export_names=True)
+    booked = "select name, count(*) from tickets join registered_user using (user_id) group by all"
+    assert tuples(session.sql(booked)) == [("User U1", 2)]
+    assert not any("password" in column for column in session.table("registered_user").columns)
+
+
 def test_a_delete_cascades_unless_something_else_points_at_the_row(spark, changeable):
     def delete(table, *keys):
         effects = tuples(database_delete(spark, changeable, table=table, keys=keys))

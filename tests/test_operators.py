@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railmill.operators.combining import count_rows, run_each
-from railmill.operators.joins import flag_known, flag_outranked
+from railmill.operators.joins import flag_among, flag_outranked
 from railmill.operators.narrowing import narrow
 from railmill.operators.ranking import number_rows
 from tests.support import SHUFFLED_JOINS, executed_plan, in_any_order, settings, tuples
@@ -34,7 +34,7 @@ def test_a_hot_key_is_split_although_the_other_side_was_grouped_by_it(spark):
     rows = spark.range(0, 60000, numPartitions=16).select(key, F.md5(F.col("id").cast("string")))
     keys = spark.range(2000).select(F.col("id") % 1000).distinct()
     with settings(spark, SHUFFLED_JOINS):
-        flagged = flag_known(rows, "known", ["key"], keys)
+        flagged = flag_among(rows, "known", ["key"], keys)
         flagged = flagged.withColumn("task", F.spark_partition_id())
         found = flagged.collect()
     assert "skew=true" in executed_plan(flagged)
