@@ -108,7 +108,7 @@ def _parties(railway: Railway) -> DataFrame:
         .join(sizes, list(COACH.key), "left")
         .groupBy("pnr")
         .agg(
-            F.count("*").alias("passengers"),
+            F.count("passenger_id").alias("passengers"),
             F.bool_or(bad_passenger).alias("bad_passenger"),
             F.bool_or(~real_seat.eqNullSafe(True)).alias("unknown_seat"),
         )
@@ -124,19 +124,19 @@ def _passengers_of(screened: DataFrame, railway: Railway, store: Store) -> DataF
 
 
 def _beaten_to_a_seat(passengers: DataFrame, store: Store) -> DataFrame:
-    """The booking numbers that passed screening, but name a seat that an earlier one names."""
-    wanted = passengers.where(F.col("outcome").isNull()).select(*_SEAT_ON_RUN, "rank")
+    """The bookings that passed screening but name seats that an earlier one names, and how many."""
+    wanted = passengers.where(F.col("outcome").isNull())
     on_same_runs = store.matching(TICKETS, wanted.select(*SCHEDULED_RUN))
-    held = store.read(PASSENGER).join(on_same_runs, "pnr")
-    claims = wanted.unionByName(held.select(*_SEAT_ON_RUN, _rank(stored=True)))
+    held = store.read(PASSENGER).join(on_same_runs, "pnr").select(*_SEAT_ON_RUN, _rank(stored=True))
+    claims = wanted.select(held.columns).unionByName(held)
     taken = flag_outranked(wanted, "taken", _SEAT_ON_RUN, "rank", claims).where("taken")
-    return taken.select("rank.pnr").distinct()
+    return taken.groupBy("pnr").agg(F.count("passenger_id").alias("seats_taken"))
 
 
 def _settle(screened: DataFrame, too_late: DataFrame) -> DataFrame:
     """Give the tickets or passengers that passed screening their final outcome."""
     verdict = F.when(F.col("taken"), "seat_taken").otherwise(ACCEPTED)
-    flagged = flag_among(screened, "taken", ["pnr"], too_late)
+    flagged = flag_among(screened, "taken", ["pnr"], too_late.select("pnr"))
     return flagged.withColumn("outcome", F.coalesce("outcome", verdict)).drop("taken")
 
 

@@ -28,7 +28,7 @@ def train_delete_cascade(
     """Delete withdrawn trains with their runs, reports, coaches, seats and maintenance.
 
     A train that a ticket, passenger or crew member still points at is blocked and keeps
-    everything. Stores the surviving rows in the raw layout, and returns per withdrawn train
+    everything. Stores each surviving row once in the raw layout, and returns per withdrawn train
     whether it was blocked and how much went with it.
     """
     railway = open_railway(spark, source)
@@ -39,10 +39,10 @@ def train_delete_cascade(
     runs = materialise(railway.keys("schedules").join(trains, "train_id", "left_semi"))
 
     survivors = {
-        table: railway.delivered(table.name).join(trains, "train_id", "left_anti")
+        table: railway.rows(table.name).join(trains, "train_id", "left_anti")
         for table in (schemas.TRAINS, schemas.SCHEDULES, schemas.MAINTENANCE_RECORDS)
     }
-    survivors[schemas.LIVE_TRAIN_STATUS] = railway.delivered("live_train_status").join(
+    survivors[schemas.LIVE_TRAIN_STATUS] = railway.rows("live_train_status").join(
         runs.toDF(*SCHEDULED_RUN), list(SCHEDULED_RUN), "left_anti"
     )
     Store(spark, output_dir).commit(replace=survivors)
@@ -69,13 +69,13 @@ def _losses(railway: Railway, trains: DataFrame, runs: DataFrame) -> list[DataFr
     def of_trains(rows: DataFrame) -> DataFrame:
         return join_skewed(rows, trains, ["train_id"], "left_semi")
 
-    reports = by_run(railway.delivered("live_train_status")).join(runs, list(RUN), "left_semi")
+    reports = narrow(by_run(railway.rows("live_train_status", *SCHEDULED_RUN)), runs, *RUN)
     stock = coaches(of_trains(railway.rows("trains", "coaches")))
     records = of_trains(railway.rows("maintenance_records", "train_id", "staff_ids"))
     crew_size = F.array_size(F.array_distinct(F.array_compact("staff_ids")))
     return [
         runs.groupBy("train_id").agg(F.count("*").alias("runs_deleted")),
-        reports.groupBy("train_id").agg(F.count_distinct("report_id").alias("reports_deleted")),
+        reports.groupBy("train_id").agg(F.count("report_id").alias("reports_deleted")),
         stock.groupBy("train_id").agg(
             F.count("*").alias("coaches_deleted"), F.sum(seat_count()).alias("seats_deleted")
         ),

@@ -34,6 +34,9 @@ def judge(rows: DataFrame, relation: Relation, parents: Store, work_folder: str)
         contests.insert(0, relation.key)
     elif contests:
         rows = rows.withColumn("precedence", F.struct(*relation.key))
+    elif relation is catalog.LIVE_TRAIN_STATUS:
+        # Reports come as delivered, and their copies must not crowd the joins below.
+        rows = rows.distinct()
 
     kept = rows.columns
     broken = {"malformed": F.col("malformed")} if "malformed" in kept else {}

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railmill.operators.combining import spread
+from railmill.operators.joins import join_skewed
 from railmill.sources import files
 from railmill.sources.scratch import materialise, shared_folder
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+HOPS_PER_BUNDLE = 64
 
 
 def best_paths(links: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -83,14 +85,15 @@ def _search_per_origin(links: DataFrame) -> DataFrame:
 def _search_by_joins(links: DataFrame) -> DataFrame:
     spark, path = links.sparkSession, ["origin", "node"]
     with files.temporary_folder(spark, shared_folder(spark)) as work:
-        hops = links.groupBy("source", "target").agg(F.min("value").alias("value"))
-        hops = materialise(hops, work)
-        best = hops.toDF(*path, "cost").withColumn("improved", F.lit(True))
+        hops = materialise(_bundled_hops(links), work)
+        bundles = materialise(hops.select("source", "bundle").distinct(), work)
+        best = hops.drop("bundle").toDF(*path, "cost").withColumn("improved", F.lit(True))
         while not best.where("improved").isEmpty():
             onward = (
                 best.where("improved")
                 .withColumnRenamed("node", "source")
-                .join(hops, "source")
+                .join(bundles, "source")
+                .join(hops, ["source", "bundle"])
                 .where(F.col("origin") != F.col("target"))
             )
             if "deadline" in links.columns:
@@ -111,6 +114,14 @@ def _search_by_joins(links: DataFrame) -> DataFrame:
         return materialise(best.drop("improved"))
 
 
+def _bundled_hops(links: DataFrame) -> DataFrame:
+    """The best link between each two nodes, salted so that a hub's fan-out spans many tasks."""
+    hops = links.groupBy("source", "target").agg(F.min("value").alias("value"))
+    bundle = F.pmod(F.hash("target"), F.ceil(F.col("count") / HOPS_PER_BUNDLE))
+    counted = join_skewed(hops, hops.groupBy("source").count(), ["source"])
+    return counted.select(*hops.columns, bundle.alias("bundle"))
+
+
 def _next_connections(waiting: DataFrame, links: DataFrame) -> DataFrame:
     """For each path that waits to make a hop, the best value among the links that it can catch.
 

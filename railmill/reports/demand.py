@@ -115,17 +115,16 @@ def approx_unique_customers(
 ) -> DataFrame:
     """Estimated distinct booking users per boarding zone by day, week and month.
 
-    One scan fills a HyperLogLog sketch of ``2 ** precision`` buckets per zone and day, and weeks
-    and months are unions of those. Repeats need no removing. The default errs by about 0.8%.
+    One scan fills a HyperLogLog sketch of ``2 ** precision`` buckets per station and day, and
+    the rest are unions of those, so no ticket is shuffled. The default errs by about 0.8%.
     """
     railway = open_railway(spark, source)
-    tickets = railway.delivered("tickets").where(
-        F.col("user_id").isNotNull() & F.col("booking_ts").isNotNull()
-    )
     return (
-        join_station(tickets, railway, "boarding_station", zone_id="zone_id")
-        .groupBy("zone_id", F.col("booking_ts").cast("date").alias("day"))
+        railway.delivered("tickets")
+        .where(F.col("user_id").isNotNull() & F.col("booking_ts").isNotNull())
+        .groupBy(F.col("booking_ts").cast("date").alias("day"), "boarding_station")
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("sketch"))
+        .transform(join_station, railway, "boarding_station", zone_id="zone_id")
         .withColumns({"week": F.trunc("day", "week"), "month": F.trunc("day", "month")})
         .unpivot(["zone_id", "sketch"], ["day", "week", "month"], "period_kind", "period_start")
         .groupBy("zone_id", "period_kind", "period_start")

@@ -144,11 +144,12 @@ def fare_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     railway = open_railway(spark, source)
     coach = ["train_id", "coach_code"]
     prices = coaches(railway.rows("trains")).select(*coach, seat_price().alias("price"))
+    all_priced = F.count("price") == F.count("passenger_id")
     list_fares = (
         railway.rows("passengers", *coach)
         .join(prices, coach, "left")
         .groupBy("pnr")
-        .agg(total("price").alias("list_fare"), F.every(F.col("price").isNotNull()).alias("priced"))
+        .agg(total("price").alias("list_fare"), all_priced.alias("priced"))
         .where("priced")
     )
     difference = (F.col("amount") - F.col("list_fare")).cast(TOTAL)

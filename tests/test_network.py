@@ -15,6 +15,7 @@ from railmill.network.journeys import (
     shortest_rail_distances,
 )
 from railmill.operators.components import connected_components
+from railmill.operators.paths import best_paths
 from tests.support import query, tuples
 
 KNOWN_RUNS = """
@@ -88,6 +89,16 @@ def test_shortest_distances(spark, case):
     assert sorted(tuples(shortest_rail_distances(spark, folder, **options))) == expected != []
 
 
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0}], ids=["per origin", "joins"])
+def test_paths_through_a_hub_with_many_links(spark, options):
+    spokes = [(f"S{number}", number) for number in range(1, 200)]
+    links = [("hub", spoke, value) for spoke, value in spokes]
+    links += [(spoke, "hub", value) for spoke, value in spokes]
+    links += [("S9", "S8", 1), ("S9", "S8", 5), ("S1", "S1", 0), ("S1", "S2", 99)]
+    found = best_paths(spark.createDataFrame(links, ["source", "target", "value"]), **options)
+    assert sorted(tuples(found)) == sorted(dijkstra(links, 0, lambda a, b: a + b))
+
+
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_linked_accounts(spark, request, name):
     folder = request.getfixturevalue(name)
