@@ -36,7 +36,7 @@ def train_delete_cascade(
     withdrawn = railway.rows("trains").where(F.col("train_status") == status).select("train_id")
     verdicts = materialise(flag_among(withdrawn, "blocked", ["train_id"], _trains_in_use(railway)))
     trains = verdicts.where(~F.col("blocked")).select("train_id")
-    runs = materialise(railway.keys("schedules").join(trains, "train_id", "left_semi"))
+    runs = materialise(narrow(railway.keys("schedules"), trains, "train_id"))
 
     survivors = {
         table: railway.rows(table.name).join(trains, "train_id", "left_anti")
@@ -65,13 +65,10 @@ def _trains_in_use(railway: Railway) -> DataFrame:
 
 def _losses(railway: Railway, trains: DataFrame, runs: DataFrame) -> list[DataFrame]:
     """What the deleted ``trains`` and their ``runs`` take along, as counts per train."""
-
-    def of_trains(rows: DataFrame) -> DataFrame:
-        return join_skewed(rows, trains, ["train_id"], "left_semi")
-
     reports = narrow(by_run(railway.rows("live_train_status", *SCHEDULED_RUN)), runs, *RUN)
-    stock = coaches(of_trains(railway.rows("trains", "coaches")))
-    records = of_trains(railway.rows("maintenance_records", "train_id", "staff_ids"))
+    stock = coaches(narrow(railway.rows("trains", "coaches"), trains, "train_id"))
+    records = railway.rows("maintenance_records", "train_id", "staff_ids")
+    records = narrow(records, trains, "train_id")
     crew_size = F.array_size(F.array_distinct(F.array_compact("staff_ids")))
     return [
         runs.groupBy("train_id").agg(F.count("*").alias("runs_deleted")),

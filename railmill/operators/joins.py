@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 def join_skewed(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys can be split even next to a grouping by the same key.
+    """An equi-join whose hot keys can be split even next to another step on the same key.
 
     Adaptive execution splits a skewed partition only if the join reads both sides straight from
-    shuffles of its own, and no later step relies on their partitioning. A grouping by the join
-    key just before or after the join shares its shuffle, and the hot key stays in one task.
-    Joining on a hash of the key as well changes no result but gives the join its own shuffles.
+    shuffles of its own, and no later step relies on their partitioning. A grouping or join on the
+    same key just before or after shares the shuffle, and the hot key stays in one task. Joining
+    also on a hash of the key, seeded by what is joined, changes no result but prevents that.
     """
     if any(rows.schema[name].dataType != other.schema[name].dataType for name in on):
         raise TypeError(f"{', '.join(on)} must have the same types on both sides to hash alike")
     theirs = {name: f"_other_{name}" for name in on}
-    same_key = [F.hash(*on) == F.hash(*theirs.values())]
+    seed = F.hash(F.lit(other.columns))
+    same_key = [F.hash(*on, seed) == F.hash(*theirs.values(), seed)]
     same_key += [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from railmill.operators.joins import join_skewed
+
 Wanted = DataFrame | Iterable | None
 
 
@@ -19,13 +21,14 @@ def narrow(rows: DataFrame, wanted: Wanted, *columns: str) -> DataFrame:
     """
     if wanted is None:
         return rows
+    fields = [rows.schema[column] for column in columns]
     if isinstance(wanted, DataFrame):
-        return rows.join(wanted.toDF(*columns), list(columns), "left_semi").select(rows.columns)
+        typed = wanted.toDF(*columns).select(*(F.col(f.name).cast(f.dataType) for f in fields))
+        return join_skewed(rows, typed.distinct(), columns, "left_semi")
 
     keys = [wanted] if isinstance(wanted, str) else list(wanted)
     if len(columns) == 1:
         keys = [(key,) for key in keys]
-    fields = [rows.schema[column] for column in columns]
     literals = [[_literal(*pair) for pair in zip(key, fields, strict=True)] for key in keys]
 
     # Parquet takes no filter on a struct, so each column is first narrowed on its own.

@@ -55,16 +55,23 @@ def station_ticket_checkers(
 
 
 def train_crew(spark: SparkSession, source: Source) -> DataFrame:
-    """Who drives and who guards each train: a row per possible crew, with nulls for gaps."""
+    """Who drives and who guards each train: a row per possible crew, with nulls for gaps.
+
+    Gaps are added as rows of their own, because an outer join could not split a crowded train.
+    """
     railway = open_railway(spark, source)
-    crews = railway.keys("trains")
-    for duty in ("driver", "guard"):
+    trains = railway.keys("trains")
+
+    def on_duty(duty: str) -> DataFrame:
         assigned = railway.rows("staff").select(
             f"{duty}.train_id",
             F.col("staff_id").alias(f"{duty}_id"),
             F.col("staff_name").alias(f"{duty}_name"),
         )
-        crews = crews.join(assigned, "train_id", "left")
+        gaps = trains.join(assigned.select("train_id").distinct(), "train_id", "left_anti")
+        return assigned.join(trains, "train_id").unionByName(gaps, allowMissingColumns=True)
+
+    crews = join_skewed(on_duty("driver"), on_duty("guard"), ["train_id"])
     return crews.orderBy("train_id", "driver_id", "guard_id")
 
 
