@@ -1,4 +1,7 @@
-"""Delete trains, tickets and sheds together with what depends on them."""
+"""Delete trains, tickets and sheds from the raw tables, together with what depends on them.
+
+:class:`~railmill.sources.changed.ChangedRailway` lets other jobs read what survives.
+"""
 
 from collections.abc import Iterable
 from datetime import datetime
@@ -6,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmill.database.catalog import LOCOMOTIVE, MAINTENANCE_SHED
+from railmill.database.catalog import LOCOMOTIVE, MAINTENANCE_SHED, TRAIN
 from railmill.database.unfolding import normalised_rows
 from railmill.entities.runs import by_run
 from railmill.entities.stock import coaches, seat_count
@@ -31,7 +34,7 @@ def train_delete_cascade(
     everything. Stores each surviving row once in the raw layout, and returns per withdrawn train
     whether it was blocked and how much went with it.
     """
-    railway = open_railway(spark, source)
+    railway, store = open_railway(spark, source), _survivor_store(spark, output_dir)
     railway.verify("trains", "schedules", "live_train_status", "maintenance_records")
     withdrawn = railway.rows("trains").where(F.col("train_status") == status).select("train_id")
     verdicts = materialise(flag_among(withdrawn, "blocked", ["train_id"], _trains_in_use(railway)))
@@ -45,7 +48,7 @@ def train_delete_cascade(
     survivors[schemas.LIVE_TRAIN_STATUS] = railway.rows("live_train_status").join(
         runs.toDF(*SCHEDULED_RUN), list(SCHEDULED_RUN), "left_anti"
     )
-    Store(spark, output_dir).commit(replace=survivors)
+    store.commit(replace=survivors)
 
     for losses in _losses(railway, trains, runs):
         verdicts = verdicts.join(losses, "train_id", "left")
@@ -94,7 +97,7 @@ def ticket_purge_cascade(
     Payments stay, and so do passengers and refunds that are on no ticket. Stores each surviving
     row once in the raw layout, and returns per table how many rows were deleted and kept.
     """
-    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    railway, store = open_railway(spark, source), _survivor_store(spark, output_dir)
     railway.verify("tickets", "passengers", "ticket_refunds")
     old = F.col("schedule_starting_ts") < timestamp(before)
     purged = railway.delivered("tickets").where(old).select("pnr").distinct()
@@ -127,7 +130,7 @@ def shed_closure(
     """
     if sheds is None:
         raise ValueError("name the sheds to close")
-    railway = open_railway(spark, source)
+    railway, store = open_railway(spark, source), _survivor_store(spark, output_dir)
     railway.verify("trains")
     all_sheds = normalised_rows(railway, MAINTENANCE_SHED)
     closed = materialise(narrow(all_sheds, sheds, "shed_id").select("shed_id"))
@@ -136,7 +139,7 @@ def shed_closure(
         flagged = flag_among(rows, "detached", ["shed_id"], closed)
         return flagged.withColumn("shed_id", F.when(~F.col("detached"), F.col("shed_id")))
 
-    Store(spark, output_dir).commit(
+    store.commit(
         replace={
             LOCOMOTIVE: detach(normalised_rows(railway, LOCOMOTIVE)),
             MAINTENANCE_SHED: all_sheds.join(closed, "shed_id", "left_anti"),
@@ -146,3 +149,10 @@ def shed_closure(
         "train_id", "loco_id", "shed.shed_id", F.col("shed.shed_id").alias("old_shed_id")
     )
     return detach(trains).select("train_id", "loco_id", "old_shed_id", "shed_id", "detached")
+
+
+def _survivor_store(spark: SparkSession, output_dir: Folder) -> Store:
+    store = Store(spark, output_dir)
+    if TRAIN in store:
+        raise ValueError(f"{store.folder} holds a database; delete from it with database_delete")
+    return store

@@ -41,7 +41,8 @@ def staff_transfer_merge(
     without a station clears it. Orders that name an unknown place are quarantined. By default
     the orders on the staff records are applied; a table of ``orders`` has the columns
     ``staff_id``, ``order_no``, ``ordered_at``, ``division_id`` and ``station_id``, where the
-    greater ``order_no`` wins a tie in time.
+    greater ``order_no`` wins a tie in time. To update a database, make it both the source and
+    the ``output_dir``.
     """
     railway = open_railway(spark, source)
     railway.verify("staff", "stations")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railmill.database.folding import DatabaseRailway
 from railmill.jobs import Job, all_jobs
 from railmill.session import build_session
+from railmill.sources.changed import ChangedRailway
 from railmill.sources.railway import Source
 from railmill.sources.text import write_csv
 
@@ -38,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.pop("database", False):
         source = DatabaseRailway(spark, source)
+    if changes := options.pop("changes", None):
+        source = ChangedRailway(spark, source, changes)
     options = {name: _resolve(spark, value) for name, value in options.items()}
     result = job(spark, source, **options)
     if save:
@@ -69,6 +72,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(
             "--database", action="store_true", help="the folder holds a database, not raw tables"
         )
+        command.add_argument(
+            "--changes", metavar="FOLDER", help="where a delete, purge or transfer stored tables"
+        )
     command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     command.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save")
 

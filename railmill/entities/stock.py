@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railmill.functions.amounts import TOTAL
 from railmill.functions.lists import first_entry_per
-from railmill.operators.combining import spread
+from railmill.operators.concurrency import spread
 
 MAX_SEATS_PER_COACH = 100
 

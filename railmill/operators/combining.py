@@ -1,16 +1,11 @@
-"""Put several DataFrames, or the jobs that write them, side by side."""
+"""Put the rows or the figures of several DataFrames into one."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from threading import Semaphore
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CONCURRENT_JOBS = 8
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, whose columns are matched by name."""
@@ -34,33 +29,3 @@ def count_rows(frames: Mapping[str, DataFrame], label: str, count: str = "row_co
         for name, rows in frames.items()
     )
     return sum_per_label(union_all(ones), label, frames)
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are few, but each cause a lot of work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
-def run_each(
-    spark: SparkSession,
-    action: Callable,
-    items: Iterable,
-    after: Callable[..., Iterable] = lambda _item: (),
-) -> list:
-    """Run a Spark action per item at the same time, so that small jobs leave no executors idle.
-
-    ``after`` names the earlier items that an item has to wait for. The first failure is raised
-    once everything that does not depend on it has finished.
-    """
-    items, slots, futures = list(items), Semaphore(CONCURRENT_JOBS), []
-
-    def run(item: object) -> object:
-        for needed in after(item):
-            futures[items.index(needed)].result()
-        with slots:
-            return action(item)
-
-    with ThreadPoolExecutor(len(items) or 1) as pool:
-        for item in items:
-            futures.append(pool.submit(inheritable_thread_target(spark)(run), item))
-        return [future.result() for future in futures]

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railmill.operators.combining import spread
+from railmill.operators.concurrency import spread
 from railmill.operators.joins import join_skewed
 from railmill.sources import files
 from railmill.sources.scratch import materialise, shared_folder

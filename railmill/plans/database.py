@@ -20,7 +20,8 @@ from railmill.database.rules import Relation
 from railmill.database.unfolding import candidate_rows, normalised_rows
 from railmill.entities.stock import seats
 from railmill.functions.rows import fingerprint
-from railmill.operators.combining import count_rows, run_each
+from railmill.operators.combining import count_rows
+from railmill.operators.concurrency import run_each
 from railmill.plans.resuming import claim_output
 from railmill.sources import files
 from railmill.sources.railway import Source, open_railway

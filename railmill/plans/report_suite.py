@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railmill.clock import DEFAULT_NOW
-from railmill.operators.combining import count_rows, run_each
+from railmill.operators.combining import count_rows
+from railmill.operators.concurrency import run_each
 from railmill.plans.resuming import claim_output
 from railmill.reports import (
     accounts,

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railmill.operators.combining import run_each
+from railmill.operators.concurrency import run_each
 from railmill.sources.schemas import FEEDS, RAW_TABLES
 
 

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmill.operators.combining import run_each
+from railmill.operators.concurrency import run_each
 from railmill.sources import files
 from railmill.sources.schemas import Table
 from railmill.sources.scratch import new_path

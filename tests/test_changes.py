@@ -13,6 +13,7 @@ from railmill.changes.transfers import REJECTED_ORDERS, staff_transfer_merge
 from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
 from railmill.sources import schemas, store
+from railmill.sources.changed import ChangedRailway
 from railmill.sources.railway import open_railway
 from railmill.sources.store import Store
 from tests import builders as make
@@ -167,9 +168,7 @@ def test_transfers_change_only_the_posting_and_only_once(spark, awkward, output,
     assert stored(schemas.STAFF, *others.columns) == in_any_order(tuples(others))
 
     before = stored(schemas.STAFF)
-    staff = Store(spark, output).read(schemas.STAFF)
-    moved = {"stations": railway.rows("stations"), "staff": staff}
-    staff_transfer_merge(spark, moved, output_dir=output)
+    staff_transfer_merge(spark, ChangedRailway(spark, awkward, output), output_dir=output)
     assert stored(schemas.STAFF) == before
     assert len(stored(REJECTED_ORDERS)) == sum(row[-1] for row in result) > 0
 
@@ -226,7 +225,7 @@ def test_only_withdrawn_trains_out_of_use_are_deleted(spark, make_railway, outpu
 
 def test_purging_the_survivors_deletes_nothing(spark, awkward, output):
     first = ticket_purge_cascade(spark, awkward, output_dir=output).collect()
-    survivors = {name: Store(spark, output).read(schemas.RAW_TABLES[name]) for name, *_ in first}
+    survivors = ChangedRailway(spark, awkward, output)
     assert sorted(tuples(ticket_purge_cascade(spark, survivors))) == sorted(
         (row.table_name, row.rows_kept, 0, row.rows_kept) for row in first
     )

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from railmill.cli import main
@@ -24,6 +22,15 @@ def test_a_job_takes_times_and_keys_and_saves_its_result(spark, make_railway, ou
 
 def test_keys_can_come_from_a_table(spark, make_railway, output, capsys):
     spark.createDataFrame([("City B",)], "name string").write.parquet(output)
-    main(["city_stations", make_railway(**make.sound_tables()), "--cities", f"@{Path(output)}"])
+    main(["city_stations", make_railway(**make.sound_tables()), "--cities", f"@{output}"])
     shown = capsys.readouterr().out
     assert "Station B" in shown and "Station A" not in shown
+
+
+def test_a_report_can_follow_a_purge(spark, make_railway, output, capsys):
+    folder = make_railway(**make.sound_tables())
+    main(["ticket_purge_cascade", folder, "--before", "2026-05-01", "--output-dir", output])
+    for changes, shown in (([], True), (["--changes", output], False)):
+        capsys.readouterr()
+        main(["daily_passengers", folder, *changes])
+        assert ("2026-04-15" in capsys.readouterr().out) is shown

@@ -9,7 +9,9 @@ import duckdb
 import pytest
 
 from railmill.changes.cascades import database_delete
+from railmill.changes.deletions import ticket_purge_cascade
 from railmill.changes.loads import refund_ingest
+from railmill.changes.transfers import staff_transfer_merge
 from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
 from railmill.database.exports import read_export
@@ -282,6 +284,19 @@ def test_parents_without_children_appear_in_reports(spark, changeable):
         assert rows <= set(tuples(JOBS[name](spark, railway))), name
 
 
+def test_a_transfer_updates_the_database_but_a_raw_purge_may_not(spark, raw, changeable):
+    orders = spark.sql(
+        """select 'E1' staff_id, 1 order_no, timestamp_ntz '2026-05-01' ordered_at,
+                  'D1' division_id, 'B' station_id"""
+    )
+    railway = DatabaseRailway(spark, changeable)
+    staff_transfer_merge(spark, railway, output_dir=changeable, orders=orders)
+    postings = JOBS["staff_postings"](spark, DatabaseRailway(spark, changeable), staff=["E1", "E2"])
+    assert dict(tuples(postings, "staff_id", "city")) == {"E1": "City B", "E2": "City A"}
+    with pytest.raises(ValueError, match="holds a database"):
+        ticket_purge_cascade(spark, raw, output_dir=changeable)
+
+
 def test_loads_and_streams_extend_a_built_database(spark, changeable, make_railway):
     delivery = make_railway(
         **make.sound_tables(

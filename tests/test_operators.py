@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from railmill.operators.combining import count_rows, run_each
+from railmill.operators.combining import count_rows
+from railmill.operators.concurrency import run_each
 from railmill.operators.joins import flag_among, flag_outranked
 from railmill.operators.narrowing import narrow
 from railmill.operators.ranking import number_rows
