@@ -28,9 +28,9 @@ def user_account_load(
     store = Store(spark, output_dir)
     with files.temporary_folder(spark, shared_folder(spark)) as work:
         accounts = materialise(_read_accounts(spark, source, line_end), work)
-        judged = materialise(_judge(accounts, store.read(REGISTERED_USER)), work)
-        admit(store, {REGISTERED_USER: judged}, LOADED)
-        return materialise(judged.select(REGISTERED_USER.quarantine.columns))
+        checked = materialise(_check(accounts, store.read(REGISTERED_USER)), work)
+        admit(store, {REGISTERED_USER: checked}, LOADED)
+        return materialise(checked.select(REGISTERED_USER.quarantine.columns))
 
 
 def _read_accounts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
@@ -41,7 +41,7 @@ def _read_accounts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     return read_csv(spark, path, REGISTERED_USER, line_end).withColumns(blanked).distinct()
 
 
-def _judge(accounts: DataFrame, stored: DataFrame) -> DataFrame:
+def _check(accounts: DataFrame, stored: DataFrame) -> DataFrame:
     identity = ["user_id", "fingerprint"]
     stored = stored.withColumn("fingerprint", fingerprint(REGISTERED_USER))
     accounts = (

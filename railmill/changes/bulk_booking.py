@@ -43,12 +43,12 @@ def booking_ingest(
         passengers = materialise(_passengers_of(screened, railway, store), work)
         too_late = materialise(_beaten_to_a_seat(passengers, store), work)
         tickets = materialise(_settle(screened, too_late))
-        judged = {
+        checked = {
             PAYMENT: materialise(_payments_of(tickets, railway, store, now), work),
             TICKETS: tickets,
             PASSENGER: _settle(passengers, too_late),
         }
-        admit(store, judged, ACCEPTED)
+        admit(store, checked, ACCEPTED)
 
     written = F.when(F.col("outcome") == ACCEPTED, F.col("passengers")).otherwise(0)
     verdicts = tickets.select("pnr", "booking_ts", written.alias("passengers_written"), "outcome")

@@ -46,7 +46,7 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
         otherwise=LOADED,
     )
     stations = railway.keys("stations")
-    judged = materialise(
+    checked = materialise(
         railway.delivered("schedules")
         .groupBy(SCHEDULE.columns)
         .agg(F.count("*").alias("deliveries"))
@@ -56,8 +56,8 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
         .transform(flag_among, "has_end", ["destination_station_id"], stations)
         .select(*SCHEDULE.columns, "deliveries", outcome.alias("outcome"))
     )
-    admit(Store(spark, output_dir), {SCHEDULE: judged}, LOADED)
-    return judged
+    admit(Store(spark, output_dir), {SCHEDULE: checked}, LOADED)
+    return checked
 
 
 def refund_ingest(
@@ -78,10 +78,10 @@ def refund_ingest(
         },
         otherwise=ACCEPTED,
     )
-    judged = materialise(
+    checked = materialise(
         TICKET_REFUND.with_defaults(railway.rows("ticket_refunds"), now)
         .transform(flag_among, "has_ticket", ["pnr"], railway.keys("tickets"))
         .select(*TICKET_REFUND.columns, outcome.alias("outcome"))
     )
-    admit(Store(spark, output_dir), {TICKET_REFUND: judged}, ACCEPTED)
-    return judged
+    admit(Store(spark, output_dir), {TICKET_REFUND: checked}, ACCEPTED)
+    return checked

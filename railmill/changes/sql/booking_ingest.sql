@@ -42,13 +42,13 @@ with listed as (
     qualify 1 < rank() over (
         partition by schedule_train_id, schedule_starting_ts, train_id, coach_code, seat_number
         order by booking_ts, pnr)
-), judged as (
+), checked as (
     select pnr, booking_ts,
            coalesce(failure, if(pnr in (from too_late), 'seat_taken', 'accepted')) as outcome
     from screened
 )
 select pnr, booking_ts,
        count(distinct passenger_id) filter (outcome = 'accepted') as passengers_written, outcome
-from judged
+from checked
 left join passengers using (pnr)
 group by all

@@ -44,7 +44,7 @@ def staff_transfer_merge(
     greater ``order_no`` wins a tie in time. To update a database, make it both the source and
     the ``output_dir``.
     """
-    railway = open_railway(spark, source)
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
     railway.verify("staff", "stations")
     staff = railway.rows("staff")
     if orders is None:
@@ -52,10 +52,10 @@ def staff_transfer_merge(
         orders = listed.select("staff_id", "order_no", "order.*", F.lit(True).alias("has_staff"))
     else:
         orders = flag_among(orders, "has_staff", ["staff_id"], railway.keys("staff"))
-    judged = materialise(_judge(orders, railway))
+    checked = materialise(_check(orders, railway))
 
     valid = F.col("outcome").isNull()
-    decisions = judged.groupBy("staff_id").agg(
+    decisions = checked.groupBy("staff_id").agg(
         F.max(F.when(valid, F.struct("ordered_at", "order_no", *_POSTING))).alias("winner"),
         F.count("outcome").alias("rejected_orders"),
     )
@@ -64,13 +64,13 @@ def staff_transfer_merge(
         name: F.when(transferred, F.col("winner")[name]).otherwise(F.col(name)) for name in _POSTING
     }
     updated = staff.join(decisions, "staff_id", "left").withColumns(posting)
-    Store(spark, output_dir).commit(replace={STAFF: updated, REJECTED_ORDERS: judged.where(~valid)})
+    store.commit(replace={STAFF: updated, REJECTED_ORDERS: checked.where(~valid)})
     return updated.select(
         "staff_id", *_POSTING, transferred.alias("transferred"), or_zero("rejected_orders")
     )
 
 
-def _judge(orders: DataFrame, railway: Railway) -> DataFrame:
+def _check(orders: DataFrame, railway: Railway) -> DataFrame:
     """Orders with the zone that they lead to, and what is wrong with them or null."""
     fault = first_label(
         {

@@ -13,7 +13,7 @@ from railmill.database.folding import DatabaseRailway
 from railmill.jobs import Job, all_jobs
 from railmill.session import build_session
 from railmill.sources.changed import ChangedRailway
-from railmill.sources.railway import Source
+from railmill.sources.railway import ParquetRailway, Railway, Source
 from railmill.sources.text import write_csv
 
 # How a value of each type is read, and how the help text shows it.
@@ -37,10 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source = options.pop("job"), options.pop("source")
     save, file_format = options.pop("save"), options.pop("format")
     spark = build_session()
-    if options.pop("database", False):
-        source = DatabaseRailway(spark, source)
-    if changes := options.pop("changes", None):
-        source = ChangedRailway(spark, source, changes)
+    if "database" in options:
+        source = _railway(spark, source, options.pop("database"), options.pop("changes"))
     options = {name: _resolve(spark, value) for name, value in options.items()}
     result = job(spark, source, **options)
     if save:
@@ -97,6 +95,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
 
 
+def _railway(spark: SparkSession, folder: str, database: bool, changes: str | None) -> Railway:
+    if database:
+        railway = DatabaseRailway(spark, folder)
+    else:
+        railway = ParquetRailway(spark, folder, strict=True)
+    return ChangedRailway(spark, railway, changes) if changes else railway
+
+
 def _resolve(spark: SparkSession, value: object) -> object:
     """Turn ``@path`` into that Parquet table, and ``a,b`` into a tuple whose gaps are null."""
     if not isinstance(value, list):

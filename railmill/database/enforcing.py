@@ -1,4 +1,4 @@
-"""Judge rows by the rules that their table declares."""
+"""Check rows against the rules that their table declares."""
 
 from collections.abc import Mapping
 
@@ -18,7 +18,7 @@ from railmill.sources.store import Store
 LOADED = "loaded"
 
 
-def judge(rows: DataFrame, relation: Relation, parents: Store, work_folder: str) -> DataFrame:
+def check_rows(rows: DataFrame, relation: Relation, parents: Store, work_folder: str) -> DataFrame:
     """Give each row an ``outcome``: 'loaded', or the first rule that it breaks.
 
     Values are checked first, then foreign keys against the stored ``parents``, and then the key
@@ -62,20 +62,20 @@ def judge(rows: DataFrame, relation: Relation, parents: Store, work_folder: str)
 
 
 def drop_superseded(reports: DataFrame) -> DataFrame:
-    """Of judged status reports, keep each refused one once and the latest loaded one per key."""
+    """Of checked status reports, keep each refused one once and the latest loaded one per key."""
     apart = F.when(F.col("outcome") != LOADED, F.col("report_id"))
     key = [*catalog.LIVE_TRAIN_STATUS.key, "_apart"]
     return last_per_key(reports.withColumn("_apart", apart), key, *REPORT_ORDER).drop("_apart")
 
 
-def admit(store: Store, judged: Mapping[Relation, DataFrame], passing: str) -> None:
+def admit(store: Store, checked: Mapping[Relation, DataFrame], passing: str) -> None:
     """Add rows with the ``passing`` outcome to their tables and quarantine the rest, in one step.
 
     Rows that an earlier run recorded are not recorded again.
     """
     passed = F.col("outcome") == passing
     additions = {}
-    for relation, rows in judged.items():
+    for relation, rows in checked.items():
         additions[relation] = store.unseen(relation, rows.where(passed))
         additions[relation.quarantine] = store.unseen(relation.quarantine, rows.where(~passed))
     store.commit(append=additions)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
-from railmill.database.enforcing import LOADED, judge
+from railmill.database.enforcing import LOADED, check_rows
 from railmill.database.exports import read_export
 from railmill.database.folding import open_database
 from railmill.database.rules import Relation
@@ -113,8 +113,8 @@ def _load_under_rules(
 ) -> DataFrame:
     def load(store: Store, relation: Relation) -> None:
         with files.temporary_folder(spark, folder) as work:
-            judged = judge(candidates(store, relation), relation, store, work)
-            _publish_judged(store, relation, judged, f"{work}/judged")
+            checked = check_rows(candidates(store, relation), relation, store, work)
+            _publish_checked(store, relation, checked, f"{work}/checked")
 
     store = _write_missing(spark, folder, load)
     loaded, refused = {}, {}
@@ -139,7 +139,7 @@ def _write_missing(
     return Store(spark, folder)
 
 
-def _publish_judged(store: Store, relation: Relation, judged: DataFrame, draft: str) -> None:
+def _publish_checked(store: Store, relation: Relation, checked: DataFrame, draft: str) -> None:
     """Write loaded and refused rows in one pass, then move each to its place.
 
     The table appears last, because its presence tells a rerun that both are done.
@@ -147,8 +147,8 @@ def _publish_judged(store: Store, relation: Relation, judged: DataFrame, draft:
     spark = store.spark
     for name, rules in relation.fields.items():
         if rules.secret:
-            judged = judged.withColumn(name, F.when(F.col("outcome") == LOADED, F.col(name)))
-    write_table(relation, judged, draft, "outcome")
+            checked = checked.withColumn(name, F.when(F.col("outcome") == LOADED, F.col(name)))
+    write_table(relation, checked, draft, "outcome")
 
     loaded, quarantine = f"{draft}-{LOADED}", f"{store.folder}/quarantine/{relation.name}"
     if files.exists(spark, f"{draft}/outcome={LOADED}"):

@@ -139,7 +139,7 @@ def net_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def fare_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets whose payment differs from the list price of their passengers' seats.
 
-    A ticket is judged only if its amount is known and each of its passengers has a price.
+    A ticket is checked only if its amount is known and each of its passengers has a price.
     """
     railway = open_railway(spark, source)
     coach = ["train_id", "coach_code"]

@@ -56,16 +56,23 @@ class Railway(ABC):
 
 
 class ParquetRailway(Railway):
-    """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files."""
+    """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+    Files are read under the declared schema, so a column that they lack reads as null. With
+    ``strict``, each table is verified when it is first read, at the cost of one small job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, *, strict: bool = False):
         self.folder = os.fspath(folder).rstrip("/")
         super().__init__(spark, self.folder, repeating=FEEDS)
+        self._strict = strict
         self._opened: dict[str, DataFrame] = {}
 
     def delivered(self, name: str) -> DataFrame:
         # Opening lists the files, so all steps of a job see the same ones while a feed grows.
         if name not in self._opened:
+            if self._strict:
+                self.verify(name)
             reader = self.spark.read.schema(RAW_TABLES[name].ddl)
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
         return self._opened[name]

@@ -77,21 +77,21 @@ def _upsert_status(batch: MicroBatch, railway: Railway) -> None:
     runs = _starting_within(railway.keys("schedules"), days)
     reported = by_run(batch.rows).select(*RUN).distinct()
     unknown = batch.keep(reported.join(runs, list(RUN), "left_anti"))
-    judged = batch.keep(
+    checked = batch.keep(
         batch.rows.transform(flag_among, "unknown_run", SCHEDULED_RUN, unknown)
         .transform(flag_among, "has_station", ["station_id"], railway.keys("stations"))
         .select(*LIVE_TRAIN_STATUS.columns, outcome.alias("outcome"))
         .transform(drop_superseded)
     )
     key, order = list(LIVE_TRAIN_STATUS.key), F.struct(*REPORT_ORDER)
-    stored = store.matching(LIVE_TRAIN_STATUS, judged.select(key), days)
+    stored = store.matching(LIVE_TRAIN_STATUS, checked.select(key), days)
     newer = (
-        judged.where(F.col("outcome") == LOADED)
+        checked.where(F.col("outcome") == LOADED)
         .join(stored.select(*key, order.alias("stored")), key, "left")
         .where(F.col("stored").isNull() | (order > F.col("stored")))
     )
     quarantine = LIVE_TRAIN_STATUS.quarantine
-    refused = store.unseen(quarantine, judged.where(F.col("outcome") != LOADED), days)
+    refused = store.unseen(quarantine, checked.where(F.col("outcome") != LOADED), days)
     store.commit(upsert={LIVE_TRAIN_STATUS: newer}, append={quarantine: refused})
 
 

@@ -48,9 +48,9 @@ def test_seats_follow_their_layout_and_are_stored_once(spark, make_railway, outp
 )
 def test_a_feed_loaded_twice_is_stored_once(spark, awkward, output, stored, job, table, passing):
     job(spark, awkward, output_dir=output)
-    judged = tuples(job(spark, awkward, output_dir=output), *table.columns, "outcome")
-    assert stored(table) == in_any_order(row[:-1] for row in judged if row[-1] == passing)
-    assert stored(table.quarantine) == in_any_order(row for row in judged if row[-1] != passing)
+    checked = tuples(job(spark, awkward, output_dir=output), *table.columns, "outcome")
+    assert stored(table) == in_any_order(row[:-1] for row in checked if row[-1] == passing)
+    assert stored(table.quarantine) == in_any_order(row for row in checked if row[-1] != passing)
 
 
 def test_bookings_are_stored_whole_across_a_stop_a_rerun_and_a_later_delivery(
@@ -117,7 +117,7 @@ def test_bookings_are_stored_whole_across_a_stop_a_rerun_and_a_later_delivery(
     assert stored(catalog.PAYMENT, "transaction_id") == [("X1",), ("X5",)]
 
 
-def test_accounts_are_judged_and_hashes_stay_in_the_user_table(spark, tmp_path, output, stored):
+def test_accounts_are_checked_and_hashes_stay_in_the_user_table(spark, tmp_path, output, stored):
     # The accounts and their password hashes are made up for the test.
     header = "user_id,user_name,email,password_hash,dob,address,phone\n"
     (tmp_path / "first.csv").write_text(

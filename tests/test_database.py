@@ -104,6 +104,15 @@ def test_first_descriptions_and_latest_reports_win_and_gaps_are_filled(built):
     assert ("V1", DEFAULT_NOW.date()) in select(built, "ticket_refund", "refund_id, refund_date")
 
 
+def test_a_build_writes_nothing_if_an_input_has_the_wrong_schema(spark, make_railway, output):
+    folder = make_railway()
+    (tickets,) = Path(folder, "tickets.parquet").iterdir()
+    duckdb.connect().execute(f"copy (select 1 as pnr) to '{tickets}'")
+    with pytest.raises(SchemaMismatchError, match="tickets differs in pnr"):
+        database.database_build(spark, folder, output_dir=output)
+    assert not Path(output).exists()
+
+
 def test_a_stopped_build_resumes_with_the_missing_tables(spark, raw, built, output, monkeypatch):
     written, write_table = [], database.write_table
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from railmill.sources import files
-from railmill.sources.railway import open_railway
+from railmill.sources.railway import ParquetRailway, open_railway
 from railmill.sources.schemas import SchemaMismatchError, Table
 from railmill.sources.scratch import materialise, shared_folder
 from railmill.sources.store import Store
@@ -34,6 +34,8 @@ def test_a_table_that_differs_from_its_schema_is_refused(spark, awkward, tmp_pat
     change(payments).write.parquet(str(tmp_path / "payments.parquet"))
     with pytest.raises(SchemaMismatchError, match="payments differs in amount"):
         open_railway(spark, tmp_path).verify("payments")
+    with pytest.raises(SchemaMismatchError, match="payments differs in amount"):
+        ParquetRailway(spark, tmp_path, strict=True).rows("payments")
 
 
 def test_csv_files_restore_every_text_exactly(spark, output):
