@@ -22,7 +22,7 @@ from railmill.entities.stock import seats
 from railmill.functions.rows import fingerprint
 from railmill.operators.combining import count_rows
 from railmill.operators.concurrency import run_each
-from railmill.plans.resuming import claim_output
+from railmill.plans.outputs import claim_output, count_published
 from railmill.sources import files
 from railmill.sources.railway import Source, open_railway
 from railmill.sources.store import Folder, Store, write_table
@@ -49,9 +49,8 @@ def database_build(
             write_table(relation, rows, draft)
 
     folder = claim_output(spark, output_dir, "database_build", railway.origin, now)
-    store = _write_missing(spark, folder, build)
-    written = {name: store.read(relation) for name, relation in catalog.RELATIONS.items()}
-    return count_rows(written, "table_name")
+    _write_missing(spark, folder, build)
+    return count_published(spark, folder, catalog.RELATIONS, "table_name")
 
 
 def constrained_database_load(
@@ -116,19 +115,16 @@ def _load_under_rules(
             checked = check_rows(candidates(store, relation), relation, store, work)
             _publish_checked(store, relation, checked, f"{work}/checked")
 
-    store = _write_missing(spark, folder, load)
-    loaded, refused = {}, {}
-    for name, relation in catalog.RELATIONS.items():
-        loaded[name] = store.read(relation)
-        refused[name] = spark.read.schema(relation.ddl).parquet(f"{folder}/quarantine/{name}")
-    return count_rows(loaded, "table_name", "loaded_rows").join(
-        count_rows(refused, "table_name", "quarantined_rows"), "table_name"
-    )
+    _write_missing(spark, folder, load)
+    names, label = catalog.RELATIONS, "table_name"
+    loaded = count_published(spark, folder, names, label, "loaded_rows")
+    refused = count_published(spark, f"{folder}/quarantine", names, label, "quarantined_rows")
+    return loaded.join(refused, label)
 
 
 def _write_missing(
     spark: SparkSession, folder: str, write: Callable[[Store, Relation], None]
-) -> Store:
+) -> None:
     finished = Store(spark, folder)
 
     def write_if_missing(relation: Relation) -> None:
@@ -136,7 +132,6 @@ def _write_missing(
             write(Store(spark, folder), relation)
 
     run_each(spark, write_if_missing, catalog.RELATIONS.values(), after=attrgetter("parents"))
-    return Store(spark, folder)
 
 
 def _publish_checked(store: Store, relation: Relation, checked: DataFrame, draft: str) -> None:

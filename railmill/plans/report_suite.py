@@ -6,12 +6,10 @@ from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from railmill.clock import DEFAULT_NOW
-from railmill.operators.combining import count_rows
 from railmill.operators.concurrency import run_each
-from railmill.plans.resuming import claim_output
+from railmill.plans.outputs import claim_output, count_published
 from railmill.reports import (
     accounts,
     bookings,
@@ -127,9 +125,7 @@ def report_suite_run(
 
         run_each(spark, publish, pending)
 
-    no_columns = spark.read.schema(StructType())
-    published = {name: no_columns.parquet(f"{folder}/{name}") for name in names}
-    return count_rows(published, "report_name")
+    return count_published(spark, folder, names, "report_name")
 
 
 class _CleanedOnce(Railway):
