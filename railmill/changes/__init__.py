@@ -1,7 +1,9 @@
 """Jobs that load, update and delete rows in bulk.
 
-None touches its input. Each records its whole change in one step of the
+None alters the raw tables that it reads. Each records its whole change in one step of the
 :class:`~railmill.sources.store.Store` at ``output_dir``, so a stopped run leaves nothing half
-done and a rerun adds nothing twice. Loads write tables of the normalised database and may be
-pointed at one that was built before.
+done and a rerun adds nothing twice.
+
+Loads write tables of the normalised database and may be pointed at one that was built before. The
+source then needs only the feeds being loaded, whose foreign keys are checked against the database.
 """

@@ -9,6 +9,7 @@ from railmill.changes.loads import ACCEPTED
 from railmill.clock import DEFAULT_NOW
 from railmill.database.catalog import COACH, PASSENGER, PAYMENT, SEAT, TICKETS
 from railmill.database.enforcing import admit
+from railmill.database.folding import known_to
 from railmill.entities.stock import coaches, seat_count
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
@@ -36,7 +37,7 @@ def booking_ingest(
     """
     railway, store = open_railway(spark, source), Store(spark, output_dir)
     railway.verify("tickets", "payments", "passengers")
-    known = _stored_verdicts(railway, store)
+    redelivered = _stored_verdicts(railway, store)
 
     with files.temporary_folder(spark, shared_folder(spark)) as work:
         screened = materialise(_screen(railway, store, now), work)
@@ -52,7 +53,7 @@ def booking_ingest(
 
     written = F.when(F.col("outcome") == ACCEPTED, F.col("passengers")).otherwise(0)
     verdicts = tickets.select("pnr", "booking_ts", written.alias("passengers_written"), "outcome")
-    return verdicts.unionByName(known)
+    return verdicts.unionByName(redelivered)
 
 
 def _rank(*, stored: bool) -> Column:
@@ -69,7 +70,8 @@ def _screen(railway: Railway, store: Store, now: datetime) -> DataFrame:
         rivals.select("transaction_id", _rank(stored=True))
     )
     payable = railway.rows("payments", "amount").where(~PAYMENT.out_of_bounds("amount"))
-    stations = railway.keys("stations")
+    known = known_to(store, railway)
+    stations = known.keys("stations")
     failure = first_label(
         {
             "bad_payment": ~F.col("paid"),
@@ -85,21 +87,21 @@ def _screen(railway: Railway, store: Store, now: datetime) -> DataFrame:
     return (
         tickets.transform(flag_among, "paid", ["transaction_id"], payable.drop("amount"))
         .transform(flag_outranked, "payment_reused", ["transaction_id"], "rank", payment_claims)
-        .transform(flag_among, "has_user", ["user_id"], railway.keys("registered_users"))
+        .transform(flag_among, "has_user", ["user_id"], known.keys("registered_users"))
         .transform(flag_among, "has_boarding", ["boarding_station"], stations)
         .transform(flag_among, "has_destination", ["destination_station"], stations)
-        .transform(flag_among, "has_run", SCHEDULED_RUN, railway.keys("schedules"))
-        .join(_parties(railway), "pnr", "left")
+        .transform(flag_among, "has_run", SCHEDULED_RUN, known.keys("schedules"))
+        .join(_parties(railway, known.rows("trains")), "pnr", "left")
         .select(*TICKETS.columns, or_zero("passengers"), failure.alias("outcome"))
     )
 
 
-def _parties(railway: Railway) -> DataFrame:
+def _parties(railway: Railway, trains: DataFrame) -> DataFrame:
     """Per booking number, how many passengers it has and what is wrong with any of them.
 
     A seat is checked against the size of its coach, which spares generating all seats.
     """
-    sizes = coaches(railway.rows("trains")).select(*COACH.key, seat_count().alias("seats"))
+    sizes = coaches(trains).select(*COACH.key, seat_count().alias("seats"))
     number = F.col("seat_number").try_cast("int")
     real_seat = (number.cast("string") == F.col("seat_number")) & number.between(1, F.col("seats"))
     bad_passenger = F.col("dob").isNull() | PASSENGER.out_of_bounds("passenger_name")

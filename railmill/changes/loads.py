@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railmill.clock import DEFAULT_NOW
 from railmill.database.catalog import SCHEDULE, SEAT, TICKET_REFUND
 from railmill.database.enforcing import LOADED, admit
+from railmill.database.folding import known_to
 from railmill.entities.stock import coaches, seats
 from railmill.functions.labels import first_label
 from railmill.operators.joins import flag_among
@@ -35,8 +36,10 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
     Returns each run with the number of times that it was delivered and its outcome. An odd end
     time or a diversion is no reason to refuse a run.
     """
-    railway = open_railway(spark, source)
-    railway.verify("schedules", "trains", "routes", "stations")
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    known = known_to(store, railway)
+    railway.verify("schedules")
+    known.verify("trains", "routes", "stations")
     outcome = first_label(
         {
             "unknown_train": ~F.col("has_train"),
@@ -45,18 +48,18 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
         },
         otherwise=LOADED,
     )
-    stations = railway.keys("stations")
+    stations = known.keys("stations")
     checked = materialise(
         railway.delivered("schedules")
         .groupBy(SCHEDULE.columns)
         .agg(F.count("*").alias("deliveries"))
-        .transform(flag_among, "has_train", ["train_id"], railway.keys("trains"))
-        .transform(flag_among, "has_route", ["route_id"], railway.keys("routes"))
+        .transform(flag_among, "has_train", ["train_id"], known.keys("trains"))
+        .transform(flag_among, "has_route", ["route_id"], known.keys("routes"))
         .transform(flag_among, "has_source", ["source_station_id"], stations)
         .transform(flag_among, "has_end", ["destination_station_id"], stations)
         .select(*SCHEDULE.columns, "deliveries", outcome.alias("outcome"))
     )
-    admit(Store(spark, output_dir), {SCHEDULE: checked}, LOADED)
+    admit(store, {SCHEDULE: checked}, LOADED)
     return checked
 
 
@@ -68,8 +71,10 @@ def refund_ingest(
     Refunds of unknown tickets, negative amounts and overlong reasons are refused. A second
     refund of a ticket or one above its fare is accepted; the booking audit reports those.
     """
-    railway = open_railway(spark, source)
-    railway.verify("ticket_refunds", "tickets")
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    known = known_to(store, railway)
+    railway.verify("ticket_refunds")
+    known.verify("tickets")
     outcome = first_label(
         {
             "unknown_pnr": ~F.col("has_ticket"),
@@ -80,8 +85,8 @@ def refund_ingest(
     )
     checked = materialise(
         TICKET_REFUND.with_defaults(railway.rows("ticket_refunds"), now)
-        .transform(flag_among, "has_ticket", ["pnr"], railway.keys("tickets"))
+        .transform(flag_among, "has_ticket", ["pnr"], known.keys("tickets"))
         .select(*TICKET_REFUND.columns, outcome.alias("outcome"))
     )
-    admit(Store(spark, output_dir), {TICKET_REFUND: checked}, ACCEPTED)
+    admit(store, {TICKET_REFUND: checked}, ACCEPTED)
     return checked

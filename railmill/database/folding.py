@@ -18,8 +18,8 @@ class DatabaseRailway(Railway):
     Its keys are unique, so jobs skip the shuffle that removes repeats from the feeds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
-        self._store = open_database(spark, folder)
+    def __init__(self, spark: SparkSession, database: str | os.PathLike | Store):
+        self._store = database if isinstance(database, Store) else open_database(spark, database)
         super().__init__(spark, self._store.folder, repeating=())
 
     def delivered(self, name: str) -> DataFrame:
@@ -37,6 +37,12 @@ def open_database(spark: SparkSession, folder: str | os.PathLike) -> Store:
     return store
 
 
+def known_to(store: Store, delivery: Railway) -> Railway:
+    """Where a load looks up what new rows point at: in the store itself, if that is a database."""
+    is_database = all(table in store for table in catalog.RELATIONS.values())
+    return DatabaseRailway(store.spark, store) if is_database else delivery
+
+
 def _fold(store: Store, name: str, padded: bool) -> DataFrame:
     match name:
         case "stations":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railmill.database.catalog import LIVE_TRAIN_STATUS
 from railmill.database.enforcing import LOADED, drop_superseded
+from railmill.database.folding import known_to
 from railmill.entities.runs import REPORT_ORDER, by_run
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
@@ -49,14 +50,15 @@ def stream_live_status_upsert(
 
     Reports with a negative delay or of an unknown run or station are quarantined. An older
     report never replaces a newer one, however late it comes. The timetable is opened anew for
-    each micro-batch, so runs that are published meanwhile are known.
+    each micro-batch, so runs that are published meanwhile are known. If ``output_dir`` is a
+    database, its own runs and stations count instead.
     """
     railway, store = ParquetRailway(spark, source), Store(spark, output_dir)
     reports = railway.stream("live_train_status", files_per_batch).fillna({"delay_minutes": 0})
     consume(
         reports.select(LIVE_TRAIN_STATUS.columns),
         store,
-        lambda batch: _upsert_status(batch, ParquetRailway(spark, source)),
+        lambda batch: _upsert_status(batch, known_to(store, ParquetRailway(spark, source))),
         [LIVE_TRAIN_STATUS, LIVE_TRAIN_STATUS.quarantine],
         every,
     )

@@ -2,15 +2,15 @@
 
 import shutil
 from datetime import date, datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from railmill.changes.bulk_booking import booking_ingest
 from railmill.changes.cascades import database_delete
 from railmill.changes.deletions import ticket_purge_cascade
-from railmill.changes.loads import refund_ingest
+from railmill.changes.loads import refund_ingest, schedule_load
 from railmill.changes.transfers import staff_transfer_merge
 from railmill.clock import DEFAULT_NOW
 from railmill.database import catalog
@@ -306,14 +306,29 @@ def test_a_transfer_updates_the_database_but_a_raw_purge_may_not(spark, raw, cha
         ticket_purge_cascade(spark, raw, output_dir=changeable)
 
 
-def test_loads_and_streams_extend_a_built_database(spark, changeable, make_railway):
+def test_loads_and_streams_extend_a_database_and_check_against_it(spark, changeable, make_railway):
+    # U9, T9 and ticket 4 are in the delivery, but never in the database.
+    later = datetime(2026, 6, 1)
     delivery = make_railway(
-        **make.sound_tables(
-            ticket_refunds=[make.refund("V1"), make.refund("V3", refund_amount=Decimal(1))],
-            live_train_status=[make.report(9, delay_minutes=12)],
-        )
+        registered_users=[make.user("U9")],
+        trains=[make.train("T9")],
+        schedules=[make.run("T1", later), make.run("T9")],
+        tickets=[make.ticket("3", schedule_starting_ts=later), make.ticket("4", user_id="U9")],
+        payments=[make.payment("X3"), make.payment("X4")],
+        passengers=[make.passenger("3")],
+        ticket_refunds=[make.refund("V1"), make.refund("V3", pnr="3"), make.refund("V4", pnr="4")],
+        live_train_status=[
+            make.report(9, delay_minutes=12),
+            make.report(8, schedule_train_id="T9"),
+        ],
     )
-    refund_ingest(spark, delivery, output_dir=changeable)
+
+    def load(job, key):
+        return dict(tuples(job(spark, delivery, output_dir=changeable), key, "outcome"))
+
+    assert load(schedule_load, "train_id") == {"T1": "loaded", "T9": "unknown_train"}
+    assert load(booking_ingest, "pnr") == {"3": "accepted", "4": "unknown_user"}
+    assert load(refund_ingest, "pnr") == {"1": "accepted", "3": "accepted", "4": "unknown_pnr"}
     stream_live_status_upsert(spark, delivery, output_dir=changeable)
     railway = DatabaseRailway(spark, changeable)
     assert sorted(tuples(railway.rows("ticket_refunds", "refund_date"))) == [
