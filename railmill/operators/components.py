@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railmill.operators.joins import join_skewed
-from railmill.sources import files
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.sources.scratch import materialise, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark, ends = edges.sparkSession, edges.columns
     edges = edges.dropna().select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    with files.temporary_folder(spark, shared_folder(spark)) as work:
-        edges = materialise(edges.where(F.col("high") != F.col("low")).distinct(), work)
+    with workspace(spark) as keep:
+        edges = materialise(edges.where(F.col("high") != F.col("low")).distinct())
         while not _only_stars(edges):
-            edges = materialise(_small_star(materialise(_large_star(edges), work)), work)
+            edges = materialise(_small_star(materialise(_large_star(edges))))
         members = edges.select(F.explode(F.array("high", "low")), "low")
-        return materialise(members.toDF("node", "component").distinct())
+        return keep(members.toDF("node", "component").distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

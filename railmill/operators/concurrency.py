@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextvars import copy_context
 from threading import Event, Semaphore
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,8 @@ def run_each(
     with ThreadPoolExecutor(len(items) or 1) as pool:
         try:
             for item in items:
-                futures.append(pool.submit(inheritable_thread_target(spark)(run), item))
+                task = inheritable_thread_target(spark)(run)
+                futures.append(pool.submit(copy_context().run, task, item))
             wait(futures)
         finally:
             over.set()

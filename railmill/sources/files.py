@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +23,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def parent_and_name(path: str) -> tuple[str, str]:
+    parent, name = posixpath.split(os.fspath(path).rstrip("/"))
+    return parent or ".", name
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

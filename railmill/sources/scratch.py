@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railmill.sources import files
+
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -27,9 +34,25 @@ def materialise(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and read on from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
-    also gives later steps column pruning and its true size.
+    also gives later steps column pruning and its true size. It lasts as long as the innermost
+    :func:`workspace`; outside of any, it stays in the shared folder.
     """
     spark = rows.sparkSession
-    path = new_path(spark, "step", parent)
+    path = new_path(spark, "step", parent or _WORKSPACE.get())
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialised within the block when it ends.
+
+    The block gets a function that stores a result outside, in the enclosing workspace if any.
+    """
+    outside = _WORKSPACE.get() or shared_folder(spark)
+    with files.temporary_folder(spark, outside) as folder:
+        token = _WORKSPACE.set(folder)
+        try:
+            yield lambda rows: materialise(rows, outside)
+        finally:
+            _WORKSPACE.reset(token)
