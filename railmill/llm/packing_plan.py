@@ -10,7 +10,9 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-FIT_STEPS = 400
+# The fit makes so many pattern updates in all, which gives few patterns more steps.
+FIT_UPDATES = 35_000_000
+MAX_FIT_STEPS = 5000
 
 
 def plan_patterns(histogram: np.ndarray) -> Counter[Pattern]:
@@ -43,7 +45,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     wanted = (weights * histogram)[slots].sum(axis=0)
     # Starting high on patterns of fewer pieces leads to few patterns with many repeats.
     repeats = float(len(histogram)) ** (2 * (slots == 0).sum(axis=0))
-    for _ in range(FIT_STEPS):
+    for _ in range(min(FIT_UPDATES // (len(patterns) + 1) + 20, MAX_FIT_STEPS)):
         used = sum(np.bincount(lengths, repeats, len(histogram)) for lengths in slots)
         repeats = np.maximum(repeats * wanted / (weights * used)[slots].sum(axis=0), 1e-30)
     return repeats
