@@ -28,17 +28,24 @@ def vote(bad: Column, good: Column | None = None) -> Column:
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and each vote's probability by labeller, class and vote."""
+    """The share of good documents, and how each labeller behaves.
+
+    ``behaviour`` holds probabilities by labeller, class and vote, and ``votes_seen`` counts by
+    labeller and vote.
+    """
 
     labellers: Mapping[str, Column]
     good_share: float
     behaviour: np.ndarray
+    votes_seen: np.ndarray
 
     def accuracies(self) -> dict[str, float]:
-        """The estimated share of each labeller's votes that is right, abstentions aside."""
+        """The estimated share of right votes, abstentions aside, of each labeller that voted."""
         joint = self.behaviour * np.array([1 - self.good_share, self.good_share])[:, None]
-        right, cast = joint[:, 0, BAD] + joint[:, 1, GOOD], joint[:, :, [BAD, GOOD]].sum((1, 2))
-        return dict(zip(self.labellers, (right / cast).tolist(), strict=True))
+        expected = self.votes_seen[:, None] * joint / joint.sum(1, keepdims=True)
+        right, cast = expected[:, 0, BAD] + expected[:, 1, GOOD], self.votes_seen[:, [BAD, GOOD]]
+        tallies = zip(self.labellers, right.tolist(), cast.sum(1).tolist(), strict=True)
+        return {name: hits / votes for name, hits, votes in tallies if votes}
 
     def evidence(self) -> tuple[float, np.ndarray]:
         """The prior log odds of a good document, and what each labeller's votes add to them."""
@@ -64,7 +71,8 @@ def fit_label_model(
     *votes, counts = (column.to_numpy() for column in tallies.columns)
 
     prior = _PRIOR_VOTES / _PRIOR_VOTES.sum(1, keepdims=True)
-    model = LabelModel(labellers, 0.5, np.tile(prior, (len(labellers), 1, 1)))
+    votes_seen = np.array([np.bincount(own, counts, 3) for own in votes])
+    model = LabelModel(labellers, 0.5, np.tile(prior, (len(labellers), 1, 1)), votes_seen)
     for _ in range(max_steps):
         log_odds, evidence = model.evidence()
         log_odds += sum(by_vote[own] for by_vote, own in zip(evidence, votes, strict=True))
@@ -73,7 +81,8 @@ def fit_label_model(
             [np.bincount(own, weights, 3) for weights in (counts - good, good)] for own in votes
         ]
         behaviour, before = seen / seen.sum(2, keepdims=True), model.behaviour
-        model = LabelModel(labellers, float(seen[0, 1].sum() / seen[0].sum()), behaviour)
+        good_share = float(seen[0, 1].sum() / seen[0].sum())
+        model = LabelModel(labellers, good_share, behaviour, votes_seen)
         if np.allclose(behaviour, before, rtol=1e-9, atol=0):
             break
     return model
