@@ -42,6 +42,8 @@ FIT_STEPS = 150
 
 _SENTENCE_END = byte_class(rb"[.!?\n]")
 _LEAST_LOG_ODDS = -16.0
+# A slight pull on both log odds, which decides only where the examples say nothing.
+_PRESUMED_HARMLESS = 1e-3
 
 
 class ToxicityModel(NamedTuple):
@@ -193,7 +195,8 @@ def _fit(bags: pa.Table, features: np.ndarray) -> ToxicityModel:
         per_hazard = weight * (1 - target - target / np.expm1(hazards))
         per_margin = per_hazard[bag] * sigmoid(margins)
         per_weight = np.bincount(feature, per_margin[sentence], len(features)) + SPARSITY
-        return np.concatenate([[per_margin.sum(), per_hazard.sum() * sigmoid(leak)], per_weight])
+        per_odds = np.array([per_margin.sum(), per_hazard.sum() * sigmoid(leak)])
+        return np.concatenate([per_odds + _PRESUMED_HARMLESS, per_weight])
 
     lower = np.concatenate([[_LEAST_LOG_ODDS] * 2, np.zeros(len(features))])
     parameters = descend(gradient, lower / 3, FIT_STEPS, lower)
