@@ -79,7 +79,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .agg(F.count("*").alias("count"), F.min("number").alias("first"))
         .select("length", "part", (before - F.col("first")).alias("shift"))
     )
-    placed = numbered.join(materialise(shifts), ["length", "part"]).select(
+    # The shifts grow with the number of partitions, so they are not broadcast.
+    placed = numbered.join(shifts.hint("shuffle_hash"), ["length", "part"]).select(
         "row", place("length", F.col("number") + F.col("shift")).alias("place")
     )
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id"))

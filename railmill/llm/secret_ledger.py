@@ -162,5 +162,6 @@ def _with_findings(
         .agg(ordered.alias("findings"))
     )
     rows = versions.select(F.struct("*").alias("row"), _blob().alias("blob"))
-    found = join_skewed(rows, current, ["blob"], "left")
+    # Findings grow with the ledger, so they are not broadcast; hashing them spares sorting texts.
+    found = join_skewed(rows, current.hint("shuffle_hash"), ["blob"], "left")
     return found.select("row", F.coalesce("findings", F.array()).alias("findings"))
