@@ -64,12 +64,7 @@ def near_duplicate_groups(
             .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
         )
         members = materialise(_neighbourhoods(nodes))
-        candidates = members.select(F.explode(F.array("leader", "node")).alias("doc_id")).distinct()
-        sets = materialise(
-            docs.join(candidates, "doc_id", "left_semi").select(
-                F.col("doc_id").alias("node"), shingle_set(shingle_words).alias("shingles")
-            )
-        )
+        sets = _shuffled(materialise(_shingle_sets(docs, members, shingle_words)), "merge")
         compared = materialise(_compare_with_leaders(members, sets, least))
         undecided = materialise(_undecided(compared, sets, least))
         links = compared.where("linked").select("leader", "node")
@@ -95,7 +90,7 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicate_groups` keeps: that with the least id of each group."""
     docs = one_per_id(docs)
     copies = near_duplicate_groups(docs, shingle_words, threshold).where(~F.col("kept"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.join(_shuffled(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _similar(common: Column | np.ndarray, sizes: Column | np.ndarray, least: Fraction):
@@ -103,11 +98,24 @@ def _similar(common: Column | np.ndarray, sizes: Column | np.ndarray, least: Fra
     return common * least.denominator >= (sizes - common) * least.numerator
 
 
+def _shuffled(side: DataFrame, strategy: str = "shuffle_hash") -> DataFrame:
+    """A side of a join that grows with the corpus, and so is not to be broadcast at any size."""
+    return side.hint(strategy)
+
+
+def _shingle_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """The sets of the candidates alone; those of all documents would outweigh their texts."""
+    candidates = members.select(F.explode(F.array("leader", "node")).alias("doc_id")).distinct()
+    return docs.join(_shuffled(candidates), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("node"), shingle_set(shingle_words).alias("shingles")
+    )
+
+
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``leader`` of every bucket that it shares but does not lead."""
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialise(join_skewed(buckets, crowded, ["bucket"]))
+    shared = materialise(join_skewed(buckets, _shuffled(crowded), ["bucket"]))
     mates = shared.groupBy("node").agg(F.sum(F.col("count") - 1).alias("mates"))
     leaders = (
         shared.join(mates, "node")
