@@ -1,7 +1,7 @@
 """How to get from any station to any other.
 
 Runs and routes are first reduced to the distinct links between stations, so the search grows
-with the network and not with the traffic on it.
+with the network and not with the traffic on it. Given ``origins``, it starts from those alone.
 """
 
 from datetime import datetime
@@ -15,14 +15,15 @@ from railmill.entities.runs import stops_in_order
 from railmill.functions.amounts import TOTAL
 from railmill.functions.lists import neighbours
 from railmill.functions.times import microseconds_since, plus_microseconds, timestamp
-from railmill.operators.paths import MAX_BROADCAST_BYTES, best_paths
+from railmill.operators.narrowing import Wanted
+from railmill.operators.paths import best_paths
 from railmill.sources.railway import Railway, Source, open_railway
 
 _PAIR = ("from_station_id", "to_station_id")
 
 
 def fewest_trains_between_stations(
-    spark: SparkSession, source: Source, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    spark: SparkSession, source: Source, *, origins: Wanted = None
 ) -> DataFrame:
     """The least number of trains from each station to each other one that it can reach.
 
@@ -30,7 +31,7 @@ def fewest_trains_between_stations(
     """
     railway = open_railway(spark, source)
     links = _between_known_stations(_runs(railway).select("source", "target").distinct(), railway)
-    paths = best_paths(links.withColumn("value", F.lit(1).cast("bigint")), max_broadcast_bytes)
+    paths = best_paths(links.withColumn("value", F.lit(1).cast("bigint")), origins)
     return paths.withColumn("cost", F.col("cost").cast("int")).toDF(*_PAIR, "trains_needed")
 
 
@@ -39,7 +40,7 @@ def earliest_arrivals(
     source: Source,
     *,
     now: datetime = DEFAULT_NOW,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    origins: Wanted = None,
 ) -> DataFrame:
     """The earliest arrival at each station for someone who is at any other one ``now``.
 
@@ -59,18 +60,18 @@ def earliest_arrivals(
             microseconds_since(now, end).alias("value"),
         )
     )
-    paths = best_paths(_between_known_stations(links, railway), max_broadcast_bytes)
+    paths = best_paths(_between_known_stations(links, railway), origins)
     arrival = plus_microseconds(now, F.col("cost"))
     return paths.withColumn("cost", arrival).toDF(*_PAIR, "earliest_arrival")
 
 
 def shortest_rail_distances(
-    spark: SparkSession, source: Source, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    spark: SparkSession, source: Source, *, origins: Wanted = None
 ) -> DataFrame:
     """The exact shortest track distance between each two connected stations, smaller id first.
 
     Consecutive stops of any route make a track that can be used both ways, unless the route's
-    distances give it no positive length.
+    distances give it no positive length. Given ``origins``, each comes first in all its pairs.
     """
     measured = F.filter(
         stops_in_order(),
@@ -88,12 +89,11 @@ def shortest_rail_distances(
         .groupBy(F.col("ends")[0].alias("source"), F.col("ends")[1].alias("target"))
         .agg((F.min(length) * 100).cast("bigint").alias("value"))
     )
-    return (
-        best_paths(tracks, max_broadcast_bytes)
-        .where(F.col("origin") < F.col("node"))
-        .withColumn("cost", (F.col("cost") * Decimal("0.01")).cast(TOTAL))
-        .toDF(*_PAIR, "distance_km")
-    )
+    paths = best_paths(tracks, origins)
+    if origins is None:
+        paths = paths.where(F.col("origin") < F.col("node"))
+    distance = (F.col("cost") * Decimal("0.01")).cast(TOTAL)
+    return paths.withColumn("cost", distance).toDF(*_PAIR, "distance_km")
 
 
 def _runs(railway: Railway) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The best paths between all pairs of nodes of a directed graph.
+"""The best paths from some or all nodes of a directed graph.
 
 A link leads from ``source`` to ``target`` and has a whole, non-negative ``value``. Without a
 ``deadline`` column, the cost of a path is the sum of its values. With one, the graph is a
@@ -6,120 +6,77 @@ timetable: a link can be taken only if the cost so far is at most its deadline,
 which lies after the deadline, becomes the new cost.
 """
 
-from collections.abc import Iterator
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railmill.operators.concurrency import spread
 from railmill.operators.joins import join_skewed
-from railmill.sources import files
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.operators.narrowing import Wanted, narrow
+from railmill.sources.scratch import materialise, new_path, workspace
 
-MAX_BROADCAST_BYTES = 32 * 2**20
 HOPS_PER_BUNDLE = 64
 
+_PATH = ["origin", "node"]
 
-def best_paths(links: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The least ``cost`` from each ``origin`` to each other ``node`` that it can reach.
 
-    Either way below extends the paths that just improved, until none does. If the links are
-    measured to fit in ``max_broadcast_bytes``, they are sent to the tasks and each task searches
-    from its share of the origins, without any shuffle. Otherwise every extension is a join.
+def best_paths(links: DataFrame, origins: Wanted = None) -> DataFrame:
+    """The least ``cost`` from each ``origin``, or the given ones, to each other ``node`` in reach.
+
+    Each step extends only the frontier, the paths that have just improved. It reduces their offers
+    to the best per pair, and writes only those that beat the known cost. All frontiers are merged
+    once, when one comes out empty.
     """
-    links = materialise(links.where(F.col("source") != F.col("target")))
-    link_bytes = F.octet_length("source") + F.octet_length("target") + 32
-    size = links.agg(F.sum(link_bytes)).first()[0]
-    if size is not None and size <= max_broadcast_bytes:
-        return _search_per_origin(links)
-    return _search_by_joins(links)
-
-
-def _search_per_origin(links: DataFrame) -> DataFrame:
-    timed = "deadline" in links.columns
-    table = links.toArrow().sort_by("source")
-    names = pc.unique(pa.chunked_array(table["source"].chunks + table["target"].chunks))
-    source, target = (pc.index_in(table[end], names).to_numpy() for end in ("source", "target"))
-    # The links that leave node n are those from first_link[n] up to first_link[n + 1].
-    first_link = np.searchsorted(source, np.arange(len(names) + 1))
-    value = table["value"].to_numpy()
-    deadline = table["deadline"].to_numpy() if timed else None
-    graph = links.sparkSession.sparkContext.broadcast((names, first_link, target, value, deadline))
-
-    # Nested, so that it travels with the task and the workers need not have this package.
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, first_link, target, value, deadline = graph.value
-        limits = np.iinfo(np.int64)
-        for batch in batches:
-            for origin in pc.index_in(batch["source"], names).to_pylist():
-                best = np.full(len(names), limits.max)
-                best[origin] = limits.min if timed else 0
-                improved = np.array([origin])
-                while improved.size:
-                    # All links that leave an improved node, each with the cost of getting there.
-                    degree = first_link[improved + 1] - first_link[improved]
-                    skipped = first_link[improved + 1] - np.cumsum(degree)
-                    onward = np.arange(degree.sum()) + np.repeat(skipped, degree)
-                    so_far = np.repeat(best[improved], degree)
-                    if timed:
-                        offered = np.where(so_far <= deadline[onward], value[onward], limits.max)
-                    else:
-                        offered = so_far + value[onward]
-                    better = offered < best[target[onward]]
-                    np.minimum.at(best, target[onward[better]], offered[better])
-                    improved = np.unique(target[onward[better]])
-                best[origin] = limits.max
-                reached = np.flatnonzero(best < limits.max)
-                origins = names.take(np.full(reached.size, origin))
-                yield pa.record_batch(
-                    {"origin": origins, "node": names.take(reached), "cost": best[reached]}
-                )
-
-    origins = spread(links.select("source"), "source").distinct()
-    return origins.mapInArrow(search, "origin string, node string, cost bigint")
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    spark, path = links.sparkSession, ["origin", "node"]
-    with files.temporary_folder(spark, shared_folder(spark)) as work:
-        hops = materialise(_bundled_hops(links), work)
-        bundles = materialise(hops.select("source", "bundle").distinct(), work)
-        best = hops.drop("bundle").toDF(*path, "cost").withColumn("improved", F.lit(True))
-        while not best.where("improved").isEmpty():
-            onward = (
-                best.where("improved")
-                .withColumnRenamed("node", "source")
-                .join(bundles, "source")
-                .join(hops, ["source", "bundle"])
-                .where(F.col("origin") != F.col("target"))
-            )
-            if "deadline" in links.columns:
-                onward = _next_connections(onward, links)
-            else:
-                onward = onward.withColumn("cost", F.col("cost") + F.col("value"))
-            offers = onward.select("origin", F.col("target").alias("node"), "cost")
-            best = materialise(
-                best.select(*path, "cost", F.col("cost").alias("known"))
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy(path)
-                .agg(
-                    F.min("cost").alias("cost"),
-                    (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"),
-                ),
-                work,
-            )
-        return materialise(best.drop("improved"))
+    spark = links.sparkSession
+    with workspace(spark) as keep:
+        links = materialise(links.where(F.col("source") != F.col("target")))
+        hops = materialise(_bundled_hops(links))
+        offers = narrow(hops, origins, "source").drop("bundle").toDF(*_PATH, "cost", "bundles")
+        folder, reader = new_path(spark, "frontiers"), spark.read.schema(offers.schema)
+        for step in count():
+            offers.write.parquet(f"{folder}/{step}")
+            frontier = reader.parquet(f"{folder}/{step}")
+            known = reader.parquet(folder, recursiveFileLookup=True)
+            if frontier.isEmpty():
+                return keep(known.groupBy(_PATH).agg(F.min("cost").alias("cost")))
+            offers = _improving(_offers(frontier, hops, links), known)
 
 
 def _bundled_hops(links: DataFrame) -> DataFrame:
-    """The best link between each two nodes, salted so that a hub's fan-out spans many tasks."""
+    """The best link between each two nodes, salted so that a hub's fan-out spans many tasks.
+
+    A hop tells its own ``bundle``, and into how many ``bundles`` those of its target are dealt.
+    """
     hops = links.groupBy("source", "target").agg(F.min("value").alias("value"))
-    bundle = F.pmod(F.hash("target"), F.ceil(F.col("count") / HOPS_PER_BUNDLE))
-    counted = join_skewed(hops, hops.groupBy("source").count(), ["source"])
-    return counted.select(*hops.columns, bundle.alias("bundle"))
+    sizes = hops.groupBy("source").agg(F.ceil(F.count("*") / HOPS_PER_BUNDLE).alias("size"))
+    hops = join_skewed(hops, sizes, ["source"])
+    hops = join_skewed(hops, sizes.toDF("target", "bundles"), ["target"], "left")
+    bundle = F.pmod(F.hash("target"), F.col("size")).alias("bundle")
+    return hops.select("source", "target", "value", "bundles", bundle)
+
+
+def _offers(frontier: DataFrame, hops: DataFrame, links: DataFrame) -> DataFrame:
+    """The best way to each node that is one hop beyond the frontier."""
+    each_bundle = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)).alias("bundle")
+    onward = (
+        frontier.select("origin", F.col("node").alias("source"), "cost", each_bundle)
+        .join(hops, ["source", "bundle"])
+        .where(F.col("origin") != F.col("target"))
+    )
+    if "deadline" in links.columns:
+        onward = _next_connections(onward, links)
+    else:
+        onward = onward.withColumn("cost", F.col("cost") + F.col("value"))
+    best = [F.min(column).alias(column) for column in ("cost", "bundles")]
+    return onward.groupBy("origin", F.col("target").alias("node")).agg(*best)
+
+
+def _improving(offers: DataFrame, known: DataFrame) -> DataFrame:
+    known = known.select(*(F.col(name).alias(f"known_{name}") for name in (*_PATH, "cost")))
+    same_pair = [F.col(name) == F.col(f"known_{name}") for name in _PATH]
+    # Hashing each partition of the known pairs spares sorting them, or broadcasting them all.
+    beaten = [*same_pair, F.col("known_cost") <= F.col("cost")]
+    return offers.join(known.hint("shuffle_hash"), beaten, "left_anti")
 
 
 def _next_connections(waiting: DataFrame, links: DataFrame) -> DataFrame:
@@ -128,7 +85,7 @@ def _next_connections(waiting: DataFrame, links: DataFrame) -> DataFrame:
     This as-of join sorts waiting paths among the hop's deadlines instead of pairing them. A
     window holds one row per origin and one per deadline.
     """
-    events = waiting.select("source", "target", "origin", F.col("cost").alias("deadline"))
+    events = waiting.select("source", "target", "origin", "bundles", F.col("cost").alias("deadline"))
     still_open = (
         Window.partitionBy("source", "target")
         .orderBy(F.desc("deadline"), F.asc_nulls_first("origin"))

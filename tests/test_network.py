@@ -16,6 +16,7 @@ from railmill.network.journeys import (
 )
 from railmill.operators.components import connected_components
 from railmill.operators.paths import best_paths
+from tests import builders as make
 from tests.support import query, tuples
 
 KNOWN_RUNS = """
@@ -24,11 +25,9 @@ KNOWN_RUNS = """
       and destination_station_id in (select station_id from stations)"""
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward by joins"])
-def case(request):
-    """A folder, and the options that choose how it is searched."""
-    name, _, by_joins = request.param.partition(" ")
-    return request.getfixturevalue(name), {"max_broadcast_bytes": 0} if by_joins else {}
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def dijkstra(links, start, extend):
@@ -59,25 +58,22 @@ def least_reachable(edges):
     return labels
 
 
-def test_fewest_trains(spark, case):
-    folder, options = case
+def test_fewest_trains(spark, folder):
     links = {run[:2] for run in query(folder, KNOWN_RUNS)}
     expected = sorted(dijkstra(links, 0, lambda trains: trains + 1))
     assert max(trains for *_, trains in expected) > 2
-    assert sorted(tuples(fewest_trains_between_stations(spark, folder, **options))) == expected
+    assert sorted(tuples(fewest_trains_between_stations(spark, folder))) == expected
 
 
-def test_earliest_arrivals(spark, case):
+def test_earliest_arrivals(spark, folder):
     def ride(ready, start, end):
         return end if end is not None and ready <= start < end else None
 
-    folder, options = case
     expected = sorted(dijkstra(query(folder, KNOWN_RUNS), DEFAULT_NOW, ride))
-    assert sorted(tuples(earliest_arrivals(spark, folder, **options))) == expected != []
+    assert sorted(tuples(earliest_arrivals(spark, folder))) == expected != []
 
 
-def test_shortest_distances(spark, case):
-    folder, options = case
+def test_shortest_distances(spark, folder):
     needed, tracks = ("station_id", "visiting_order", "distance_from_source"), []
     for (stops,) in query(folder, "select stops from routes"):
         usable = [stop for stop in stops if stop and None not in map(stop.get, needed)]
@@ -86,22 +82,25 @@ def test_shortest_distances(spark, case):
                 ends = a["station_id"], b["station_id"]
                 tracks += [(*ends, km), (*reversed(ends), km)]
     expected = sorted(row for row in dijkstra(tracks, 0, lambda a, b: a + b) if row[0] < row[1])
-    assert sorted(tuples(shortest_rail_distances(spark, folder, **options))) == expected != []
+    assert sorted(tuples(shortest_rail_distances(spark, folder))) == expected != []
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0}], ids=["per origin", "joins"])
-def test_paths_through_a_hub_with_many_links(spark, options):
+def test_paths_through_a_hub_with_many_links(spark):
     spokes = [(f"S{number}", number) for number in range(1, 200)]
     links = [("hub", spoke, value) for spoke, value in spokes]
     links += [(spoke, "hub", value) for spoke, value in spokes]
     links += [("S9", "S8", 1), ("S9", "S8", 5), ("S1", "S1", 0), ("S1", "S2", 99)]
-    found = best_paths(spark.createDataFrame(links, ["source", "target", "value"]), **options)
+    found = best_paths(spark.createDataFrame(links, ["source", "target", "value"]))
     assert sorted(tuples(found)) == sorted(dijkstra(links, 0, lambda a, b: a + b))
 
 
-@pytest.mark.parametrize("name", ["sample", "awkward"])
-def test_linked_accounts(spark, request, name):
-    folder = request.getfixturevalue(name)
+def test_a_search_can_start_from_some_origins_only(spark, make_railway):
+    stops = [make.stop(name, number, 10 * number) for number, name in enumerate("ABC")]
+    found = shortest_rail_distances(spark, make_railway(routes=[make.route(stops=stops)]), origins=["C"])
+    assert sorted(tuples(found)) == [("C", "A", 20), ("C", "B", 10)]
+
+
+def test_linked_accounts(spark, folder):
     pairs = """
         with booked as (
             select distinct passenger_name, dob, user_id from passengers join tickets using (pnr)
