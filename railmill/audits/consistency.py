@@ -42,11 +42,14 @@ def booking_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     stated = ("transaction_id", "schedule_train_id", "passenger_count", "booking_ts")
+    # Removing repeats by booking number deals the tickets as both one-to-one joins need them.
     return (
-        railway.rows("tickets", *stated)
-        .join(railway.rows("payments", "amount", "payment_time"), "transaction_id", "left")
+        railway.delivered("tickets")
+        .select("pnr", *stated)
+        .dropDuplicates(["pnr"])
         .join(parties, "pnr", "left")
         .join(refunds, "pnr", "left")
+        .join(railway.rows("payments", "amount", "payment_time"), "transaction_id", "left")
         .select("pnr", F.explode(broken).alias("rule_name"))
     )
 

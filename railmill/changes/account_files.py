@@ -8,17 +8,14 @@ from railmill.database.enforcing import LOADED, admit
 from railmill.functions.labels import first_label
 from railmill.functions.rows import any_null, fingerprint
 from railmill.operators.joins import flag_among, flag_outranked
-from railmill.sources import files
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store
 from railmill.sources.text import read_csv
 
 _UNIQUE = {"duplicate_id": "user_id", "duplicate_email": "email", "duplicate_phone": "phone"}
 
 
-def user_account_load(
-    spark: SparkSession, source: str, *, output_dir: Folder = None, line_end: str = "\n"
-) -> DataFrame:
+def user_account_load(spark: SparkSession, source: str, *, output_dir: Folder = None) -> DataFrame:
     """Add the accounts in the CSV files at ``source`` to the user table; quarantine bad ones.
 
     Returns each account with its outcome. An id, email or phone belongs to the stored account
@@ -26,19 +23,19 @@ def user_account_load(
     Password hashes go to the user table and nowhere else.
     """
     store = Store(spark, output_dir)
-    with files.temporary_folder(spark, shared_folder(spark)) as work:
-        accounts = materialise(_read_accounts(spark, source, line_end), work)
-        checked = materialise(_check(accounts, store.read(REGISTERED_USER)), work)
+    with workspace(spark) as keep:
+        accounts = materialise(_read_accounts(spark, source))
+        checked = materialise(_check(accounts, store.read(REGISTERED_USER)))
         admit(store, {REGISTERED_USER: checked}, LOADED)
-        return materialise(checked.select(REGISTERED_USER.quarantine.columns))
+        return keep(checked.select(REGISTERED_USER.quarantine.columns))
 
 
-def _read_accounts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+def _read_accounts(spark: SparkSession, path: str) -> DataFrame:
     # The fields of a malformed row may have shifted, which could put the hash in any column.
-    blanked = {
-        name: F.when(~F.col("malformed"), F.col(name)) for name in REGISTERED_USER.columns[1:]
-    }
-    return read_csv(spark, path, REGISTERED_USER, line_end).withColumns(blanked).distinct()
+    malformed = F.col("unparsed").isNotNull()
+    blanked = {name: F.when(~malformed, F.col(name)) for name in REGISTERED_USER.columns[1:]}
+    accounts = read_csv(spark, path, REGISTERED_USER).withColumns(blanked | {"malformed": malformed})
+    return accounts.drop("unparsed").distinct()
 
 
 def _check(accounts: DataFrame, stored: DataFrame) -> DataFrame:

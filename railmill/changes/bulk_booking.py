@@ -1,5 +1,6 @@
 """Book in bulk: a payment, its ticket and the passengers are stored together or not at all."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,155 +9,206 @@ from pyspark.sql import functions as F
 from railmill.changes.loads import ACCEPTED
 from railmill.clock import DEFAULT_NOW
 from railmill.database.catalog import COACH, PASSENGER, PAYMENT, SEAT, TICKETS
-from railmill.database.enforcing import admit
+from railmill.database.enforcing import DUPLICATE_KEY, compare_with_stored
 from railmill.database.folding import known_to
+from railmill.database.rules import Relation
+from railmill.database.unfolding import ROW_FOR_ROW
 from railmill.entities.stock import coaches, seat_count
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.operators.joins import flag_among, flag_outranked
-from railmill.sources import files
+from railmill.operators.combining import union_all
+from railmill.operators.concurrency import run_each
+from railmill.operators.joins import flag_outranked, join_skewed
+from railmill.operators.ranking import first_per_key
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import SCHEDULED_RUN
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store
 
 NO_TICKET = "no_ticket"
 
+# A booking is refused for the first of these that applies, or else if one of its seats is taken.
+FAULTS = [
+    NO_TICKET,
+    "bad_payment",
+    "payment_reused",
+    "unknown_user",
+    "unknown_station",
+    "unknown_run",
+    "bad_count",
+    "bad_passenger",
+    "unknown_seat",
+]
+
+_PARTS = (PAYMENT, TICKETS, PASSENGER)
 _SEAT_ON_RUN = ["schedule_starting_ts", "schedule_train_id", *SEAT.key]
 
+Parts = dict[Relation, DataFrame]
+
 
 def booking_ingest(
     spark: SparkSession, source: Source, *, output_dir: Folder = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Store each sound booking whole, and quarantine every part of the others with the reason.
 
-    Returns each ticket with its outcome and the number of passengers stored for it. A payment
-    or a seat goes to a stored booking if one has it, and otherwise to the earliest new one.
-    Payments and passengers that come without a new ticket are set aside as 'no_ticket'. Stored
-    bookings are final: delivering one again changes nothing. Missing times become ``now``.
+    Returns each ticket that was judged, with its outcome and the number of passengers stored for
+    it. A payment or a seat goes to a stored booking if one has it, and otherwise to the earliest
+    new one. Missing times become ``now``.
+
+    The parts of a booking may come in any order of deliveries. Payments and passengers without a
+    ticket wait in quarantine as 'no_ticket', and a ticket without its payment as 'bad_payment'.
+    When another part arrives, they leave it and are judged again. Late passengers join a stored
+    ticket if they are all sound. Stored rows are final: a differing one is a 'duplicate_key'.
     """
     railway, store = open_railway(spark, source), Store(spark, output_dir)
-    railway.verify("tickets", "payments", "passengers")
-    redelivered = _stored_verdicts(railway, store)
-
-    with files.temporary_folder(spark, shared_folder(spark)) as work:
-        screened = materialise(_screen(railway, store, now), work)
-        passengers = materialise(_passengers_of(screened, railway, store), work)
-        too_late = materialise(_beaten_to_a_seat(passengers, store), work)
-        tickets = materialise(_settle(screened, too_late))
-        checked = {
-            PAYMENT: materialise(_payments_of(tickets, railway, store, now), work),
-            TICKETS: tickets,
-            PASSENGER: _settle(passengers, too_late),
-        }
-        admit(store, checked, ACCEPTED)
-
-    written = F.when(F.col("outcome") == ACCEPTED, F.col("passengers")).otherwise(0)
-    verdicts = tickets.select("pnr", "booking_ts", written.alias("passengers_written"), "outcome")
-    return verdicts.unionByName(redelivered)
-
-
-def _rank(*, stored: bool) -> Column:
+    railway.verify(*(ROW_FOR_ROW[table] for table in _PARTS))
+
+    def clean(table: Relation) -> DataFrame:
+        rows = compare_with_stored(railway.rows(ROW_FOR_ROW[table]), table, store)
+        return materialise(table.with_defaults(rows, now))
+
+    with workspace(spark) as keep:
+        parts = dict(zip(_PARTS, run_each(spark, clean, _PARTS), strict=True))
+        recalled = _recall(parts, store)
+        parts |= {table: parts[table].unionByName(rows) for table, rows in recalled.items()}
+        judged = _judge(parts, store, known_to(store, railway))
+        verdicts = keep(_verdicts(judged[TICKETS], parts[PASSENGER], store))
+        _record(judged, store)
+    return verdicts
+
+
+def _recall(delivered: Parts, store: Store) -> Parts:
+    """The quarantined parts of the bookings that the delivery adds to, unless it has them anew."""
+    if TICKETS.quarantine not in store:
+        return {}
+
+    def waiting(table: Relation, **links: Sequence[DataFrame]) -> DataFrame:
+        found = union_all(
+            store.matching(table.quarantine, union_all(rows.select(key).dropna() for rows in linked))
+            for key, linked in links.items()
+        )
+        found = store.unseen(table, found.drop("outcome"))
+        found = first_per_key(found.join(delivered[table], list(table.key), "left_anti"), table.key)
+        return materialise(found.withColumns(dict.fromkeys(["stored", "conflicting"], F.lit(False))))
+
+    payments, tickets, passengers = (delivered[table] for table in _PARTS)
+    earlier = waiting(TICKETS, transaction_id=[payments, tickets], pnr=[passengers])
+    recalled = {
+        PAYMENT: waiting(PAYMENT, transaction_id=[tickets, earlier]),
+        TICKETS: earlier,
+        PASSENGER: waiting(PASSENGER, pnr=[tickets, earlier]),
+    }
+    return {table: rows for table, rows in recalled.items() if not rows.isEmpty()}
+
+
+def _judge(parts: Parts, store: Store, known: Railway) -> Parts:
+    """Give each part its ``outcome``. The tests see only keys, and list only who fails them."""
+    payments, tickets, passengers = (parts[table].where("NOT stored") for table in _PARTS)
+    completed = store.matching(TICKETS, passengers.select("pnr"))
+    bookings = tickets.select(TICKETS.columns).unionByName(completed)
+    first_fault = F.min(F.array_position(F.lit(FAULTS), F.col("fault"))).cast("int")
+    faults = materialise(
+        _ticket_faults(tickets, payments, store, known)
+        .unionByName(_passenger_faults(passengers, bookings, known))
+        .groupBy("pnr")
+        .agg(F.element_at(F.lit(FAULTS), first_fault).alias("fault"))
+    )
+    sound = bookings.join(faults, "pnr", "left_anti")
+    faults = faults.unionByName(materialise(_seats_taken(passengers, sound, store)))
+
+    # A payment shares the fate of its earliest ticket, the only one that can be accepted.
+    paid_for = tickets.join(faults, "pnr", "left").fillna({"fault": ACCEPTED})
+    fates = paid_for.groupBy("transaction_id").agg(F.min_by("fault", _rank()).alias("fault"))
+    found = {
+        PAYMENT: parts[PAYMENT].join(fates, "transaction_id", "left").fillna({"fault": NO_TICKET}),
+        TICKETS: parts[TICKETS].join(faults, "pnr", "left"),
+        PASSENGER: parts[PASSENGER].join(faults, "pnr", "left"),
+    }
+    redelivered = first_label({DUPLICATE_KEY: F.col("conflicting"), ACCEPTED: F.col("stored")})
+    outcome = F.coalesce(redelivered, "fault", F.lit(ACCEPTED))
+    return {table: rows.withColumn("outcome", outcome) for table, rows in found.items()}
+
+
+def _rank(stored: bool = False) -> Column:
     """The order in which tickets get what they compete for."""
     return F.struct(F.lit(not stored).alias("new"), "booking_ts", "pnr").alias("rank")
 
 
-def _screen(railway: Railway, store: Store, now: datetime) -> DataFrame:
-    """New tickets with the first test that they fail, or null; seats are not yet compared."""
-    new = store.unseen(TICKETS, TICKETS.with_defaults(railway.rows("tickets"), now))
-    tickets = new.select("*", _rank(stored=False))
-    rivals = store.matching(TICKETS, new.select("transaction_id"))
-    payment_claims = tickets.select("transaction_id", "rank").unionByName(
-        rivals.select("transaction_id", _rank(stored=True))
-    )
-    payable = railway.rows("payments", "amount").where(~PAYMENT.out_of_bounds("amount"))
-    known = known_to(store, railway)
-    stations = known.keys("stations")
-    failure = first_label(
-        {
-            "bad_payment": ~F.col("paid"),
-            "payment_reused": F.col("payment_reused"),
-            "unknown_user": ~F.col("has_user"),
-            "unknown_station": ~(F.col("has_boarding") & F.col("has_destination")),
-            "unknown_run": ~F.col("has_run"),
-            "bad_count": TICKETS.out_of_bounds("passenger_count"),
-            "bad_passenger": F.col("bad_passenger"),
-            "unknown_seat": F.col("unknown_seat"),
-        }
-    )
-    return (
-        tickets.transform(flag_among, "paid", ["transaction_id"], payable.drop("amount"))
-        .transform(flag_outranked, "payment_reused", ["transaction_id"], "rank", payment_claims)
-        .transform(flag_among, "has_user", ["user_id"], known.keys("registered_users"))
-        .transform(flag_among, "has_boarding", ["boarding_station"], stations)
-        .transform(flag_among, "has_destination", ["destination_station"], stations)
-        .transform(flag_among, "has_run", SCHEDULED_RUN, known.keys("schedules"))
-        .join(_parties(railway, known.rows("trains")), "pnr", "left")
-        .select(*TICKETS.columns, or_zero("passengers"), failure.alias("outcome"))
-    )
-
+def _failing(rows: DataFrame, fault: str) -> DataFrame:
+    return rows.select("pnr", F.lit(fault).alias("fault"))
 
-def _parties(railway: Railway, trains: DataFrame) -> DataFrame:
-    """Per booking number, how many passengers it has and what is wrong with any of them.
 
-    A seat is checked against the size of its coach, which spares generating all seats.
-    """
-    sizes = coaches(trains).select(*COACH.key, seat_count().alias("seats"))
+def _ticket_faults(
+    tickets: DataFrame, payments: DataFrame, store: Store, known: Railway
+) -> DataFrame:
+    def lacking(keys: DataFrame, *columns: str) -> DataFrame:
+        return join_skewed(tickets, keys.toDF(*columns), columns, "left_anti")
+
+    paid_with = tickets.select("transaction_id")
+    payments = payments.select(PAYMENT.columns).unionByName(store.matching(PAYMENT, paid_with))
+    payable = payments.where(~PAYMENT.out_of_bounds("amount")).select("transaction_id")
+    claims = tickets.select("pnr", "transaction_id", _rank())
+    rivals = store.matching(TICKETS, paid_with).select("pnr", "transaction_id", _rank(stored=True))
+    reusing = flag_outranked(claims, "late", ["transaction_id"], "rank", claims.union(rivals))
+    stations = known.keys("stations")
+    failures = [
+        ("bad_payment", lacking(payable, "transaction_id")),
+        ("payment_reused", reusing.where("late")),
+        ("unknown_user", lacking(known.keys("registered_users"), "user_id")),
+        ("unknown_station", lacking(stations, "boarding_station")),
+        ("unknown_station", lacking(stations, "destination_station")),
+        ("unknown_run", lacking(known.keys("schedules"), *SCHEDULED_RUN)),
+        ("bad_count", tickets.where(TICKETS.out_of_bounds("passenger_count"))),
+    ]
+    return union_all(_failing(rows, fault) for fault, rows in failures)
+
+
+def _passenger_faults(passengers: DataFrame, bookings: DataFrame, known: Railway) -> DataFrame:
+    """A seat is checked against the size of its coach, which spares generating all seats."""
+    sizes = coaches(known.rows("trains")).select(*COACH.key, seat_count().alias("seats"))
     number = F.col("seat_number").try_cast("int")
     real_seat = (number.cast("string") == F.col("seat_number")) & number.between(1, F.col("seats"))
-    bad_passenger = F.col("dob").isNull() | PASSENGER.out_of_bounds("passenger_name")
-    return (
-        railway.rows("passengers", *SEAT.key, "passenger_name", "dob")
-        .join(sizes, list(COACH.key), "left")
-        .groupBy("pnr")
-        .agg(
-            F.count("passenger_id").alias("passengers"),
-            F.bool_or(bad_passenger).alias("bad_passenger"),
-            F.bool_or(~real_seat.eqNullSafe(True)).alias("unknown_seat"),
-        )
+    fault = first_label(
+        {
+            "bad_passenger": F.col("dob").isNull() | PASSENGER.out_of_bounds("passenger_name"),
+            "unknown_seat": ~real_seat.eqNullSafe(True),
+        }
     )
+    unsound = passengers.join(sizes, list(COACH.key), "left").select("pnr", fault.alias("fault"))
+    alone = passengers.select("pnr").distinct().join(bookings, "pnr", "left_anti")
+    return unsound.dropna().unionByName(_failing(alone, NO_TICKET))
 
 
-def _passengers_of(screened: DataFrame, railway: Railway, store: Store) -> DataFrame:
-    """New passengers with the run, rank and screening outcome of their ticket."""
-    tickets = screened.select("pnr", *SCHEDULED_RUN, _rank(stored=False), "outcome")
-    outcome = F.when(F.col("rank").isNull(), NO_TICKET).otherwise(F.col("outcome"))
-    new = store.unseen(PASSENGER, railway.rows("passengers"))
-    return new.join(tickets, "pnr", "left").withColumn("outcome", outcome)
-
-
-def _beaten_to_a_seat(passengers: DataFrame, store: Store) -> DataFrame:
-    """The bookings that passed screening but name seats that an earlier one names, and how many."""
-    wanted = passengers.where(F.col("outcome").isNull())
-    on_same_runs = store.matching(TICKETS, wanted.select(*SCHEDULED_RUN))
+def _seats_taken(passengers: DataFrame, sound: DataFrame, store: Store) -> DataFrame:
+    """The otherwise sound bookings that name a seat which a stored or an earlier one names."""
+    wanted = join_skewed(passengers, sound.select("pnr", *SCHEDULED_RUN, _rank()), ["pnr"])
+    on_same_runs = store.matching(TICKETS, sound.select(*SCHEDULED_RUN))
     held = store.read(PASSENGER).join(on_same_runs, "pnr").select(*_SEAT_ON_RUN, _rank(stored=True))
-    claims = wanted.select(held.columns).unionByName(held)
-    taken = flag_outranked(wanted, "taken", _SEAT_ON_RUN, "rank", claims).where("taken")
-    return taken.groupBy("pnr").agg(F.count("passenger_id").alias("seats_taken"))
+    wanted = materialise(wanted.select(held.columns).distinct())
+    taken = flag_outranked(wanted, "late", _SEAT_ON_RUN, "rank", wanted.union(held)).where("late")
+    return _failing(taken.select("rank.pnr").distinct(), "seat_taken")
 
 
-def _settle(screened: DataFrame, too_late: DataFrame) -> DataFrame:
-    """Give the tickets or passengers that passed screening their final outcome."""
-    verdict = F.when(F.col("taken"), "seat_taken").otherwise(ACCEPTED)
-    flagged = flag_among(screened, "taken", ["pnr"], too_late.select("pnr"))
-    return flagged.withColumn("outcome", F.coalesce("outcome", verdict)).drop("taken")
+def _verdicts(tickets: DataFrame, passengers: DataFrame, store: Store) -> DataFrame:
+    aboard = [passengers.where("NOT stored"), store.matching(PASSENGER, tickets.select("pnr"))]
+    counts = union_all(rows.select("pnr") for rows in aboard).groupBy("pnr").count()
+    written = F.when(F.col("outcome") == ACCEPTED, or_zero("count")).otherwise(0)
+    return tickets.join(counts, "pnr", "left").select(
+        "pnr", "booking_ts", written.alias("passengers_written"), "outcome"
+    )
 
 
-def _payments_of(tickets: DataFrame, railway: Railway, store: Store, now: datetime) -> DataFrame:
-    """New payments with the outcome of their earliest ticket, the only one that can be accepted."""
-    outcomes = tickets.groupBy("transaction_id").agg(
-        F.min_by("outcome", _rank(stored=False)).alias("outcome")
-    )
-    payments = store.unseen(PAYMENT, PAYMENT.with_defaults(railway.rows("payments"), now))
-    return payments.join(outcomes, "transaction_id", "left").fillna({"outcome": NO_TICKET})
-
-
-def _stored_verdicts(railway: Railway, store: Store) -> DataFrame:
-    """The verdicts on delivered tickets that an earlier run accepted."""
-    delivered = railway.keys("tickets")
-    return (
-        store.matching(TICKETS, delivered)
-        .join(store.matching(PASSENGER, delivered).groupBy("pnr").count(), "pnr", "left")
-        .select("pnr", "booking_ts", or_zero("count").alias("passengers_written"))
-        .withColumn("outcome", F.lit(ACCEPTED))
-    )
+def _record(judged: Parts, store: Store) -> None:
+    """Append what is accepted. Each part that was judged has just its latest fate in quarantine."""
+    accepted, appended, replaced = F.col("outcome") == ACCEPTED, {}, {}
+    for table, rows in judged.items():
+        appended[table] = rows.where(accepted & ~F.col("stored"))
+        quarantine, new_keys = table.quarantine, rows.where("NOT stored").select(*table.key)
+        refused = rows.where(~accepted).select(quarantine.columns)
+        outdated = store.matching(quarantine, new_keys).exceptAll(refused)
+        if quarantine not in store or outdated.isEmpty():
+            appended[quarantine] = store.unseen(quarantine, refused)
+        else:
+            others = store.read(quarantine).join(new_keys, list(table.key), "left_anti")
+            replaced[quarantine] = others.unionByName(refused).distinct()
+    store.commit(append=appended, replace=replaced)

@@ -11,7 +11,7 @@ from railmill.database.folding import open_database
 from railmill.database.rules import OnDelete, Relation
 from railmill.operators.combining import count_rows, union_all
 from railmill.operators.narrowing import narrow
-from railmill.sources.scratch import materialise
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Store
 
 
@@ -22,15 +22,36 @@ def database_delete(
 
     What is part of a deleted row goes with it, at any depth, and locomotives are detached from a
     deleted shed. A row is kept with all its parts if anything else points at it or at one of
-    them; the other rows are still deleted. All tables change in one step. Returns per affected
-    table how many rows were 'deleted', 'detached', 'kept' or found 'blocking'.
+    them; the other rows are still deleted. The tables that lose or change rows are rewritten in one
+    step. Returns per affected table how many rows were 'deleted', 'detached', 'kept' or 'blocking'.
     """
     if keys is None:
         raise ValueError("name the keys to delete")
     store, root = open_database(spark, source), RELATIONS[table]
-    asked = narrow(store.read(root), keys, *root.key)
-    asked = materialise(asked.select(*root.key, F.struct(*root.key).alias("_root")))
+    with workspace(spark) as keep:
+        effects = _effects(store, root, narrow(store.read(root), keys, *root.key))
+        labelled = {f"{relation.name} {effect}": rows for (relation, effect), rows in effects.items()}
+        label = F.split("label", " ")
+        counts = keep(
+            count_rows(labelled, "label").select(
+                label[0].alias("table_name"), label[1].alias("effect"), "row_count"
+            )
+        )
+
+        survivors = {}
+        for name, effect, row_count in counts.collect():
+            if row_count and effect in ("deleted", "detached"):
+                relation = RELATIONS[name]
+                rows, before = effects[relation, effect], survivors.get(relation, store.read(relation))
+                others = before.join(rows, list(relation.key), "left_anti")
+                survivors[relation] = others.unionByName(rows) if effect == "detached" else others
+        store.commit(replace=survivors)
+    return counts
+
 
+def _effects(store: Store, root: Relation, asked: DataFrame) -> dict[tuple[Relation, str], DataFrame]:
+    """The keys of the rows that each effect applies to; detached rows come whole."""
+    asked = materialise(asked.select(*root.key, F.struct(*root.key).alias("_root")))
     reached = defaultdict(list, {(root, "deleted"): [asked]})
     for child, effect, rows in _dependants(store, root, asked):
         reached[child, effect].append(rows)
@@ -39,21 +60,12 @@ def database_delete(
     blocked = union_all(rows.select("_root") for rows in [asked.limit(0), *blockers])
     blocked = materialise(blocked.distinct())
 
-    changes, counted = {}, {f"{table} kept": blocked}
     for (relation, effect), rows in effects.items():
         if effect == "blocking":
-            rows = rows.select(*relation.key).distinct()
+            effects[relation, effect] = rows.select(*relation.key).distinct()
         else:
-            rows = rows.join(blocked, "_root", "left_anti")
-            blanks = {name: F.lit(None) for name in relation.columns if name not in rows.columns}
-            changes[relation] = rows.withColumns(blanks | {"_deleted": F.lit(effect == "deleted")})
-        counted[f"{relation.name} {effect}"] = rows
-    store.commit(upsert=changes)
-
-    label = F.split("label", " ")
-    return count_rows(counted, "label").select(
-        label[0].alias("table_name"), label[1].alias("effect"), "row_count"
-    )
+            effects[relation, effect] = rows.join(blocked, "_root", "left_anti").drop("_root")
+    return effects | {(root, "kept"): blocked}
 
 
 def _dependants(

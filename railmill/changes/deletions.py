@@ -48,10 +48,10 @@ def train_delete_cascade(
     survivors[schemas.LIVE_TRAIN_STATUS] = railway.rows("live_train_status").join(
         runs.toDF(*SCHEDULED_RUN), list(SCHEDULED_RUN), "left_anti"
     )
-    store.commit(replace=survivors)
-
     for losses in _losses(railway, trains, runs):
         verdicts = verdicts.join(losses, "train_id", "left")
+    verdicts = materialise(verdicts)
+    store.commit(replace=survivors)
     return verdicts.select("train_id", "blocked", *map(or_zero, verdicts.columns[2:]))
 
 
@@ -104,13 +104,13 @@ def ticket_purge_cascade(
     survivors = {schemas.TICKETS: railway.rows("tickets").where(~old)}
     for table in (schemas.PASSENGERS, schemas.TICKET_REFUNDS):
         survivors[table] = join_skewed(railway.rows(table.name), purged, ["pnr"], "left_anti")
+    had = {table.name: railway.keys(table.name) for table in survivors}
+    counted = materialise(count_rows(had, "table_name", "rows_before"))
     store.commit(replace=survivors)
 
-    had = {table.name: railway.keys(table.name) for table in survivors}
     kept = {table.name: store.read(table) for table in survivors}
     return (
-        count_rows(had, "table_name", "rows_before")
-        .join(count_rows(kept, "table_name", "rows_kept"), "table_name")
+        counted.join(count_rows(kept, "table_name", "rows_kept"), "table_name")
         .withColumn("rows_deleted", F.col("rows_before") - F.col("rows_kept"))
         .select("table_name", "rows_before", "rows_deleted", "rows_kept")
     )
@@ -139,15 +139,15 @@ def shed_closure(
         flagged = flag_among(rows, "detached", ["shed_id"], closed)
         return flagged.withColumn("shed_id", F.when(~F.col("detached"), F.col("shed_id")))
 
+    trains = railway.rows("trains").select(
+        "train_id", "loco_id", "shed.shed_id", F.col("shed.shed_id").alias("old_shed_id")
+    )
     store.commit(
         replace={
             LOCOMOTIVE: detach(normalised_rows(railway, LOCOMOTIVE)),
             MAINTENANCE_SHED: all_sheds.join(closed, "shed_id", "left_anti"),
         }
     )
-    trains = railway.rows("trains").select(
-        "train_id", "loco_id", "shed.shed_id", F.col("shed.shed_id").alias("old_shed_id")
-    )
     return detach(trains).select("train_id", "loco_id", "old_shed_id", "shed_id", "detached")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railmill.clock import DEFAULT_NOW
 from railmill.database.catalog import SCHEDULE, SEAT, TICKET_REFUND
-from railmill.database.enforcing import LOADED, admit
+from railmill.database.enforcing import DUPLICATE_KEY, LOADED, admit, compare_with_stored
 from railmill.database.folding import known_to
 from railmill.entities.stock import coaches, seats
 from railmill.functions.labels import first_label
@@ -22,9 +22,11 @@ ACCEPTED = "accepted"
 def seat_generation(spark: SparkSession, source: Source, *, output_dir: Folder = None) -> DataFrame:
     """Derive every seat of every coach with its berth type, and store them as the seat table.
 
-    A rerun replaces the table, so seats follow the coaches when those change.
+    A rerun replaces the table, so seats follow the coaches when those change. If ``output_dir`` is
+    a database, the seats are those of its own coaches; ``database_append`` adds new ones.
     """
-    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    store = Store(spark, output_dir)
+    railway = known_to(store, open_railway(spark, source))
     railway.verify("trains")
     store.commit(replace={SEAT: seats(coaches(railway.rows("trains", "coaches")))})
     return store.read(SEAT)
@@ -34,7 +36,8 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
     """Add the published runs to the timetable, refusing those of unknown trains or places.
 
     Returns each run with the number of times that it was delivered and its outcome. An odd end
-    time or a diversion is no reason to refuse a run.
+    time or a diversion is no reason to refuse a run. One that differs from the stored run of that
+    train and start is quarantined as 'duplicate_key'.
     """
     railway, store = open_railway(spark, source), Store(spark, output_dir)
     known = known_to(store, railway)
@@ -42,6 +45,8 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
     known.verify("trains", "routes", "stations")
     outcome = first_label(
         {
+            DUPLICATE_KEY: F.col("conflicting"),
+            LOADED: F.col("stored"),
             "unknown_train": ~F.col("has_train"),
             "unknown_route": ~F.col("has_route"),
             "unknown_station": ~(F.col("has_source") & F.col("has_end")),
@@ -53,6 +58,7 @@ def schedule_load(spark: SparkSession, source: Source, *, output_dir: Folder = N
         railway.delivered("schedules")
         .groupBy(SCHEDULE.columns)
         .agg(F.count("*").alias("deliveries"))
+        .transform(compare_with_stored, SCHEDULE, store)
         .transform(flag_among, "has_train", ["train_id"], known.keys("trains"))
         .transform(flag_among, "has_route", ["route_id"], known.keys("routes"))
         .transform(flag_among, "has_source", ["source_station_id"], stations)
@@ -69,7 +75,8 @@ def refund_ingest(
     """Record refunds, dating undated ones today, and return each with its outcome.
 
     Refunds of unknown tickets, negative amounts and overlong reasons are refused. A second
-    refund of a ticket or one above its fare is accepted; the booking audit reports those.
+    refund of a ticket or one above its fare is accepted; the booking audit reports those. One that
+    differs from the stored refund with its id is quarantined as 'duplicate_key'.
     """
     railway, store = open_railway(spark, source), Store(spark, output_dir)
     known = known_to(store, railway)
@@ -77,6 +84,8 @@ def refund_ingest(
     known.verify("tickets")
     outcome = first_label(
         {
+            DUPLICATE_KEY: F.col("conflicting"),
+            ACCEPTED: F.col("stored"),
             "unknown_pnr": ~F.col("has_ticket"),
             "negative_amount": TICKET_REFUND.out_of_bounds("refund_amount"),
             "too_long": TICKET_REFUND.out_of_bounds("reason_code"),
@@ -84,7 +93,8 @@ def refund_ingest(
         otherwise=ACCEPTED,
     )
     checked = materialise(
-        TICKET_REFUND.with_defaults(railway.rows("ticket_refunds"), now)
+        compare_with_stored(railway.rows("ticket_refunds"), TICKET_REFUND, store)
+        .transform(TICKET_REFUND.with_defaults, now)
         .transform(flag_among, "has_ticket", ["pnr"], known.keys("tickets"))
         .select(*TICKET_REFUND.columns, outcome.alias("outcome"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railmill.database import catalog
+from railmill.database.folding import is_database, known_to
 from railmill.entities.places import divisions
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
@@ -22,7 +24,7 @@ REJECTED_ORDERS = Table(
         "station_id": "string",
         "outcome": "string",
     },
-    key=("staff_id", "order_no"),
+    key=("staff_id", "order_no", "ordered_at", "division_id", "station_id"),
 )
 
 _POSTING = ("zone_id", "division_id", "station_id")
@@ -41,17 +43,18 @@ def staff_transfer_merge(
     without a station clears it. Orders that name an unknown place are quarantined. By default
     the orders on the staff records are applied; a table of ``orders`` has the columns
     ``staff_id``, ``order_no``, ``ordered_at``, ``division_id`` and ``station_id``, where the
-    greater ``order_no`` wins a tie in time. To update a database, make it both the source and
-    the ``output_dir``.
+    greater ``order_no`` wins a tie in time. If ``output_dir`` is a database, the source gives only
+    the orders, which are applied to the database's own staff and places.
     """
-    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    delivery, store = open_railway(spark, source), Store(spark, output_dir)
+    railway = known_to(store, delivery)
     railway.verify("staff", "stations")
     staff = railway.rows("staff")
     if orders is None:
-        listed = staff.select("*", F.posexplode("transfer_orders").alias("order_no", "order"))
-        orders = listed.select("staff_id", "order_no", "order.*", F.lit(True).alias("has_staff"))
-    else:
-        orders = flag_among(orders, "has_staff", ["staff_id"], railway.keys("staff"))
+        delivery.verify("staff")
+        listed = F.posexplode("transfer_orders").alias("order_no", "order")
+        orders = delivery.rows("staff").select("staff_id", listed).select("*", "order.*")
+    orders = flag_among(orders, "has_staff", ["staff_id"], railway.keys("staff"))
     checked = materialise(_check(orders, railway))
 
     valid = F.col("outcome").isNull()
@@ -63,8 +66,11 @@ def staff_transfer_merge(
     posting = {
         name: F.when(transferred, F.col("winner")[name]).otherwise(F.col(name)) for name in _POSTING
     }
-    updated = staff.join(decisions, "staff_id", "left").withColumns(posting)
-    store.commit(replace={STAFF: updated, REJECTED_ORDERS: checked.where(~valid)})
+    updated = materialise(staff.join(decisions, "staff_id", "left").withColumns(posting))
+    store.commit(
+        replace={catalog.STAFF if is_database(store) else STAFF: updated},
+        append={REJECTED_ORDERS: store.unseen(REJECTED_ORDERS, checked.where(~valid))},
+    )
     return updated.select(
         "staff_id", *_POSTING, transferred.alias("transferred"), or_zero("rejected_orders")
     )

@@ -14,6 +14,7 @@ from railmill.jobs import Job, all_jobs
 from railmill.session import build_session
 from railmill.sources.changed import ChangedRailway
 from railmill.sources.railway import ParquetRailway, Railway, Source
+from railmill.sources.scratch import workspace
 from railmill.sources.text import write_csv
 
 # How a value of each type is read, and how the help text shows it.
@@ -40,11 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "database" in options:
         source = _railway(spark, source, options.pop("database"), options.pop("changes"))
     options = {name: _resolve(spark, value) for name, value in options.items()}
-    result = job(spark, source, **options)
-    if save:
-        _WRITERS[file_format](result, save)
-    else:
-        result.show(50, truncate=40)
+    with workspace(spark):
+        result = job(spark, source, **options)
+        if save:
+            _WRITERS[file_format](result, save)
+        else:
+            result.show(50, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,7 +1,6 @@
 """The 25 tables of the railway database, with their keys, text lengths and value ranges.
 
-Columns are named as in the raw tables. Times of day and durations are whole seconds. The raw
-tables say nothing about headquarters or the heads of departments, so only an import fills those.
+Columns are named as in the raw tables. Times of day and durations are whole seconds.
 """
 
 from railmill.database.rules import Field, ForeignKey, OnDelete, Relation
@@ -29,14 +28,14 @@ def _text(max_length: int | None = None, **rules: bool) -> Field:
     return Field("string", max_length=max_length, **rules)
 
 
-def _needs(parent: Relation, *columns: str) -> ForeignKey:
+def _needs(parent: Relation, *columns: str, follows_key: bool = False) -> ForeignKey:
     """The parent cannot be deleted while this row points at it."""
-    return ForeignKey(columns or parent.key, parent)
+    return ForeignKey(columns or parent.key, parent, OnDelete.RESTRICT, follows_key)
 
 
-def _part_of(parent: Relation, *columns: str) -> ForeignKey:
+def _part_of(parent: Relation, *columns: str, follows_key: bool = False) -> ForeignKey:
     """This row is deleted with its parent."""
-    return ForeignKey(columns or parent.key, parent, OnDelete.CASCADE)
+    return ForeignKey(columns or parent.key, parent, OnDelete.CASCADE, follows_key)
 
 
 _ID = _text(20)
@@ -50,7 +49,7 @@ ZONE = _declare(
     {
         "zone_id": _ID,
         "zone_name": _text(100, unique=True),
-        "zone_headquarters": _text(100, required=False),
+        "zone_headquarters": _text(100),
     },
 )
 
@@ -60,9 +59,9 @@ DIVISION = _declare(
         "division_id": _ID,
         "zone_id": _ID,
         "division_name": _text(100),
-        "division_headquarters": _text(100, required=False),
+        "division_headquarters": _text(100),
     },
-    _needs(ZONE),
+    _needs(ZONE, follows_key=True),
 )
 
 STATION = _declare(
@@ -75,7 +74,7 @@ STATION = _declare(
         "city": _text(60),
         "is_junction": Field("boolean", required=False),
     },
-    _needs(DIVISION),
+    _needs(DIVISION, follows_key=True),
 )
 
 ROUTE = _declare(
@@ -108,13 +107,13 @@ MAINTENANCE_SHED = _declare(
         "capacity": _COUNT,
         "inspection_flag": Field("boolean", required=False),
     },
-    _needs(DIVISION),
+    _needs(DIVISION, follows_key=True),
 )
 
 LOCOMOTIVE = _declare(
     "locomotive",
     {"loco_id": _ID, "loco_class": _text(50), "shed_id": _text(20, required=False)},
-    ForeignKey(("shed_id",), MAINTENANCE_SHED, OnDelete.SET_NULL),
+    ForeignKey(("shed_id",), MAINTENANCE_SHED, OnDelete.SET_NULL, follows_key=True),
 )
 
 TRAIN_CLASS = _declare(
@@ -135,9 +134,9 @@ TRAIN = _declare(
         "total_coaches": _COUNT,
         "base_fare": Field("decimal(10,2)", at_least=0),
     },
-    _needs(ROUTE),
-    _needs(LOCOMOTIVE),
-    _needs(TRAIN_CLASS),
+    _needs(ROUTE, follows_key=True),
+    _needs(LOCOMOTIVE, follows_key=True),
+    _needs(TRAIN_CLASS, follows_key=True),
 )
 
 COACH = _declare(
@@ -166,7 +165,7 @@ DEPARTMENT = _declare(
         "dept_id": _ID,
         "dept_name": _text(100, unique=True),
         "description": _text(required=False),
-        "head_officer_title": _text(100, required=False),
+        "head_officer_title": _text(100),
     },
 )
 
@@ -225,7 +224,7 @@ MAINTENANCE_RECORD = _declare(
         "work_notes": _text(required=False),
         "maintenance_status": _text(50),
     },
-    _part_of(TRAIN),
+    _part_of(TRAIN, follows_key=True),
 )
 
 MAINTENANCE_STAFF = _declare(
@@ -263,7 +262,7 @@ LIVE_TRAIN_STATUS = _declare(
         "report_id": Field("bigint"),
         "delay_minutes": Field("int", defaulted=True, at_least=0),
         "delay_reason": _text(required=False),
-        "reported_time": Field("timestamp_ntz"),
+        "reported_time": Field("timestamp_ntz", defaulted=True),
         "live_status": _text(40),
     },
     _part_of(SCHEDULE, *SCHEDULED_RUN),

@@ -1,6 +1,6 @@
 """Check rows against the rules that their table declares."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,27 @@ from railmill.sources.scratch import materialise
 from railmill.sources.store import Store
 
 LOADED = "loaded"
+DUPLICATE_KEY = "duplicate_key"
 
 
-def check_rows(rows: DataFrame, relation: Relation, parents: Store, work_folder: str) -> DataFrame:
+def check_rows(
+    rows: DataFrame,
+    relation: Relation,
+    parent_rows: Callable[[Relation], DataFrame],
+    stored: DataFrame | None = None,
+    may_lack: Collection[str] = (),
+) -> DataFrame:
     """Give each row an ``outcome``: 'loaded', or the first rule that it breaks.
 
-    Values are checked first, then foreign keys against the stored ``parents``, and then the key
-    and the unique columns. Only rows that are sound so far compete for a value, so a refused
-    row never displaces a good one. Rows are ranked by ``precedence`` if they have it, and
-    otherwise their keys must be distinct and the smallest wins. Rows may come marked as
-    ``malformed``.
+    Values are checked first, then foreign keys against the ``parent_rows``, and then the key and
+    the unique columns. Only rows that are sound so far compete for a value, so a refused row never
+    displaces a good one, and none displaces a ``stored`` one. Rows are ranked by ``precedence`` if
+    they have it, and otherwise their keys must be distinct and the smallest wins. A row that comes
+    with an outcome keeps it. The columns in ``may_lack`` are not required.
     """
     contests = [(name,) for name, rules in relation.fields.items() if rules.unique]
+    if "outcome" not in rows.columns:
+        rows = rows.withColumn("outcome", F.lit(None).cast("string"))
     if "precedence" in rows.columns:
         content = rows.drop("precedence").columns
         rows = rows.groupBy(content).agg(F.min("precedence").alias("precedence"))
@@ -38,29 +47,52 @@ def check_rows(rows: DataFrame, relation: Relation, parents: Store, work_folder:
         # Reports come as delivered, and their copies must not crowd the joins below.
         rows = rows.distinct()
 
-    kept = rows.columns
-    broken = {"malformed": F.col("malformed")} if "malformed" in kept else {}
-    broken |= _broken_value_rules(relation)
+    kept, broken = rows.drop("outcome").columns, _broken_value_rules(relation, may_lack)
     for link in relation.foreign_keys:
         flag = f"known_{_link_name(link)}"
-        rows = flag_among(rows, flag, link.columns, _parent_keys(parents, link.parent))
+        rows = flag_among(rows, flag, link.columns, _keys(parent_rows(link.parent), link.parent))
         broken[f"unknown_{_link_name(link)}"] = ~(any_null(*link.columns) | F.col(flag))
-    rows = rows.select(*kept, first_label(broken, LOADED).alias("outcome"))
+    rows = rows.select(*kept, F.coalesce("outcome", first_label(broken, LOADED)).alias("outcome"))
 
     sound = F.col("outcome") == LOADED
+
+    def refuse(flagged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        label = DUPLICATE_KEY if columns == relation.key else f"duplicate_{columns[0]}"
+        outcome = F.when(sound & F.col("taken"), label).otherwise(F.col("outcome"))
+        return flagged.select(*kept, outcome.alias("outcome"))
+
+    for columns in contests if stored is not None else ():
+        held = stored.select(*columns).distinct()
+        rows = refuse(flag_among(rows, "taken", columns, held), columns)
     for columns in contests:
         # A contest reads its rows twice, so what came before is not left to be computed twice.
-        rows = materialise(rows, work_folder)
-        rows = flag_outranked(rows, "outranked", columns, "precedence", rows.where(sound))
-        label = "duplicate_key" if columns == relation.key else f"duplicate_{columns[0]}"
-        outcome = F.when(sound & F.col("outranked"), label).otherwise(F.col("outcome"))
-        rows = rows.select(*kept, outcome.alias("outcome"))
+        rows = materialise(rows)
+        rows = refuse(flag_outranked(rows, "taken", columns, "precedence", rows.where(sound)), columns)
 
     if relation is catalog.LIVE_TRAIN_STATUS:
         rows = drop_superseded(rows)
     return rows.select(*relation.columns, "outcome")
 
 
+def compare_with_stored(rows: DataFrame, relation: Relation, store: Store) -> DataFrame:
+    """Add whether each row's key is ``stored``, and whether the stored row is ``conflicting``.
+
+    A null that would get a default takes the stored value, so that delivering a row again on
+    another day is no conflict.
+    """
+    if relation not in store:
+        return rows.withColumns(dict.fromkeys(["stored", "conflicting"], F.lit(False)))
+    key, whole, held = list(relation.key), F.struct(*relation.columns), F.col("_held")
+    stored = store.matching(relation, rows.select(key)).select(*key, whole.alias("_held"))
+    defaulted = [name for name, rules in relation.fields.items() if rules.defaulted]
+    return (
+        rows.join(stored, key, "left")
+        .withColumns({name: F.coalesce(name, held[name]) for name in defaulted})
+        .withColumns({"stored": held.isNotNull(), "conflicting": held.isNotNull() & (held != whole)})
+        .drop("_held")
+    )
+
+
 def drop_superseded(reports: DataFrame) -> DataFrame:
     """Of checked status reports, keep each refused one once and the latest loaded one per key."""
     apart = F.when(F.col("outcome") != LOADED, F.col("report_id"))
@@ -81,10 +113,10 @@ def admit(store: Store, checked: Mapping[Relation, DataFrame], passing: str) ->
     store.commit(append=additions)
 
 
-def _broken_value_rules(relation: Relation) -> dict[str, Column]:
+def _broken_value_rules(relation: Relation, may_lack: Collection[str]) -> dict[str, Column]:
     broken = {}
     for name, rules in relation.fields.items():
-        if rules.required:
+        if rules.required and name not in may_lack:
             broken[f"missing_{name}"] = F.col(name).isNull()
         if (out_of_bounds := rules.out_of_bounds(F.col(name))) is not None:
             broken[f"{'too_long' if rules.max_length else 'out_of_range'}_{name}"] = out_of_bounds
@@ -95,7 +127,7 @@ def _link_name(link: ForeignKey) -> str:
     return link.columns[0] if len(link.columns) == 1 else link.parent.name
 
 
-def _parent_keys(store: Store, parent: Relation) -> DataFrame:
-    keys = store.read(parent).select(*parent.key)
+def _keys(rows: DataFrame, parent: Relation) -> DataFrame:
+    keys = rows.select(*parent.key)
     # Seats compress a hundredfold, so their file size would tempt Spark into a huge broadcast.
     return keys.hint("merge") if parent is catalog.SEAT else keys

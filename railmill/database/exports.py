@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railmill.database.rules import Relation
 from railmill.functions.times import parse_seconds
 from railmill.sources.schemas import SchemaMismatchError, Table
-from railmill.sources.text import csv_header, read_csv
+from railmill.sources.text import as_csv, csv_header, read_csv
 
 # The shorter names that these columns may have in an export.
 EXPORT_NAMES = {
@@ -22,7 +22,7 @@ EXPORT_NAMES = {
     "live_status": "status",
 }
 
-# What these columns hold if an export leaves them out. Any other absent column is null.
+# What these columns hold if an export leaves them out. Other optional columns are null.
 DEFAULTS = {
     "is_junction": False,
     "class_multiplier": 1,
@@ -43,27 +43,32 @@ _CLOCK_COLUMNS = ("arrival_time", "departure_time", "halt_time", "running_time")
 def read_export(spark: SparkSession, path: str, relation: Relation) -> DataFrame:
     """The rows of one exported table in their declared types, whatever the order of its columns.
 
-    The added column ``malformed`` marks rows that could not be read. Their fields may have
-    shifted, so only their key is kept.
+    The added column ``unparsed`` holds the text of a row that could not be read. Its fields may
+    have shifted, so in a table with secrets that text is empty and only the key is kept. A file with
+    an unknown column, or without a required one that has no default, is an error.
     """
     header = csv_header(spark, path)
     found = {name: name if name in header else EXPORT_NAMES.get(name) for name in relation.columns}
     if unknown := [name for name in header if name not in found.values()]:
         raise SchemaMismatchError(f"{relation.name} has no column {', '.join(unknown)}")
+    needed = (name for name, rules in relation.fields.items() if rules.required and not rules.defaulted)
+    if lacking := [name for name in needed if found[name] not in header and name not in DEFAULTS]:
+        raise SchemaMismatchError(f"the export of {relation.name} lacks {', '.join(lacking)}")
     texts = read_csv(spark, path, Table(relation.name, dict.fromkeys(header, "string"), ()))
 
-    values, malformed = {}, F.col("malformed")
+    values, malformed = {}, F.col("unparsed").isNotNull()
     for name, kind in relation.types.items():
         if found[name] in header:
             values[name] = _parse(F.col(found[name]), name, kind)
             malformed |= values[name].isNull() & F.col(found[name]).isNotNull()
         else:
             values[name] = F.lit(DEFAULTS.get(name)).cast(kind)
-    kept = (
-        (value if name in relation.key else F.when(~malformed, value)).alias(name)
-        for name, value in values.items()
-    )
-    return texts.select(*kept, malformed.alias("malformed"))
+    line = F.coalesce("unparsed", as_csv(*header))
+    if relation.secrets:
+        line = F.lit("")
+        values |= {name: F.when(~malformed, values[name]) for name in values.keys() - {*relation.key}}
+    columns = (value.alias(name) for name, value in values.items())
+    return texts.select(*columns, F.when(malformed, line).alias("unparsed"))
 
 
 def _parse(text: Column, name: str, kind: str) -> Column:

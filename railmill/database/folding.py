@@ -1,11 +1,13 @@
 """Present the normalised database in the raw layout, so that batch jobs can also run on it."""
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.database import catalog
+from railmill.database.rules import Relation
 from railmill.database.unfolding import DUTIES, ROW_FOR_ROW
 from railmill.sources.railway import Railway
 from railmill.sources.schemas import RAW_TABLES
@@ -29,18 +31,24 @@ class DatabaseRailway(Railway):
         return _fold(self._store, name, padded=True)
 
 
-def open_database(spark: SparkSession, folder: str | os.PathLike) -> Store:
-    """The store in a folder, which must hold all 25 tables."""
+def open_database(
+    spark: SparkSession, folder: str | os.PathLike, needed: Iterable[Relation] | None = None
+) -> Store:
+    """The store in a folder, which must hold the ``needed`` tables, by default all 25."""
     store = Store(spark, folder)
-    if missing := [name for name, table in catalog.RELATIONS.items() if table not in store]:
+    needed = catalog.RELATIONS.values() if needed is None else needed
+    if missing := [table.name for table in needed if table not in store]:
         raise FileNotFoundError(f"{store.folder} lacks the tables {', '.join(missing)}")
     return store
 
 
+def is_database(store: Store) -> bool:
+    return all(table in store for table in catalog.RELATIONS.values())
+
+
 def known_to(store: Store, delivery: Railway) -> Railway:
     """Where a load looks up what new rows point at: in the store itself, if that is a database."""
-    is_database = all(table in store for table in catalog.RELATIONS.values())
-    return DatabaseRailway(store.spark, store) if is_database else delivery
+    return DatabaseRailway(store.spark, store) if is_database(store) else delivery
 
 
 def _fold(store: Store, name: str, padded: bool) -> DataFrame:

@@ -52,11 +52,15 @@ class OnDelete(Enum):
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Columns that hold the key of a ``parent`` row, unless one of them is null."""
+    """Columns that hold the key of a ``parent`` row, unless one of them is null.
+
+    If the parent gets a new key, a reference that ``follows_key`` gets it too; any other forbids it.
+    """
 
     columns: tuple[str, ...]
     parent: "Relation"
     on_delete: OnDelete = OnDelete.RESTRICT
+    follows_key: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,6 +74,10 @@ class Relation(Table):
     def parents(self) -> list["Relation"]:
         return [link.parent for link in self.foreign_keys]
 
+    @property
+    def secrets(self) -> list[str]:
+        return [name for name, rules in self.fields.items() if rules.secret]
+
     @cached_property
     def quarantine(self) -> Table:
         """Where refused rows are kept with their ``outcome``, without secret columns.

@@ -1,4 +1,4 @@
-"""Unfold the twelve raw tables into the rows of the 25 normalised ones."""
+"""Unfold the raw tables into the rows of the 25 normalised ones."""
 
 from datetime import datetime
 
@@ -37,19 +37,40 @@ _PARENTS = {
     catalog.DEPARTMENT: "staff",
 }
 
+# Parents that can also come from a register of their own, which alone has the last columns.
+_REGISTERS = {catalog.ZONE: "zones", catalog.DIVISION: "divisions", catalog.DEPARTMENT: "departments"}
+ONLY_IN_REGISTERS = ("zone_headquarters", "division_headquarters", "head_officer_title")
+
 # Children that a raw table holds in a list, and the duties that staff holds in a struct.
 _LISTS = {catalog.ROUTE_STATION: ("routes", "stops"), catalog.COACH: ("trains", "coaches")}
 DUTIES = {catalog.TICKET_CHECKER: "checker", catalog.DRIVER: "driver", catalog.GUARD: "guard"}
 
 
-def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataFrame:
-    """Everything that the raw tables say about a table, with defaults filled in.
+def raw_source(relation: Relation) -> str:
+    """The raw table that says most about a table."""
+    others = {
+        catalog.SEAT: "trains",
+        catalog.MAINTENANCE_STAFF: "maintenance_records",
+        catalog.LIVE_TRAIN_STATUS: "live_train_status",
+        **dict.fromkeys(DUTIES, "staff"),
+        **{child: table for child, (table, _) in _LISTS.items()},
+    }
+    return (ROW_FOR_ROW | _PARENTS | _REGISTERS | others)[relation]
+
+
+def candidate_rows(
+    railway: Railway, relation: Relation, now: datetime | None, registers: bool = False
+) -> DataFrame:
+    """Everything that the raw tables say about a table, with defaults as of ``now``, if given.
 
     Where they can describe a key more than once, an added column ``precedence`` ranks the
     descriptions: the smallest source id or the first list entry comes first. Status reports
-    come as delivered. Seats are not in the raw tables; they follow from the stored coaches.
+    come as delivered. Seats are not in the raw tables; they follow from the stored coaches. With
+    ``registers``, zones, divisions and departments come from their own tables.
     """
-    if relation in ROW_FOR_ROW:
+    if registers and relation in _REGISTERS:
+        rows = railway.rows(_REGISTERS[relation])
+    elif relation in ROW_FOR_ROW:
         rows = railway.rows(ROW_FOR_ROW[relation], *relation.columns)
     elif relation in _PARENTS:
         children = railway.rows(_PARENTS[relation])
@@ -75,12 +96,15 @@ def candidate_rows(railway: Railway, relation: Relation, now: datetime) -> DataF
     unstated = [name for name in relation.columns if name not in rows.columns]
     rows = rows.withColumns(dict.fromkeys(unstated, F.lit(None)))
     ranking = ["precedence"] if "precedence" in rows.columns else []
-    return relation.with_defaults(rows.select(*relation.casts(), *ranking), now)
+    rows = rows.select(*relation.casts(), *ranking)
+    return rows if now is None else relation.with_defaults(rows, now)
 
 
-def normalised_rows(railway: Railway, relation: Relation, now: datetime = DEFAULT_NOW) -> DataFrame:
+def normalised_rows(
+    railway: Railway, relation: Relation, now: datetime | None = DEFAULT_NOW, registers: bool = False
+) -> DataFrame:
     """One row per complete key: the first description, or of status reports the latest."""
-    rows = candidate_rows(railway, relation, now).dropna(subset=list(relation.key))
+    rows = candidate_rows(railway, relation, now, registers).dropna(subset=list(relation.key))
     if relation is catalog.LIVE_TRAIN_STATUS:
         return last_per_key(rows, relation.key, *REPORT_ORDER)
     if "precedence" in rows.columns:

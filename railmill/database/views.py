@@ -19,6 +19,5 @@ def create_views(
     """
     store = open_database(spark, folder)
     for name, relation in RELATIONS.items():
-        secrets = [column for column, rules in relation.fields.items() if rules.secret]
-        rows = store.read(relation).drop(*secrets)
+        rows = store.read(relation).drop(*relation.secrets)
         rows.withColumnsRenamed(EXPORT_NAMES if export_names else {}).createOrReplaceTempView(name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railmill.functions.amounts import or_zero
 from railmill.functions.lists import sorted_by
+from railmill.functions.times import seconds_since_first
 from railmill.operators.ranking import last_per_key
 from railmill.sources.railway import Railway
 from railmill.sources.schemas import RUN, SCHEDULED_RUN
@@ -23,6 +24,12 @@ def stops_in_order() -> Column:
     return sorted_by(F.col("stops"), "visiting_order")
 
 
+def elapsed_along(stops: Column) -> Column:
+    """The seconds from a route's first time to each stop's arrival and then its departure."""
+    times = F.transform(stops, lambda stop: F.array(stop["arrival_time"], stop["departure_time"]))
+    return seconds_since_first(F.flatten(times))
+
+
 def current_delays(railway: Railway) -> DataFrame:
     """The latest report of each run at each station; a report without a delay means on time."""
     reports = by_run(railway.delivered("live_train_status")).select(

@@ -12,6 +12,7 @@ from railmill.sources.schemas import Table
 from railmill.sources.store import Store
 
 INTERCEPT = "intercept"
+IS_FALLBACK = "is_fallback"
 
 
 def parameter_table(name: str) -> Table:
@@ -29,7 +30,8 @@ def fit(
 ) -> dict[str, float]:
     """The intercept and the weight of each feature.
 
-    ``fallback`` is returned if the examples are too few or too uniform to learn anything from.
+    ``fallback`` is returned if the examples are too few or too uniform to learn anything from,
+    marked by the parameter ``is_fallback``. A fit that does not stay finite is an error.
     """
     vector = F.array(*(feature.cast("double") for feature in features.values()))
     prepared = examples.select(
@@ -40,13 +42,13 @@ def fit(
     try:
         count, varied = prepared.agg(F.count("*"), F.min("label") < F.max("label")).first()
         if count <= len(features) or not varied:
-            return dict(fallback)
+            return {**fallback, IS_FALLBACK: 1.0}
         model = estimator.setWeightCol("weight").fit(prepared)
     finally:
         prepared.unpersist()
     weights = [model.intercept, *model.coefficients]
     if not all(map(math.isfinite, weights)):
-        return dict(fallback)
+        raise ArithmeticError(f"the fit gave weights that are not finite: {weights}")
     # Partial sums meet in any order. Without their noise, equal examples give an equal model.
     return {name: round(value, 6) for name, value in zip([INTERCEPT, *features], weights)}
 

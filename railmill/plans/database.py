@@ -4,7 +4,7 @@ A table is written as soon as its parents are there. It becomes visible as
 ``<output_dir>/<table>`` only when it is complete, and a rerun writes only the missing ones.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from operator import attrgetter
 
@@ -17,7 +17,7 @@ from railmill.database.enforcing import LOADED, check_rows
 from railmill.database.exports import read_export
 from railmill.database.folding import open_database
 from railmill.database.rules import Relation
-from railmill.database.unfolding import candidate_rows, normalised_rows
+from railmill.database.unfolding import ONLY_IN_REGISTERS, candidate_rows, normalised_rows
 from railmill.entities.stock import seats
 from railmill.functions.rows import fingerprint
 from railmill.operators.combining import count_rows
@@ -25,53 +25,70 @@ from railmill.operators.concurrency import run_each
 from railmill.plans.outputs import claim_output, count_published
 from railmill.sources import files
 from railmill.sources.railway import Source, open_railway
+from railmill.sources.schemas import RAW_TABLES, SOURCE_TABLES
+from railmill.sources.scratch import workspace
 from railmill.sources.store import Folder, Store, write_table
-from railmill.sources.text import write_csv
+from railmill.sources.text import csv_records, write_csv
 
 
 def database_build(
-    spark: SparkSession, source: Source, *, output_dir: Folder = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: Folder = None,
+    now: datetime = DEFAULT_NOW,
+    registers: bool = False,
 ) -> DataFrame:
     """Write the 25 normalised tables with one row per key, and count the rows written.
 
     Missing booking, payment, refund and maintenance times become ``now``, and missing delays
-    zero. No other rule is enforced, so the audits can still find what is wrong.
+    zero. No other rule is enforced, so the audits can still find what is wrong. With ``registers``,
+    zones, divisions and departments come from the raw tables of those names, and otherwise from
+    what stations and staff say of them.
     """
     railway = open_railway(spark, source)
-    railway.verify()
+    railway.verify(*(SOURCE_TABLES if registers else RAW_TABLES))
 
     def build(store: Store, relation: Relation) -> None:
         if relation is catalog.SEAT:
             rows = seats(store.read(catalog.COACH))
         else:
-            rows = normalised_rows(railway, relation, now)
+            rows = normalised_rows(railway, relation, now, registers)
         with files.publishing(spark, store.folder, relation.name) as draft:
             write_table(relation, rows, draft)
 
-    folder = claim_output(spark, output_dir, "database_build", railway.origin, now)
+    folder = claim_output(spark, output_dir, "database_build", railway.origin, now, registers)
     _write_missing(spark, folder, build)
     return count_published(spark, folder, catalog.RELATIONS, "table_name")
 
 
 def constrained_database_load(
-    spark: SparkSession, source: Source, *, output_dir: Folder = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: Folder = None,
+    now: datetime = DEFAULT_NOW,
+    registers: bool = False,
 ) -> DataFrame:
     """Write the 25 tables so that every declared rule holds; count loaded and refused rows.
 
     A row that breaks a rule goes to ``<output_dir>/quarantine/<table>/outcome=<rule>``. Foreign
     keys are checked against the rows that were loaded, so whatever depends on a refused row is
     refused in turn. A status report that a later sound one supersedes is in neither count.
+    ``registers`` is as in ``database_build``. Without them nothing states headquarters or the heads
+    of departments, so those three columns stay null.
     """
     railway = open_railway(spark, source)
-    railway.verify()
+    railway.verify(*(SOURCE_TABLES if registers else RAW_TABLES))
 
     def candidates(store: Store, relation: Relation) -> DataFrame:
         if relation is catalog.SEAT:
             return seats(store.read(catalog.COACH))
-        return candidate_rows(railway, relation, now)
+        return candidate_rows(railway, relation, now, registers)
 
-    folder = claim_output(spark, output_dir, "constrained_database_load", railway.origin, now)
-    return _load_under_rules(spark, folder, candidates)
+    settings = railway.origin, now, registers
+    folder = claim_output(spark, output_dir, "constrained_database_load", *settings)
+    return _load_under_rules(spark, folder, candidates, () if registers else ONLY_IN_REGISTERS)
 
 
 def database_import(
@@ -80,16 +97,28 @@ def database_import(
     """Move in from a SQL database: load one ``<table>.csv`` per table under every declared rule.
 
     Each may be a file or a folder of files, as written by ``COPY ... WITH (FORMAT csv, HEADER)``
-    or by ``database_export``. Bad rows are quarantined as in ``constrained_database_load``.
+    or by ``database_export``. Bad rows are quarantined as in ``constrained_database_load``. The text
+    of 'malformed' ones goes to ``<output_dir>/quarantine/<table>.lines`` for repair, unless the table
+    has secrets.
     """
 
+    def exported(relation: Relation) -> DataFrame:
+        return read_export(spark, f"{source}/{relation.name}.csv", relation)
+
     def candidates(_store: Store, relation: Relation) -> DataFrame:
-        rows = read_export(spark, f"{source}/{relation.name}.csv", relation)
+        outcome = F.when(F.col("unparsed").isNotNull(), "malformed").alias("outcome")
+        rows = exported(relation).select(*relation.columns, outcome)
         # Files have no order, so of rows that differ under one key the content picks a winner.
         return relation.with_defaults(rows, now).withColumn("precedence", fingerprint(relation))
 
     folder = claim_output(spark, output_dir, "database_import", source, now)
-    return _load_under_rules(spark, folder, candidates)
+    counts, quarantine = _load_under_rules(spark, folder, candidates), f"{folder}/quarantine"
+    for name, relation in catalog.RELATIONS.items():
+        due = not relation.secrets and files.exists(spark, f"{quarantine}/{name}/outcome=malformed")
+        if due and not files.exists(spark, f"{quarantine}/{name}.lines"):
+            with files.publishing(spark, quarantine, f"{name}.lines") as draft:
+                exported(relation).select("unparsed").dropna().write.text(draft)
+    return counts
 
 
 def database_export(spark: SparkSession, source: str, *, output_dir: Folder = None) -> DataFrame:
@@ -104,16 +133,20 @@ def database_export(spark: SparkSession, source: str, *, output_dir: Folder = No
 
     finished = files.names_in(spark, folder)
     run_each(spark, export, [name for name in tables if f"{name}.csv" not in finished])
-    return count_rows(tables, "table_name")
+    written = run_each(spark, lambda name: csv_records(spark, f"{folder}/{name}.csv"), tables)
+    return count_rows(dict(zip(tables, written, strict=True)), "table_name")
 
 
 def _load_under_rules(
-    spark: SparkSession, folder: str, candidates: Callable[[Store, Relation], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    candidates: Callable[[Store, Relation], DataFrame],
+    may_lack: Collection[str] = (),
 ) -> DataFrame:
     def load(store: Store, relation: Relation) -> None:
-        with files.temporary_folder(spark, folder) as work:
-            checked = check_rows(candidates(store, relation), relation, store, work)
-            _publish_checked(store, relation, checked, f"{work}/checked")
+        with workspace(spark), files.temporary_folder(spark, folder) as drafts:
+            checked = check_rows(candidates(store, relation), relation, store.read, None, may_lack)
+            _publish_checked(store, relation, checked, f"{drafts}/checked")
 
     _write_missing(spark, folder, load)
     names, label = catalog.RELATIONS, "table_name"
@@ -125,11 +158,11 @@ def _load_under_rules(
 def _write_missing(
     spark: SparkSession, folder: str, write: Callable[[Store, Relation], None]
 ) -> None:
-    finished = Store(spark, folder)
+    store = Store(spark, folder)
 
     def write_if_missing(relation: Relation) -> None:
-        if relation not in finished:
-            write(Store(spark, folder), relation)
+        if relation not in store:
+            write(store, relation)
 
     run_each(spark, write_if_missing, catalog.RELATIONS.values(), after=attrgetter("parents"))
 
@@ -140,9 +173,8 @@ def _publish_checked(store: Store, relation: Relation, checked: DataFrame, draft
     The table appears last, because its presence tells a rerun that both are done.
     """
     spark = store.spark
-    for name, rules in relation.fields.items():
-        if rules.secret:
-            checked = checked.withColumn(name, F.when(F.col("outcome") == LOADED, F.col(name)))
+    for name in relation.secrets:
+        checked = checked.withColumn(name, F.when(F.col("outcome") == LOADED, F.col(name)))
     write_table(relation, checked, draft, "outcome")
 
     loaded, quarantine = f"{draft}-{LOADED}", f"{store.folder}/quarantine/{relation.name}"

@@ -1,7 +1,7 @@
 """The output folder of a run: whose it is, and what it holds."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,16 @@ def claim_output(spark: SparkSession, output_dir: Folder, job: str, *inputs: obj
     return folder
 
 
+def describe(option: object) -> object:
+    """An option in a form that prints alike whenever it is equal; a table is known by its rows."""
+    if isinstance(option, DataFrame):
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
+        return "{} rows with checksum {}".format(*option.agg(F.count("*"), F.sum(row_hash)).first())
+    if isinstance(option, Mapping):
+        return {name: describe(option[name]) for name in sorted(option)}
+    return sorted(map(repr, option)) if isinstance(option, Set) else option
+
+
 def count_published(
     spark: SparkSession, folder: str, names: Collection[str], label: str, count: str = "row_count"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railmill.clock import DEFAULT_NOW
 from railmill.operators.concurrency import run_each
-from railmill.plans.outputs import claim_output, count_published
+from railmill.plans.outputs import claim_output, count_published, describe
 from railmill.reports import (
     accounts,
     bookings,
@@ -26,7 +26,7 @@ from railmill.reports import (
 )
 from railmill.sources import files
 from railmill.sources.railway import FrameRailway, Railway, Source, open_railway
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder
 
 STANDARD_REPORTS = {
@@ -82,9 +82,8 @@ STANDARD_REPORTS = {
     )
 }
 
-# The feeds that many reports read, and from how many reports on it pays to clean them once.
+# The feeds that many reports read, and that are therefore cleaned once for all.
 SHARED_FEEDS = ("tickets", "payments", "passengers", "schedules")
-SHARE_FROM_REPORTS = 12
 
 
 def report_suite_run(
@@ -94,47 +93,50 @@ def report_suite_run(
     output_dir: Folder = None,
     now: datetime = DEFAULT_NOW,
     names: Iterable[str] = tuple(STANDARD_REPORTS),
+    requests: DataFrame | Iterable[tuple] | None = None,
     options: Mapping[str, Mapping[str, object]] | None = None,
 ) -> DataFrame:
     """Publish the 47 standard reports, or the named ones, and count the rows written.
 
-    Each report appears as ``<output_dir>/<name>`` once it is complete, and a rerun does only
-    those that are missing. ``options`` gives further options by report name, such as the
-    ``requests`` for ``user_profile_lookup``.
+    Each report appears as ``<output_dir>/<name>`` once it is complete, and a rerun does only those
+    that are missing. ``user_profile_lookup`` needs its ``requests``, and ``options`` gives further
+    options by report name. A folder takes only one source, time and set of requests and options.
     """
     names = list(dict.fromkeys([names] if isinstance(names, str) else names))
-    unknown = [name for name in (*names, *(options or ())) if name not in STANDARD_REPORTS]
+    options = {name: dict(given) for name, given in (options or {}).items()}
+    unknown = [name for name in (*names, *options) if name not in STANDARD_REPORTS]
     if unknown or not names:
         raise ValueError(f"expected names of standard reports, got {unknown or 'none'}")
+    if requests is not None:
+        listed = requests if isinstance(requests, DataFrame) else list(requests)
+        options["user_profile_lookup"] = {"requests": listed}
+    if "user_profile_lookup" in names and not options.get("user_profile_lookup"):
+        raise ValueError("user_profile_lookup needs requests; give them, or name the other reports")
+
     railway = open_railway(spark, source)
     railway.verify()
-    folder = claim_output(spark, output_dir, "report_suite_run", railway.origin, now)
-    finished = files.names_in(spark, folder)
-    pending = [name for name in names if name not in finished]
-
-    with files.temporary_folder(spark, shared_folder(spark)) as work:
-        if len(pending) >= SHARE_FROM_REPORTS:
-            railway = _CleanedOnce(railway, work)
-
-        def publish(name: str) -> None:
-            report = STANDARD_REPORTS[name]
-            clock = {"now": now} if "now" in inspect.signature(report).parameters else {}
-            rows = report(spark, railway, **clock, **(options or {}).get(name, {}))
-            with files.publishing(spark, folder, name) as draft:
-                rows.write.parquet(draft)
-
-        run_each(spark, publish, pending)
-
+    settings = railway.origin, now, describe(options)
+    folder = claim_output(spark, output_dir, "report_suite_run", *settings)
+    finished, railway = files.names_in(spark, folder), _CleanedOnce(railway)
+
+    def publish(name: str) -> None:
+        report = STANDARD_REPORTS[name]
+        clock = {"now": now} if "now" in inspect.signature(report).parameters else {}
+        rows = report(spark, railway, **clock, **options.get(name, {}))
+        with files.publishing(spark, folder, name) as draft:
+            rows.write.parquet(draft)
+
+    with workspace(spark):
+        run_each(spark, publish, [name for name in names if name not in finished])
     return count_published(spark, folder, names, "report_name")
 
 
 class _CleanedOnce(Railway):
     """A railway that stores a shared feed without its repeats when it is first asked for it."""
 
-    def __init__(self, raw: Railway, work_folder: str):
+    def __init__(self, raw: Railway):
         super().__init__(raw.spark, raw.origin, raw.repeating)
         self._raw = raw
-        self._work_folder = work_folder
         self._locks = {name: Lock() for name in SHARED_FEEDS if name in raw.repeating}
         self._cleaned: dict[str, DataFrame] = {}
 
@@ -144,10 +146,11 @@ class _CleanedOnce(Railway):
     def padded(self, name: str) -> DataFrame:
         return self._raw.padded(name)
 
-    def rows(self, name: str, *columns: str) -> DataFrame:
+    def rows(self, name: str, *columns: str, among: DataFrame | None = None) -> DataFrame:
         if name not in self._locks:
-            return self._raw.rows(name, *columns)
+            return self._raw.rows(name, *columns, among=among)
         with self._locks[name]:
             if name not in self._cleaned:
-                self._cleaned[name] = materialise(self._raw.rows(name), self._work_folder)
-        return FrameRailway(self.spark, self._cleaned, repeating=()).rows(name, *columns)
+                self._cleaned[name] = materialise(self._raw.rows(name))
+        cleaned = FrameRailway(self.spark, self._cleaned, repeating=())
+        return cleaned.rows(name, *columns, among=among)

@@ -18,7 +18,7 @@ PROFILE = ("user_id", "user_name", "email", "dob", "address", "phone")
 
 
 def user_profile_lookup(
-    spark: SparkSession, source: Source, *, requests: DataFrame | Iterable[tuple] = ()
+    spark: SparkSession, source: Source, *, requests: DataFrame | Iterable[tuple]
 ) -> DataFrame:
     """Answer a batch of profile requests with the accounts that match by id or by email.
 

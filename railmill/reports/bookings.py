@@ -15,7 +15,8 @@ from railmill.operators.joins import join_skewed
 from railmill.operators.narrowing import Wanted, narrow
 from railmill.operators.ranking import number_rows
 from railmill.sources.railway import Source, open_railway
-from railmill.sources.schemas import RUN, SCHEDULED_RUN
+from railmill.sources.schemas import RAW_TABLES, RUN, SCHEDULED_RUN
+from railmill.sources.scratch import materialise
 
 _JOURNEY = ("user_id", "boarding_station", "destination_station", *SCHEDULED_RUN)
 
@@ -37,14 +38,20 @@ def pnr_details(
         },
         otherwise="In Progress",
     )
-    runs = railway.rows("schedules", "ending_ts").withColumn("journey_hours", hours)
     tickets = by_run(railway.rows("tickets", "transaction_id", "passenger_count", *_JOURNEY))
+    if pnrs is not None:
+        # Stored, the wanted tickets have a known size, so a few can filter the scans of the rest.
+        tickets = materialise(narrow(tickets, pnrs, "pnr"))
+
+    def related(name: str, *columns: str) -> DataFrame:
+        among = None if pnrs is None else tickets.select(*RAW_TABLES[name].key)
+        return railway.rows(name, *columns, among=among)
+
     # The feeds are joined while the rows are narrow; names are attached after those shuffles.
     tickets = (
-        narrow(tickets, pnrs, "pnr")
-        .join(runs, list(RUN))
-        .join(railway.rows("payments"), "transaction_id")
-        .join(railway.rows("registered_users", "user_name", "email", "phone"), "user_id")
+        tickets.join(related("schedules", "ending_ts").withColumn("journey_hours", hours), list(RUN))
+        .join(related("payments"), "transaction_id")
+        .join(related("registered_users", "user_name", "email", "phone"), "user_id")
         .join(railway.rows("trains", "train_name", "train_type"), "train_id")
     )
     for end, city in (("boarding_station", "from_city"), ("destination_station", "to_city")):

@@ -17,6 +17,7 @@ from railmill.functions.amounts import TOTAL, or_zero, percent, ratio, rounded_m
 from railmill.functions.times import time_or_now
 from railmill.operators.ranking import top
 from railmill.sources.railway import Railway, Source, open_railway
+from railmill.sources.scratch import materialise
 
 
 def zone_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,7 +90,7 @@ def payment_method_share(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, customers and share of revenue of each payment method, as it is spelled."""
     railway = open_railway(spark, source)
     payments = railway.rows("payments", "amount", "payment_method")
-    methods = _takings_by(railway, payments, "payment_method")
+    methods = materialise(_takings_by(railway, payments, "payment_method"))
     all_revenue = methods.agg(total("total_revenue")).scalar()
     return (
         methods.withColumnRenamed("avg_amount", "avg_transaction")

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from railmill.clock import DEFAULT_NOW
 from railmill.entities.places import join_station
-from railmill.entities.runs import stops_in_order
+from railmill.entities.runs import elapsed_along, stops_in_order
 from railmill.functions.amounts import AMOUNT, ratio
-from railmill.functions.times import (
-    SECONDS_PER_HOUR,
-    plus_seconds,
-    seconds_between,
-    seconds_since_first,
-    timestamp,
-)
+from railmill.functions.times import SECONDS_PER_HOUR, plus_seconds, seconds_between, timestamp
 from railmill.operators.narrowing import Wanted, narrow
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import RUN
@@ -158,13 +152,10 @@ def route_timeline(spark: SparkSession, source: Source, *, routes: Wanted = None
 
     Routes state only times of day; one that is smaller than the one before is on the next day.
     """
-    readings = F.flatten(
-        F.transform("stops", lambda stop: F.array(stop["arrival_time"], stop["departure_time"]))
-    )
     stops = (
         narrow(open_railway(spark, source).rows("routes"), routes, "route_id")
         .select("route_id", stops_in_order().alias("stops"))
-        .withColumn("elapsed", seconds_since_first(readings))
+        .withColumn("elapsed", elapsed_along(F.col("stops")))
         .select("*", F.posexplode("stops").alias("index", "stop"))
     )
     index = F.col("index")

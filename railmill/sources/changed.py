@@ -24,3 +24,6 @@ class ChangedRailway(Railway):
         if name in self._changed:
             return self._store.read(RAW_TABLES[name])
         return self._original.delivered(name)
+
+    def has(self, name: str) -> bool:
+        return name in self._changed or self._original.has(name)

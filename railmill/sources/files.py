@@ -67,6 +67,25 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(f"{new_path} was written by another run")
 
 
+def swap_in(spark: SparkSession, new: str, path: str, retired: str) -> None:
+    """Put a folder in the place of another, if any, which is kept as ``retired``.
+
+    Calling it again completes an interrupted swap, and leaves a finished one alone.
+    """
+    occupied = exists(spark, path)
+    if exists(spark, new):
+        if occupied:
+            rename(spark, path, retired)
+        rename(spark, new, path)
+
+
+def merge_into(spark: SparkSession, new: str, folder: str) -> None:
+    """Move the files below ``new`` to the same places below ``folder``."""
+    for name in names_in(spark, new):
+        move = merge_into if exists(spark, f"{folder}/{name}") else rename
+        move(spark, f"{new}/{name}", f"{folder}/{name}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new hidden path in ``parent``, and afterwards remove what was written there."""

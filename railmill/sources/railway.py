@@ -5,9 +5,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railmill.operators.concurrency import run_each
-from railmill.sources.schemas import FEEDS, RAW_TABLES
+from railmill.sources import files
+from railmill.sources.schemas import FEEDS, RAW_TABLES, SOURCE_TABLES
+
+# The columns in which a stream tells where each row comes from.
+ORIGIN = ("_feed", "_file")
 
 
 class Railway(ABC):
@@ -22,15 +27,18 @@ class Railway(ABC):
     def delivered(self, name: str) -> DataFrame:
         """All rows of a table, repeats included. Use it where repeats cannot change a result."""
 
-    def rows(self, name: str, *columns: str) -> DataFrame:
+    def rows(self, name: str, *columns: str, among: DataFrame | None = None) -> DataFrame:
         """Each row of a table once: its key and the given columns, or all columns.
 
         Repeats are removed after the projection, so only the wanted columns are shuffled,
-        copies collapse before the shuffle, and later filters still reach the scan.
+        copies collapse before the shuffle, and later filters still reach the scan. With ``among``,
+        only the rows that agree with one of its rows in all its columns get that far.
         """
-        table = RAW_TABLES[name]
+        table = SOURCE_TABLES[name]
         wanted = dict.fromkeys((*table.key, *columns)) if columns else table.columns
         selected = self.delivered(name).select(*wanted)
+        if among is not None:
+            selected = selected.join(among, among.columns, "left_semi")
         return selected.distinct() if name in self.repeating else selected
 
     def padded(self, name: str) -> DataFrame:
@@ -43,13 +51,17 @@ class Railway(ABC):
 
     def keys(self, name: str) -> DataFrame:
         """Each key of a table once."""
-        return self.rows(name, *RAW_TABLES[name].key)
+        return self.rows(name, *SOURCE_TABLES[name].key)
+
+    def has(self, name: str) -> bool:
+        """Whether the source holds a table; a delivery need not hold all."""
+        return name in RAW_TABLES
 
     def verify(self, *names: str) -> None:
         """Fail unless the named tables, or all of them, have their declared schemas."""
         names = names or tuple(RAW_TABLES)
         for name, found in zip(names, run_each(self.spark, self._as_found, names), strict=True):
-            RAW_TABLES[name].verify(found)
+            SOURCE_TABLES[name].verify(found)
 
     def _as_found(self, name: str) -> DataFrame:
         return self.delivered(name)
@@ -73,16 +85,21 @@ class ParquetRailway(Railway):
         if name not in self._opened:
             if self._strict:
                 self.verify(name)
-            reader = self.spark.read.schema(RAW_TABLES[name].ddl)
+            reader = self.spark.read.schema(SOURCE_TABLES[name].ddl)
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
         return self._opened[name]
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A feed as a stream of the files that arrive for it."""
-        reader = self.spark.readStream.schema(RAW_TABLES[name].ddl)
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
+    def stream(self, name: str, files_per_batch: int, *columns: str) -> DataFrame:
+        """A feed, or some of its columns, as a stream of arriving files, with their ``ORIGIN``."""
+        reader = self.spark.readStream.schema(FEEDS[name].ddl)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        origin = dict(zip(ORIGIN, (F.lit(name), F.col("_metadata.file_path")), strict=True))
         # The file source takes a single file only if its path is written as a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}").withColumns(origin)
+        return rows.select(*(columns or FEEDS[name].columns), *ORIGIN)
 
     def _as_found(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -103,6 +120,9 @@ class FrameRailway(Railway):
     def delivered(self, name: str) -> DataFrame:
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        return name in self._frames
+
 
 Source = str | os.PathLike | Mapping[str, DataFrame] | Railway
 

@@ -1,4 +1,4 @@
-"""The declared layout of the twelve raw tables."""
+"""The declared layout of the raw tables."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -262,3 +262,24 @@ FEEDS = {
 }
 
 RAW_TABLES = REGISTERS | FEEDS
+
+ZONES = Table(
+    "zones", dict.fromkeys(["zone_id", "zone_name", "zone_headquarters"], "string"), ("zone_id",)
+)
+
+DIVISIONS = Table(
+    "divisions",
+    dict.fromkeys(["division_id", "zone_id", "division_name", "division_headquarters"], "string"),
+    key=("division_id",),
+)
+
+DEPARTMENTS = Table(
+    "departments",
+    dict.fromkeys(["dept_id", "dept_name", "description", "head_officer_title"], "string"),
+    key=("dept_id",),
+)
+
+# A source may add these. They also list parents that no station or employee names yet.
+PARENT_REGISTERS = {table.name: table for table in (ZONES, DIVISIONS, DEPARTMENTS)}
+
+SOURCE_TABLES = RAW_TABLES | PARENT_REGISTERS

@@ -25,27 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """A path that nothing uses yet, by default in the shared folder."""
-    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, in the innermost :func:`workspace` or the shared folder."""
+    return _unused(_WORKSPACE.get() or shared_folder(spark), label)
 
 
-def materialise(rows: DataFrame, parent: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table and read on from there.
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table at a :func:`new_path` and read on from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
-    also gives later steps column pruning and its true size. It lasts as long as the innermost
-    :func:`workspace`; outside of any, it stays in the shared folder.
+    also gives later steps column pruning and its true size.
     """
-    spark = rows.sparkSession
-    path = new_path(spark, "step", parent or _WORKSPACE.get())
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_path(rows.sparkSession, "step"))
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables that are materialised within the block when it ends.
+    """Remove whatever is written to a :func:`new_path` within the block when it ends.
 
     The block gets a function that stores a result outside, in the enclosing workspace if any.
     """
@@ -53,6 +49,15 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     with files.temporary_folder(spark, outside) as folder:
         token = _WORKSPACE.set(folder)
         try:
-            yield lambda rows: materialise(rows, outside)
+            yield lambda rows: _stored(rows, _unused(outside, "result"))
         finally:
             _WORKSPACE.reset(token)
+
+
+def _unused(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,82 +1,54 @@
-"""A folder of Parquet tables that jobs change in all-or-nothing steps.
+"""A folder of plain Parquet tables, several of which a job can change in one step.
 
-A booking spans three tables, and a stream must record what it has counted together with the
-counts. Spark commits one table at a time, so each step writes its tables into a hidden folder
-and then renames that folder::
-
-    tickets/                              a table as it was first built
-    commits/00000001/payment.append/      what the first step added ...
-    commits/00000001/tickets.append/
-    commits/00000002/staff.replace/       ... and what the second one rewrote
-
-Nothing is ever overwritten or removed. A step that stops halfway leaves no trace that a reader
-could see, and of two writers who start from the same state only one succeeds.
+``<folder>/<table>`` always holds the current rows, for Spark or any other reader. A booking spans
+three tables, and a stream must record what it has counted together with the counts, but Spark
+commits one table at a time. So a step first writes all its files aside, and takes effect by renaming
+them to ``_steps/<number>``. They are then moved to their tables; if that is interrupted, whoever
+opens the store next finishes it. Folders that they displace go to ``_retired`` and are not removed.
 """
 
 import os
-from collections.abc import Collection, Mapping
-from datetime import date
-from typing import NamedTuple
+from bisect import bisect
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.operators.concurrency import run_each
 from railmill.sources import files
+from railmill.sources.periods import Periods, within
 from railmill.sources.schemas import Table
 from railmill.sources.scratch import new_path
 
 Changes = Mapping[Table, DataFrame] | None
-Days = Collection[date] | None
 Folder = str | os.PathLike | None
 
 
-class _Part(NamedTuple):
-    mode: str
-    path: str
-
-
 class Store:
-    """The tables in a folder as they were when it was opened, plus this object's own commits.
-
-    Without a folder, a new one is made in the cluster's shared folder.
-    """
+    """The tables in a folder. Without a folder, a new one is made in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: Folder = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self.version = 0
-        self._parts: dict[str, list[_Part]] = {}
-        self._day_folders: dict[str, list[str]] = {}
-        for name in files.names_in(spark, self.folder):
-            self._parts[name] = [_Part("replace", f"{self.folder}/{name}")]
-        for commit in files.names_in(spark, f"{self.folder}/commits"):
-            self._take_in(commit)
+        if files.exists(spark, self._step(1)):
+            numbers = range(1, 10**8)
+            self.version = bisect(numbers, False, key=lambda n: not files.exists(spark, self._step(n)))
+            self._finish_step()
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._parts
+        return files.exists(self.spark, f"{self.folder}/{table.name}")
 
-    def is_empty(self) -> bool:
-        return not self._parts
-
-    def read(self, table: Table, days: Days = None) -> DataFrame:
-        """The current rows of a table, or of some of its days; none if it was never written."""
-        histories = self._histories(table, days).values()
-        parts = [part for history in histories for part in history]
-        if not parts:
+    def read(self, table: Table, periods: Periods = None) -> DataFrame:
+        """The rows of a table, or those of some periods; none if it was never written."""
+        path = f"{self.folder}/{table.name}"
+        wanted = [path] if periods is None else [f"{path}/day={period.day}" for period in periods]
+        if not (found := [folder for folder in wanted if files.exists(self.spark, folder)]):
             return table.empty(self.spark)
-        rows = self._scan(table, parts)
-        updates = [part for history in histories for part in history[1:] if part.mode == "upsert"]
-        if updates:
-            later = self._scan(table, updates)
-            superseded = [rows[column].eqNullSafe(later[column]) for column in table.key]
-            superseded.append(later["_commit"] > F.coalesce(rows["_commit"], F.lit(0)))
-            rows = rows.join(later, superseded, "left_anti")
-        if any(part.mode == "upsert" for part in parts):
-            rows = rows.where("_deleted IS NOT TRUE")
-        return rows.select(table.columns)
-
-    def matching(self, table: Table, keys: DataFrame, days: Days = None) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(*found, recursiveFileLookup=True)
+        return rows if periods is None else rows.where(within(table.event_time, periods))
+
+    def matching(self, table: Table, keys: DataFrame, periods: Periods = None) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in all its columns, nulls included.
 
         A delivery is usually small beside what is stored. Asking this first lets Spark broadcast
@@ -84,80 +56,54 @@ class Store:
         """
         key = F.struct(keys.columns)
         wanted = keys.distinct().select(key.alias("_wanted"))
-        return self.read(table, days).join(wanted, key == F.col("_wanted"), "left_semi")
+        return self.read(table, periods).join(wanted, key == F.col("_wanted"), "left_semi")
 
-    def unseen(self, table: Table, rows: DataFrame, days: Days = None) -> DataFrame:
+    def unseen(self, table: Table, rows: DataFrame, periods: Periods = None) -> DataFrame:
         """Those of ``rows`` whose key is not in the table yet."""
         if table not in self:
             return rows
         key = F.struct(*table.key)
-        stored = self.matching(table, rows.select(*table.key), days).select(key.alias("_stored"))
+        stored = self.matching(table, rows.select(*table.key), periods).select(key.alias("_stored"))
         return rows.join(stored, key == F.col("_stored"), "left_anti")
 
     def commit(
-        self, *, append: Changes = None, upsert: Changes = None, replace: Changes = None
+        self, *, append: Changes = None, replace: Changes = None, replace_days: Changes = None
     ) -> None:
-        """Change several tables in one step.
+        """Add rows to tables, rewrite tables, or rewrite the days that the given rows fall on.
 
-        Appended rows must have new keys. An upserted row takes the place of the stored row with
-        its key, or removes it if its optional column ``_deleted`` is true.
+        Of two writers who start from the same state, only one succeeds. As after any overwrite, a
+        DataFrame that reads a replaced folder cannot be used afterwards.
         """
-        self._commit({"append": append, "upsert": upsert, "replace": replace})
-
-    def compact(self, table: Table, max_parts: int = 1) -> None:
-        """Rewrite the table, or those of its days, that lie in more than ``max_parts`` pieces."""
-        scattered = [day for day, parts in self._histories(table).items() if len(parts) > max_parts]
-        if scattered:
-            days = scattered if table.event_time else None
-            self._commit({"compact": {table: self.read(table, days)}})
-
-    def _commit(self, changes: Mapping[str, Changes]) -> None:
-        version = self.version + 1
-        commit = f"{version:08}"
-        parts = [
-            (table, rows.withColumn("_commit", F.lit(version)), f"{table.name}.{mode}")
-            for mode, tables in changes.items()
-            for table, rows in (tables or {}).items()
-        ]
-        with files.publishing(self.spark, f"{self.folder}/commits", commit) as draft:
-
-            def write(part: tuple[Table, DataFrame, str]) -> None:
-                table, rows, name = part
-                marks = [mark for mark in ("_commit", "_deleted") if mark in rows.columns]
-                write_table(table, rows.select(*table.casts(), *marks), f"{draft}/{name}")
-
-            run_each(self.spark, write, parts)
-        self._take_in(commit)
-
-    def _take_in(self, commit: str) -> None:
-        folder = f"{self.folder}/commits/{commit}"
-        for part in files.names_in(self.spark, folder):
-            name, _, mode = part.rpartition(".")
-            earlier = [] if mode == "replace" else self._parts.get(name, [])
-            self._parts[name] = [*earlier, _Part(mode, f"{folder}/{part}")]
-        self.version = int(commit)
-
-    def _histories(self, table: Table, days: Days = None) -> dict[date | None, list[_Part]]:
-        """The folders that make up each day, oldest first; ``None`` stands for a whole table."""
-        histories = {}
-        for mode, path in self._parts.get(table.name, []):
-            for day, folder in self._split_by_day(table, path).items():
-                if mode == "compact":
-                    histories[day] = []
-                histories.setdefault(day, []).append(_Part(mode, folder))
-        return {day: parts for day, parts in histories.items() if days is None or day in days}
-
-    def _split_by_day(self, table: Table, path: str) -> dict[date | None, str]:
-        if not table.event_time:
-            return {None: path}
-        if path not in self._day_folders:
-            self._day_folders[path] = files.names_in(self.spark, path)
-        names = self._day_folders[path]
-        return {date.fromisoformat(name.removeprefix("day=")): f"{path}/{name}" for name in names}
-
-    def _scan(self, table: Table, parts: Collection[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, _commit int, _deleted boolean")
-        return reader.parquet(*(part.path for part in parts))
+        changes = {"append": append, "replace": replace, "days": replace_days}
+        parts = [(mode, *part) for mode, tables in changes.items() for part in (tables or {}).items()]
+        if not parts:
+            return
+        with files.publishing(self.spark, *files.parent_and_name(self._step(self.version + 1))) as draft:
+
+            def write(number: int) -> None:
+                mode, table, rows = parts[number]
+                write_table(table, rows.select(table.casts()), f"{draft}/{number:03}.{mode}.{table.name}")
+
+            run_each(self.spark, write, range(len(parts)))
+        self.version += 1
+        self._finish_step()
+
+    def _step(self, number: int) -> str:
+        return f"{self.folder}/_steps/{number:08}"
+
+    def _finish_step(self) -> None:
+        spark, step = self.spark, self._step(self.version)
+        for part in files.names_in(spark, step):
+            _, mode, name = part.split(".", 2)
+            new, table = f"{step}/{part}", f"{self.folder}/{name}"
+            retired = f"{self.folder}/_retired/{self.version:08}/{name}"
+            if mode == "replace" or not files.exists(spark, table):
+                files.swap_in(spark, new, table, retired)
+            elif mode == "days":
+                for day in files.names_in(spark, new):
+                    files.swap_in(spark, f"{new}/{day}", f"{table}/{day}", f"{retired}/{day}")
+            else:
+                files.merge_into(spark, new, table)
 
 
 def output_folder(spark: SparkSession, folder: Folder) -> str:
@@ -169,7 +115,8 @@ def write_table(table: Table, rows: DataFrame, path: str, *split_by: str) -> Non
     """Write rows to a new folder, with subfolders per ``split_by`` value and then per day."""
     if table.event_time:
         # Rebalancing gathers a day into few files, but still spreads a huge day over many tasks.
+        # In order of time, a reader that wants a part of the day can skip the other pages.
         rows = rows.withColumn("day", F.col(table.event_time).cast("date"))
         split_by = (*split_by, "day")
-        rows = rows.hint("rebalance", *split_by)
+        rows = rows.hint("rebalance", *split_by).sortWithinPartitions(*split_by, table.event_time)
     rows.write.partitionBy(*split_by).parquet(path)

@@ -1,13 +1,14 @@
 """CSV files that keep every value exactly.
 
 The dialect is that of RFC 4180: a header, quotes doubled within quotes, and no special meaning
-for backslashes. An empty field is null, and ``""`` is empty text. Values may hold line breaks,
-so one task reads one file; large inputs should come as many files.
+for backslashes. An empty field is null, and ``""`` is empty text. Lines end in CRLF or in LF, as
+the first header does. Values may hold line breaks, so one task reads one file; large inputs should
+come as many files.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.sources.schemas import Table
@@ -27,25 +28,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, lineSep="\n")
 
 
+def as_csv(*columns: str) -> Column:
+    """The columns as one line."""
+    return F.to_csv(F.struct(*columns), {**_DIALECT, "header": False})
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record that :func:`write_csv` wrote, with its first field."""
+    reader = spark.read.schema("first string").options(**_DIALECT, lineSep="\n", multiLine=True)
+    return reader.csv(path)
+
+
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the first line of the files."""
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files under a declared schema; a header that differs from it is an error.
 
-    The added column ``malformed`` marks rows with the wrong number of fields or with a value
-    that does not have its column's type.
+    The added column ``unparsed`` holds the text of rows with the wrong number of fields or with a
+    value that does not have its column's type, and is null for the others.
     """
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
     # Spark turns quoted text equal to the null marker into null too, so the marker that stands
     # for an empty field must be something that no value can equal.
-    reader = spark.read.schema(f"{table.ddl}, _unparsed string").options(
+    reader = spark.read.schema(f"{table.ddl}, unparsed string").options(
         **_DIALECT,
         lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
         nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="_unparsed",
+        columnNameOfCorruptRecord="unparsed",
     )
-    return reader.csv(path).select(*table.columns, F.isnotnull("_unparsed").alias("malformed"))
+    return reader.csv(path)

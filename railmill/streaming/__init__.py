@@ -2,9 +2,10 @@
 
 Feed rows come days late and more than once, and all of them must count exactly once. No
 watermark allows that, and state without one would grow for ever. So the jobs keep what they
-have seen in tables stored by day. A micro-batch reads only the days that its rows fall on and
-writes only what changed, in one step, so replaying it changes nothing. ``closed_hours`` makes
-the opposite trade: a watermark, and figures that are final.
+have seen in tables stored by day and sorted by time. A micro-batch looks up only the stretches of
+time that its rows fall in, appends what it has seen and rewrites only the days whose results
+change. So its cost does not grow with history. It does so in one step, and replaying it changes
+nothing.
 
 Each job takes ``output_dir``, which also holds its checkpoint; ``files_per_batch``, which limits
 the size of a micro-batch; and ``every``. Without ``every`` it works off the files that are there

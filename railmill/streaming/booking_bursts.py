@@ -1,5 +1,6 @@
 """Alerts on accounts that book many tickets in a short time."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from railmill.functions.times import start_of_hour
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
+from railmill.sources.scratch import materialise
 from railmill.sources.store import Folder, Store
 from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
@@ -51,23 +53,20 @@ def stream_booking_bursts(
     tickets of that hour. Tickets without a user or a booking time are skipped.
     """
     store = Store(spark, output_dir)
-    bookings = (
-        ParquetRailway(spark, source)
-        .stream("tickets", files_per_batch)
-        .dropna(subset=["user_id", "booking_ts"])
-        .withColumn("hour_slot", start_of_hour(F.col("booking_ts")))
-        .select(SEEN_BOOKINGS.columns)
-    )
+    railway = ParquetRailway(spark, source)
+    bookings = railway.stream("tickets", files_per_batch, "pnr", "user_id", "booking_ts")
     raise_alerts = partial(_raise_alerts, min_bookings=min_bookings)
-    consume(bookings, store, raise_alerts, [BURST_ALERTS, SEEN_BOOKINGS], every)
+    consume(bookings, store, BURST_ALERTS.name, raise_alerts, every)
     return store.read(BURST_ALERTS)
 
 
 def _raise_alerts(batch: MicroBatch, min_bookings: int) -> None:
-    store, days, slot = batch.store, batch.days("booking_ts"), BURST_ALERTS.key
-    new = batch.keep(store.unseen(SEEN_BOOKINGS, batch.rows.distinct(), days))
+    store, slot = batch.store, BURST_ALERTS.key
+    hours = batch.periods(SEEN_BOOKINGS, margin=timedelta(hours=1))
+    new = store.unseen(SEEN_BOOKINGS, batch.rows.dropna().distinct(), hours)
+    new = materialise(new.withColumn("hour_slot", start_of_hour(F.col("booking_ts"))))
     alerts = (
-        new.unionByName(store.matching(SEEN_BOOKINGS, new.select(*slot), days))
+        new.unionByName(store.matching(SEEN_BOOKINGS, new.select(*slot), hours))
         .groupBy(*slot)
         .agg(
             F.count("*").alias("bookings_in_hour"),
@@ -76,4 +75,5 @@ def _raise_alerts(batch: MicroBatch, min_bookings: int) -> None:
         )
         .where(F.col("bookings_in_hour") >= min_bookings)
     )
-    store.commit(upsert={BURST_ALERTS: alerts}, append={SEEN_BOOKINGS: new})
+    alerts = batch.upserted(BURST_ALERTS, alerts)
+    store.commit(replace_days={BURST_ALERTS: alerts}, append={SEEN_BOOKINGS: new})

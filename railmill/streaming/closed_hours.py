@@ -1,20 +1,16 @@
-"""Final hourly delay figures, for consumers that cannot take corrections."""
+"""Hourly delay figures that say when they are final, for consumers that cannot take corrections."""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railmill.functions.amounts import or_zero, rounded_mean
-from railmill.functions.times import microseconds_since, plus_microseconds
+from railmill.clock import DEFAULT_NOW
+from railmill.functions.times import start_of_hour, timestamp
 from railmill.sources.railway import ParquetRailway
-from railmill.sources.store import Folder, output_folder
-from railmill.streaming.running import FILES_PER_BATCH, run_query
-
-_EPOCH = datetime(1970, 1, 1)
-
-log = logging.getLogger(__name__)
+from railmill.sources.store import Folder, Store
+from railmill.streaming.running import FILES_PER_BATCH
+from railmill.streaming.station_delays import keep_hourly_delays
 
 
 def stream_closed_delay_hours(
@@ -25,40 +21,18 @@ def stream_closed_delay_hours(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     lateness: timedelta = timedelta(hours=2),
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Append each station's delay figures for an hour once, when that hour closes.
+    """Account for every report per station and hour, and mark the hours whose figures are final.
 
-    An hour closes when a report from ``lateness`` after its end has been seen. This watermark
-    bounds the state to the open hours. The price is that reports for a closed hour are dropped,
-    which is logged; ``stream_station_delays`` revises its figures instead.
+    An hour closes ``lateness`` after its end. A report that reaches the collector from then on
+    cannot change the figures: it is stored in ``closing_late_reports`` and counted in
+    ``late_reports``. ``closed`` tells whether the hour had closed by ``now``, the time up to which
+    the feed is complete. Only that clock closes hours, so a wrongly dated report affects no other.
     """
-    folder = output_folder(spark, output_dir)
-    # A watermark needs an instant. Reading local time as UTC keeps the session's zone out of it.
-    instant = F.timestamp_micros(microseconds_since(_EPOCH, F.col("reported_time")))
-    window_start = plus_microseconds(_EPOCH, F.unix_micros("window.start"))
-    figures = (
-        ParquetRailway(spark, source)
-        .stream("live_train_status", files_per_batch)
-        .select("report_id", "station_id", or_zero("delay_minutes"), instant.alias("instant"))
-        .withWatermark("instant", f"{lateness.total_seconds()} seconds")
-        # Unlike dropDuplicates, a grouping collapses the copies of a report before the shuffle.
-        .groupBy("station_id", F.window("instant", "1 hour"), "report_id")
-        .agg(F.max("delay_minutes").alias("delay_minutes"))
-        .groupBy("station_id", F.window("window", "1 hour"))
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_if(F.col("delay_minutes") > 0).alias("delayed_reports"),
-            F.max("delay_minutes").alias("max_delay_minutes"),
-            rounded_mean("delay_minutes").alias("avg_delay_minutes"),
-        )
-        .withColumn("window", window_start)
-        .withColumnRenamed("window", "window_start")
-    )
-    table = f"{folder}/closed_delay_hours"
-    writer = figures.writeStream.format("parquet").option("path", table)
-    query = run_query(writer, f"{folder}/_checkpoints/closed_delay_hours", every)
-
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("recent micro-batches dropped %d reports for hours that were closed", dropped)
-    return spark.read.schema(figures.schema).parquet(table)
+    until_closed = F.lit(timedelta(hours=1) + lateness)
+    late = F.col("received_time") >= start_of_hour(F.col("reported_time")) + until_closed
+    reports = ParquetRailway(spark, source).stream("live_train_status", files_per_batch)
+    hours = keep_hourly_delays(reports, late, Store(spark, output_dir), every, prefix="closing_")
+    closed = F.col("window_start") + until_closed <= timestamp(now)
+    return hours.drop("total_delay_minutes").withColumn("closed", closed)

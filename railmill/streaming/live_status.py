@@ -1,7 +1,5 @@
 """What the stream of delay reports says about each run right now."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,13 @@ from railmill.database.folding import known_to
 from railmill.entities.runs import REPORT_ORDER, by_run
 from railmill.functions.amounts import or_zero
 from railmill.functions.labels import first_label
-from railmill.functions.times import plus_seconds, timestamp
+from railmill.functions.times import plus_seconds
 from railmill.operators.joins import flag_among
+from railmill.sources.periods import Periods, within
 from railmill.sources.railway import ParquetRailway, Railway
 from railmill.sources.schemas import RUN, SCHEDULED_RUN, Table
-from railmill.sources.store import Days, Folder, Store
+from railmill.sources.scratch import materialise
+from railmill.sources.store import Folder, Store
 from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
 TRAIN_POSITIONS = Table(
@@ -54,12 +54,13 @@ def stream_live_status_upsert(
     database, its own runs and stations count instead.
     """
     railway, store = ParquetRailway(spark, source), Store(spark, output_dir)
-    reports = railway.stream("live_train_status", files_per_batch).fillna({"delay_minutes": 0})
+    reports = railway.stream("live_train_status", files_per_batch, *LIVE_TRAIN_STATUS.columns)
+    known_to(store, railway).verify("schedules", "stations")
     consume(
-        reports.select(LIVE_TRAIN_STATUS.columns),
+        reports.fillna({"delay_minutes": 0}),
         store,
+        LIVE_TRAIN_STATUS.name,
         lambda batch: _upsert_status(batch, known_to(store, ParquetRailway(spark, source))),
-        [LIVE_TRAIN_STATUS, LIVE_TRAIN_STATUS.quarantine],
         every,
     )
     return store.read(LIVE_TRAIN_STATUS)
@@ -74,27 +75,29 @@ def _upsert_status(batch: MicroBatch, railway: Railway) -> None:
         },
         otherwise=LOADED,
     )
-    store, days = batch.store, batch.days("schedule_starting_ts")
+    store, periods = batch.store, batch.periods(LIVE_TRAIN_STATUS)
     # Unknown runs are few, so finding them first spares the reports a shuffle with the timetable.
-    runs = _starting_within(railway.keys("schedules"), days)
+    runs = _starting_within(railway.keys("schedules"), periods)
     reported = by_run(batch.rows).select(*RUN).distinct()
-    unknown = batch.keep(reported.join(runs, list(RUN), "left_anti"))
-    checked = batch.keep(
-        batch.rows.transform(flag_among, "unknown_run", SCHEDULED_RUN, unknown)
+    unknown = materialise(reported.join(runs, list(RUN), "left_anti"))
+    checked = materialise(
+        batch.rows.distinct()
+        .transform(flag_among, "unknown_run", SCHEDULED_RUN, unknown)
         .transform(flag_among, "has_station", ["station_id"], railway.keys("stations"))
         .select(*LIVE_TRAIN_STATUS.columns, outcome.alias("outcome"))
         .transform(drop_superseded)
     )
     key, order = list(LIVE_TRAIN_STATUS.key), F.struct(*REPORT_ORDER)
-    stored = store.matching(LIVE_TRAIN_STATUS, checked.select(key), days)
+    stored = store.matching(LIVE_TRAIN_STATUS, checked.select(key), periods)
     newer = (
         checked.where(F.col("outcome") == LOADED)
         .join(stored.select(*key, order.alias("stored")), key, "left")
         .where(F.col("stored").isNull() | (order > F.col("stored")))
     )
     quarantine = LIVE_TRAIN_STATUS.quarantine
-    refused = store.unseen(quarantine, checked.where(F.col("outcome") != LOADED), days)
-    store.commit(upsert={LIVE_TRAIN_STATUS: newer}, append={quarantine: refused})
+    refused = store.unseen(quarantine, checked.where(F.col("outcome") != LOADED), periods)
+    current = batch.upserted(LIVE_TRAIN_STATUS, newer)
+    store.commit(replace_days={LIVE_TRAIN_STATUS: current}, append={quarantine: refused})
 
 
 def stream_train_positions(
@@ -110,12 +113,13 @@ def stream_train_positions(
     The worst delay is taken over all reports of the run, superseded estimates included.
     """
     railway, store = ParquetRailway(spark, source), Store(spark, output_dir)
-    reports = by_run(railway.stream("live_train_status", files_per_batch))
+    reports = railway.stream("live_train_status", files_per_batch, *SCHEDULED_RUN, *_POSITION)
+    railway.verify("schedules")
     consume(
-        reports.withColumn("delay_minutes", or_zero("delay_minutes")).select(*RUN, *_POSITION),
+        by_run(reports).withColumn("delay_minutes", or_zero("delay_minutes")),
         store,
+        TRAIN_POSITIONS.name,
         lambda batch: _move_trains(batch, ParquetRailway(spark, source)),
-        [TRAIN_POSITIONS],
         every,
     )
     return store.read(TRAIN_POSITIONS).drop("report_id")
@@ -123,8 +127,8 @@ def stream_train_positions(
 
 def _move_trains(batch: MicroBatch, railway: Railway) -> None:
     reports = batch.rows.withColumn("worst_delay_minutes", F.col("delay_minutes"))
-    days = batch.days("starting_ts")
-    stored = batch.store.matching(TRAIN_POSITIONS, reports.select(*RUN), days)
+    periods = batch.periods(TRAIN_POSITIONS)
+    stored = batch.store.matching(TRAIN_POSITIONS, reports.select(*RUN), periods)
     delay_seconds = F.col("delay_minutes").cast("bigint") * 60
     positions = (
         reports.unionByName(stored.drop("expected_end"))
@@ -134,15 +138,12 @@ def _move_trains(batch: MicroBatch, railway: Railway) -> None:
             F.max("worst_delay_minutes").alias("worst_delay_minutes"),
         )
         .select(*RUN, "latest.*", "worst_delay_minutes")
-        .join(_starting_within(railway.rows("schedules", "ending_ts"), days), list(RUN))
+        .join(_starting_within(railway.rows("schedules", "ending_ts"), periods), list(RUN))
         .withColumn("expected_end", plus_seconds(F.col("ending_ts"), delay_seconds))
     )
-    batch.store.commit(upsert={TRAIN_POSITIONS: positions})
+    batch.store.commit(replace_days={TRAIN_POSITIONS: batch.upserted(TRAIN_POSITIONS, positions)})
 
 
-def _starting_within(runs: DataFrame, days: Days) -> DataFrame:
-    """The part of the timetable that a micro-batch on these days can concern."""
-    if not days:
-        return runs
-    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-    return runs.where(F.col("starting_ts").between(timestamp(first), timestamp(last)))
+def _starting_within(runs: DataFrame, periods: Periods) -> DataFrame:
+    """The part of the timetable that a micro-batch can concern."""
+    return runs.where(within("starting_ts", periods)) if periods else runs

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import Table
+from railmill.sources.scratch import materialise
 from railmill.sources.store import Folder, Store
 from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
@@ -55,27 +56,22 @@ def stream_payment_matching(
     a matching ticket turns up. Payments without a time are skipped.
     """
     railway, store = ParquetRailway(spark, source), Store(spark, output_dir)
-    payments = railway.stream("payments", files_per_batch).select(
-        "transaction_id", F.col("payment_time").alias("event_ts"), "amount"
+    payments = railway.stream("payments", files_per_batch, "transaction_id", "payment_time", "amount")
+    bookings = railway.stream("tickets", files_per_batch, "transaction_id", "booking_ts", "pnr")
+    events = payments.withColumnRenamed("payment_time", "event_ts").unionByName(
+        bookings.withColumnRenamed("booking_ts", "event_ts"), allowMissingColumns=True
     )
-    bookings = railway.stream("tickets", files_per_batch).select(
-        "transaction_id", F.col("booking_ts").alias("event_ts"), "pnr"
-    )
-    events = payments.unionByName(bookings, allowMissingColumns=True).dropna(
-        subset=["transaction_id", "event_ts"]
-    )
-    match = partial(_match, tolerance=tolerance)
-    consume(events, store, match, [PAYMENT_OUTCOMES, SEEN_EVENTS], every)
+    consume(events, store, PAYMENT_OUTCOMES.name, partial(_match, tolerance=tolerance), every)
     return store.read(PAYMENT_OUTCOMES)
 
 
 def _match(batch: MicroBatch, tolerance: timedelta) -> None:
-    store, days = batch.store, batch.days("event_ts")
-    new = batch.keep(store.unseen(SEEN_EVENTS, batch.rows.distinct(), days))
+    store, near = batch.store, batch.periods(SEEN_EVENTS, margin=tolerance)
+    arrived = batch.rows.dropna(subset=["transaction_id", "event_ts"]).distinct()
+    new = materialise(store.unseen(SEEN_EVENTS, arrived, near))
 
-    steps = range(-tolerance.days - 1, tolerance.days + 2)
-    near = days and {day + timedelta(days=step) for day in days for step in steps}
-    stored = store.read(SEEN_EVENTS, near).withColumn("new", F.lit(False))
+    stored = store.matching(SEEN_EVENTS, new.select("transaction_id"), near)
+    stored = stored.withColumn("new", F.lit(False))
     events = new.withColumn("new", F.lit(True)).unionByName(stored)
     payments = events.where(F.col("pnr").isNull()).select(
         "transaction_id", F.col("event_ts").alias("payment_time"), "amount", "new"
@@ -89,22 +85,17 @@ def _match(batch: MicroBatch, tolerance: timedelta) -> None:
         return paid.join(booked.drop("new"), "transaction_id").where(close)
 
     # Each pair has a new side, so stored payments are never joined with stored bookings again.
-    matches = batch.keep(
+    matches = materialise(
         pair(payments.where("new"), bookings).unionByName(
             pair(payments.where("NOT new"), bookings.where("new"))
         )
     )
     matched = matches.select(payments.columns).distinct()
     unmatched = payments.where("new").join(matched, "transaction_id", "left_anti")
-    withdrawn = matched.where("NOT new")
-    alone = unmatched.unionByName(withdrawn).withColumns(
-        {
-            "pnr": F.lit(None),
-            "booking_ts": F.lit(None),
-            "outcome": F.lit("unmatched"),
-            "_deleted": ~F.col("new"),
-        }
+    no_ticket = {"pnr": F.lit(None).cast("string"), "booking_ts": F.lit(None)}
+    outcomes = matches.withColumn("outcome", F.lit("booked")).unionByName(
+        unmatched.withColumns({**no_ticket, "outcome": F.lit("unmatched")})
     )
-    booked = matches.withColumns({"outcome": F.lit("booked"), "_deleted": F.lit(False)})
-    outcomes = booked.unionByName(alone)
-    store.commit(upsert={PAYMENT_OUTCOMES: outcomes}, append={SEEN_EVENTS: new})
+    withdrawn = matched.where("NOT new").withColumns(no_ticket)
+    outcomes = batch.upserted(PAYMENT_OUTCOMES, outcomes, displaced=withdrawn)
+    store.commit(replace_days={PAYMENT_OUTCOMES: outcomes}, append={SEEN_EVENTS: new})

@@ -1,23 +1,22 @@
 """Feed the micro-batches of a stream into a store."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from railmill.sources import files
-from railmill.sources.schemas import Table
-from railmill.sources.scratch import materialise, shared_folder
-from railmill.sources.store import Days, Store
+from railmill.sources.periods import Periods, periods_of
+from railmill.sources.railway import ORIGIN
+from railmill.sources.schemas import FEEDS, Table
+from railmill.sources.scratch import materialise, workspace
+from railmill.sources.store import Store
 
 # A backlog is worked off in steps, so that a stop loses little.
 FILES_PER_BATCH = 1000
 
-# A day that this many micro-batches have added to is rewritten, to keep reading it cheap.
-MAX_PARTS_PER_DAY = 24
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -25,50 +24,54 @@ class MicroBatch:
 
     rows: DataFrame
     store: Store
-    work_folder: str
 
-    def days(self, event_time: str) -> Days:
-        """The days that the rows fall on, and so can affect; not worked out for a first batch."""
-        if self.store.is_empty():
-            return None
-        days = self.rows.select(F.col(event_time).cast("date")).distinct()
-        return {day for (day,) in days.collect()}
+    def periods(self, table: Table, margin: timedelta = timedelta(0)) -> Periods:
+        """The parts of a table that the rows can concern; not worked out before it exists."""
+        return periods_of(self.rows, table.event_time, margin) if table in self.store else None
+
+    def upserted(
+        self, table: Table, rows: DataFrame, displaced: DataFrame | None = None
+    ) -> DataFrame:
+        """The new content of the days that ``rows`` fall on.
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several uses within this micro-batch."""
-        return materialise(rows, self.work_folder)
+        The rows take the place of the stored ones with their keys, or with the ``displaced`` keys.
+        """
+        rows = rows.select(table.casts())
+        if table not in self.store:
+            return rows
+        rows, key = materialise(rows), F.struct(*table.key)
+        days = [period.whole_day() for period in periods_of(rows, table.event_time)]
+        gone = (rows if displaced is None else displaced).select(key.alias("_gone"))
+        return self.store.read(table, days).join(gone, key == F.col("_gone"), "left_anti").union(rows)
 
 
 def consume(
-    stream: DataFrame,
-    store: Store,
-    apply: Callable[[MicroBatch], None],
-    tables: Iterable[Table],
-    every: str | None,
+    stream: DataFrame, store: Store, name: str, apply: Callable[[MicroBatch], None], every: str | None
 ) -> None:
-    """Call ``apply`` on each micro-batch, resuming from the checkpoint of an earlier run.
+    """Call ``apply`` on each micro-batch, resuming from the store's checkpoint of that ``name``.
 
-    ``tables`` are those that it changes. The first one names the checkpoint, so that several
-    jobs can take turns on one store.
+    It works off the files that are there, or with an interval keeps going until it is stopped.
+    Files that differ from their feed's schema stop it before anything of their batch is stored.
     """
-    spark, tables = store.spark, list(tables)
 
     def process(rows: DataFrame, _batch_id: int) -> None:
-        with files.temporary_folder(spark, shared_folder(spark)) as work:
-            apply(MicroBatch(rows, store, work))
-        for table in tables:
-            store.compact(table, MAX_PARTS_PER_DAY)
-
-    checkpoint = f"{store.folder}/_checkpoints/{tables[0].name}"
-    run_query(stream.writeStream.foreachBatch(process), checkpoint, every)
-
-
-def run_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Work off the files that are there, or with an interval keep going until stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        _verify_files(rows)
+        with workspace(store.spark):
+            apply(MicroBatch(rows.drop(*ORIGIN), store))
+
+    query = (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query
+
+
+def _verify_files(rows: DataFrame) -> None:
+    feed, file = ORIGIN
+    for name, paths in rows.groupBy(feed).agg(F.collect_set(file)).collect():
+        FEEDS[name].verify(rows.sparkSession.read.parquet(*map(unquote, paths), mergeSchema=True))

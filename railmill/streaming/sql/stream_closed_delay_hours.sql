@@ -1,10 +1,14 @@
-with counted as (
-    select distinct report_id, station_id, reported_time, coalesce(delay_minutes, 0) as delay
+with timed as (
+    select distinct report_id, station_id, coalesce(delay_minutes, 0) as delay,
+           time_bucket(interval 1 hour, reported_time) as window_start,
+           received_time < window_start + interval 3 hours as counted
     from live_train_status
 )
-select station_id, time_bucket(interval 1 hour, reported_time) as window_start, count(*) as reports,
-       count(*) filter (delay > 0) as delayed_reports, max(delay) as max_delay_minutes,
-       avg(delay)::decimal(28,10)::decimal(12,2) as avg_delay_minutes
-from counted
-where window_start + interval 3 hours <= (select max(reported_time) from counted)
-group by all
+select station_id, window_start, count(*) filter (counted) as reports,
+       count(*) filter (counted and delay > 0) as delayed_reports,
+       max(delay) filter (counted) as max_delay_minutes,
+       (avg(delay) filter (counted))::decimal(28,10)::decimal(12,2) as avg_delay_minutes,
+       count(*) filter (not counted) as late_reports,
+       window_start + interval 3 hours <= timestamp '2026-05-03 12:00:00' as closed
+from timed
+group by station_id, window_start

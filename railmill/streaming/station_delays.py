@@ -1,14 +1,17 @@
 """Hourly delay figures per station from the stream of delay reports."""
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.functions.amounts import AMOUNT, or_zero, ratio
 from railmill.functions.times import start_of_hour
 from railmill.sources.railway import ParquetRailway
 from railmill.sources.schemas import LIVE_TRAIN_STATUS, Table
+from railmill.sources.scratch import materialise
 from railmill.sources.store import Folder, Store
 from railmill.streaming.running import FILES_PER_BATCH, MicroBatch, consume
 
@@ -55,16 +58,28 @@ def stream_station_delays(
     store = Store(spark, output_dir)
     reports = ParquetRailway(spark, source).stream("live_train_status", files_per_batch)
     late = F.col("received_time") > F.col("reported_time") + F.lit(lateness)
-    tables = [HOURLY_DELAYS, SEEN_REPORTS, LATE_REPORTS]
-    consume(reports.withColumn("late", late), store, _add_reports, tables, every)
-    figures = store.read(HOURLY_DELAYS).where(F.col("reports") > 0)
+    figures = keep_hourly_delays(reports, late, store, every).where(F.col("reports") > 0)
     return figures.drop("total_delay_minutes", "late_reports")
 
 
-def _add_reports(batch: MicroBatch) -> None:
-    store, days, key = batch.store, batch.days("reported_time"), HOURLY_DELAYS.key
+def keep_hourly_delays(
+    reports: DataFrame, late: Column, store: Store, every: str | None, prefix: str = ""
+) -> DataFrame:
+    """Feed a stream of reports into this module's three tables, whose names get a ``prefix``."""
+    hourly, seen, set_aside = (
+        replace(table, name=prefix + table.name)
+        for table in (HOURLY_DELAYS, SEEN_REPORTS, LATE_REPORTS)
+    )
+    add = partial(_add_reports, hourly=hourly, seen=seen, set_aside=set_aside)
+    consume(reports.withColumn("late", late), store, hourly.name, add, every)
+    return store.read(hourly)
+
+
+def _add_reports(batch: MicroBatch, hourly: Table, seen: Table, set_aside: Table) -> None:
+    store, key = batch.store, hourly.key
+    hours = batch.periods(seen, margin=timedelta(hours=1))
     counted = batch.rows.select("report_id", "reported_time", "station_id", "delay_minutes", "late")
-    new = batch.keep(store.unseen(SEEN_REPORTS, counted.distinct(), days))
+    new = materialise(store.unseen(seen, counted.distinct(), hours))
 
     # Each new report takes the shape of a stored hour, so that one sum adds both up.
     delay = F.when(~F.col("late"), or_zero("delay_minutes"))
@@ -77,7 +92,7 @@ def _add_reports(batch: MicroBatch) -> None:
     hour = start_of_hour(F.col("reported_time"))
     added = new.withColumns({"window_start": hour, "max_delay_minutes": delay, **sums})
     figures = (
-        store.matching(HOURLY_DELAYS, added.select(*key), days)
+        store.matching(hourly, added.select(*key), hours)
         .unionByName(added, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
@@ -86,5 +101,6 @@ def _add_reports(batch: MicroBatch) -> None:
         )
         .withColumn("avg_delay_minutes", ratio(F.col("total_delay_minutes"), F.col("reports")))
     )
-    late = store.unseen(LATE_REPORTS, batch.rows.where("late").distinct(), days)
-    store.commit(upsert={HOURLY_DELAYS: figures}, append={SEEN_REPORTS: new, LATE_REPORTS: late})
+    late = store.unseen(set_aside, batch.rows.where("late").distinct(), hours)
+    figures = batch.upserted(hourly, figures)
+    store.commit(replace_days={hourly: figures}, append={seen: new, set_aside: late})

@@ -293,4 +293,15 @@ def awkward_tables(seed=7):
         if name in FEEDS:
             rows.extend(chance.choices(rows, k=len(rows) // 4))
         chance.shuffle(rows)
-    return tables
+
+    def named(rows, column):
+        return sorted({row[column] for row in rows})
+
+    return tables | {
+        "zones": [*map(make.zone, [*named(stations, "zone_id"), "Planned", "NPlanned", "Z" * 20])],
+        "divisions": [
+            *map(make.division, named(stations, "division_id")),
+            make.division("Planned", zone_id="Planned", division_headquarters=None),
+        ],
+        "departments": [*map(make.department, named(staff, "dept_id"))],
+    }

@@ -9,6 +9,28 @@ from decimal import Decimal
 START = datetime(2026, 4, 15, 8, 0)
 
 
+def zone(zone_id="Z1", **changes):
+    return {"zone_id": zone_id, "zone_name": f"Zone {zone_id[1:]}", "zone_headquarters": "A"} | changes
+
+
+def division(division_id="D1", **changes):
+    return {
+        "division_id": division_id,
+        "zone_id": "Z1",
+        "division_name": f"Division {division_id[1:]}",
+        "division_headquarters": "A",
+    } | changes
+
+
+def department(dept_id="P1", **changes):
+    return {
+        "dept_id": dept_id,
+        "dept_name": f"Department {dept_id}",
+        "description": None,
+        "head_officer_title": "Manager",
+    } | changes
+
+
 def station(station_id="A", **changes):
     return {
         "station_id": station_id,
@@ -202,6 +224,9 @@ def report(report_id=1, reported_time=START, **changes):
 def sound_tables(**changes):
     """A railway with one sound booking on one run, and whatever tables the test replaces."""
     return {
+        "zones": [zone()],
+        "divisions": [division()],
+        "departments": [department()],
         "stations": [station("A"), station("B")],
         "routes": [route()],
         "trains": [train()],

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from railmill.sources.schemas import RAW_TABLES
+from railmill.sources.schemas import SOURCE_TABLES
 
 # Makes small tables behave like large ones: nothing is broadcast, and any skew counts.
 SHUFFLED_JOINS = {
@@ -25,7 +25,7 @@ SHUFFLED_JOINS = {
 def arrow_schema(name):
     """The declared schema of a raw table, obtained by spelling its types the DuckDB way."""
     casts = []
-    for column, kind in RAW_TABLES[name].types.items():
+    for column, kind in SOURCE_TABLES[name].types.items():
         kind = re.sub(r"array<(.*)>", r"\1[]", kind).replace("timestamp_ntz", "timestamp")
         casts.append(f"null::{kind.translate(str.maketrans('<>:', '() '))} as {column}")
     return pa.table(duckdb.sql(f"select {', '.join(casts)}")).schema
@@ -40,7 +40,7 @@ def deliver(folder, name, rows):
 
 
 def write_tables(folder, tables):
-    for name in RAW_TABLES:
+    for name in SOURCE_TABLES:
         deliver(folder, name, tables.get(name, []))
     return str(folder)
 
@@ -48,7 +48,7 @@ def write_tables(folder, tables):
 def connect(folder):
     """A DuckDB connection with a view for each raw table."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in SOURCE_TABLES:
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"create view {name} as select * from read_parquet('{files}')")
@@ -68,6 +68,12 @@ def in_any_order(rows):
     return sorted(map(tuple, rows), key=lambda row: [(value is None, str(value)) for value in row])
 
 
+def select(folder, table, columns="*"):
+    """Read a stored table without Spark."""
+    files = f"read_parquet('{folder}/{table}/**/*.parquet')"
+    return in_any_order(duckdb.connect().execute(f"select {columns} from {files}").fetchall())
+
+
 def assert_matches_sql(result, folder, sql):
     """Same columns, types and rows; in the same order too if the SQL ends by ordering them."""
     connection = connect(folder)

@@ -1,6 +1,7 @@
 """What the bulk changes store, and that running them again changes nothing."""
 
 from datetime import datetime
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -117,6 +118,33 @@ def test_bookings_are_stored_whole_across_a_stop_a_rerun_and_a_later_delivery(
     assert stored(catalog.PAYMENT, "transaction_id") == [("X1",), ("X5",)]
 
 
+def test_the_parts_of_a_booking_may_come_in_any_order(spark, make_railway, output, stored):
+    deliveries = [{"payments": [], "tickets": [], "passengers": []} for _ in range(3)]
+    for pnr, (paying, booking, naming) in zip("123456", permutations(deliveries), strict=True):
+        paying["payments"].append(make.payment(f"X{pnr}"))
+        booking["tickets"].append(make.ticket(pnr))
+        naming["passengers"].append(make.passenger(pnr, seat_number=pnr))
+    for delivery in deliveries:
+        tables = make.sound_tables(trains=[make.train(coaches=[make.coach("C1", 6)])], **delivery)
+        booking_ingest(spark, make_railway(**tables), output_dir=output)
+    assert [len(stored(table)) for table in BOOKING_TABLES] == [6, 6, 6]
+    assert [stored(table.quarantine) for table in BOOKING_TABLES] == [[], [], []]
+
+
+def test_stored_bookings_are_final_and_late_passengers_are_checked(
+    spark, make_railway, output, stored
+):
+    pair = {"tickets": [*map(make.ticket, "12")], "payments": [*map(make.payment, ["X1", "X2"])]}
+    booking_ingest(spark, make_railway(**make.sound_tables(**pair)), output_dir=output)
+    later = make.sound_tables(
+        tickets=[make.ticket("1", passenger_count=5)], passengers=[make.passenger("2")]
+    )
+    verdicts = booking_ingest(spark, make_railway(**later), output_dir=output)
+    assert tuples(verdicts, "pnr", "outcome") == [("1", "duplicate_key")]
+    assert stored(catalog.TICKETS, "passenger_count") == [(1,), (1,)]
+    assert stored(catalog.PASSENGER.quarantine, "pnr", "outcome") == [("2", "seat_taken")]
+
+
 def test_accounts_are_checked_and_hashes_stay_in_the_user_table(spark, tmp_path, output, stored):
     # The accounts and their password hashes are made up for the test.
     header = "user_id,user_name,email,password_hash,dob,address,phone\n"
@@ -155,7 +183,7 @@ def test_accounts_are_checked_and_hashes_stay_in_the_user_table(spark, tmp_path,
     users = stored(catalog.REGISTERED_USER, "user_id", "password_hash", "address")
     assert users == [("U2", "hash-kept", "")]
     assert stored(catalog.REGISTERED_USER.quarantine, "user_id", "outcome") == [*later, *refused]
-    quarantine_files = map(str, Path(output).glob("commits/*/*quarantine*/*.parquet"))
+    quarantine_files = map(str, Path(output).glob("*quarantine/*.parquet"))
     assert "hash-" not in str(tuples(spark.read.parquet(*quarantine_files)))
 
 

@@ -24,7 +24,7 @@ from railmill.sources.store import Store
 from railmill.specification import specification_sql
 from railmill.streaming.live_status import stream_live_status_upsert
 from tests import builders as make
-from tests.support import assert_matches_sql, in_any_order, tuples, write_tables
+from tests.support import assert_matches_sql, in_any_order, select, tuples, write_tables
 
 JOBS = all_jobs()
 
@@ -86,16 +86,10 @@ def changeable(built, output):
 @pytest.fixture(scope="module")
 def validated(spark, sample, tmp_path_factory):
     folder = tmp_path_factory.mktemp("validated")
-    counts = database.constrained_database_load(spark, sample, output_dir=folder)
+    counts = database.constrained_database_load(spark, sample, output_dir=folder, registers=True)
     return folder, sorted(tuples(counts))
 
 
-def select(folder, table, columns="*"):
-    """Read a published table without Spark."""
-    files = f"read_parquet('{folder}/{table}/**/*.parquet')"
-    return in_any_order(duckdb.connect().execute(f"select {columns} from {files}").fetchall())
-
-
 def test_first_descriptions_and_latest_reports_win_and_gaps_are_filled(built):
     assert select(built, "zone", "zone_id, zone_name") == [("Z1", "Zone 1")]
     assert select(built, "route_station", "station_id, visiting_order") == [("A", 1), ("B", 2)]
@@ -195,22 +189,63 @@ def test_a_valid_database_survives_export_and_import(spark, validated, tmp_path,
     assert all(select(output, name) == select(folder, name) for name in catalog.RELATIONS)
 
 
-def test_exports_may_use_sql_formats_short_names_and_defaults(spark, tmp_path):
-    def read(table, text):
-        (tmp_path / f"{table.name}.csv").write_text(text)
-        return tuples(read_export(spark, str(tmp_path / f"{table.name}.csv"), table))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_exports_may_use_sql_formats_short_names_and_defaults(spark, tmp_path, line_end):
+    def read(table, *lines):
+        path = tmp_path / f"{table.name}.csv"
+        path.write_bytes("".join(line + line_end for line in lines).encode())
+        return tuples(read_export(spark, str(path), table))
 
     assert read(
-        catalog.STATION, "is_junction,station_id,division_id,station_name,state,city\nt,A,D,N,S,C\n"
-    ) == [("A", "D", "N", "S", "C", True, False)]
+        catalog.STATION,
+        "is_junction,station_id,division_id,station_name,state,city",
+        't,A,D,"N\nN",S,C',
+    ) == [("A", "D", "N\nN", "S", "C", True, None)]
     assert read(
         catalog.ROUTE_STATION,
-        "route_id,station_id,visiting_order,arrival_time,departure_time,distance_from_source\n"
-        "R,A,1,,16:30:00,0.00\n"
-        "R,B,second,17:00:00,,9.50\n",
-    ) == [("R", "A", 1, None, 59400, 0, 0, False), ("R", "B", None, None, None, None, None, True)]
+        "route_id,station_id,visiting_order,arrival_time,departure_time,distance_from_source",
+        "R,A,1,,16:30:00,0.00",
+        "R,B,second,17:00:00,,9",
+    ) == [
+        ("R", "A", 1, None, 59400, 0, 0, None),
+        ("R", "B", None, 61200, None, 0, 9, "R,B,second,17:00:00,,9"),
+    ]
+    # The account is made up for the test.
+    assert read(
+        catalog.REGISTERED_USER, "user_id,name,email,password,dob,address,phone", "U,N,hash,1980-01-01"
+    ) == [("U", *[None] * 6, "")]
     with pytest.raises(SchemaMismatchError, match="zone has no column colour"):
-        read(catalog.ZONE, "zone_id,colour\n")
+        read(catalog.ZONE, "zone_id,colour")
+    with pytest.raises(SchemaMismatchError, match="zone lacks zone_headquarters"):
+        read(catalog.ZONE, "zone_id,zone_name")
+
+
+def test_an_import_keeps_every_rule_and_the_text_of_unreadable_rows(spark, tmp_path, output):
+    lines = {
+        "zone": ["Z1,North,Here", "Z2,South,", "Z3,East,There,too much"],
+        "division": ["D1,Z1,Hills,Here", "D2,Z1,Coast,"],
+        "department": ["P1,Works,,"],
+        "station": ["A,D1,Alpha,State,City,"],
+        "route": ["R1,Loop,9"],
+        "locomotive": ["L1,E,"],
+        "train_class": ["F1,Plain,1"],
+        "train": ["T1,R1,L1,F1,Slow,Local,Active,0,1"],
+        "schedule": ["T1,2026-04-15 08:00:00,R1,A,A,,"],
+        "live_train_status": ["T1,2026-04-15 08:00:00,A,1,,,,Punctual"],
+    }
+    for name, table in catalog.RELATIONS.items():
+        text = "\r\n".join([",".join(table.columns), *lines.get(name, []), ""])
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    database.database_import(spark, str(tmp_path), output_dir=output)
+
+    refused = [select(output, f"quarantine/{name}", "outcome") for name in list(lines)[:3]]
+    assert refused == [
+        [("malformed",), ("missing_zone_headquarters",)],
+        [("missing_division_headquarters",)],
+        [("missing_head_officer_title",)],
+    ]
+    assert tuples(spark.read.text(f"{output}/quarantine/zone.lines")) == [(lines["zone"][2],)]
+    assert select(output, "live_train_status", "delay_minutes, reported_time") == [(0, DEFAULT_NOW)]
 
 
 def test_reports_on_the_database_match_those_on_the_raw_tables(spark, sample, output):
@@ -312,7 +347,7 @@ def test_loads_and_streams_extend_a_database_and_check_against_it(spark, changea
     delivery = make_railway(
         registered_users=[make.user("U9")],
         trains=[make.train("T9")],
-        schedules=[make.run("T1", later), make.run("T9")],
+        schedules=[make.run("T1", later), make.run("T2", destination_station_id="A"), make.run("T9")],
         tickets=[make.ticket("3", schedule_starting_ts=later), make.ticket("4", user_id="U9")],
         payments=[make.payment("X3"), make.payment("X4")],
         passengers=[make.passenger("3")],
@@ -326,9 +361,14 @@ def test_loads_and_streams_extend_a_database_and_check_against_it(spark, changea
     def load(job, key):
         return dict(tuples(job(spark, delivery, output_dir=changeable), key, "outcome"))
 
-    assert load(schedule_load, "train_id") == {"T1": "loaded", "T9": "unknown_train"}
+    assert load(schedule_load, "train_id") == {
+        "T1": "loaded",
+        "T2": "duplicate_key",
+        "T9": "unknown_train",
+    }
     assert load(booking_ingest, "pnr") == {"3": "accepted", "4": "unknown_user"}
-    assert load(refund_ingest, "pnr") == {"1": "accepted", "3": "accepted", "4": "unknown_pnr"}
+    assert load(refund_ingest, "pnr") == {"1": "duplicate_key", "3": "accepted", "4": "unknown_pnr"}
+    assert ("V1", "duplicate_key") in select(changeable, "ticket_refund_quarantine", "#1, outcome")
     stream_live_status_upsert(spark, delivery, output_dir=changeable)
     railway = DatabaseRailway(spark, changeable)
     assert sorted(tuples(railway.rows("ticket_refunds", "refund_date"))) == [

@@ -3,23 +3,24 @@ from pathlib import Path
 
 import pytest
 
+from railmill.cli import main
 from railmill.plans.report_suite import STANDARD_REPORTS, report_suite_run
 from railmill.specification import specification_sql
 from tests import builders as make
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, select, tuples
 
 
 def test_a_stopped_suite_publishes_only_the_missing_reports(spark, awkward, output, monkeypatch):
     def stopped(_spark, _source):
         raise OSError("stopped halfway")
 
-    options = {"user_profile_lookup": {"requests": [("first", "U1", None)]}}
+    requests = [("first", "U1", None)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
         patch.setitem(STANDARD_REPORTS, "zone_revenue", stopped)
-        report_suite_run(spark, awkward, output_dir=output, options=options)
+        report_suite_run(spark, awkward, output_dir=output, requests=requests)
     finished = set(Path(output).rglob("*.parquet"))
 
-    counts = dict(tuples(report_suite_run(spark, awkward, output_dir=output, options=options)))
+    counts = dict(tuples(report_suite_run(spark, awkward, output_dir=output, requests=requests)))
     redone = set(Path(output).rglob("*.parquet")) ^ finished
     assert {path.parent.name for path in redone} == {"zone_revenue"}
     assert len(counts) == 47
@@ -36,3 +37,14 @@ def test_the_suite_takes_a_reporting_time_and_report_names(spark, make_railway):
     assert dict(tuples(counts)) == {"upcoming_schedule": 1, "power_users": 0}
     with pytest.raises(ValueError, match="no_such_report"):
         report_suite_run(spark, folder, names=["no_such_report"])
+
+
+def test_profile_requests_are_needed_and_belong_to_their_folder(spark, make_railway, output):
+    folder, named = make_railway(**make.sound_tables()), ["--names", "user_profile_lookup"]
+    with pytest.raises(ValueError, match="needs requests"):
+        report_suite_run(spark, folder, output_dir=output)
+    main(["report_suite_run", folder, "--output-dir", output, *named, "--requests", "first,U1,"])
+    assert select(output, "user_profile_lookup", "request_id, user_id") == [("first", "U1")]
+    others = spark.sql("select 'second' request_id, 'U1' user_id, 'none' email")
+    with pytest.raises(ValueError, match="use another folder"):
+        report_suite_run(spark, folder, output_dir=output, requests=others)

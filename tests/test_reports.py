@@ -196,3 +196,19 @@ def test_delay_percentiles_are_close_in_rank(spark, estimated):
             assert value in true[station]
             assert bisect_left(true[station], value) <= (quantile + 0.002) * count + 1
             assert bisect_right(true[station], value) >= (quantile - 0.002) * count - 1
+
+
+def test_one_booking_is_looked_up_without_shuffling_a_whole_feed(spark, sample):
+    pnr = bookings.pnr_details(spark, sample).first().pnr
+    result = bookings.pnr_details(spark, sample, pnrs=[pnr])
+    assert tuples(result)[0][0] == pnr
+
+    def shuffled_rows(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from shuffled_rows(node.plan())
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from shuffled_rows(node.children().apply(number))
+
+    assert max(shuffled_rows(result._jdf.queryExecution().executedPlan().executedPlan())) == 1

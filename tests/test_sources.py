@@ -1,5 +1,5 @@
 import random
-from datetime import date, datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from railmill.sources import files
+from railmill.sources.periods import periods_of
 from railmill.sources.railway import ParquetRailway, open_railway
 from railmill.sources.schemas import SchemaMismatchError, Table
-from railmill.sources.scratch import materialise, shared_folder
+from railmill.sources.scratch import materialise, shared_folder, workspace
 from railmill.sources.store import Store
 from railmill.sources.text import read_csv, write_csv
-from tests.support import in_any_order, tuples
+from tests.support import in_any_order, select, tuples
 
 NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
 EVENTS = Table("events", {"id": "int", "at": "timestamp_ntz", "text": "string"}, ("id",), "at")
@@ -50,7 +51,7 @@ def test_csv_files_restore_every_text_exactly(spark, output):
 
     write_csv(spark.createDataFrame(rows, table.ddl), output)
     found = tuples(read_csv(spark, output, table))
-    assert in_any_order(found) == in_any_order((*row, False) for row in rows)
+    assert in_any_order(found) == in_any_order((*row, None) for row in rows)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -59,6 +60,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_workspace_takes_its_tables_along_but_not_what_is_kept(spark):
+    with workspace(spark):
+        with workspace(spark) as keep:
+            step = materialise(spark.range(5))
+            kept = keep(step)
+        assert not any(files.exists(spark, path) for path in step.inputFiles())
+        assert kept.count() == 5
+    assert not any(files.exists(spark, path) for path in kept.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -77,23 +88,33 @@ class TestStore:
     def rows(self, spark):
         return lambda table, *values: {table: spark.createDataFrame(values, table.ddl)}
 
-    def test_changes_apply_in_order(self, spark, output, rows):
+    def test_a_tables_folder_always_holds_its_current_rows(self, spark, output, rows):
         store = Store(spark, output)
         assert store.read(NOTES).isEmpty()
-        store.commit(append=rows(NOTES, (1, "a"), (2, "b"), (None, "c")))
-        store.commit(upsert=rows(NOTES, (2, "B"), (None, "C"), (3, "d")))
-        store.commit(upsert={NOTES: store.read(NOTES).withColumn("_deleted", F.col("id") != 2)})
-        store.commit(append=rows(NOTES, (3, "again")))
-        expected = [(2, "B"), (3, "again"), (None, "C")]
-        assert in_any_order(tuples(Store(spark, output).read(NOTES))) == expected
-
-        store.compact(NOTES)
-        compacted = Store(spark, output).read(NOTES)
-        assert in_any_order(tuples(compacted)) == expected
-        assert len({Path(path).parent for path in compacted.inputFiles()}) == 1
-
-        store.commit(replace=rows(NOTES, (9, "z")))
-        assert tuples(Store(spark, output).read(NOTES)) == [(9, "z")]
+        store.commit(append=rows(NOTES, (1, "a"), (None, "c")))
+        store.commit(append=rows(NOTES, (2, "b")))
+        assert select(output, "notes") == [(1, "a"), (2, "b"), (None, "c")]
+
+        store.commit(replace={NOTES: store.read(NOTES).where("id = 2")})
+        assert select(output, "notes") == tuples(store.read(NOTES)) == [(2, "b")]
+        assert len(select(output, "_retired/00000003/notes")) == Store(spark, output).version == 3
+
+    @pytest.mark.parametrize("renames", range(1, 5))
+    def test_an_interrupted_step_is_finished(self, spark, output, rows, monkeypatch, renames):
+        store, rename, allowed = Store(spark, output), files.rename, iter(range(renames))
+        store.commit(append=rows(NOTES, (1, "old")) | rows(EVENTS, (1, MONDAY, "a")))
+
+        def rename_until_stopped(*arguments):
+            if next(allowed, None) is None:
+                raise OSError("stopped halfway")
+            rename(*arguments)
+
+        events = rows(EVENTS, (2, MONDAY, "b"), (3, TUESDAY, "c"))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped halfway"):
+            patch.setattr(files, "rename", rename_until_stopped)
+            store.commit(append=events, replace=rows(NOTES, (1, "new")))
+        assert tuples(Store(spark, output).read(NOTES)) == [(1, "new")]
+        assert select(output, "events", "id") == [(1,), (2,), (3,)]
 
     def test_a_step_that_fails_changes_no_table(self, spark, output, rows):
         failing = spark.range(1).select("id", F.raise_error("lost").cast("string").alias("text"))
@@ -109,16 +130,14 @@ class TestStore:
             second.commit(append=rows(NOTES, (1, "second")))
         assert tuples(Store(spark, output).read(NOTES)) == [(1, "first")]
 
-    def test_days_are_read_and_compacted_on_their_own(self, spark, output, rows):
-        store = Store(spark, output)
-        store.commit(append=rows(EVENTS, (1, MONDAY, "a"), (2, TUESDAY, "b")))
-        store.commit(upsert=rows(EVENTS, (2, TUESDAY, "B")))
-        monday_files = store.read(EVENTS, [MONDAY.date()]).inputFiles()
-        assert all("day=2026-04-13" in path for path in monday_files)
-
-        store.compact(EVENTS)
-        store = Store(spark, output)
-        assert store.read(EVENTS, [MONDAY.date()]).inputFiles() == monday_files
-        assert len(store.read(EVENTS, [TUESDAY.date()]).inputFiles()) == 1
-        assert in_any_order(tuples(store.read(EVENTS))) == [(1, MONDAY, "a"), (2, TUESDAY, "B")]
-        assert store.read(EVENTS, [date(2026, 1, 1)]).isEmpty()
+    def test_days_are_read_and_replaced_on_their_own(self, spark, output, rows):
+        store, noon = Store(spark, output), MONDAY + timedelta(hours=3)
+        store.commit(append=rows(EVENTS, (1, MONDAY, "a"), (2, TUESDAY, "b"), (3, noon, "c")))
+        around_nine = periods_of(store.read(EVENTS).where("id = 1"), "at", timedelta(hours=1))
+        morning = store.read(EVENTS, around_nine)
+        assert all("day=2026-04-13" in path for path in morning.inputFiles())
+
+        store.commit(replace_days=rows(EVENTS, (2, TUESDAY, "B")))
+        assert tuples(morning) == [(1, MONDAY, "a")]
+        assert select(output, "events", "id, text") == [(1, "a"), (2, "B"), (3, "c")]
+        assert store.read(EVENTS, []).isEmpty()

@@ -2,14 +2,15 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from railmill.database.catalog import LIVE_TRAIN_STATUS
 from railmill.sources.store import Store
 from railmill.specification import specification_sql
-from railmill.streaming import running
 from railmill.streaming.booking_bursts import stream_booking_bursts
 from railmill.streaming.closed_hours import stream_closed_delay_hours
 from railmill.streaming.live_status import stream_live_status_upsert, stream_train_positions
@@ -29,7 +30,6 @@ def run_disturbed(spark, make_railway, output, monkeypatch):
     def run(job):
         tables = awkward_tables()
         folder = make_railway(**tables | {name: tables[name][::3] for name in STREAMED_FEEDS})
-        monkeypatch.setattr(running, "MAX_PARTS_PER_DAY", 2)
         job(spark, folder, output_dir=output)
         for third in (1, 2):
             for name in STREAMED_FEEDS:
@@ -53,7 +53,13 @@ def run_disturbed(spark, make_railway, output, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job", [stream_train_positions, stream_booking_bursts, stream_payment_matching]
+    "job",
+    [
+        stream_train_positions,
+        stream_booking_bursts,
+        stream_payment_matching,
+        stream_closed_delay_hours,
+    ],
 )
 def test_a_disturbed_stream_ends_in_the_same_state(run_disturbed, job):
     run_disturbed(job)
@@ -97,19 +103,57 @@ def test_a_ticket_from_the_next_day_withdraws_an_unmatched_payment(spark, make_r
     ]
 
 
-def test_a_closed_hour_is_final(spark, make_railway, output, caplog):
-    def report(report_id, hours, delay):
-        return make.report(report_id, make.START + timedelta(hours=hours), delay_minutes=delay)
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_closed_open_and_late_reports_add_up(spark, make_railway, files_per_batch):
+    def at(hours):
+        return make.START + timedelta(hours=hours)
 
-    folder = make_railway(live_train_status=[report(1, 0, 4), report(2, 3, 1)])
-    first_hour = ("A", make.START, 1, 1, 4, 4)
-    assert tuples(stream_closed_delay_hours(spark, folder, output_dir=output)) == [first_hour]
+    def report(report_id, hours, delay, received):
+        return make.report(report_id, at(hours), delay_minutes=delay, received_time=at(received))
 
-    too_late, repeated = report(3, 0, 90), report(2, 3, 1)
-    in_time, closing = report(4, 3, 0), report(5, 6, 0)
-    deliver(folder, "live_train_status", [too_late, repeated, in_time, closing])
-    assert sorted(tuples(stream_closed_delay_hours(spark, folder, output_dir=output))) == [
-        first_hour,
-        ("A", make.START + timedelta(hours=3), 2, 1, 1, Decimal("0.5")),
+    folder = make_railway(live_train_status=[report(1, 0, 4, 0), report(2, 9000, 1, 0)])
+    just_in_time, too_late = report(3, 0.1, 0, 2.99), report(4, 0.9, 90, 3)
+    deliver(folder, "live_train_status", [just_in_time, too_late, too_late, report(5, 1, 6, 1)])
+    hours = stream_closed_delay_hours(spark, folder, files_per_batch=files_per_batch, now=at(3))
+    assert sorted(tuples(hours)) == [
+        ("A", at(0), 2, 1, 4, 2, 1, True),
+        ("A", at(1), 1, 1, 6, 6, 0, False),
+        ("A", at(9000), 1, 1, 1, 1, 0, False),
     ]
-    assert "dropped 1 reports" in caplog.text
+
+
+def test_the_first_and_last_days_of_the_calendar_pass_in_later_batches(spark, make_railway, output):
+    folder = make_railway(payments=[make.payment()])
+    stream_payment_matching(spark, folder, output_dir=output)
+    ends = {"2": datetime.min, "3": datetime.max}
+    for pnr, time in ends.items():
+        deliver(folder, "payments", [make.payment(f"X{pnr}", payment_time=time)])
+    stream_payment_matching(spark, folder, output_dir=output)
+    deliver(folder, "tickets", [make.ticket(pnr, booking_ts=time) for pnr, time in ends.items()])
+    outcomes = stream_payment_matching(spark, folder, output_dir=output)
+    assert sorted(tuples(outcomes, "transaction_id", "pnr")) == [("X1", None), ("X2", "2"), ("X3", "3")]
+
+
+def test_a_later_file_without_a_column_stops_the_stream(spark, make_railway, output):
+    folder = make_railway(live_train_status=[make.report(1)])
+    stream_station_delays(spark, folder, output_dir=output)
+    (first,) = Path(folder, "live_train_status.parquet").iterdir()
+    pq.write_table(pq.read_table(first).drop("delay_minutes"), first.with_name("late 1%.parquet"))
+    with pytest.raises(StreamingQueryException, match="live_train_status differs in delay_minutes"):
+        stream_station_delays(spark, folder, output_dir=output)
+
+
+def test_what_a_batch_reads_does_not_grow_with_history(spark, make_railway, output, monkeypatch):
+    folder, read, files_read = make_railway(), Store.read, {}
+    for day in range(6):
+        deliver(folder, "live_train_status", [make.report(day, make.START + timedelta(days=day))])
+        deliver(folder, "live_train_status", [make.report(~day, make.START + timedelta(days=day))])
+
+    def read_and_count(store, table, periods=None):
+        rows = read(store, table, periods)
+        files_read[store.version] = files_read.get(store.version, 0) + len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", read_and_count)
+    assert stream_station_delays(spark, folder, output_dir=output, files_per_batch=1).count() == 6
+    assert max(list(files_read.values())[:-1]) == 3
