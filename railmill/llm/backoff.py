@@ -40,10 +40,10 @@ def score_documents(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_unknown``, ``log10_score`` and ``perplexity``.
 
-    ``model`` comes from :func:`railmill.llm.ngram_counts.count_ngrams` of any corpus. Words are runs
-    of ASCII letters and digits and of other than ASCII characters, with A to Z folded. A null or
-    empty text has the score 0 and a null perplexity. An empty model counts as one of one word that
-    no text has. Rows without an id are left out, and rows with the same id count once.
+    ``model`` comes from :func:`railmill.llm.ngram_counts.count_ngrams` of any corpus. Words are
+    runs of ASCII letters and digits and of other than ASCII characters, with A to Z folded. A null
+    or empty text has the score 0 and a null perplexity. An empty model counts as one of one word
+    that no text has. Rows without an id are left out, and rows with the same id count once.
     """
     docs = identified_texts(docs)
     blocks = in_blocks(docs, math.ceil(text_bytes(docs) / block_bytes) or 1)
@@ -114,7 +114,8 @@ def _score_block(
 
     counts, sums = iter(np.split(counts, cuts[1:-1])), []
     for words, keys in layout.ngrams(block["text"]):
-        by_length, remaining = np.zeros((layout.order, len(words.text)), np.int64), words.remaining()
+        remaining = words.remaining()
+        by_length = np.zeros((layout.order, len(remaining)), np.int64)
         for length, own in enumerate(keys, 1):
             whole = remaining >= length
             own_share = multiplicities(salted(own[whole], words.text[whole])) if held_out else 0
@@ -138,5 +139,6 @@ def _word_scores(words: Words, counts: np.ndarray, total: np.ndarray, backoff: f
     for context in range(1, len(counts)):
         first = np.flatnonzero(remaining > context)
         ngrams, contexts, last = counts[context, first], counts[context - 1, first], first + context
-        scores[last] = np.where(ngrams > 0, ngrams / np.maximum(contexts, 1), backoff * scores[last])
+        if_seen = ngrams / np.maximum(contexts, 1)
+        scores[last] = np.where(ngrams > 0, if_seen, backoff * scores[last])
     return scores

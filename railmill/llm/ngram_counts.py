@@ -139,7 +139,8 @@ def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     def pack(numbers: np.ndarray) -> bytes:
         stream, planes = compressor.compressobj(size=numbers.nbytes), []
         for plane in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T:
-            planes += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            planes.append(stream.compress(plane.tobytes()))
+            planes.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*planes, stream.flush()])
 
     return pa.array(map(pack, arrays), pa.binary())

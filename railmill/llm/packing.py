@@ -84,7 +84,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "row", place("length", F.col("number") + F.col("shift")).alias("place")
     )
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
-    return placed.select(row.withField("offset", F.col("place.offset")).alias("row")).select("row.*")
+    row = row.withField("offset", F.col("place.offset"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

@@ -1,8 +1,8 @@
 """A quality scorer that needs no hand labels.
 
-The label model weighs overlapping heuristic labellers over the whole corpus. Its posteriors are
-the soft targets of a logistic model on hashed words, word shapes and word frequencies. That model
-reads only the text, so it also grades texts on which the labellers abstain or contradict each other.
+The label model weighs overlapping heuristic labellers over the whole corpus. Its posteriors are the
+soft targets of a logistic model on hashed words, word shapes and word frequencies. That model reads
+only the text, so it also grades texts on which the labellers abstain or contradict each other.
 """
 
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from railmill.llm.corpus import training_sample
 from railmill.llm.fitting import descend, sigmoid
 from railmill.llm.quality_rules import Rules, weigh_rules
 from railmill.llm.words import Texts, Words, byte_class, salted
+from railmill.sources.scratch import workspace
 
 SLOTS = 2**18
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -51,12 +52,13 @@ def train_quality_scorer(
     Likely good and likely bad documents count equally, however rare either kind is. Texts without
     words are not learned from. With nothing to learn from, all weights are 0.
     """
-    measured, model = weigh_rules(docs.select("doc_id", "text"), ["doc_id"], labellers)
-    worded = measured.where(F.col("n_words") > 0)
-    targets = worded.select("row.doc_id", model.posterior().alias("target"))
-    sample = training_sample(docs, targets, max_documents, max_bytes)
-    sample = sample.select("doc_id", "target", _features().alias("features"))
-    sample = sample.select("doc_id", "target", "features.*").toArrow().sort_by("doc_id")
+    with workspace(docs.sparkSession):
+        measured, model = weigh_rules(docs.select("doc_id", "text"), ["doc_id"], labellers)
+        worded = measured.where(F.col("n_words") > 0)
+        targets = worded.select("row.doc_id", model.posterior().alias("target"))
+        sample = training_sample(docs, targets, max_documents, max_bytes)
+        sample = sample.select("doc_id", "target", _features().alias("features"))
+        sample = sample.select("doc_id", "target", "features.*").toArrow().sort_by("doc_id")
 
     (slots, offsets), (values, _) = from_lists(sample["slots"]), from_lists(sample["values"])
     doc, target, slots = owners(offsets), sample["target"].to_numpy(), slots.astype(np.int64)

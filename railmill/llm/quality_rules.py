@@ -69,7 +69,7 @@ def drop_low_quality(
 def weigh_rules(
     docs: DataFrame, carried: list[str], rules: Rules = None
 ) -> tuple[DataFrame, LabelModel]:
-    """The stored measures of all rows, with ``carried`` columns in ``row``, and the fitted model."""
+    """The stored measures of all rows, with ``carried`` columns in ``row``, and their model."""
     measured = docs.select(F.struct(*carried).alias("row"), text_measures().alias("measures"))
     measured = materialise(measured.select("row", "measures.*"))
     return measured, fit_label_model(measured, rules or default_rules())

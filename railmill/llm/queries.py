@@ -43,9 +43,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and tell the size and SHA-1 of each payload as it reads back."""
     path = new_path(spark, "warc")
     write_warc(read_table(spark, folder, "pages"), path)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = materialise(read_warc(spark, path).withColumns(digests).drop("payload"))
-    return resolve_revisits(records, *digests).select("page_id", *digests, "record_type", "refers_to")
+    resolved = resolve_revisits(records, *digests)
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's score under a classifier that learned from the corpus's weak labels."""
     docs = read_table(spark, folder, "documents")
-    return score_quality(docs, train_quality_scorer(docs)).withColumn("kept", F.col("predicted") == 1)
+    scored = score_quality(docs, train_quality_scorer(docs))
+    return scored.withColumn("kept", F.col("predicted") == 1)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ score, and the scores combine by noisy-or::
     P(toxic) = 1 - (1 - leak) * product over sentences of (1 - score)
 
 The likelihood of the document labels trains the sentence scorer, which then shows where the offence
-lies. Its features are words and their first 3 to 8 bytes, which carry over to other endings. Weights
-are sparse and never negative, so harmless words cannot outweigh an insult.
+lies. Its features are words and their first 3 to 8 bytes, which carry over to other endings.
+Weights are sparse and never negative, so harmless words cannot outweigh an insult.
 """
 
 from typing import NamedTuple
@@ -63,8 +63,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model on a sample, within both bounds, of the documents that have a label.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, and contradicting ones
-    are averaged. Without a toxic example, the model calls nothing toxic.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, and contradicting
+    ones are averaged. Without a toxic example, the model calls nothing toxic.
     """
     spark = docs.sparkSession
     targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target"))
@@ -125,8 +125,8 @@ class _Sentences:
     def __init__(self, batch: pa.Array):
         self.texts = Texts(batch, lower=True)
         self.words = Words(self.texts, ALPHANUMERIC)
-        stops_before = np.flatnonzero(self.texts.mask(_SENTENCE_END)).searchsorted(self.words.starts)
-        self.first_word = run_offsets(stops_before)
+        stops = np.flatnonzero(self.texts.mask(_SENTENCE_END))
+        self.first_word = run_offsets(stops.searchsorted(self.words.starts))
         self.offsets = self.first_word.searchsorted(self.words.offsets)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from railmill.llm.arrays import text_slices
 from railmill.llm.corpus import one_per_id
 from railmill.operators.joins import join_skewed
 from railmill.sources import files
-from railmill.sources.scratch import materialise
+from railmill.sources.scratch import materialise, workspace
 
 MIN_REVISIT_BYTES = 1000
 # The dictionary learns from so many records at most, none with a larger payload than this.
@@ -61,12 +61,12 @@ def write_warc(
 
     The folder gets ``*.warc.zst`` archives and the Parquet table ``index`` with each record's
     archive, offset and length. The payload is the html in UTF-8, and ``captured`` a time in UTC. Of
-    pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is stored as
-    a response, and the others as revisits of it.
+    pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is stored
+    as a response, and the others as revisits of it.
 
     Null html is an empty payload. A null or empty url reads back as null, and characters that a URI
-    cannot hold are percent-encoded. Rows without an id are left out, and rows with the same id count
-    once. An empty table gives no archives.
+    cannot hold are percent-encoded. Rows without an id are left out, and rows with the same id
+    count once. An empty table gives no archives.
     """
     spark, date = pages.sparkSession, f"{captured:%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -74,7 +74,7 @@ def write_warc(
     pages = one_per_id(pages, "page_id", "payload")
     dictionary = _train_dictionary(pages, date)
 
-    with files.publishing(spark, *files.parent_and_name(path)) as draft:
+    with workspace(spark), files.publishing(spark, *files.parent_and_name(path)) as draft:
         folder = files.qualified(spark, draft)
 
         def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +91,13 @@ def write_warc(
             return _batches(_write_archives(frames, folder, header, max_archive_bytes), INDEX)
 
         # Dealt and sorted by id, so that every attempt of a task writes the very same archives.
-        records = pages.repartition("page_id").join(
-            _revisits(pages, min_revisit_bytes), "page_id", "left"
+        (
+            pages.repartition("page_id")
+            .join(_revisits(pages, min_revisit_bytes), "page_id", "left")
+            .sortWithinPartitions("page_id")
+            .mapInArrow(archive, from_arrow_schema(INDEX))
+            .write.parquet(f"{draft}/index")
         )
-        index = records.sortWithinPartitions("page_id").mapInArrow(archive, from_arrow_schema(INDEX))
-        index.write.parquet(f"{draft}/index")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

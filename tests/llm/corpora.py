@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "Two words",
-    "ÉCOLE école   no-break space \u0085 next",
+    "ÉCOLE école \u00a0 no-break\u2003space \u0085 next",
     "🚂🚂 train 🚂 \x00 nul 火车 の 駅",
     "tabs\tand\r\nline ends \n\n  it's  'quoted'   \n",
     "before <|endoftext|> after\n <|endoftext|>",

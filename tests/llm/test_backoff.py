@@ -36,7 +36,8 @@ def model_of(texts, order):
 
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_each_document_is_scored_under_the_counts_of_all_others(spark, order):
-    texts = [*ODD_TEXTS, *(prose(n % 50, 30 + n) for n in range(70)), prose(99, 50_000), "a a " * 99]
+    texts = [*ODD_TEXTS, *(prose(n % 50, 30 + n) for n in range(70))]
+    texts += [prose(99, 50_000), "a a " * 99]
     found = by_id(score_against_rest(documents(spark, texts), order, block_bytes=60_000))
     counts = model_of(texts, order)
     for doc_id, text in enumerate(texts):
@@ -50,7 +51,8 @@ def test_a_model_of_another_corpus(spark):
     model = count_ngrams(documents(spark, training), block_bytes=4000)
     found = by_id(score_documents(documents(spark, texts), model, block_bytes=300))
     for doc_id, text in enumerate(texts):
-        assert found[doc_id].log10_score == pytest.approx(plain_score(text, model_of(training, 3), 3))
+        expected = plain_score(text, model_of(training, 3), 3)
+        assert found[doc_id].log10_score == pytest.approx(expected)
     assert found[0].perplexity < found[1].perplexity
     assert found[2].n_unknown == 1
 

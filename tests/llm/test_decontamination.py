@@ -1,3 +1,5 @@
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,10 +19,11 @@ def benchmark(spark, items):
 
 def plain_search(text, items):
     words, hit, found = plain_words(text), set(), set()
+    own_windows = cache(lambda size: windows(words, size))
     for item_id, item in items:
         size = min(13, len(plain_words(item)))
         wanted = set(windows(plain_words(item), size)) if size else set()
-        for at, window in enumerate(windows(words, size)):
+        for at, window in enumerate(own_windows(size)):
             if window in wanted:
                 hit.update(range(at, at + size))
                 found.add(item_id)

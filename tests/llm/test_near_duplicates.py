@@ -2,7 +2,6 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -26,9 +25,9 @@ def shingles(text, size):
 
 
 def all_pairs_components(sets, threshold):
-    component = list(range(len(sets)))
+    component, least = list(range(len(sets))), Fraction(str(threshold))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and len(one & other) >= Fraction(str(threshold)) * len(one | other):
+        if not one.isdisjoint(other) and len(one & other) >= least * len(one | other):
             low, high = sorted((component[a], component[b]))
             component = [low if label == high else label for label in component]
     return component

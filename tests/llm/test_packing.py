@@ -21,7 +21,8 @@ def test_every_id_lies_once_in_nearly_full_gapless_sequences(spark, encode):
         ids = [*encode(text), 2]
         cuts = [0, *range((len(ids) - 1) % 128 + 1, len(ids) + 1, 128)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            expected.append((doc_id, number, start, end - start, np.uint32(ids[start:end]).tobytes()))
+            own = np.uint32(ids[start:end])
+            expected.append((doc_id, number, start, len(own), own.tobytes()))
     assert [piece[:5] for piece in pieces] == expected
 
     tokens = sum(piece.length for piece in pieces)
@@ -35,8 +36,8 @@ def test_every_id_lies_once_in_nearly_full_gapless_sequences(spark, encode):
 
 @pytest.mark.parametrize("seed", range(12))
 def test_a_plan_places_exactly_the_histogram(seed):
-    chance = np.random.default_rng(seed)
-    histogram = chance.integers(0, 10 ** (1 + seed), 2 + 9 * seed) * (chance.random(2 + 9 * seed) < 0.6)
+    chance, size = np.random.default_rng(seed), 2 + 9 * seed
+    histogram = chance.integers(0, 10 ** (1 + seed), size) * (chance.random(size) < 0.6)
     histogram[0], placed = 0, Counter()
     for pattern, repeats in plan_patterns(histogram).items():
         assert sum(pattern) < len(histogram) and repeats > 0

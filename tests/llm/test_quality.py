@@ -25,6 +25,7 @@ from tests.llm.corpora import (
 )
 
 CLEAN, JUNK = [prose(n, 40 + n) for n in range(300)], [junk(n) for n in range(300, 360)]
+PARTS = ["a ", "a a a ", "A", "\n", "\r", "é#", "🚂\n"]
 
 
 def plain_measures(text):
@@ -54,7 +55,7 @@ def test_measures_of_odd_long_and_spoiled_texts():
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a ", "A", "\n", "\r", "é#", "🚂\n"])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PARTS)), min_size=1))
 def test_measures_of_any_mix_of_words_and_lines(parts):
     assert_measured_plainly(["".join(own * 3) for own in parts])
 
@@ -88,7 +89,8 @@ def test_junk_goes_but_one_failed_rule_does_not_reject(spark):
 
 def test_filtering_returns_whole_rows_whatever_their_ids(spark):
     docs = unsound_ids(spark, CLEAN[50])
-    assert Counter(drop_low_quality(docs).collect()) == Counter(docs.dropna(subset="text").collect())
+    with_text = docs.dropna(subset="text")
+    assert Counter(drop_low_quality(docs).collect()) == Counter(with_text.collect())
 
 
 def test_the_scorer_tells_unseen_junk_from_unseen_prose(spark):

@@ -23,7 +23,8 @@ EXAMPLES = {
 
 
 def plain_scan(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(f"(?ia){assign}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = sorted(
         (match.start(), rank, match.start(group), match.end())
@@ -35,7 +36,8 @@ def plain_scan(text):
 
 
 def test_findings_are_those_of_a_plain_scan(spark):
-    parts = [ACCESS, ACCESS[:-1], HEX, HEX[:-1], "Token", "API_KEY", "ſecret", "token=", *"=: \"'\n🚂é"]
+    parts = [ACCESS, ACCESS[:-1], HEX, HEX[:-1], "Token", "API_KEY", "ſecret", "token="]
+    parts += "=: \"'\n🚂é"
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: XXXXXXXX", f"{prose(1, 30)} {HEX} " * 2000, *texts[:5]]

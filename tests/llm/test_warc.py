@@ -9,6 +9,7 @@ import zstandard
 from railmill.llm.warc import read_warc, resolve_revisits, write_warc
 from railmill.llm.warc_format import read_records
 from tests.llm.corpora import ODD_TEXTS, by_id, prose
+from tests.support import tuples
 
 
 def page_table(spark, rows):
@@ -23,7 +24,7 @@ def html(seed):
 
 @pytest.fixture(scope="module")
 def archived(spark, tmp_path_factory):
-    texts = [html(n) for n in range(1, 301)] + ODD_TEXTS + ["a\r\n\r\nWARC/1.1\r\n", prose(1, 10**5)]
+    texts = [*map(html, range(1, 301)), *ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\n", prose(1, 10**5)]
     folder = tmp_path_factory.mktemp("warc") / "crawl of today"
     rows = [(n, f"https://example.org/{n}", text) for n, text in enumerate(texts)]
     write_warc(page_table(spark, rows), str(folder), max_archive_bytes=25_000)
@@ -33,7 +34,8 @@ def archived(spark, tmp_path_factory):
 def test_every_payload_reads_back(spark, archived):
     folder, texts = archived
     found = by_id(read_warc(spark, str(folder)), "page_id")
-    assert [found[n].payload for n in range(len(texts))] == [(text or "").encode() for text in texts]
+    payloads = [(text or "").encode() for text in texts]
+    assert [found[n].payload for n in range(len(texts))] == payloads
     assert all(row.stated_digest == hashlib.sha1(row.payload).hexdigest() for row in found.values())
     assert len(list(folder.glob("*.warc.zst"))) > 3
 
@@ -65,13 +67,14 @@ def test_a_truncated_archive_is_an_error(archived):
 
 def test_large_equal_payloads_revisit_the_greatest_id(spark, output):
     large, small = "é" * 500, "x" * 999
-    rows = [(1, "u1", large), (9, "u9", large), (4, None, large), (5, "a b\r\n", small), (6, "", small)]
+    rows = [(1, "u1", large), (9, "u9", large), (4, None, large)]
+    rows += [(5, "a b\r\n", small), (6, "", small)]
     write_warc(page_table(spark, [*rows, rows[0], (None, "u", large), (6, "", None)]), output)
     stored = by_id(read_warc(spark, output), "page_id")
     assert [page_id for page_id, row in sorted(stored.items()) if row.payload is None] == [1, 4]
 
     resolved = resolve_revisits(read_warc(spark, output), "payload")
-    assert sorted(resolved.select("page_id", "record_type", "refers_to", "url", "payload").collect()) == [
+    assert sorted(tuples(resolved, "page_id", "record_type", "refers_to", "url", "payload")) == [
         (1, "revisit", 9, "u1", large.encode()),
         (4, "revisit", 9, None, large.encode()),
         (5, "response", None, "a%20b%0D%0A", small.encode()),
