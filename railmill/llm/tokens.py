@@ -3,21 +3,27 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from railmill.llm.arrays import broadcast, offsets_of, ranges, text_slices
-from railmill.llm.words import Texts
+from railmill.llm.words import Texts, byte_class
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 2**18
+MAX_REMEMBERED_WORDS = 800_000
 MAX_REMEMBERED_WORD_BYTES = 40
-SLICE_BYTES = 2**21
+SLICE_BYTES = 4 * 2**20
+WORDS_PER_CALL = 32
+
+_MARK = byte_class(rb"[.,;:!?)#*$%&]")
+_LETTER = byte_class(rb"[A-Za-z]")
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Broadcast:
@@ -32,8 +38,9 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: i
 class Encoder:
     """The ids of ``tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
-    A byte-level tokenizer never merges a character that is not white space with white space after
-    it. Texts are cut into words at such places, and the ids of frequent words are remembered.
+    A byte-level tokenizer never merges a letter with a punctuation mark after it, nor anything but
+    white space with white space after it. Texts are cut into words at such places, and the ids of
+    frequent words are remembered.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
@@ -41,6 +48,11 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         # The empty word stands for the end of a text.
         self._words = pa.array([""], pa.large_string())
         self._ids = pa.array([[end_id]], pa.list_(pa.int32()))
@@ -68,24 +80,36 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, which the new ones join."""
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, entries = encoded.dictionary, encoded.indices.to_numpy()[known:].astype(int)
-        new = (self._words[at : at + 256] for at in range(known, len(self._words), 256))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, new)])
-        uses = np.bincount(entries, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return entries
+        encoded = words.dictionary_encode()
+        distinct, numbers = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        # Searching from the larger side keeps the hash table small.
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._uses = np.append(self._uses, np.zeros(len(new), np.int64))
+        self._uses[places] += np.bincount(numbers)
+        return places[numbers]
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        found = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in found]
-        offsets = pa.array(offsets_of(list(map(len, ids))), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
+        """The ids of each word. Words that stay apart when joined share a call to the tokenizer."""
+        bounds = _bounds(words)
+        joined, bounds = words.buffers()[2][bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
+        ends_call = ~_safe_cuts(joined)[bounds]
+        ends_call[::WORDS_PER_CALL] = True
+        stretches = pairwise(bounds[ends_call].tolist())
+        calls = ([joined[start:end].decode()] for start, end in stretches)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode(call)[0].ids for call in calls), np.int32)
+        offsets = offsets_of(self._token_bytes[ids]).searchsorted(bounds)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def _forget_rare_words(self) -> None:
-        sizes = np.diff(np.frombuffer(self._words.buffers()[1], np.int64, len(self._words) + 1))
+        sizes = np.diff(_bounds(self._words))
         if len(sizes) <= MAX_REMEMBERED_WORDS and sizes.sum() <= MAX_REMEMBERED_WORDS * 32:
             return
         worth = np.where(sizes <= MAX_REMEMBERED_WORD_BYTES, self._uses, 0)
@@ -96,14 +120,25 @@ class Encoder:
         self._uses = self._uses[kept]
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
-    """The offsets of words that can be encoded on their own; a text's line feed is one of them."""
-    data = np.frombuffer(texts.raw, np.uint8)
+def _bounds(words: pa.Array) -> np.ndarray:
+    return np.frombuffer(words.buffers()[1], np.int64)[words.offset :][: len(words) + 1]
+
+
+def _safe_cuts(raw: bytes) -> np.ndarray:
+    """Before which bytes a token certainly begins; false at both ends."""
+    data = np.frombuffer(raw, np.uint8)
+    letter, mark = (np.frombuffer(raw.translate(members), bool) for members in (_LETTER, _MARK))
     # No printable ASCII character is white space, and none from U+00C0 to U+07FF.
     solid_end = (data > 0x20) & (data < 0x7F)
     solid_end[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = solid_end[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cut[1:-1] = solid_end[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A)) | letter[:-1] & mark[1:]
+    return cut
+
+
+def _word_cuts(texts: Texts) -> np.ndarray:
+    """The offsets of words that can be encoded on their own; a text's line feed is one of them."""
+    cut = _safe_cuts(texts.raw)
     cut[texts.offsets] = cut[texts.offsets[1:] - 1] = True
     return np.flatnonzero(cut)
 
@@ -112,7 +147,8 @@ def _require_word_boundaries(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"]
     reaching = any(
-        token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
+        any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        or _safe_cuts(token["content"].encode()).any()
         for token in definition["added_tokens"]
     )
     if not byte_level or splitter["add_prefix_space"] or definition["normalizer"] or reaching:

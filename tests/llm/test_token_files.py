@@ -72,7 +72,7 @@ def test_repeated_rows_count_once_and_an_empty_table_is_an_empty_store(spark, ou
     assert read_token_files(spark, f"{output}/empty").collect() == []
 
 
-PARTS = [*" \n\t\r \u0085 　\x1c.1éßя火🚂", "  ", "'s", "'", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\u00a0\u0085\u2003\u3000\x1c.,!)#1éßя火🚂", "  ", "'s", "'", "the", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
