@@ -1,7 +1,13 @@
-"""Delete rows of any table of the normalised database by the rules of its foreign keys."""
+"""Delete rows of any table of the normalised database by the rules of its foreign keys.
+
+What is part of a deleted row goes with it, at any depth, and locomotives are detached from a
+deleted shed. A row is kept with all its parts if anything else points at it or at one of them; the
+other rows are still deleted. The tables that lose or change rows are rewritten in one step.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,77 +15,141 @@ from pyspark.sql import functions as F
 from railmill.database.catalog import RELATIONS
 from railmill.database.folding import open_database
 from railmill.database.rules import OnDelete, Relation
+from railmill.functions.labels import first_label
 from railmill.operators.combining import count_rows, union_all
+from railmill.operators.concurrency import run_each
+from railmill.operators.joins import flag_among, join_skewed
 from railmill.operators.narrowing import narrow
+from railmill.sources.schemas import DELETE_REQUESTS
 from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Store
 
+Effects = dict[tuple[Relation, str], DataFrame]
+
+_TEXT_FIELDS = ("key_1", "key_2", "key_3")
+
 
 def database_delete(
     spark: SparkSession, source: str, *, table: str, keys: DataFrame | Iterable
 ) -> DataFrame:
     """Delete the rows with the given ``keys`` from a table of the database at ``source``.
 
-    What is part of a deleted row goes with it, at any depth, and locomotives are detached from a
-    deleted shed. A row is kept with all its parts if anything else points at it or at one of
-    them; the other rows are still deleted. The tables that lose or change rows are rewritten in one
-    step. Returns per affected table how many rows were 'deleted', 'detached', 'kept' or 'blocking'.
+    Returns per affected table how many rows were 'deleted', 'detached', 'kept' or 'blocking'.
     """
     if keys is None:
         raise ValueError("name the keys to delete")
-    store, root = open_database(spark, source), RELATIONS[table]
+    deletion, root = _Deletion(open_database(spark, source)), RELATIONS[table]
     with workspace(spark) as keep:
-        effects = _effects(store, root, narrow(store.read(root), keys, *root.key))
-        labelled = {f"{relation.name} {effect}": rows for (relation, effect), rows in effects.items()}
+        effects = deletion.add(root, keys)
+        labelled = {f"{where.name} {effect}": rows for (where, effect), rows in effects.items()}
         label = F.split("label", " ")
         counts = keep(
             count_rows(labelled, "label").select(
                 label[0].alias("table_name"), label[1].alias("effect"), "row_count"
             )
         )
-
-        survivors = {}
-        for name, effect, row_count in counts.collect():
-            if row_count and effect in ("deleted", "detached"):
-                relation = RELATIONS[name]
-                rows, before = effects[relation, effect], survivors.get(relation, store.read(relation))
-                others = before.join(rows, list(relation.key), "left_anti")
-                survivors[relation] = others.unionByName(rows) if effect == "detached" else others
-        store.commit(replace=survivors)
+        deletion.commit()
     return counts
 
 
-def _effects(store: Store, root: Relation, asked: DataFrame) -> dict[tuple[Relation, str], DataFrame]:
-    """The keys of the rows that each effect applies to; detached rows come whole."""
-    asked = materialise(asked.select(*root.key, F.struct(*root.key).alias("_root")))
-    reached = defaultdict(list, {(root, "deleted"): [asked]})
-    for child, effect, rows in _dependants(store, root, asked):
-        reached[child, effect].append(rows)
-    effects = {place: union_all(frames) for place, frames in reached.items()}
-    blockers = [rows for (_, effect), rows in effects.items() if effect == "blocking"]
-    blocked = union_all(rows.select("_root") for rows in [asked.limit(0), *blockers])
-    blocked = materialise(blocked.distinct())
-
-    for (relation, effect), rows in effects.items():
-        if effect == "blocking":
-            effects[relation, effect] = rows.select(*relation.key).distinct()
-        else:
-            effects[relation, effect] = rows.join(blocked, "_root", "left_anti").drop("_root")
-    return effects | {(root, "kept"): blocked}
-
-
-def _dependants(
-    store: Store, parent: Relation, doomed: DataFrame
-) -> Iterator[tuple[Relation, str, DataFrame]]:
-    """The rows that deleting ``doomed`` would affect, each with the ``_root`` row behind it."""
-    for child in RELATIONS.values():
-        for link in (link for link in child.foreign_keys if link.parent is parent):
-            rows = store.read(child).join(doomed.toDF(*link.columns, "_root"), list(link.columns))
-            if link.on_delete is OnDelete.CASCADE:
-                parts = materialise(rows.select(*child.key, "_root"))
-                yield child, "deleted", parts
-                yield from _dependants(store, child, parts)
-            elif link.on_delete is OnDelete.SET_NULL:
-                yield child, "detached", rows.withColumns(dict.fromkeys(link.columns, F.lit(None)))
+def delete_request_run(spark: SparkSession, source: str, *, requests: DataFrame) -> DataFrame:
+    """Work off requests to delete rows from any tables of the database at ``source``.
+
+    A request names a table, and its key in ``key_1`` to ``key_3`` with a run's start in ``key_ts``.
+    Children go before their parents, so a row that is itself deleted stands in nobody's way and the
+    order of the requests plays no role. Returns each request as 'deleted', 'blocked', 'not_found',
+    or 'invalid' if the table is unknown or the key has a field too few or too many.
+    """
+    DELETE_REQUESTS.verify(requests)
+    store = open_database(spark, source)
+    with workspace(spark) as keep:
+        requests, deletion = materialise(requests.distinct()), _Deletion(store)
+        known = requests.where(F.col("table_name").isin(*RELATIONS))
+        named = {name for (name,) in known.select("table_name").distinct().collect()}
+        outcome = first_label({"not_found": ~F.col("found"), "blocked": F.col("kept")}, "deleted")
+        verdicts = [requests.limit(0).select("request_id", F.lit("").alias("outcome"))]
+        for table in (table for table in reversed(RELATIONS.values()) if table.name in named):
+            valid = _requests_for(table, requests)
+            kept = deletion.add(table, valid.drop("request_id"))[table, "kept"].select("_root.*")
+            found = store.matching(table, valid.drop("request_id")).select(*table.key)
+            verdicts.append(
+                flag_among(valid, "found", table.key, found)
+                .transform(flag_among, "kept", table.key, kept)
+                .select("request_id", outcome.alias("outcome"))
+            )
+        answered = requests.join(union_all(verdicts), "request_id", "left")
+        result = keep(answered.fillna({"outcome": "invalid"}))
+        deletion.commit()
+    return result
+
+
+def _requests_for(table: Relation, requests: DataFrame) -> DataFrame:
+    """The valid requests for a table, with their keys under the table's column names."""
+    texts = iter(_TEXT_FIELDS)
+    key = {next(texts) if table.types[name] == "string" else "key_ts": name for name in table.key}
+    own = requests.where(F.col("table_name") == table.name)
+    for field in (*_TEXT_FIELDS, "key_ts"):
+        own = own.where(F.col(field).isNotNull() == (field in key))
+    return own.select("request_id", *key).withColumnsRenamed(key)
+
+
+class _Deletion:
+    """Deletions that see each other's effects, but reach the store only together."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._changes: dict[Relation, list[tuple[str, DataFrame]]] = defaultdict(list)
+
+    def add(self, root: Relation, keys: DataFrame | Iterable) -> Effects:
+        """The keys of the rows that each effect applies to; detached rows come whole."""
+        asked = narrow(self._remaining(root), keys, *root.key)
+        asked = materialise(asked.select(*root.key, F.struct(*root.key).alias("_root")))
+        reached = defaultdict(list, {(root, "deleted"): [asked]})
+        for child, effect, rows in self._dependants(root, asked):
+            reached[child, effect].append(rows)
+        effects = {place: union_all(frames) for place, frames in reached.items()}
+
+        blockers = [rows.select("_root") for (_, how), rows in effects.items() if how == "blocking"]
+        blocked = asked.select("_root").limit(0)
+        if blockers:
+            blocked = materialise(union_all(blockers).distinct())
+        for (table, effect), rows in effects.items():
+            if effect == "blocking":
+                effects[table, effect] = rows.select(*table.key).distinct()
             else:
-                yield child, "blocking", rows.select(*child.key, "_root")
+                effects[table, effect] = rows.join(blocked, "_root", "left_anti").drop("_root")
+                self._changes[table].append((effect, effects[table, effect]))
+        return effects | {(root, "kept"): blocked}
+
+    def commit(self) -> None:
+        def changes(table: Relation) -> bool:
+            return not all(rows.isEmpty() for _, rows in self._changes[table])
+
+        changed = compress(self._changes, run_each(self._store.spark, changes, self._changes))
+        self._store.commit(replace={table: self._remaining(table) for table in changed})
+
+    def _remaining(self, table: Relation) -> DataFrame:
+        remaining = self._store.read(table)
+        for effect, rows in self._changes.get(table, ()):
+            remaining = remaining.join(rows, list(table.key), "left_anti")
+            if effect == "detached":
+                remaining = remaining.unionByName(rows)
+        return remaining
+
+    def _dependants(
+        self, parent: Relation, doomed: DataFrame
+    ) -> Iterator[tuple[Relation, str, DataFrame]]:
+        """The rows that deleting ``doomed`` would affect, each with the ``_root`` row behind it."""
+        for child in RELATIONS.values():
+            for link in (link for link in child.foreign_keys if link.parent is parent):
+                pointed_at = doomed.toDF(*link.columns, "_root")
+                rows = join_skewed(self._remaining(child), pointed_at, link.columns)
+                if link.on_delete is OnDelete.CASCADE:
+                    parts = materialise(rows.select(*child.key, "_root"))
+                    yield child, "deleted", parts
+                    yield from self._dependants(child, parts)
+                elif link.on_delete is OnDelete.SET_NULL:
+                    blank = dict.fromkeys(link.columns, F.lit(None))
+                    yield child, "detached", rows.withColumns(blank)
+                else:
+                    yield child, "blocking", rows.select(*child.key, "_root")

@@ -283,3 +283,13 @@ DEPARTMENTS = Table(
 PARENT_REGISTERS = {table.name: table for table in (ZONES, DIVISIONS, DEPARTMENTS)}
 
 SOURCE_TABLES = RAW_TABLES | PARENT_REGISTERS
+
+DELETE_REQUESTS = Table(
+    "delete_requests",
+    {
+        "request_id": "bigint",
+        **dict.fromkeys(["table_name", "key_1", "key_2", "key_3"], "string"),
+        "key_ts": "timestamp_ntz",
+    },
+    key=("request_id",),
+)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from railmill.changes.additions import database_append
-from railmill.changes.cascades import database_delete
+from railmill.changes.cascades import database_delete, delete_request_run
 from railmill.changes.loads import seat_generation
 from railmill.changes.renumbering import key_update_cascade
 from railmill.changes.timetabling import timetable_generation
@@ -17,6 +17,7 @@ from railmill.changes.waitlist import waitlist_seat_allocation
 from railmill.database.catalog import RELATIONS
 from railmill.plans.database import database_build
 from railmill.sources.changed import ChangedRailway
+from railmill.sources.schemas import DELETE_REQUESTS
 from tests import builders as make
 from tests.support import deliver, select, tuples, write_tables
 
@@ -77,6 +78,24 @@ def test_deleted_rows_are_gone_from_the_plain_files(spark, database):
     assert orphans(database) == 0
 
 
+def test_a_requested_row_does_not_block_its_requested_parent(spark, database):
+    expected = [
+        (1, "payment", "X1", None, None, None, "deleted"),
+        (2, "tickets", "1", None, None, None, "deleted"),
+        (3, "schedule", "T1", None, None, make.START, "deleted"),
+        (4, "schedule", "T2", None, None, None, "invalid"),
+        (5, "tickets", "1", "", None, None, "invalid"),
+        (6, "Tickets", "1", None, None, None, "invalid"),
+        (7, "locomotive", "L-T1", None, None, None, "blocked"),
+        (8, "locomotive", "L-T9", None, None, None, "not_found"),
+    ]
+    requests = spark.createDataFrame([row[:-1] for row in expected] * 2, DELETE_REQUESTS.ddl)
+    assert sorted(tuples(delete_request_run(spark, database, requests=requests))) == expected
+    assert select(database, "payment") == select(database, "passenger") == []
+    assert select(database, "live_train_status", "report_id") == [(2,)]
+    assert orphans(database) == 0
+
+
 def test_a_new_train_enters_with_seats_crew_and_service_record(spark, database, delivery):
     driving = {"train_id": "T7", "driving_license_no": "K7"}
     folder = delivery(
@@ -89,7 +108,8 @@ def test_a_new_train_enters_with_seats_crew_and_service_record(spark, database,
         staff=[make.employee("E0", phone="+999 E2"), make.employee("E7", driver=driving)],
         maintenance_records=[make.record("M7", train_id="T7", maintenance_date=None)] * 2,
     )
-    counts = {name: tuple(rest) for name, *rest in tuples(database_append(spark, folder, output_dir=database))}
+    summary = tuples(database_append(spark, folder, output_dir=database))
+    counts = {row[0]: row[1:] for row in summary}
     # Before, unchanged, conflicting, missing, bad, orphaned, duplicate, loaded, after.
     assert counts["zone"] == (1, 1, 0, 1, 0, 0, 0, 0, 1)
     assert counts["train"] == (3, 1, 0, 0, 1, 0, 0, 1, 4)
@@ -178,19 +198,19 @@ def test_runs_are_created_once_and_only_for_trains_that_can_run(spark, make_rail
         *("already_scheduled", "created", "created", "in_workshop"),
         *("bad_route", "bad_route", "not_active", "not_active"),
     ]
-    assert planned[2][3:] == ("R1", "A", "B", datetime(2026, 4, 15, 23), 7200, datetime(2026, 4, 16, 1))
+    leaves, arrives = datetime(2026, 4, 15, 23), datetime(2026, 4, 16, 1)
+    assert planned[2][3:] == ("R1", "A", "B", leaves, 7200, arrives)
     for source in (folder, ChangedRailway(spark, folder, output)):
         assert "created" not in [row[2] for row in plan(source)]
     assert len(select(output, "schedules")) == 3
 
 
 def test_wishes_are_served_before_the_other_admitted_passengers(spark, make_railway, output):
-    def waiting(pnr, wish):
-        return make.passenger(pnr, coach_code=None, berth_pref=wish)
-
-    queue = [waiting("2", "Lower"), waiting("3", None), waiting("4", "Middle"), waiting("5", "Middle")]
+    wishes = {"2": "Lower", "3": None, "4": "Middle", "5": "Middle"}
+    queue = [make.passenger(pnr, coach_code=None, berth_pref=wish) for pnr, wish in wishes.items()]
     tickets = [make.ticket("2", booking_ts=None), *map(make.ticket, "1345")]
-    folder = make_railway(**make.sound_tables(tickets=tickets, passengers=[make.passenger(), *queue] * 2))
+    passengers = [make.passenger(), *queue] * 2
+    folder = make_railway(**make.sound_tables(tickets=tickets, passengers=passengers))
 
     def allocate(**options):
         result = waitlist_seat_allocation(spark, folder, output_dir=output, **options)
