@@ -1,6 +1,6 @@
 """Jobs that load, update and delete rows in bulk.
 
-None alters the raw tables that it reads. Each records its whole change in one step of the
+None alters the raw tables that it is delivered. Each records its whole change in one step of the
 :class:`~railmill.sources.store.Store` at ``output_dir``, so a stopped run leaves nothing half
 done and a rerun adds nothing twice.
 

@@ -34,8 +34,8 @@ def _read_accounts(spark: SparkSession, path: str) -> DataFrame:
     # The fields of a malformed row may have shifted, which could put the hash in any column.
     malformed = F.col("unparsed").isNotNull()
     blanked = {name: F.when(~malformed, F.col(name)) for name in REGISTERED_USER.columns[1:]}
-    accounts = read_csv(spark, path, REGISTERED_USER).withColumns(blanked | {"malformed": malformed})
-    return accounts.drop("unparsed").distinct()
+    accounts = read_csv(spark, path, REGISTERED_USER).withColumns(blanked)
+    return accounts.withColumn("malformed", malformed).drop("unparsed").distinct()
 
 
 def _check(accounts: DataFrame, stored: DataFrame) -> DataFrame:

@@ -83,13 +83,11 @@ def _recall(delivered: Parts, store: Store) -> Parts:
         return {}
 
     def waiting(table: Relation, **links: Sequence[DataFrame]) -> DataFrame:
-        found = union_all(
-            store.matching(table.quarantine, union_all(rows.select(key).dropna() for rows in linked))
-            for key, linked in links.items()
-        )
+        keys = (union_all(rows.select(key) for rows in linked) for key, linked in links.items())
+        found = union_all(store.matching(table.quarantine, own.dropna()) for own in keys)
         found = store.unseen(table, found.drop("outcome"))
         found = first_per_key(found.join(delivered[table], list(table.key), "left_anti"), table.key)
-        return materialise(found.withColumns(dict.fromkeys(["stored", "conflicting"], F.lit(False))))
+        return materialise(found.withColumns({"stored": F.lit(False), "conflicting": F.lit(False)}))
 
     payments, tickets, passengers = (delivered[table] for table in _PARTS)
     earlier = waiting(TICKETS, transaction_id=[payments, tickets], pnr=[passengers])

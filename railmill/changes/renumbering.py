@@ -96,7 +96,7 @@ def _judge(requests: DataFrame, store: Store) -> DataFrame:
 
 
 def _uses_of_ids(store: Store) -> DataFrame:
-    """Per id: the rows that it is ``held`` by, and the ``following`` and ``blocking`` references."""
+    """Per id: how often it is ``held``, and its ``following`` and ``blocking`` references."""
 
     def uses(table: Relation, column: str, parent: Relation, role: str) -> DataFrame:
         return store.read(table).select(

@@ -67,7 +67,8 @@ def check_rows(
     for columns in contests:
         # A contest reads its rows twice, so what came before is not left to be computed twice.
         rows = materialise(rows)
-        rows = refuse(flag_outranked(rows, "taken", columns, "precedence", rows.where(sound)), columns)
+        flagged = flag_outranked(rows, "taken", columns, "precedence", rows.where(sound))
+        rows = refuse(flagged, columns)
 
     if relation is catalog.LIVE_TRAIN_STATUS:
         rows = drop_superseded(rows)
@@ -88,7 +89,8 @@ def compare_with_stored(rows: DataFrame, relation: Relation, store: Store) -> Da
     return (
         rows.join(stored, key, "left")
         .withColumns({name: F.coalesce(name, held[name]) for name in defaulted})
-        .withColumns({"stored": held.isNotNull(), "conflicting": held.isNotNull() & (held != whole)})
+        .withColumn("stored", held.isNotNull())
+        .withColumn("conflicting", F.col("stored") & (held != whole))
         .drop("_held")
     )
 

@@ -44,14 +44,15 @@ def read_export(spark: SparkSession, path: str, relation: Relation) -> DataFrame
     """The rows of one exported table in their declared types, whatever the order of its columns.
 
     The added column ``unparsed`` holds the text of a row that could not be read. Its fields may
-    have shifted, so in a table with secrets that text is empty and only the key is kept. A file with
-    an unknown column, or without a required one that has no default, is an error.
+    have shifted, so in a table with secrets that text is empty and only the key is kept. A file
+    with an unknown column, or without a required one that has no default, is an error.
     """
     header = csv_header(spark, path)
     found = {name: name if name in header else EXPORT_NAMES.get(name) for name in relation.columns}
     if unknown := [name for name in header if name not in found.values()]:
         raise SchemaMismatchError(f"{relation.name} has no column {', '.join(unknown)}")
-    needed = (name for name, rules in relation.fields.items() if rules.required and not rules.defaulted)
+    fields = relation.fields.items()
+    needed = (name for name, rules in fields if rules.required and not rules.defaulted)
     if lacking := [name for name in needed if found[name] not in header and name not in DEFAULTS]:
         raise SchemaMismatchError(f"the export of {relation.name} lacks {', '.join(lacking)}")
     texts = read_csv(spark, path, Table(relation.name, dict.fromkeys(header, "string"), ()))
@@ -65,8 +66,8 @@ def read_export(spark: SparkSession, path: str, relation: Relation) -> DataFrame
             values[name] = F.lit(DEFAULTS.get(name)).cast(kind)
     line = F.coalesce("unparsed", as_csv(*header))
     if relation.secrets:
-        line = F.lit("")
-        values |= {name: F.when(~malformed, values[name]) for name in values.keys() - {*relation.key}}
+        line, hidden = F.lit(""), values.keys() - set(relation.key)
+        values |= {name: F.when(~malformed, values[name]) for name in hidden}
     columns = (value.alias(name) for name, value in values.items())
     return texts.select(*columns, F.when(malformed, line).alias("unparsed"))
 

@@ -54,7 +54,8 @@ class OnDelete(Enum):
 class ForeignKey:
     """Columns that hold the key of a ``parent`` row, unless one of them is null.
 
-    If the parent gets a new key, a reference that ``follows_key`` gets it too; any other forbids it.
+    If the parent gets a new key, a reference that ``follows_key`` gets it too; any other forbids
+    it.
     """
 
     columns: tuple[str, ...]

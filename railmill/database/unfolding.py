@@ -38,7 +38,11 @@ _PARENTS = {
 }
 
 # Parents that can also come from a register of their own, which alone has the last columns.
-_REGISTERS = {catalog.ZONE: "zones", catalog.DIVISION: "divisions", catalog.DEPARTMENT: "departments"}
+_REGISTERS = {
+    catalog.ZONE: "zones",
+    catalog.DIVISION: "divisions",
+    catalog.DEPARTMENT: "departments",
+}
 ONLY_IN_REGISTERS = ("zone_headquarters", "division_headquarters", "head_officer_title")
 
 # Children that a raw table holds in a list, and the duties that staff holds in a struct.
@@ -101,7 +105,10 @@ def candidate_rows(
 
 
 def normalised_rows(
-    railway: Railway, relation: Relation, now: datetime | None = DEFAULT_NOW, registers: bool = False
+    railway: Railway,
+    relation: Relation,
+    now: datetime | None = DEFAULT_NOW,
+    registers: bool = False,
 ) -> DataFrame:
     """One row per complete key: the first description, or of status reports the latest."""
     rows = candidate_rows(railway, relation, now, registers).dropna(subset=list(relation.key))

@@ -11,7 +11,7 @@ from railmill.functions.times import timestamp
 from railmill.models import DEFAULT_TRAIN_BEFORE, linear
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import RUN, Table
-from railmill.sources.scratch import materialise
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store
 
 PARAMETERS = linear.parameter_table("arrival_delay_parameters")
@@ -37,19 +37,20 @@ def arrival_delay_model(
     training runs the source delay is carried forward. Runs that have arrived are returned with
     their actual delay; ``include_running`` adds those that are still on their way.
     """
-    store = Store(spark, output_dir)
-    examples = materialise(_examples(open_railway(spark, source)))
-    in_training = F.col("starting_ts") < timestamp(train_before)
-    arrived = F.col("actual_delay").isNotNull()
-    if retrain:
-        _train(examples.where(in_training & arrived), store)
-    predicted = linear.weighted_sum(linear.read_parameters(store, PARAMETERS), _features())
-    return (
-        examples.where(~in_training & (arrived | include_running))
-        .join(store.read(ROUTE_GAINS), "route_id", "left")
-        .withColumn("predicted_delay", F.greatest(predicted, F.lit(0.0)))
-        .select(*RUN, "source_delay", "actual_delay", "predicted_delay")
-    )
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    with workspace(spark) as keep:
+        examples = materialise(_examples(railway))
+        in_training = F.col("starting_ts") < timestamp(train_before)
+        arrived = F.col("actual_delay").isNotNull()
+        if retrain:
+            _train(examples.where(in_training & arrived), store)
+        predicted = linear.weighted_sum(linear.read_parameters(store, PARAMETERS), _features())
+        return keep(
+            examples.where(~in_training & (arrived | include_running))
+            .join(store.read(ROUTE_GAINS), "route_id", "left")
+            .withColumn("predicted_delay", F.greatest(predicted, F.lit(0.0)))
+            .select(*RUN, "source_delay", "actual_delay", "predicted_delay")
+        )
 
 
 def _examples(railway: Railway) -> DataFrame:

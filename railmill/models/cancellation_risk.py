@@ -14,7 +14,7 @@ from railmill.models import DEFAULT_TRAIN_BEFORE, linear
 from railmill.operators.joins import flag_among, join_skewed
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import Table
-from railmill.sources.scratch import materialise
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store
 
 PARAMETERS = linear.parameter_table("cancellation_risk_parameters")
@@ -43,23 +43,24 @@ def cancellation_risk_model(
     often the user's training tickets were refunded. Refunds of scored tickets are returned for
     evaluation only; ``departed`` marks the tickets for which they are final.
     """
-    store = Store(spark, output_dir)
-    examples = materialise(_examples(open_railway(spark, source)))
-    start = F.col("schedule_starting_ts")
-    if retrain:
-        _train(examples.where(start < timestamp(train_before)), store)
-    parameters = linear.read_parameters(store, PARAMETERS)
-    log_odds = linear.weighted_sum(parameters, _features(parameters["base_rate"]))
-    return (
-        examples.where(start >= timestamp(train_before))
-        .join(store.read(USER_HISTORIES), "user_id", "left")
-        .select(
-            "pnr",
-            "refunded",
-            (start < timestamp(now)).alias("departed"),
-            (1 / (1 + F.exp(-log_odds))).alias("risk"),
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    with workspace(spark) as keep:
+        examples = materialise(_examples(railway))
+        start = F.col("schedule_starting_ts")
+        if retrain:
+            _train(examples.where(start < timestamp(train_before)), store)
+        parameters = linear.read_parameters(store, PARAMETERS)
+        log_odds = linear.weighted_sum(parameters, _features(parameters["base_rate"]))
+        return keep(
+            examples.where(start >= timestamp(train_before))
+            .join(store.read(USER_HISTORIES), "user_id", "left")
+            .select(
+                "pnr",
+                "refunded",
+                (start < timestamp(now)).alias("departed"),
+                (1 / (1 + F.exp(-log_odds))).alias("risk"),
+            )
         )
-    )
 
 
 def _examples(railway: Railway) -> DataFrame:

@@ -12,7 +12,7 @@ from railmill.functions.amounts import or_zero
 from railmill.models import DEFAULT_TRAIN_BEFORE, linear
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import Table
-from railmill.sources.scratch import materialise
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store
 
 PARAMETERS = linear.parameter_table("demand_forecast_parameters")
@@ -45,18 +45,19 @@ def passenger_demand_forecast(
     last_day = last_day or now.date() - timedelta(days=1)
     if not first_day <= last_day <= now.date() + timedelta(days=days_ahead):
         raise ValueError(f"cannot forecast the days from {first_day} to {last_day} at {now}")
-    store = Store(spark, output_dir)
-    examples = materialise(_examples(open_railway(spark, source), first_day, last_day, days_ahead))
-    in_training = F.col("travel_date") < train_before.date()
-    if retrain:
-        _train(examples.where(in_training), store)
-    pickup = linear.weighted_sum(linear.read_parameters(store, PARAMETERS), _features())
-    return (
-        examples.where(~in_training)
-        .join(store.read(ZONE_LEVELS), "zone_id", "left")
-        .withColumn("forecast", F.greatest(F.col("booked_ahead") + pickup, F.lit(0.0)))
-        .select("zone_id", "travel_date", "booked_ahead", "actual_passengers", "forecast")
-    )
+    railway, store = open_railway(spark, source), Store(spark, output_dir)
+    with workspace(spark) as keep:
+        examples = materialise(_examples(railway, first_day, last_day, days_ahead))
+        in_training = F.col("travel_date") < train_before.date()
+        if retrain:
+            _train(examples.where(in_training), store)
+        pickup = linear.weighted_sum(linear.read_parameters(store, PARAMETERS), _features())
+        return keep(
+            examples.where(~in_training)
+            .join(store.read(ZONE_LEVELS), "zone_id", "left")
+            .withColumn("forecast", F.greatest(F.col("booked_ahead") + pickup, F.lit(0.0)))
+            .select("zone_id", "travel_date", "booked_ahead", "actual_passengers", "forecast")
+        )
 
 
 def _examples(railway: Railway, first_day: date, last_day: date, days_ahead: int) -> DataFrame:

@@ -85,7 +85,8 @@ def _next_connections(waiting: DataFrame, links: DataFrame) -> DataFrame:
     This as-of join sorts waiting paths among the hop's deadlines instead of pairing them. A
     window holds one row per origin and one per deadline.
     """
-    events = waiting.select("source", "target", "origin", "bundles", F.col("cost").alias("deadline"))
+    ready = F.col("cost").alias("deadline")
+    events = waiting.select("source", "target", "origin", "bundles", ready)
     still_open = (
         Window.partitionBy("source", "target")
         .orderBy(F.desc("deadline"), F.asc_nulls_first("origin"))

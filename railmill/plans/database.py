@@ -96,10 +96,10 @@ def database_import(
 ) -> DataFrame:
     """Move in from a SQL database: load one ``<table>.csv`` per table under every declared rule.
 
-    Each may be a file or a folder of files, as written by ``COPY ... WITH (FORMAT csv, HEADER)``
-    or by ``database_export``. Bad rows are quarantined as in ``constrained_database_load``. The text
-    of 'malformed' ones goes to ``<output_dir>/quarantine/<table>.lines`` for repair, unless the table
-    has secrets.
+    Each may be a file or a folder of files, as written by ``COPY ... WITH (FORMAT csv, HEADER)`` or
+    by ``database_export``. Bad rows are quarantined as in ``constrained_database_load``. The text
+    of 'malformed' ones goes to ``<output_dir>/quarantine/<table>.lines`` for repair, unless the
+    table has secrets.
     """
 
     def exported(relation: Relation) -> DataFrame:

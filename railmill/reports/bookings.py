@@ -39,17 +39,22 @@ def pnr_details(
         otherwise="In Progress",
     )
     tickets = by_run(railway.rows("tickets", "transaction_id", "passenger_count", *_JOURNEY))
-    if pnrs is not None:
-        # Stored, the wanted tickets have a known size, so a few can filter the scans of the rest.
-        tickets = materialise(narrow(tickets, pnrs, "pnr"))
+    tickets = wanted = narrow(tickets, pnrs, "pnr")
+    if isinstance(pnrs, DataFrame):
+        # Once stored, the tickets have a known size, by which Spark decides whether to broadcast.
+        tickets = wanted = materialise(tickets)
+    elif pnrs is not None:
+        # There is at most one ticket for each listed number.
+        wanted = F.broadcast(tickets)
 
     def related(name: str, *columns: str) -> DataFrame:
-        among = None if pnrs is None else tickets.select(*RAW_TABLES[name].key)
+        among = None if pnrs is None else wanted.select(*RAW_TABLES[name].key)
         return railway.rows(name, *columns, among=among)
 
     # The feeds are joined while the rows are narrow; names are attached after those shuffles.
+    runs = related("schedules", "ending_ts").withColumn("journey_hours", hours)
     tickets = (
-        tickets.join(related("schedules", "ending_ts").withColumn("journey_hours", hours), list(RUN))
+        tickets.join(runs, list(RUN))
         .join(related("payments"), "transaction_id")
         .join(related("registered_users", "user_name", "email", "phone"), "user_id")
         .join(railway.rows("trains", "train_name", "train_type"), "train_id")

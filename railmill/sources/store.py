@@ -2,9 +2,10 @@
 
 ``<folder>/<table>`` always holds the current rows, for Spark or any other reader. A booking spans
 three tables, and a stream must record what it has counted together with the counts, but Spark
-commits one table at a time. So a step first writes all its files aside, and takes effect by renaming
-them to ``_steps/<number>``. They are then moved to their tables; if that is interrupted, whoever
-opens the store next finishes it. Folders that they displace go to ``_retired`` and are not removed.
+commits one table at a time. So a step first writes all its files aside, and takes effect by
+renaming them to ``_steps/<number>``. They are then moved to their tables; if that is interrupted,
+whoever opens the store next finishes it. Folders that they displace go to ``_retired`` and are not
+removed.
 """
 
 import os
@@ -25,16 +26,14 @@ Folder = str | os.PathLike | None
 
 
 class Store:
-    """The tables in a folder. Without a folder, a new one is made in the cluster's shared folder."""
+    """The tables in a folder. Without one, a new one is made in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: Folder = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self.version = 0
-        if files.exists(spark, self._step(1)):
-            numbers = range(1, 10**8)
-            self.version = bisect(numbers, False, key=lambda n: not files.exists(spark, self._step(n)))
-            self._finish_step()
+        # Steps are numbered without gaps, so the last one is found without listing them all.
+        self.version = 0 if self._is_free(1) else bisect(range(1, 10**8), False, key=self._is_free)
+        self._finish_step()
 
     def __contains__(self, table: Table) -> bool:
         return files.exists(self.spark, f"{self.folder}/{table.name}")
@@ -74,15 +73,17 @@ class Store:
         Of two writers who start from the same state, only one succeeds. As after any overwrite, a
         DataFrame that reads a replaced folder cannot be used afterwards.
         """
-        changes = {"append": append, "replace": replace, "days": replace_days}
-        parts = [(mode, *part) for mode, tables in changes.items() for part in (tables or {}).items()]
+        changes = {"append": append or {}, "replace": replace or {}, "days": replace_days or {}}
+        parts = [(mode, *part) for mode, tables in changes.items() for part in tables.items()]
         if not parts:
             return
-        with files.publishing(self.spark, *files.parent_and_name(self._step(self.version + 1))) as draft:
+        step = files.parent_and_name(self._step(self.version + 1))
+        with files.publishing(self.spark, *step) as draft:
 
             def write(number: int) -> None:
                 mode, table, rows = parts[number]
-                write_table(table, rows.select(table.casts()), f"{draft}/{number:03}.{mode}.{table.name}")
+                path = f"{draft}/{number:03}.{mode}.{table.name}"
+                write_table(table, rows.select(table.casts()), path)
 
             run_each(self.spark, write, range(len(parts)))
         self.version += 1
@@ -91,6 +92,9 @@ class Store:
     def _step(self, number: int) -> str:
         return f"{self.folder}/_steps/{number:08}"
 
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self.spark, self._step(number))
+
     def _finish_step(self) -> None:
         spark, step = self.spark, self._step(self.version)
         for part in files.names_in(spark, step):

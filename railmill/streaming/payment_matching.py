@@ -56,10 +56,10 @@ def stream_payment_matching(
     a matching ticket turns up. Payments without a time are skipped.
     """
     railway, store = ParquetRailway(spark, source), Store(spark, output_dir)
-    payments = railway.stream("payments", files_per_batch, "transaction_id", "payment_time", "amount")
-    bookings = railway.stream("tickets", files_per_batch, "transaction_id", "booking_ts", "pnr")
-    events = payments.withColumnRenamed("payment_time", "event_ts").unionByName(
-        bookings.withColumnRenamed("booking_ts", "event_ts"), allowMissingColumns=True
+    paid = railway.stream("payments", files_per_batch, "transaction_id", "payment_time", "amount")
+    booked = railway.stream("tickets", files_per_batch, "transaction_id", "booking_ts", "pnr")
+    events = paid.withColumnRenamed("payment_time", "event_ts").unionByName(
+        booked.withColumnRenamed("booking_ts", "event_ts"), allowMissingColumns=True
     )
     consume(events, store, PAYMENT_OUTCOMES.name, partial(_match, tolerance=tolerance), every)
     return store.read(PAYMENT_OUTCOMES)

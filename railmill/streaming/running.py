@@ -42,11 +42,16 @@ class MicroBatch:
         rows, key = materialise(rows), F.struct(*table.key)
         days = [period.whole_day() for period in periods_of(rows, table.event_time)]
         gone = (rows if displaced is None else displaced).select(key.alias("_gone"))
-        return self.store.read(table, days).join(gone, key == F.col("_gone"), "left_anti").union(rows)
+        staying = self.store.read(table, days).join(gone, key == F.col("_gone"), "left_anti")
+        return staying.unionByName(rows)
 
 
 def consume(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[MicroBatch], None], every: str | None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[MicroBatch], None],
+    every: str | None,
 ) -> None:
     """Call ``apply`` on each micro-batch, resuming from the store's checkpoint of that ``name``.
 

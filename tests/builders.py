@@ -10,7 +10,11 @@ START = datetime(2026, 4, 15, 8, 0)
 
 
 def zone(zone_id="Z1", **changes):
-    return {"zone_id": zone_id, "zone_name": f"Zone {zone_id[1:]}", "zone_headquarters": "A"} | changes
+    return {
+        "zone_id": zone_id,
+        "zone_name": f"Zone {zone_id[1:]}",
+        "zone_headquarters": "A",
+    } | changes
 
 
 def division(division_id="D1", **changes):

@@ -212,7 +212,9 @@ def test_exports_may_use_sql_formats_short_names_and_defaults(spark, tmp_path, l
     ]
     # The account is made up for the test.
     assert read(
-        catalog.REGISTERED_USER, "user_id,name,email,password,dob,address,phone", "U,N,hash,1980-01-01"
+        catalog.REGISTERED_USER,
+        "user_id,name,email,password,dob,address,phone",
+        "U,N,hash,1980-01-01",
     ) == [("U", *[None] * 6, "")]
     with pytest.raises(SchemaMismatchError, match="zone has no column colour"):
         read(catalog.ZONE, "zone_id,colour")
@@ -347,7 +349,11 @@ def test_loads_and_streams_extend_a_database_and_check_against_it(spark, changea
     delivery = make_railway(
         registered_users=[make.user("U9")],
         trains=[make.train("T9")],
-        schedules=[make.run("T1", later), make.run("T2", destination_station_id="A"), make.run("T9")],
+        schedules=[
+            make.run("T1", later),
+            make.run("T2", destination_station_id="A"),
+            make.run("T9"),
+        ],
         tickets=[make.ticket("3", schedule_starting_ts=later), make.ticket("4", user_id="U9")],
         payments=[make.payment("X3"), make.payment("X4")],
         passengers=[make.passenger("3")],

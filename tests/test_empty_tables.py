@@ -9,11 +9,11 @@ from railmill.jobs import all_jobs
 from railmill.specification import specification_sql
 from tests.support import assert_matches_sql, write_tables
 
-_OTHER_SOURCES = ("database_export", "database_import", "user_account_load")
+_NEED_MORE = ("database_export", "database_import", "user_account_load", "report_suite_run")
 JOBS = {
     name: job
     for name, job in all_jobs().items()
-    if name not in _OTHER_SOURCES
+    if name not in _NEED_MORE
     and len(inspect.getfullargspec(job).kwonlyargs) == len(job.__kwdefaults__ or ())
 }
 

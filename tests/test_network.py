@@ -96,7 +96,8 @@ def test_paths_through_a_hub_with_many_links(spark):
 
 def test_a_search_can_start_from_some_origins_only(spark, make_railway):
     stops = [make.stop(name, number, 10 * number) for number, name in enumerate("ABC")]
-    found = shortest_rail_distances(spark, make_railway(routes=[make.route(stops=stops)]), origins=["C"])
+    folder = make_railway(routes=[make.route(stops=stops)])
+    found = shortest_rail_distances(spark, folder, origins=["C"])
     assert sorted(tuples(found)) == [("C", "A", 20), ("C", "B", 10)]
 
 

@@ -66,7 +66,8 @@ def test_a_narrowed_report_is_that_part_of_the_whole(spark, awkward, name, optio
 def test_no_report_needs_a_nested_loop_python_or_an_unbounded_broadcast(spark, awkward):
     with settings(spark, SHUFFLED_JOINS):
         for name, report in REPORTS.items():
-            plan = executed_plan(report(spark, awkward))
+            options = {"requests": [("first", "U1", None)]} if name == "user_profile_lookup" else {}
+            plan = executed_plan(report(spark, awkward, **options))
             assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan), name
             assert all("_part" in join for join in re.findall("BroadcastHashJoin.*", plan)), name
             assert "password_hash" not in plan, name

@@ -131,7 +131,8 @@ def test_the_first_and_last_days_of_the_calendar_pass_in_later_batches(spark, ma
     stream_payment_matching(spark, folder, output_dir=output)
     deliver(folder, "tickets", [make.ticket(pnr, booking_ts=time) for pnr, time in ends.items()])
     outcomes = stream_payment_matching(spark, folder, output_dir=output)
-    assert sorted(tuples(outcomes, "transaction_id", "pnr")) == [("X1", None), ("X2", "2"), ("X3", "3")]
+    assert sorted(tuples(outcomes, "outcome")) == [("booked",), ("booked",), ("unmatched",)]
+    assert dict(tuples(outcomes, "transaction_id", "pnr")) == {"X1": None, "X2": "2", "X3": "3"}
 
 
 def test_a_later_file_without_a_column_stops_the_stream(spark, make_railway, output):
