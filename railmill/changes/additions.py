@@ -43,7 +43,7 @@ def database_append(
     'unchanged' or 'conflicting'. A new row must keep every declared rule, where stored and new rows
     both serve as parents and stored rows keep their unique values. New coaches bring their seats.
     Conflicting and refused rows go to ``<table>_quarantine`` with the reason. All tables change in
-    one step, and the result counts the outcomes per table.
+    one step, and the result counts the outcomes per table. An empty folder becomes a database.
     """
     railway, store = open_railway(spark, source), Store(spark, output_dir)
     if not (delivered := [name for name in INPUTS if railway.has(name)]):
@@ -77,9 +77,11 @@ def database_append(
         before = count_rows({t.name: store.read(t) for t in tables}, "table_name", "rows_before")
         counts = materialise(_count_outcomes(checked).join(before, "table_name"))
 
-        additions, tallies = {}, {row["table_name"]: row for row in counts.collect()}
+        tallies = {row["table_name"]: row for row in counts.collect()}
+        absent = (table for table in RELATIONS.values() if table not in store)
+        additions = {table: table.empty(spark) for table in absent}
         for table in tables:
-            if tallies[table.name]["loaded"] or table not in store:
+            if tallies[table.name]["loaded"]:
                 additions[table] = having(table, LOADED)
             if any(tallies[table.name][name] for name in SUMMARY.keys() - {"unchanged", "loaded"}):
                 refused = checked[table].where(~F.col("outcome").isin(LOADED, "unchanged"))

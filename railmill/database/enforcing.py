@@ -50,7 +50,8 @@ def check_rows(
     kept, broken = rows.drop("outcome").columns, _broken_value_rules(relation, may_lack)
     for link in relation.foreign_keys:
         flag = f"known_{_link_name(link)}"
-        rows = flag_among(rows, flag, link.columns, _keys(parent_rows(link.parent), link.parent))
+        keys = _joinable(parent_rows(link.parent).select(*link.parent.key), link.parent)
+        rows = flag_among(rows, flag, link.columns, keys)
         broken[f"unknown_{_link_name(link)}"] = ~(any_null(*link.columns) | F.col(flag))
     rows = rows.select(*kept, F.coalesce("outcome", first_label(broken, LOADED)).alias("outcome"))
 
@@ -87,7 +88,7 @@ def compare_with_stored(rows: DataFrame, relation: Relation, store: Store) -> Da
     stored = store.matching(relation, rows.select(key)).select(*key, whole.alias("_held"))
     defaulted = [name for name, rules in relation.fields.items() if rules.defaulted]
     return (
-        rows.join(stored, key, "left")
+        rows.join(_joinable(stored, relation), key, "left")
         .withColumns({name: F.coalesce(name, held[name]) for name in defaulted})
         .withColumn("stored", held.isNotNull())
         .withColumn("conflicting", F.col("stored") & (held != whole))
@@ -129,7 +130,6 @@ def _link_name(link: ForeignKey) -> str:
     return link.columns[0] if len(link.columns) == 1 else link.parent.name
 
 
-def _keys(rows: DataFrame, parent: Relation) -> DataFrame:
-    keys = rows.select(*parent.key)
+def _joinable(rows: DataFrame, relation: Relation) -> DataFrame:
     # Seats compress a hundredfold, so their file size would tempt Spark into a huge broadcast.
-    return keys.hint("merge") if parent is catalog.SEAT else keys
+    return rows.hint("merge") if relation is catalog.SEAT else rows

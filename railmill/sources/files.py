@@ -54,7 +54,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder a name that is still free."""
+    """Give a file or folder a name that is still free."""
     system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
     if system.exists(new_location):
@@ -63,7 +63,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     if not system.rename(location, new_location):
         raise OSError(f"could not rename {path} to {new_path}")
     # If another run took the name in the meantime, Hadoop moves the folder into that run's.
-    if exists(spark, f"{new_path}/{location.getName()}"):
+    if system.isDirectory(new_location) and exists(spark, f"{new_path}/{location.getName()}"):
         raise FileExistsError(f"{new_path} was written by another run")
 
 

@@ -11,8 +11,8 @@ from railmill.operators.concurrency import run_each
 from railmill.sources import files
 from railmill.sources.schemas import FEEDS, RAW_TABLES, SOURCE_TABLES
 
-# The columns in which a stream tells where each row comes from.
-ORIGIN = ("_feed", "_file")
+# The column in which a stream tells each row's feed and file, and which of its values are null.
+ORIGIN = "_origin"
 
 
 class Railway(ABC):
@@ -96,10 +96,12 @@ class ParquetRailway(Railway):
         """A feed, or some of its columns, as a stream of arriving files, with their ``ORIGIN``."""
         reader = self.spark.readStream.schema(FEEDS[name].ddl)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        origin = dict(zip(ORIGIN, (F.lit(name), F.col("_metadata.file_path")), strict=True))
+        columns = columns or FEEDS[name].columns
+        nulls = sum(F.isnull(column).cast("int") * 2**bit for bit, column in enumerate(columns))
+        origin = F.struct(F.lit(name).alias("feed"), "_metadata.file_path", nulls.alias("nulls"))
         # The file source takes a single file only if its path is written as a pattern.
-        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}").withColumns(origin)
-        return rows.select(*(columns or FEEDS[name].columns), *ORIGIN)
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return rows.select(*columns, origin.alias(ORIGIN))
 
     def _as_found(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from railmill.operators.concurrency import run_each
 from railmill.sources.periods import Periods, periods_of
 from railmill.sources.railway import ORIGIN
 from railmill.sources.schemas import FEEDS, Table
@@ -56,13 +57,13 @@ def consume(
     """Call ``apply`` on each micro-batch, resuming from the store's checkpoint of that ``name``.
 
     It works off the files that are there, or with an interval keeps going until it is stopped.
-    Files that differ from their feed's schema stop it before anything of their batch is stored.
+    A file that lacks a column of the stream stops it before anything of that batch is stored.
     """
 
     def process(rows: DataFrame, _batch_id: int) -> None:
         _verify_files(rows)
         with workspace(store.spark):
-            apply(MicroBatch(rows.drop(*ORIGIN), store))
+            apply(MicroBatch(rows.drop(ORIGIN), store))
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -77,6 +78,12 @@ def consume(
 
 
 def _verify_files(rows: DataFrame) -> None:
-    feed, file = ORIGIN
-    for name, paths in rows.groupBy(feed).agg(F.collect_set(file)).collect():
-        FEEDS[name].verify(rows.sparkSession.read.parquet(*map(unquote, paths), mergeSchema=True))
+    """A missing column reads as null, so only files in which one is always null are opened."""
+    spark = rows.sparkSession
+    per_file = rows.select(f"{ORIGIN}.*").groupBy("feed", "file_path")
+    suspects = per_file.agg(F.bit_and("nulls").alias("nulls")).where(F.col("nulls") != 0)
+
+    def verify(file: Row) -> None:
+        FEEDS[file.feed].verify(spark.read.parquet(unquote(file.file_path)))
+
+    run_each(spark, verify, suspects.collect())

@@ -140,6 +140,7 @@ def test_a_later_file_without_a_column_stops_the_stream(spark, make_railway, out
     stream_station_delays(spark, folder, output_dir=output)
     (first,) = Path(folder, "live_train_status.parquet").iterdir()
     pq.write_table(pq.read_table(first).drop("delay_minutes"), first.with_name("late 1%.parquet"))
+    deliver(folder, "live_train_status", [make.report(2)])
     with pytest.raises(StreamingQueryException, match="live_train_status differs in delay_minutes"):
         stream_station_delays(spark, folder, output_dir=output)
 
