@@ -53,9 +53,9 @@ def train_quality_scorer(
     words are not learned from. With nothing to learn from, all weights are 0.
     """
     with workspace(docs.sparkSession):
-        measured, model = weigh_rules(docs.select("doc_id", "text"), ["doc_id"], labellers)
+        measured, model = weigh_rules(docs, labellers)
         worded = measured.where(F.col("n_words") > 0)
-        targets = worded.select("row.doc_id", model.posterior().alias("target"))
+        targets = worded.select("doc_id", model.posterior().alias("target"))
         sample = training_sample(docs, targets, max_documents, max_bytes)
         sample = sample.select("doc_id", "target", _features().alias("features"))
         sample = sample.select("doc_id", "target", "features.*").toArrow().sort_by("doc_id")

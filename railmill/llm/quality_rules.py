@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railmill.llm.label_model import LabelModel, fit_label_model, vote
-from railmill.llm.text_measures import MEASURES, text_measures
+from railmill.llm.text_measures import text_measures
 from railmill.sources.scratch import materialise
 
 MIN_WORDS = 20
@@ -55,29 +55,39 @@ def judge_quality(docs: DataFrame, rules: Rules = None, min_probability: float =
     Any other is kept if its probability of being good reaches ``min_probability``. Null and empty
     texts have no words and fail. Repeated rows each get a result and each count in the model.
     """
-    judged = _judged(docs.select("doc_id", "text"), ["doc_id"], rules, min_probability)
-    return judged.select("row.doc_id", *MEASURES, "base_failed", "kept", "quality_probability")
+    measured, model = weigh_rules(docs, rules)
+    return measured.withColumns(_verdict(model, min_probability))
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Rules = None, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged."""
-    return _judged(docs, ["*"], rules, min_probability).where("kept").select("row.*")
+    """The rows that :func:`judge_quality` keeps, unchanged.
+
+    The texts are measured once to fit the model and once to apply it, which spares storing or
+    shuffling them in between.
+    """
+    measured = _measured(docs, F.struct("*").alias("row"))
+    model = fit_label_model(measured, rules or default_rules())
+    return measured.where(_verdict(model, min_probability)["kept"]).select("row.*")
 
 
-def weigh_rules(
-    docs: DataFrame, carried: list[str], rules: Rules = None
-) -> tuple[DataFrame, LabelModel]:
-    """The stored measures of all rows, with ``carried`` columns in ``row``, and their model."""
-    measured = docs.select(F.struct(*carried).alias("row"), text_measures().alias("measures"))
-    measured = materialise(measured.select("row", "measures.*"))
+def weigh_rules(docs: DataFrame, rules: Rules = None) -> tuple[DataFrame, LabelModel]:
+    """Each row's ``doc_id`` and measures as a stored table, and the model of the votes on them."""
+    measured = materialise(_measured(docs, F.col("doc_id")))
     return measured, fit_label_model(measured, rules or default_rules())
 
 
-def _judged(docs: DataFrame, carried: list[str], rules: Rules, min_probability: float) -> DataFrame:
-    measured, model = weigh_rules(docs, carried, rules)
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+def _measured(docs: DataFrame, carried: Column) -> DataFrame:
+    both = docs.select(carried, text_measures().alias("measures"))
+    return both.select(both.columns[0], "measures.*")
+
+
+def _verdict(model: LabelModel, min_probability: float) -> dict[str, Column]:
+    words, repeated, probability = F.col("n_words"), F.col("n_repeat_words"), model.posterior()
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    judged = measured.withColumns({"base_failed": failed, "quality_probability": model.posterior()})
-    return judged.withColumn("kept", ~failed & (F.col("quality_probability") >= min_probability))
+    return {
+        "base_failed": failed,
+        "kept": ~failed & (probability >= min_probability),
+        "quality_probability": probability,
+    }

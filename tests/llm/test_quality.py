@@ -23,6 +23,7 @@ from tests.llm.corpora import (
     unsound_ids,
     windows,
 )
+from tests.support import executed_plan
 
 CLEAN, JUNK = [prose(n, 40 + n) for n in range(300)], [junk(n) for n in range(300, 360)]
 PARTS = ["a ", "a a a ", "A", "\n", "\r", "é#", "🚂\n"]
@@ -89,8 +90,9 @@ def test_junk_goes_but_one_failed_rule_does_not_reject(spark):
 
 def test_filtering_returns_whole_rows_whatever_their_ids(spark):
     docs = unsound_ids(spark, CLEAN[50])
-    with_text = docs.dropna(subset="text")
-    assert Counter(drop_low_quality(docs).collect()) == Counter(with_text.collect())
+    kept = drop_low_quality(docs)
+    assert Counter(kept.collect()) == Counter(docs.dropna(subset="text").collect())
+    assert executed_plan(kept).count("in_slices(") == 1
 
 
 def test_the_scorer_tells_unseen_junk_from_unseen_prose(spark):
