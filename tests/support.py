@@ -46,12 +46,11 @@ def write_tables(folder, tables):
 
 
 def connect(folder):
-    """A DuckDB connection with a view for each raw table."""
+    """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"create view {name} as select * from read_parquet('{files}')")
+        connection.execute(f"create view {path.stem} as select * from read_parquet('{files}')")
     return connection
 
 
