@@ -86,15 +86,11 @@ def _scores(
 
 def _join_counts(exploded: pa.Table, shard: pa.Table) -> pa.Table:
     """A left join of sorted keys: each block's n-grams get their corpus counts, or 0."""
-    beyond = np.array([2**64 - 1], np.uint64)
-    keys = np.concatenate([*unpacked_keys(shard["keys"]), beyond])
-    counts = np.concatenate([*unpacked(shard["counts"]), np.zeros_like(beyond)])
-
-    def counts_of(wanted: np.ndarray) -> np.ndarray:
-        places = keys.searchsorted(wanted)
-        return counts[places] * (keys[places] == wanted)
-
-    found = packed(map(counts_of, unpacked_keys(exploded["keys"])))
+    (keys, _), (counts, _) = unpacked_keys(shard["keys"]), unpacked(shard["counts"])
+    keys, counts = np.append(keys, np.uint64(2**64 - 1)), np.append(counts, np.uint64(0))
+    wanted, offsets = unpacked_keys(exploded["keys"])
+    places = keys.searchsorted(wanted)
+    found = packed(counts[places] * (keys[places] == wanted), offsets)
     return exploded.select(["block", "shard"]).append_column("counts", found)
 
 
@@ -108,7 +104,7 @@ def _score_block(
     order, counts, corpus_words = np.argsort(keys), np.zeros(len(keys), np.int64), 0
     if len(keys):
         keys.sort()
-        distinct = np.concatenate(unpacked(counted.sort_by("shard")["counts"]))
+        distinct, _ = unpacked(counted.sort_by("shard")["counts"])
         counts[order] = np.repeat(distinct, np.diff(run_offsets(keys)))
         corpus_words = counted["corpus_words"][0].as_py()
 

@@ -3,20 +3,22 @@
 Documents are dealt into *blocks* by a hash of their id, and n-grams into *shards* by their own
 hash. A block explodes its texts into n-grams and counts them before the shuffle, so the most
 frequent n-gram sends one entry per block, like any other. The entries that go from one block to one
-shard travel as one row of two packed columns, at about five bytes each.
+shard travel as one row of two packed columns, at about five bytes each. The larger the corpus, the
+fewer entries a row has; short rows are packed all at once, so the work per entry stays bounded.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from railmill.llm.arrays import run_offsets, segment_sums, text_slices
+from railmill.llm.arrays import offsets_of, run_offsets, segment_sums, text_slices
 from railmill.llm.corpus import identified_texts, text_bytes
 from railmill.llm.words import ALPHANUMERIC, Texts, Words, salted
 
@@ -24,6 +26,11 @@ BLOCK_BYTES = 6 * 2**20
 # Keys are so much wider than the corpus is long that one look-up in 2**24 at most meets another
 # n-gram's count. They reach their full 64 bits at a terabyte.
 SPARE_KEY_BITS = 24
+# Compressing fewer numbers than this costs more than the bytes that it saves.
+MIN_COMPRESSED = 128
+
+# The first byte of a row that is not compressed. No Zstandard frame begins with it.
+_PLAIN = b"\0"
 
 
 class Layout(NamedTuple):
@@ -88,14 +95,14 @@ def explode_ngrams(blocks: GroupedData, layout: Layout) -> DataFrame:
         runs = run_offsets(found)
         keys, counts = found[runs[:-1]], np.diff(runs)
         cuts = run_offsets(layout.shard_of(keys))
-        shards, parts = layout.shard_of(keys[cuts[:-1]]), list(map(slice, cuts, cuts[1:]))
+        shards = layout.shard_of(keys[cuts[:-1]])
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(parts)),
+                "block": pa.repeat(block["block"][0], len(shards)),
                 "shard": shards.astype(np.int32),
                 "words": words_per_shard[shards],
-                "keys": packed(_gaps(keys[part]) for part in parts),
-                "counts": packed(counts[part] for part in parts),
+                "keys": packed_keys(keys, cuts),
+                "counts": packed(counts, cuts),
             }
         )
 
@@ -107,18 +114,19 @@ def sum_counts(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     """The count table: per ``shard``, the n-grams that occur at least ``min_count`` times."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys = np.concatenate(unpacked_keys(shard["keys"]))
+        (keys, _), (counts, _) = unpacked_keys(shard["keys"]), unpacked(shard["counts"])
         order = np.argsort(keys)
         keys = keys[order]
         runs = run_offsets(keys)
-        counts = segment_sums(np.concatenate(unpacked(shard["counts"]))[order], runs)
+        counts = segment_sums(counts[order], runs)
         kept = counts >= min_count
+        one_row = offsets_of([kept.sum()])
         return pa.table(
             {
                 "shard": shard["shard"][:1],
                 "words": [shard["words"].to_numpy().sum()],
-                "keys": packed([_gaps(keys[runs[:-1]][kept])]),
-                "counts": packed([counts[kept]]),
+                "keys": packed_keys(keys[runs[:-1]][kept], one_row),
+                "counts": packed(counts[kept], one_row),
             }
         )
 
@@ -132,28 +140,54 @@ def whole_ngrams(words: Words, keys: list[np.ndarray]) -> list[np.ndarray]:
     return [own[remaining >= length] for length, own in enumerate(keys, 1)]
 
 
-def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
-    """Each array of 64-bit numbers in few bytes: its byte planes, each compressed on its own."""
+def packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each segment of 64-bit numbers as one binary value; long ones are compressed."""
+    numbers, lengths = numbers.astype("<u8", copy=False), np.diff(offsets)
+    long = lengths >= MIN_COMPRESSED
+    bounds, short = offsets_of(8 * lengths * ~long), numbers[np.repeat(~long, lengths)]
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(short)]
+    plain = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
     compressor = zstandard.ZstdCompressor(level=1)
+    segments = zip(offsets[:-1][long], offsets[1:][long], strict=True)
+    frames = [_compressed(numbers[start:end], compressor) for start, end in segments]
+    rows = pc.binary_join_element_wise(_PLAIN, plain, b"")
+    return pc.replace_with_mask(rows, long, pa.array(frames, pa.binary()))
+
+
+def unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that :func:`packed` was given."""
+    rows = column.cast(pa.large_binary()).combine_chunks()
+    long = pc.invert(pc.starts_with(rows, _PLAIN))
+    restored = pa.array(map(_decompressed, rows.filter(long).to_pylist()), rows.type)
+    rows = pc.replace_with_mask(pc.binary_replace_slice(rows, 0, 1, b""), long, restored)
+    offsets = offsets_of(pc.binary_length(rows).to_numpy() // 8)
+    return np.frombuffer(rows.buffers()[2], "<u8", offsets[-1]), offsets
 
-    def pack(numbers: np.ndarray) -> bytes:
-        stream, planes = compressor.compressobj(size=numbers.nbytes), []
-        for plane in numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T:
-            planes.append(stream.compress(plane.tobytes()))
-            planes.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        return b"".join([*planes, stream.flush()])
 
-    return pa.array(map(pack, arrays), pa.binary())
+def packed_keys(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """As :func:`packed` for ascending keys, of which a segment keeps its first and the gaps."""
+    gaps, first = np.diff(keys, prepend=np.uint64(0)), offsets[offsets < len(keys)]
+    gaps[first] = keys[first]
+    return packed(gaps, offsets)
 
 
-def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
-    return [np.frombuffer(own, np.uint8).reshape(8, -1).T.ravel().view("<u8") for own in planes]
+def unpacked_keys(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and offsets that :func:`packed_keys` was given."""
+    gaps, offsets = unpacked(column)
+    # The running sum may wrap around, which the difference undoes.
+    sums = np.append(np.uint64(0), np.cumsum(gaps))
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
 
 
-def unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(gaps) for gaps in unpacked(column)]
+def _compressed(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """One frame with the byte planes of the numbers, each compressed on its own."""
+    stream, planes = compressor.compressobj(size=numbers.nbytes), []
+    for plane in numbers.view(np.uint8).reshape(-1, 8).T:
+        planes.append(stream.compress(plane.tobytes()))
+        planes.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*planes, stream.flush()])
 
 
-def _gaps(keys: np.ndarray) -> np.ndarray:
-    return np.diff(keys, prepend=np.uint64(0))
+def _decompressed(frame: bytes) -> bytes:
+    return np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(8, -1).T.tobytes()

@@ -5,8 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from railmill.llm.arrays import offsets_of
 from railmill.llm.backoff import score_against_rest, score_documents
-from railmill.llm.ngram_counts import count_ngrams, packed, unpacked
+from railmill.llm.ngram_counts import (
+    MIN_COMPRESSED,
+    count_ngrams,
+    packed,
+    packed_keys,
+    unpacked,
+    unpacked_keys,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plain_words, prose, unsound_ids, windows
 
 
@@ -74,7 +82,25 @@ def test_empty_tables(spark):
     assert row.perplexity == pytest.approx(2.5)
 
 
-def test_packing_restores_every_number():
-    arrays = [np.array(values, np.uint64) for values in ([], [0], [2**64 - 1, 1, 2**32])]
-    restored = unpacked(pa.chunked_array([packed(arrays)]))
-    assert [array.tolist() for array in restored] == [array.tolist() for array in arrays]
+@pytest.mark.parametrize(("pack", "unpack"), [(packed, unpacked), (packed_keys, unpacked_keys)])
+@pytest.mark.parametrize(
+    "segments",
+    [
+        [],
+        [[], [0], [2**64 - 1, 1, 2**32]],
+        [[2**63] * MIN_COMPRESSED, [2**63], [], range(MIN_COMPRESSED - 1), range(5000), []],
+    ],
+)
+def test_packing_restores_every_number_in_any_order_of_rows(pack, unpack, segments):
+    def flat(segments):
+        numbers = np.array([number for segment in segments for number in segment], np.uint64)
+        return numbers, offsets_of(list(map(len, segments)))
+
+    rows = pack(*flat(segments))
+    restored, expected = unpack(pa.chunked_array([rows[1:], rows[:1]])), segments[1:] + segments[:1]
+    assert [part.tolist() for part in restored] == [part.tolist() for part in flat(expected)]
+
+
+def test_a_row_with_a_single_entry_stays_small():
+    rows = packed_keys(np.arange(1000, dtype=np.uint64) << np.uint64(50), np.arange(1001))
+    assert set(map(len, rows.to_pylist())) == {9}
