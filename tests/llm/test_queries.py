@@ -1,16 +1,54 @@
-"""The queries on a sample corpus, against the plain versions of their operators."""
+"""The queries on a sample corpus and an odd one, against SQL and plain versions."""
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from railmill.llm import queries
+from railmill.specification import specification_sql
+from tests.llm.corpora import ODD_TEXTS, junk, prose
 from tests.llm.test_decontamination import plain_search
 from tests.llm.test_near_duplicates import all_pairs_components, shingles
+from tests.llm.test_quality import plain_measures
+from tests.llm.test_secret_ledger import ACCESS, HEX, plain_scan
+from tests.support import assert_matches_sql
+
+STATED_IN_SQL = [
+    queries.near_duplicate_components,
+    queries.archived_pages,
+    queries.benchmark_contamination,
+]
+ALL_QUERIES = [
+    *STATED_IN_SQL,
+    queries.backoff_scores,
+    queries.quality_verdicts,
+    queries.quality_scores,
+    queries.toxicity_scores,
+    queries.stored_token_ids,
+    queries.secret_findings,
+    queries.packed_pieces,
+]
+
+
+def write_corpus(folder, texts=(), pages=(), items=(), toxic=()):
+    """The four tables, each with ids from 0."""
+    tables = {
+        "documents": ("doc_id", "text", pa.array(texts, pa.string())),
+        "pages": ("page_id", "html", pa.array(pages, pa.string())),
+        "benchmark": ("item_id", "text", pa.array(items, pa.string())),
+        "labels": ("doc_id", "toxic", pa.array(toxic, pa.int32())),
+    }
+    for name, (key, content, values) in tables.items():
+        columns = {key: np.arange(len(values)), content: values}
+        columns["url"] = pa.nulls(len(values), pa.string())
+        pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 def column(folder, table, name):
@@ -24,6 +62,35 @@ def texts(sample):
     return column(sample, "documents", "text")
 
 
+@pytest.fixture(scope="module")
+def odd(tmp_path_factory):
+    """Made-up texts with copies, chains of near copies, benchmark passages and fake credentials."""
+    items, words = [prose(500 + n, 20) for n in range(12)], prose(900, 400).split(" ")
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(prose, range(30)), *map(junk, range(8)), prose(7, 30_000)]
+    texts += [" ".join(words[start : start + 200]) for start in range(0, 100, 12)]
+    texts += [f"🚂 {items[2].upper()} {items[10]}", f"{prose(40, 900)} {items[3]}"]
+    texts += [f"🚂 Token = '{HEX}' {ACCESS} secret:short {HEX[1:]}"]
+    pages = [*ODD_TEXTS, "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 99] * 3
+    items += [None, "", "Two words", items[2]]
+    return write_corpus(tmp_path_factory.mktemp("odd"), texts, pages, items, [1, None, 0, 1, 1, 0])
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_a_query_matches_its_specification(spark, folder, query):
+    assert assert_matches_sql(query(spark, folder), folder, specification_sql(query)) > 0
+
+
+@pytest.mark.parametrize("query", ALL_QUERIES)
+def test_a_corpus_of_nothing_but_nulls_gives_a_row_per_id(spark, tmp_path, query):
+    folder = write_corpus(tmp_path, *[[None, None]] * 4)
+    assert sorted(row[0] for row in query(spark, folder).collect()) == [0, 1]
+
+
 def test_near_duplicate_components(spark, sample, texts):
     found = sorted(queries.near_duplicate_components(spark, sample).collect())
     expected = all_pairs_components([shingles(text, 3) for text in texts], 0.85)
@@ -49,3 +116,51 @@ def test_stored_token_ids(spark, sample, texts, encode):
     starts = accumulate(map(len, ids), initial=0)
     expected = zip(range(len(ids)), starts, map(len, ids), map(zlib.crc32, ids))
     assert sorted(queries.stored_token_ids(spark, sample).collect()) == list(expected)
+
+
+def test_quality_verdicts(spark, folder):
+    found = sorted(queries.quality_verdicts(spark, folder).collect())
+    for row, text in zip(found, column(folder, "documents", "text"), strict=True):
+        plain = plain_measures(text)
+        assert row[1:6] == tuple(plain[name] for name in row.__fields__[1:6])
+        assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
+        assert row.kept == (not row.base_failed and row.quality_probability >= 0.5)
+
+
+def test_secret_findings(spark, folder):
+    found = sorted(queries.secret_findings(spark, folder).collect())
+    for row, text in zip(found, column(folder, "documents", "text"), strict=True):
+        spans = [f"{kind}:{start}:{end}" for kind, start, _, end in plain_scan(text)]
+        kinds = Counter(span.split(":")[0] for span in spans)
+        assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(","))
+
+
+def test_packed_pieces(spark, folder, encode):
+    ids = [np.uint32([*encode(text), 2]) for text in column(folder, "documents", "text")]
+    pieces, taken, filled = queries.packed_pieces(spark, folder).collect(), Counter(), Counter()
+    for piece in sorted(pieces):
+        assert piece.start == taken[piece.doc_id]
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        taken[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert list(taken.values()) == list(map(len, ids))
+    assert max(filled.values()) <= 1024
+
+
+def test_held_out_labels_do_not_reach_the_toxicity_scores(spark, tmp_path_factory):
+    # "Grubnik" is a made-up insult.
+    texts = [prose(n) + " Grubnik." * (n % 4 == 0) for n in range(120)]
+    toxic = [int(n % 4 == 0) for n in range(120)]
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(120)]
+
+    def scores(labels):
+        folder = write_corpus(tmp_path_factory.mktemp("labelled"), texts, toxic=labels)
+        return sorted(queries.toxicity_scores(spark, folder).collect())
+
+    found = scores(toxic)
+    assert [(row.held_out, row.predicted) for row in found] == list(zip(held_out, toxic))
+    assert scores([label ^ hidden for label, hidden in zip(toxic, held_out)]) == found
