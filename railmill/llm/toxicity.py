@@ -6,7 +6,8 @@ score, and the scores combine by noisy-or::
     P(toxic) = 1 - (1 - leak) * product over sentences of (1 - score)
 
 The likelihood of the document labels trains the sentence scorer, which then shows where the offence
-lies. Its features are words and their first 3 to 8 bytes, which carry over to other endings.
+lies. Its features are words, their first 3 to 8 bytes, and their stems: what is left without an
+ending of 1 to 4 bytes. Stems tell an inflected insult from a long word that only begins like one.
 Weights are sparse and never negative, so harmless words cannot outweigh an insult.
 """
 
@@ -28,16 +29,28 @@ from railmill.llm.arrays import (
 )
 from railmill.llm.corpus import training_sample
 from railmill.llm.fitting import descend, sigmoid
-from railmill.llm.words import ALPHANUMERIC, HashSet, Texts, Words, byte_class, prefix_hashes
+from railmill.llm.words import (
+    ALPHANUMERIC,
+    HashSet,
+    Texts,
+    Words,
+    byte_class,
+    prefix_hashes,
+    stem_hashes,
+)
 from railmill.sources.scratch import materialise, workspace
 
 PREFIX_BYTES = range(3, 9)
+ENDING_BYTES = range(1, 5)
+MIN_STEM_BYTES = 4
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_BYTES = 24 * 2**20
 MAX_FEATURES = 20_000
 # A feature is a candidate if toxic documents have it so many times as often as others.
 MIN_LIFT = 3
-SPARSITY = 0.5
+SPARSITY = 0.3
+# Shares the weight among features that few examples cannot tell apart, instead of picking one.
+RIDGE = 0.05
 FIT_STEPS = 150
 
 _SENTENCE_END = byte_class(rb"[.!?\n]")
@@ -131,9 +144,10 @@ class _Sentences:
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The word and the hash of each feature."""
-        words = self.words
+        words, raw = self.words, self.texts.raw
         found = [(np.arange(len(words.hashes)), words.hashes)]
-        found += prefix_hashes(self.texts.raw, words.starts, words.ends, PREFIX_BYTES)
+        found += prefix_hashes(raw, words.starts, words.ends, PREFIX_BYTES)
+        found += stem_hashes(raw, words.starts, words.ends, ENDING_BYTES, MIN_STEM_BYTES)
         word, hashes = zip(*found, strict=True)
         return np.concatenate(word), np.concatenate(hashes)
 
@@ -194,7 +208,8 @@ def _fit(bags: pa.Table, features: np.ndarray) -> ToxicityModel:
         hazards = np.minimum(_hazards(margins, bag, len(target), leak), 50)
         per_hazard = weight * (1 - target - target / np.expm1(hazards))
         per_margin = per_hazard[bag] * sigmoid(margins)
-        per_weight = np.bincount(feature, per_margin[sentence], len(features)) + SPARSITY
+        penalty = SPARSITY + RIDGE * weights
+        per_weight = np.bincount(feature, per_margin[sentence], len(features)) + penalty
         per_odds = np.array([per_margin.sum(), per_hazard.sum() * sigmoid(leak)])
         return np.concatenate([per_odds + _PRESUMED_HARMLESS, per_weight])
 

@@ -85,6 +85,18 @@ def prefix_hashes(
         yield spans, salted(heads[spans] & _FIRST_BYTES[length], [-length])
 
 
+def stem_hashes(
+    raw: bytes, starts: np.ndarray, ends: np.ndarray, endings: Iterable[int], min_stem: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of ending: the spans with ``min_stem`` bytes before it, and a hash of those.
+
+    A stem has the same hash whatever the length of its ending, and another than a whole span has.
+    """
+    for ending in endings:
+        spans = np.flatnonzero(ends - starts >= min_stem + ending)
+        yield spans, salted(hash_spans(raw, starts[spans], ends[spans] - ending), [1])
+
+
 def _eight_bytes(raw: bytes, positions: np.ndarray) -> np.ndarray:
     return np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=1)[positions]
 

@@ -39,6 +39,16 @@ def test_held_out_documents_are_told_apart_and_the_offending_sentence_is_found(s
         assert INSULTS[n % 6] in text[start:end] and "." not in text[start:end]
 
 
+def test_a_new_inflection_is_toxic_but_a_long_word_that_begins_alike_is_not(spark):
+    words = [f"grubnik{letter}" for letter in "abcdefghijklmnopqrst" * 2]
+    words += [f"{word}ological" for word in words]
+    texts = [insulting(n, word) for n, word in enumerate(words)] + list(map(prose, range(80, 200)))
+    labels = labelled(spark, [(n, int(n < 40)) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    unseen = documents(spark, [insulting(900, "grubnikz"), insulting(901, "grubnikzological")])
+    assert [row.predicted for row in sorted(score_toxicity(unseen, model).collect())] == [1, 0]
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     faint = model._replace(weights=np.full(len(model.weights), 0.3), bias=-2.0, leak=-3.0)
     docs = documents(spark, ["One grubnik. Two!\nThree snollyg? Four"])
