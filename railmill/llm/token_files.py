@@ -22,6 +22,8 @@ from railmill.sources import files
 
 DOCUMENTS_SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
 SHARDS_SCHEMA = "shard int, first_token bigint"
+# A larger corpus makes larger shards, which tasks stream, so the table of shards stays under 2 MB.
+MAX_SHARDS = 2**17
 
 
 def write_token_files(
@@ -57,7 +59,7 @@ def write_token_files(
                 )
                 written += offsets[-1]
 
-    shards = math.ceil(text_bytes(docs) / shard_text_bytes)
+    shards = min(math.ceil(text_bytes(docs) / shard_text_bytes), MAX_SHARDS)
     encoded = (
         docs.repartitionByRange(max(shards, 1), "doc_id")
         .sortWithinPartitions("doc_id")
@@ -81,12 +83,12 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str, doc_ids: Wanted = None) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 
-    A list of ``doc_ids`` is pushed down to the ORC indexes.
+    The ids are never shuffled, and a list of ``doc_ids`` is pushed down to the ORC indexes.
     """
     shards = spark.read.schema(SHARDS_SCHEMA).orc(f"{path}/shards")
     start = (F.col("first_token") + F.col("shard_start")).alias("start")
     documents = narrow(_documents(spark, path), doc_ids, "doc_id")
-    return documents.join(shards, "shard").select("doc_id", start, "n_tokens", "ids")
+    return documents.join(F.broadcast(shards), "shard").select("doc_id", start, "n_tokens", "ids")
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 
-from railmill.llm import tokens
+from railmill.llm import token_files, tokens
 from railmill.llm.token_files import read_token_files, write_token_files
+from tests import support
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, unsound_ids
-from tests.support import executed_plan
 
 TEXTS = [*ODD_TEXTS, *map(prose, range(900)), prose(1, 60_000)]
 IDS = [7 * n - 100 for n in range(len(TEXTS))]
@@ -61,7 +61,19 @@ def test_stripes_have_run_length_encoding_row_indexes_and_a_bloom_filter(spark,
 def test_a_lookup_reaches_the_scan(spark, store, encode):
     found = read_token_files(spark, store, [IDS[500], IDS[500] + 1])
     assert [row.ids for row in found.collect()] == [[*encode(TEXTS[500]), 0]]
-    assert "In(doc_id" in executed_plan(found)
+    assert "In(doc_id" in support.executed_plan(found)
+
+
+def test_a_huge_corpus_gets_larger_shards_and_is_read_without_a_shuffle(
+    spark, store, output, monkeypatch
+):
+    monkeypatch.setattr(token_files, "MAX_SHARDS", 2)
+    write_token_files(documents(spark, TEXTS, IDS), output, shard_text_bytes=100)
+    assert len(list(Path(output).glob("documents/*.orc"))) == 2
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = read_token_files(spark, output)
+        assert by_id(found) == by_id(read_token_files(spark, store))
+        assert "hashpartitioning" not in support.executed_plan(found)
 
 
 def test_repeated_rows_count_once_and_an_empty_table_is_an_empty_store(spark, output):
