@@ -8,7 +8,8 @@ archives through ``pyarrow.fs``, so the folder may be on any file system that it
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +23,9 @@ from railmill.clock import DEFAULT_NOW
 from railmill.llm import warc_format
 from railmill.llm.arrays import text_slices
 from railmill.llm.corpus import one_per_id
+from railmill.operators.concurrency import spread
 from railmill.operators.joins import join_skewed
+from railmill.operators.narrowing import Wanted, narrow
 from railmill.sources import files
 from railmill.sources.scratch import materialise, workspace
 
@@ -34,7 +37,13 @@ DICTIONARY_BYTES = 110 * 2**10
 BATCH_BYTES = 2**22
 
 INDEX = pa.schema(
-    {"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+    {
+        "page_id": pa.int64(),
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "refers_to": pa.int64(),
+    }
 )
 RECORDS = pa.schema(
     {
@@ -60,7 +69,7 @@ def write_warc(
     """Publish a record per page (``page_id``, ``url``, ``html``) in the new folder ``path``.
 
     The folder gets ``*.warc.zst`` archives and the Parquet table ``index`` with each record's
-    archive, offset and length. The payload is the html in UTF-8, and ``captured`` a time in UTC. Of
+    place; see ``INDEX``. The payload is the html in UTF-8, and ``captured`` a time in UTC. Of
     pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is stored
     as a response, and the others as revisits of it.
 
@@ -82,7 +91,7 @@ def write_warc(
                 level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
             )
             frames = (
-                (page["page_id"], compressor.compress(warc_format.page_record(page, date)))
+                (page, compressor.compress(warc_format.page_record(page, date)))
                 for batch in batches
                 for part in text_slices(batch["payload"])
                 for page in batch[part].to_pylist()
@@ -116,6 +125,38 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fetch_pages(spark: SparkSession, path: str, page_ids: Wanted) -> DataFrame:
+    """``page_id``, ``url`` and the full ``payload`` of some pages, without scanning any archive.
+
+    The index tells where their frames lie, and those of the responses that revisits refer to. Only
+    these frames and the dictionaries of their archives are read. Unknown and null ids give no row,
+    and repeated ones give one.
+    """
+    folder = files.qualified(spark, path)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        system, root = fs.FileSystem.from_uri(folder)
+        entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for name, own in groupby(entries, itemgetter("archive")):
+            with system.open_input_file(f"{root}/{name}") as archive:
+                decompressor = zstandard.ZstdDecompressor(warc_format.read_dictionary(archive))
+                for entry in own:
+                    frame = archive.read_at(entry["length"], entry["offset"])
+                    yield warc_format.parse_record(decompressor.decompress(frame))
+
+    index = spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{path}/index")
+    with workspace(spark) as keep:
+        wanted = materialise(narrow(index, page_ids, "page_id"))
+        needed = wanted.select(F.explode(F.array("page_id", "refers_to")))
+        fetched = materialise(
+            spread(narrow(index, needed, "page_id"), "archive")
+            .sortWithinPartitions("archive", "offset")
+            .mapInArrow(lambda found: _batches(records(found), RECORDS), from_arrow_schema(RECORDS))
+        )
+        pages = resolve_revisits(fetched, "payload").join(wanted, "page_id", "left_semi")
+        return keep(pages.select("page_id", "url", "payload"))
+
+
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give revisits the ``columns`` of their response, and its page id as ``refers_to``."""
     responses = records.where(F.col("record_type") == "response").select(
@@ -165,7 +206,7 @@ def _train_dictionary(pages: DataFrame, date: str) -> bytes:
 
 
 def _write_archives(
-    frames: Iterator[tuple[int, bytes]], folder: str, header: bytes, max_bytes: int
+    frames: Iterator[tuple[dict, bytes]], folder: str, header: bytes, max_bytes: int
 ) -> Iterator[dict]:
     """Write a task's frames, and yield their index rows. An archive is named only when whole."""
     system, root = fs.FileSystem.from_uri(folder)
@@ -174,8 +215,9 @@ def _write_archives(
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft, None, 2**20) as archive:
             offset = archive.write(header)
-            for page_id, frame in chain([first], frames):
-                yield {"page_id": page_id, "archive": name, "offset": offset, "length": len(frame)}
+            for page, frame in chain([first], frames):
+                entry = page["page_id"], name, offset, len(frame), page["refers_to"]
+                yield dict(zip(INDEX.names, entry, strict=True))
                 offset += archive.write(frame)
                 if offset >= max_bytes:
                     break

@@ -80,13 +80,17 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return struct.pack(_FRAME_HEADER, DICTIONARY_FRAME_MAGIC, len(content)) + content
 
 
-def read_records(archive: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive, one at a time. A damaged or truncated one is an error."""
+def read_dictionary(archive: BinaryIO) -> zstandard.ZstdCompressionDict:
+    """The dictionary in the frame that begins an archive."""
     magic, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
     if magic != DICTIONARY_FRAME_MAGIC:
         raise ValueError("the archive does not begin with a dictionary frame")
-    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(size)))
-    decompressor, unread = zstandard.ZstdDecompressor(dictionary), b""
+    return zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(size)))
+
+
+def read_records(archive: BinaryIO) -> Iterator[bytes]:
+    """The records of an archive, one at a time. A damaged or truncated one is an error."""
+    decompressor, unread = zstandard.ZstdDecompressor(read_dictionary(archive)), b""
     while unread := unread or archive.read(READ_BYTES):
         frame = decompressor.decompressobj()
         parts = [frame.decompress(unread)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from railmill.llm.warc import read_warc, resolve_revisits, write_warc
+from railmill.llm.warc import fetch_pages, read_warc, resolve_revisits, write_warc
 from railmill.llm.warc_format import read_records
 from tests.llm.corpora import ODD_TEXTS, by_id, prose
 from tests.support import tuples
@@ -43,7 +43,7 @@ def test_every_payload_reads_back(spark, archived):
 def test_each_record_is_a_frame_of_its_own_under_the_leading_dictionary(spark, archived):
     folder, texts = archived
     with_dictionary = without = 0
-    for page_id, archive, offset, length in spark.read.parquet(f"{folder}/index").collect():
+    for page_id, archive, offset, length, _ in spark.read.parquet(f"{folder}/index").collect():
         content = (folder / archive).read_bytes()
         magic, size = struct.unpack_from("<II", content)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
@@ -83,8 +83,25 @@ def test_large_equal_payloads_revisit_the_greatest_id(spark, output):
     ]
 
 
+def test_a_lookup_follows_revisits_and_reads_no_other_record(spark, output):
+    texts = {1: html(1), 2: html(2), 3: html(1), 4: None, 5: html(5)}
+    write_warc(page_table(spark, [(n, f"u{n}", text) for n, text in texts.items()]), output)
+    # The record of page 5 is deliberately overwritten, so reading it would fail.
+    entry = spark.read.parquet(f"{output}/index").where("page_id = 5").first()
+    with open(f"{output}/{entry.archive}", "r+b") as archive:
+        archive.seek(entry.offset)
+        archive.write(bytes(entry.length))
+
+    assert sorted(tuples(fetch_pages(spark, output, [1, 2, 2, 4, 99, None]))) == [
+        (1, "u1", html(1).encode()),
+        (2, "u2", html(2).encode()),
+        (4, "u4", b""),
+    ]
+
+
 def test_an_empty_table_gives_no_archives_and_a_folder_is_never_overwritten(spark, output):
     write_warc(page_table(spark, []), output)
     assert read_warc(spark, output).collect() == list(Path(output).glob("*.zst")) == []
+    assert fetch_pages(spark, output, [1]).collect() == []
     with pytest.raises(FileExistsError):
         write_warc(page_table(spark, []), output)
