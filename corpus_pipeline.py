@@ -1,9 +1,12 @@
 """Turn raw documents into packed training sequences.
 
 Each stage works on everything that the one before it kept, and its result is stored as Parquet.
-All stages but the last return the columns of the documents.
+All stages but the last return the columns of the documents, whatever their names and nulls. Texts
+are processed whole, however long, and an empty table passes through as an empty table.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railmill.llm.corpus import read_table
@@ -12,32 +15,49 @@ from railmill.llm.near_duplicates import drop_near_duplicates
 from railmill.llm.packing import pack_documents
 from railmill.llm.quality_rules import drop_low_quality
 from railmill.llm.secret_ledger import redact_secrets
+from railmill.plans.outputs import claim_output
 from railmill.sources import files
-from railmill.sources.scratch import new_path, workspace
+from railmill.sources.scratch import workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the weighed quality rules reject."""
+    """Remove the documents that the weighed quality rules reject.
+
+    Null and empty texts are rejected. Rows with null or repeated ids are each judged on their own.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is 80% alike in its 5-word shingles."""
+    """Keep the document with the least id of each group that is 80% alike in 5-word shingles.
+
+    Texts without words are like no other and stay. Rows without an id go, and of rows with the same
+    id, that with the greatest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents in which benchmark passages make up 5% of the words or more."""
+    """Remove the documents in which benchmark passages make up 5% of the words or more.
+
+    Null and empty texts stay. Rows with null or repeated ids are each judged on their own.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a marker."""
+    """Replace every credential with a marker, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one or one without an id, and a null text stays null.
+    """
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece its place in a sequence of 1,024 tokens."""
+    """Encode the documents, and give each piece its place in a sequence of 1,024 tokens.
+
+    A null or empty text is just the end id. Rows without an id go, and an id is packed once.
+    """
     return pack_documents(docs)
 
 
@@ -55,9 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is published whole as a folder of ``output_dir``, by default a new one under
     ``spark.checkpoint.dir``. Given the folder of an interrupted run, it goes on where that stopped.
+    A folder that was begun for another ``sf_dir`` is refused, as its stages hold other documents.
     """
-    output_dir = output_dir or new_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    source = files.qualified(spark, os.fspath(sf_dir))
+    output_dir = claim_output(spark, output_dir, "corpus_pipeline", source)
     for name, stage in STAGES:
         if not files.exists(spark, f"{output_dir}/{name}"):
             with workspace(spark), files.publishing(spark, output_dir, name) as draft:
