@@ -51,8 +51,12 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, corpus, output, enco
     assert sorted(Path(output).rglob("*")) == written
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+def test_an_empty_corpus_whose_stages_serve_no_other_corpus(spark, corpus, tmp_path, output):
+    empty = write_corpus(spark, tmp_path / "empty", [])
+    assert corpus_pipeline.run(spark, empty, output).collect() == []
+    assert corpus_pipeline.run(spark, f"{empty}/", output).collect() == []
+    with pytest.raises(ValueError, match="use another folder"):
+        corpus_pipeline.run(spark, corpus, output)
 
 
 def test_digests_of_items_findings_and_ids(spark, corpus, encode):
