@@ -6,10 +6,10 @@ other rows are still deleted. The tables that lose or change rows are rewritten
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.database.catalog import RELATIONS
@@ -26,7 +26,8 @@ from railmill.sources.store import Store
 
 Effects = dict[tuple[Relation, str], DataFrame]
 
-_TEXT_FIELDS = ("key_1", "key_2", "key_3")
+_FIELDS = ("key_1", "key_2", "key_3", "key_ts")
+_REQUEST_KEY = "struct<name string, key_1 string, key_2 string, key_3 string, key_ts timestamp_ntz>"
 
 
 def database_delete(
@@ -58,7 +59,8 @@ def delete_request_run(spark: SparkSession, source: str, *, requests: DataFrame)
     A request names a table, and its key in ``key_1`` to ``key_3`` with a run's start in ``key_ts``.
     Children go before their parents, so a row that is itself deleted stands in nobody's way and the
     order of the requests plays no role. Returns each request as 'deleted', 'blocked', 'not_found',
-    or 'invalid' if the table is unknown or the key has a field too few or too many.
+    or 'invalid' if the table is unknown or the key has a field too few or too many. Tables whose
+    deletions cannot affect each other are worked off at the same time.
     """
     DELETE_REQUESTS.verify(requests)
     store = open_database(spark, source)
@@ -66,31 +68,65 @@ def delete_request_run(spark: SparkSession, source: str, *, requests: DataFrame)
         requests, deletion = materialise(requests.distinct()), _Deletion(store)
         known = requests.where(F.col("table_name").isin(*RELATIONS))
         named = {name for (name,) in known.select("table_name").distinct().collect()}
-        outcome = first_label({"not_found": ~F.col("found"), "blocked": F.col("kept")}, "deleted")
-        verdicts = [requests.limit(0).select("request_id", F.lit("").alias("outcome"))]
-        for table in (table for table in reversed(RELATIONS.values()) if table.name in named):
-            valid = _requests_for(table, requests)
-            kept = deletion.add(table, valid.drop("request_id"))[table, "kept"].select("_root.*")
-            found = store.matching(table, valid.drop("request_id")).select(*table.key)
-            verdicts.append(
-                flag_among(valid, "found", table.key, found)
-                .transform(flag_among, "kept", table.key, kept)
-                .select("request_id", outcome.alias("outcome"))
-            )
-        answered = requests.join(union_all(verdicts), "request_id", "left")
-        result = keep(answered.fillna({"outcome": "invalid"}))
+        tables = [table for table in reversed(RELATIONS.values()) if table.name in named]
+
+        def decide(table: Relation) -> DataFrame:
+            fields = _key_fields(table)
+            effects = deletion.add(table, requests.where(_is_for(table)).select(*fields))
+            key = _request_key({field: F.col(name) for field, name in fields.items()}, table.name)
+            keys = {"deleted": effects[table, "deleted"], "blocked": effects[table, "kept"]}
+            answers = (rows.select(key, F.lit(how).alias("outcome")) for how, rows in keys.items())
+            return materialise(union_all(answers))
+
+        def in_the_way(table: Relation) -> list[Relation]:
+            earlier = tables[: tables.index(table)]
+            return [other for other in earlier if _affects(other, table) or _affects(table, other)]
+
+        own_key = _request_key({field: F.col(field) for field in _FIELDS}, F.col("table_name"))
+        none = requests.limit(0).select(own_key, F.lit("").alias("outcome"))
+        verdicts = union_all([none, *run_each(spark, decide, tables, after=in_the_way)]).distinct()
+        valid = F.array_contains(F.array(*map(_is_for, RELATIONS.values())), True)
+        outcome = F.coalesce("outcome", first_label({"not_found": valid}, "invalid"))
+        answered = join_skewed(requests.select("*", own_key), verdicts, ["_key"], "left")
+        result = keep(answered.withColumn("outcome", outcome).drop("_key"))
         deletion.commit()
     return result
 
 
-def _requests_for(table: Relation, requests: DataFrame) -> DataFrame:
-    """The valid requests for a table, with their keys under the table's column names."""
-    texts = iter(_TEXT_FIELDS)
-    key = {next(texts) if table.types[name] == "string" else "key_ts": name for name in table.key}
-    own = requests.where(F.col("table_name") == table.name)
-    for field in (*_TEXT_FIELDS, "key_ts"):
-        own = own.where(F.col(field).isNotNull() == (field in key))
-    return own.select("request_id", *key).withColumnsRenamed(key)
+def _key_fields(table: Relation) -> dict[str, str]:
+    """The fields of a request that hold a table's key, each with the name of its column."""
+    texts = iter(_FIELDS)
+    return {next(texts) if table.types[name] == "string" else "key_ts": name for name in table.key}
+
+
+def _is_for(table: Relation) -> Column:
+    """Whether a request names the table, and fills the fields of its key and no others."""
+    filled = F.array(*map(F.isnotnull, _FIELDS))
+    needed = F.lit([field in _key_fields(table) for field in _FIELDS])
+    return (F.col("table_name") == table.name) & (filled == needed)
+
+
+def _request_key(fields: Mapping[str, Column], table_name: Column | str) -> Column:
+    """The key of a row of any table as one value, in which the unused fields are null."""
+    values = (fields.get(field, F.lit(None)) for field in _FIELDS)
+    return F.struct(F.lit(table_name), *values).cast(_REQUEST_KEY).alias("_key")
+
+
+def _affects(root: Relation, other: Relation) -> bool:
+    """Whether deleting from ``root`` can change a table that deleting from ``other`` reads."""
+    changed = {table for table, changes in _reached(root) if changes}
+    return any(table in changed for table, _ in _reached(other))
+
+
+def _reached(parent: Relation) -> Iterator[tuple[Relation, bool]]:
+    """The tables that deleting from ``parent`` reads, and whether it can change each."""
+    yield parent, True
+    for child in RELATIONS.values():
+        for link in (link for link in child.foreign_keys if link.parent is parent):
+            if link.on_delete is OnDelete.CASCADE:
+                yield from _reached(child)
+            else:
+                yield child, link.on_delete is OnDelete.SET_NULL
 
 
 class _Deletion:
@@ -119,7 +155,7 @@ class _Deletion:
             else:
                 effects[table, effect] = rows.join(blocked, "_root", "left_anti").drop("_root")
                 self._changes[table].append((effect, effects[table, effect]))
-        return effects | {(root, "kept"): blocked}
+        return effects | {(root, "kept"): blocked.select("_root.*")}
 
     def commit(self) -> None:
         def changes(table: Relation) -> bool:
