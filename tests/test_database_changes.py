@@ -88,6 +88,8 @@ def test_a_requested_row_does_not_block_its_requested_parent(spark, database):
         (6, "Tickets", "1", None, None, None, "invalid"),
         (7, "locomotive", "L-T1", None, None, None, "blocked"),
         (8, "locomotive", "L-T9", None, None, None, "not_found"),
+        (9, "payment", "X1", None, None, None, "deleted"),
+        (10, "tickets", None, None, None, None, "invalid"),
     ]
     requests = spark.createDataFrame([row[:-1] for row in expected] * 2, DELETE_REQUESTS.ddl)
     assert sorted(tuples(delete_request_run(spark, database, requests=requests))) == expected
