@@ -16,11 +16,12 @@ def _declare(
     *foreign_keys: ForeignKey,
     key: tuple[str, ...] = (),
     event_time: str | None = None,
+    **storage: bool,
 ) -> Relation:
     """Add a table to the catalog; its key is the first column unless stated."""
     types = {column: rules.kind for column, rules in fields.items()}
     key = key or (next(iter(fields)),)
-    RELATIONS[name] = Relation(name, types, key, event_time, fields, foreign_keys)
+    RELATIONS[name] = Relation(name, types, key, event_time, fields, foreign_keys, **storage)
     return RELATIONS[name]
 
 
@@ -95,6 +96,7 @@ ROUTE_STATION = _declare(
     _part_of(ROUTE),
     _needs(STATION),
     key=("route_id", "station_id"),
+    dense=True,
 )
 
 MAINTENANCE_SHED = _declare(
@@ -150,6 +152,7 @@ COACH = _declare(
     },
     _part_of(TRAIN),
     key=("train_id", "coach_code"),
+    dense=True,
 )
 
 SEAT = _declare(
@@ -157,6 +160,7 @@ SEAT = _declare(
     {"train_id": _ID, "coach_code": _text(20), "seat_number": _text(20), "berth_type": _text(20)},
     _part_of(COACH),
     key=("train_id", "coach_code", "seat_number"),
+    dense=True,
 )
 
 DEPARTMENT = _declare(
@@ -233,6 +237,7 @@ MAINTENANCE_STAFF = _declare(
     _part_of(STAFF),
     _part_of(MAINTENANCE_RECORD),
     key=("staff_id", "maintenance_id"),
+    dense=True,
 )
 
 SCHEDULE = _declare(

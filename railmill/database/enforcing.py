@@ -85,11 +85,14 @@ def compare_with_stored(rows: DataFrame, relation: Relation, store: Store) -> Da
     if relation not in store:
         return rows.withColumns(dict.fromkeys(["stored", "conflicting"], F.lit(False)))
     key, whole, held = list(relation.key), F.struct(*relation.columns), F.col("_held")
-    stored = store.matching(relation, rows.select(key)).select(*key, whole.alias("_held"))
+    stored = store.counterparts(relation, rows)
+    if relation is catalog.SEAT:
+        paired = _with_held_seat(rows, stored)
+    else:
+        paired = rows.join(stored.select(*key, whole.alias("_held")), key, "left")
     defaulted = [name for name, rules in relation.fields.items() if rules.defaulted]
     return (
-        rows.join(_joinable(stored, relation), key, "left")
-        .withColumns({name: F.coalesce(name, held[name]) for name in defaulted})
+        paired.withColumns({name: F.coalesce(name, held[name]) for name in defaulted})
         .withColumn("stored", held.isNotNull())
         .withColumn("conflicting", F.col("stored") & (held != whole))
         .drop("_held")
@@ -116,6 +119,23 @@ def admit(store: Store, checked: Mapping[Relation, DataFrame], passing: str) ->
     store.commit(append=additions)
 
 
+def _with_held_seat(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored seat that each row names as ``_held``. A coach's seats travel as one row."""
+    coach, place = list(catalog.COACH.key), F.col("_place")
+    listed = (
+        stored.groupBy(coach)
+        .agg(F.collect_list(F.struct("seat_number", "berth_type")).alias("seats"))
+        .select(*coach, "seats.seat_number", "seats.berth_type")
+        .toDF(*coach, "_numbers", "_berths")
+    )
+    seat = F.struct(*catalog.SEAT.key, F.get("_berths", place - 1).alias("berth_type"))
+    return (
+        rows.join(listed.hint("merge"), coach, "left")
+        .withColumn("_place", F.array_position("_numbers", F.col("seat_number")).cast("int"))
+        .select(*rows.columns, F.when(place > 0, seat).alias("_held"))
+    )
+
+
 def _broken_value_rules(relation: Relation, may_lack: Collection[str]) -> dict[str, Column]:
     broken = {}
     for name, rules in relation.fields.items():
@@ -131,5 +151,4 @@ def _link_name(link: ForeignKey) -> str:
 
 
 def _joinable(rows: DataFrame, relation: Relation) -> DataFrame:
-    # Seats compress a hundredfold, so their file size would tempt Spark into a huge broadcast.
-    return rows.hint("merge") if relation is catalog.SEAT else rows
+    return rows.hint("merge") if relation.dense else rows

@@ -88,7 +88,7 @@ class Relation(Table):
         shown = {name: rules for name, rules in self.fields.items() if not rules.secret}
         types = {name: rules.kind for name, rules in shown.items()} | {"outcome": "string"}
         identity = (*(name for name, rules in shown.items() if not rules.defaulted), "outcome")
-        return Table(f"{self.name}_quarantine", types, identity, self.event_time)
+        return Table(f"{self.name}_quarantine", types, identity, self.event_time, dense=self.dense)
 
     def out_of_bounds(self, *columns: str) -> Column:
         """Whether one of the columns is out of its range or too long."""

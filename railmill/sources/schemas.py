@@ -1,7 +1,7 @@
 """The declared layout of the raw tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ class SchemaMismatchError(ValueError):
 class Table:
     """The name, column types and key of a table.
 
-    A table with an ``event_time`` is stored in one folder per day of that column.
+    A table with an ``event_time`` is stored in one folder per day of that column. The rows of a
+    ``dense`` table are unfolded from lists and compress up to a hundredfold. Spark takes any number
+    of them for a small table, so joins must keep it from broadcasting them.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     event_time: str | None = None
+    dense: bool = field(default=False, kw_only=True)
 
     @property
     def columns(self) -> list[str]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.operators.concurrency import run_each
+from railmill.operators.sieve import Sieve, token
 from railmill.sources import files
 from railmill.sources.periods import Periods, within
 from railmill.sources.schemas import Table
@@ -57,12 +58,24 @@ class Store:
         wanted = keys.distinct().select(key.alias("_wanted"))
         return self.read(table, periods).join(wanted, key == F.col("_wanted"), "left_semi")
 
+    def counterparts(self, table: Table, rows: DataFrame, periods: Periods = None) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``, and perhaps others, for a join.
+
+        Neither the keys nor the rows of a dense table are broadcast. It is narrowed by a sieve of
+        bounded size on the first column of its key.
+        """
+        if not table.dense:
+            return self.matching(table, rows.select(*table.key), periods)
+        owner = token(table.key[0])
+        sieve = Sieve(rows.select(table.key[0]).distinct().select(owner))
+        return sieve.take(self.read(table, periods), owner).hint("merge")
+
     def unseen(self, table: Table, rows: DataFrame, periods: Periods = None) -> DataFrame:
         """Those of ``rows`` whose key is not in the table yet."""
         if table not in self:
             return rows
         key = F.struct(*table.key)
-        stored = self.matching(table, rows.select(*table.key), periods).select(key.alias("_stored"))
+        stored = self.counterparts(table, rows, periods).select(key.alias("_stored"))
         return rows.join(stored, key == F.col("_stored"), "left_anti")
 
     def commit(
