@@ -69,7 +69,7 @@ def database_append(
             rows = normalised_rows(railway, table, now=None, registers=True)
         rows = table.with_defaults(compare_with_stored(rows, table, store), now)
         known = first_label({"conflicting": F.col("conflicting"), "unchanged": F.col("stored")})
-        rows = rows.select(*table.columns, known.alias("outcome"))
+        rows = materialise(rows.select(*table.columns, known.alias("outcome")))
         checked[table] = materialise(check_rows(rows, table, parent_rows, store.read(table)))
 
     with workspace(spark) as keep:

@@ -274,6 +274,7 @@ LIVE_TRAIN_STATUS = _declare(
     _needs(STATION),
     key=(*SCHEDULED_RUN, "station_id"),
     event_time="schedule_starting_ts",
+    compact=True,
 )
 
 REGISTERED_USER = _declare(
@@ -297,6 +298,7 @@ PAYMENT = _declare(
         "payment_method": _text(40),
         "payment_time": Field("timestamp_ntz", defaulted=True),
     },
+    compact=True,
 )
 
 TICKETS = _declare(
@@ -317,6 +319,7 @@ TICKETS = _declare(
     _needs(STATION, "boarding_station"),
     _needs(STATION, "destination_station"),
     _needs(SCHEDULE, *SCHEDULED_RUN),
+    compact=True,
 )
 
 PASSENGER = _declare(
@@ -335,6 +338,7 @@ PASSENGER = _declare(
     _part_of(TICKETS),
     _needs(SEAT),
     key=("passenger_id", "pnr"),
+    compact=True,
 )
 
 TICKET_REFUND = _declare(

@@ -1,6 +1,6 @@
 """Check rows against the rules that their table declares."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from railmill.database import catalog
 from railmill.database.rules import ForeignKey, Relation
 from railmill.entities.runs import REPORT_ORDER
 from railmill.functions.labels import first_label
-from railmill.functions.rows import any_null
+from railmill.operators.combining import union_all
 from railmill.operators.joins import flag_among, flag_outranked
 from railmill.operators.ranking import last_per_key
+from railmill.operators.sieve import Sieve, repeated, token
 from railmill.sources.scratch import materialise
 from railmill.sources.store import Store
 
@@ -33,47 +34,44 @@ def check_rows(
     displaces a good one, and none displaces a ``stored`` one. Rows are ranked by ``precedence`` if
     they have it, and otherwise their keys must be distinct and the smallest wins. A row that comes
     with an outcome keeps it. The columns in ``may_lack`` are not required.
+
+    The rows are read several times, so they should come from files. Their keys are examined first,
+    and only the rows that may lack a parent or share a value are shuffled whole.
     """
     contests = [(name,) for name, rules in relation.fields.items() if rules.unique]
     if "outcome" not in rows.columns:
         rows = rows.withColumn("outcome", F.lit(None).cast("string"))
-    if "precedence" in rows.columns:
-        content = rows.drop("precedence").columns
-        rows = rows.groupBy(content).agg(F.min("precedence").alias("precedence"))
+    if ranked := "precedence" in rows.columns:
         contests.insert(0, relation.key)
     elif contests:
         rows = rows.withColumn("precedence", F.struct(*relation.key))
-    elif relation is catalog.LIVE_TRAIN_STATUS:
-        # Reports come as delivered, and their copies must not crowd the joins below.
-        rows = rows.distinct()
-
-    kept, broken = rows.drop("outcome").columns, _broken_value_rules(relation, may_lack)
-    for link in relation.foreign_keys:
-        flag = f"known_{_link_name(link)}"
-        keys = _joinable(parent_rows(link.parent).select(*link.parent.key), link.parent)
-        rows = flag_among(rows, flag, link.columns, keys)
-        broken[f"unknown_{_link_name(link)}"] = ~(any_null(*link.columns) | F.col(flag))
-    rows = rows.select(*kept, F.coalesce("outcome", first_label(broken, LOADED)).alias("outcome"))
-
-    sound = F.col("outcome") == LOADED
-
-    def refuse(flagged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        label = DUPLICATE_KEY if columns == relation.key else f"duplicate_{columns[0]}"
-        outcome = F.when(sound & F.col("taken"), label).otherwise(F.col("outcome"))
-        return flagged.select(*kept, outcome.alias("outcome"))
-
-    for columns in contests if stored is not None else ():
-        held = stored.select(*columns).distinct()
-        rows = refuse(flag_among(rows, "taken", columns, held), columns)
-    for columns in contests:
-        # A contest reads its rows twice, so what came before is not left to be computed twice.
-        rows = materialise(rows)
-        flagged = flag_outranked(rows, "taken", columns, "precedence", rows.where(sound))
-        rows = refuse(flagged, columns)
 
-    if relation is catalog.LIVE_TRAIN_STATUS:
-        rows = drop_superseded(rows)
-    return rows.select(*relation.columns, "outcome")
+    unknown = _unknown_parents(rows.where(F.col("outcome").isNull()), relation, parent_rows)
+    broken, shown = _broken_value_rules(relation, may_lack), [*relation.columns, "outcome"]
+    reports, checked = relation is catalog.LIVE_TRAIN_STATUS, []
+
+    if contests and not (shared := _shared_values(rows, contests, stored)).is_empty:
+        flagged = shared.flag(rows, "_rival", *(token(*columns) for columns in contests))
+        rivals = flagged.where("_rival").drop("_rival")
+        rows = flagged.where("NOT _rival").drop("_rival")
+        if ranked:
+            content = rivals.drop("precedence").columns
+            rivals = rivals.groupBy(content).agg(F.min("precedence").alias("precedence"))
+        rivals = _compete(_with_outcome(rivals, broken, unknown), relation, contests, stored)
+        checked.append(drop_superseded(rivals) if reports else rivals)
+
+    if unknown:
+        tokens = {link: token(*link.columns) for link in unknown}
+        sieve = Sieve(union_all(keys.select(tokens[link]) for link, keys in unknown.items()))
+        flagged = sieve.flag(rows, "_orphan", *tokens.values()).select(*shown, "_orphan")
+        orphans, rows = flagged.where("_orphan").select(shown), flagged.where("NOT _orphan")
+        # Reports come as delivered, and their copies must not crowd the joins.
+        orphans = orphans.distinct() if reports and not ranked else orphans
+        checked.append(_with_outcome(orphans, broken, unknown))
+
+    checked.append(_with_outcome(rows, broken, {}))
+    rows = union_all(part.select(shown) for part in checked)
+    return drop_superseded(rows) if reports and not ranked else rows
 
 
 def compare_with_stored(rows: DataFrame, relation: Relation, store: Store) -> DataFrame:
@@ -119,6 +117,80 @@ def admit(store: Store, checked: Mapping[Relation, DataFrame], passing: str) ->
     store.commit(append=additions)
 
 
+def _unknown_parents(
+    rows: DataFrame, relation: Relation, parent_rows: Callable[[Relation], DataFrame]
+) -> dict[ForeignKey, DataFrame]:
+    """The distinct values that point at nothing, for each foreign key that has any."""
+    links = {_link_name(link): link for link in relation.foreign_keys}
+    if not links:
+        return {}
+    columns = dict.fromkeys(column for link in links.values() for column in link.columns)
+
+    def dangling(name: str, link: ForeignKey) -> DataFrame:
+        named, parents = rows.select(*link.columns).dropna(), parent_rows(link.parent)
+        if link.parent is catalog.SEAT:
+            keys = _with_held_seat(named, parents).where("_held IS NULL").drop("_held").distinct()
+        else:
+            # Keys compress so well that file sizes would tempt Spark into huge broadcasts.
+            known = parents.select(*link.parent.key).toDF(*link.columns).hint("merge")
+            keys = named.distinct().join(known, list(link.columns), "left_anti")
+        others = {column: F.lit(None) for column in columns if column not in link.columns}
+        return keys.withColumns({**others, "_link": F.lit(name)})
+
+    found = materialise(union_all(dangling(name, link) for name, link in links.items()))
+    failing = {row["_link"] for row in found.select("_link").distinct().collect()}
+    return {
+        link: found.where(F.col("_link") == name).select(*link.columns)
+        for name, link in links.items()
+        if name in failing
+    }
+
+
+def _shared_values(
+    rows: DataFrame, contests: Sequence[tuple[str, ...]], stored: DataFrame | None
+) -> Sieve:
+    """A sieve of the values that must be unique, but that several new or stored rows have."""
+    claims = rows if stored is None else rows.unionByName(stored, allowMissingColumns=True)
+    return Sieve(materialise(union_all(repeated(claims, *columns) for columns in contests)))
+
+
+def _with_outcome(
+    rows: DataFrame, broken: Mapping[str, Column], unknown: Mapping[ForeignKey, DataFrame]
+) -> DataFrame:
+    """Fill in the first ``broken`` rule, or else the first ``unknown`` parent, or else 'loaded'."""
+    kept, broken = rows.drop("outcome").columns, dict(broken)
+    for link, keys in unknown.items():
+        flag = f"unknown_{_link_name(link)}"
+        rows = flag_among(rows, flag, link.columns, keys.hint("merge"))
+        broken[flag] = F.col(flag)
+    return rows.select(*kept, F.coalesce("outcome", first_label(broken, LOADED)).alias("outcome"))
+
+
+def _compete(
+    rows: DataFrame,
+    relation: Relation,
+    contests: Sequence[tuple[str, ...]],
+    stored: DataFrame | None,
+) -> DataFrame:
+    """Refuse the sound rows whose key or unique value a stored or a better ranked one has."""
+    kept, sound = rows.drop("outcome").columns, F.col("outcome") == LOADED
+
+    def refuse(flagged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        label = DUPLICATE_KEY if columns == relation.key else f"duplicate_{columns[0]}"
+        outcome = F.when(sound & F.col("taken"), label).otherwise(F.col("outcome"))
+        return flagged.select(*kept, outcome.alias("outcome"))
+
+    for columns in contests if stored is not None else ():
+        held = stored.select(*columns).distinct().hint("merge")
+        rows = refuse(flag_among(rows, "taken", columns, held), columns)
+    for columns in contests:
+        # A contest reads its rows twice, so what came before is not left to be computed twice.
+        rows = materialise(rows)
+        flagged = flag_outranked(rows, "taken", columns, "precedence", rows.where(sound))
+        rows = refuse(flagged, columns)
+    return rows
+
+
 def _with_held_seat(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored seat that each row names as ``_held``. A coach's seats travel as one row."""
     coach, place = list(catalog.COACH.key), F.col("_place")
@@ -148,7 +220,3 @@ def _broken_value_rules(relation: Relation, may_lack: Collection[str]) -> dict[s
 
 def _link_name(link: ForeignKey) -> str:
     return link.columns[0] if len(link.columns) == 1 else link.parent.name
-
-
-def _joinable(rows: DataFrame, relation: Relation) -> DataFrame:
-    return rows.hint("merge") if relation.dense else rows

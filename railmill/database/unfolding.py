@@ -74,6 +74,8 @@ def candidate_rows(
     """
     if registers and relation in _REGISTERS:
         rows = railway.rows(_REGISTERS[relation])
+    elif relation in ROW_FOR_ROW and relation.compact:
+        rows = railway.whole(ROW_FOR_ROW[relation])
     elif relation in ROW_FOR_ROW:
         rows = railway.rows(ROW_FOR_ROW[relation], *relation.columns)
     elif relation in _PARENTS:

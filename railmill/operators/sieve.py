@@ -4,12 +4,15 @@ A sieve never misses a row, but may take a few more than needed. What it takes s
 the exact step, so no result depends on a hash.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railmill.sources.scratch import materialise
+
 KEYS_PER_BLOCK = 32
 MAX_BLOCKS = 2**19
 
@@ -22,6 +25,11 @@ def token(*columns: str) -> Column:
     return F.shiftrightunsigned(hashed, 24).alias("_token")
 
 
+def repeated(rows: DataFrame, *columns: str) -> DataFrame:
+    """The tokens of the values that several rows have in the columns. Only tokens are shuffled."""
+    return rows.groupBy(token(*columns)).count().where("count > 1").drop("count")
+
+
 class Sieve:
     """A Bloom filter of a table of :func:`token` values, which must be cheap to read again.
 
@@ -63,3 +71,13 @@ class Sieve:
     def take(self, rows: DataFrame, value: Column) -> DataFrame:
         """The rows whose token the sieve may hold."""
         return self.flag(rows, "_taken", value).where("_taken").drop("_taken")
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows. Those that share a ``key`` are shuffled now; the others stay in place."""
+    sieve = Sieve(materialise(repeated(rows, *key)))
+    if sieve.is_empty:
+        return rows
+    flagged = sieve.flag(rows, "_shared", token(*key))
+    once = materialise(flagged.where("_shared").distinct())
+    return flagged.where("NOT _shared").unionByName(once).drop("_shared")

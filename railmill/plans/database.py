@@ -26,7 +26,7 @@ from railmill.plans.outputs import claim_output, count_published
 from railmill.sources import files
 from railmill.sources.railway import Source, open_railway
 from railmill.sources.schemas import RAW_TABLES, SOURCE_TABLES
-from railmill.sources.scratch import workspace
+from railmill.sources.scratch import materialise, workspace
 from railmill.sources.store import Folder, Store, write_table
 from railmill.sources.text import csv_records, write_csv
 
@@ -50,11 +50,11 @@ def database_build(
     railway.verify(*(SOURCE_TABLES if registers else RAW_TABLES))
 
     def build(store: Store, relation: Relation) -> None:
-        if relation is catalog.SEAT:
-            rows = seats(store.read(catalog.COACH))
-        else:
-            rows = normalised_rows(railway, relation, now, registers)
-        with files.publishing(spark, store.folder, relation.name) as draft:
+        with workspace(spark), files.publishing(spark, store.folder, relation.name) as draft:
+            if relation is catalog.SEAT:
+                rows = seats(store.read(catalog.COACH))
+            else:
+                rows = normalised_rows(railway, relation, now, registers)
             write_table(relation, rows, draft)
 
     folder = claim_output(spark, output_dir, "database_build", railway.origin, now, registers)
@@ -107,7 +107,7 @@ def database_import(
 
     def candidates(_store: Store, relation: Relation) -> DataFrame:
         outcome = F.when(F.col("unparsed").isNotNull(), "malformed").alias("outcome")
-        rows = exported(relation).select(*relation.columns, outcome)
+        rows = materialise(exported(relation).select(*relation.columns, outcome), compact=True)
         # Files have no order, so of rows that differ under one key the content picks a winner.
         return relation.with_defaults(rows, now).withColumn("precedence", fingerprint(relation))
 
@@ -121,15 +121,20 @@ def database_import(
     return counts
 
 
-def database_export(spark: SparkSession, source: str, *, output_dir: Folder = None) -> DataFrame:
-    """Write each table of the database at ``source`` as ``<table>.csv``, and count its rows."""
+def database_export(
+    spark: SparkSession, source: str, *, output_dir: Folder = None, compression: str | None = None
+) -> DataFrame:
+    """Write each table of the database at ``source`` as ``<table>.csv``, and count its rows.
+
+    With a ``compression`` such as 'gzip' the files are packed; ``database_import`` reads both.
+    """
     store = open_database(spark, source)
     folder = claim_output(spark, output_dir, "database_export", store.folder, store.version)
     tables = {name: store.read(relation) for name, relation in catalog.RELATIONS.items()}
 
     def export(name: str) -> None:
         with files.publishing(spark, folder, f"{name}.csv") as draft:
-            write_csv(tables[name], draft)
+            write_csv(tables[name], draft, compression)
 
     finished = files.names_in(spark, folder)
     run_each(spark, export, [name for name in tables if f"{name}.csv" not in finished])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.operators.concurrency import run_each
+from railmill.operators.sieve import drop_copies
 from railmill.sources import files
 from railmill.sources.schemas import FEEDS, RAW_TABLES, SOURCE_TABLES
 
@@ -41,6 +42,15 @@ class Railway(ABC):
             selected = selected.join(among, among.columns, "left_semi")
         return selected.distinct() if name in self.repeating else selected
 
+    def whole(self, name: str) -> DataFrame:
+        """Each row of a table once, for a job that needs all of it and may read it many times.
+
+        Unlike :meth:`rows`, this looks for the repeats at once, and reading it shuffles nothing.
+        """
+        table = SOURCE_TABLES[name]
+        rows = self.delivered(name).select(table.columns)
+        return drop_copies(rows, table.key) if name in self.repeating else rows
+
     def padded(self, name: str) -> DataFrame:
         """A register, plus an otherwise null row for each parent that none of its rows names.
 

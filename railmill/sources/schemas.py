@@ -17,7 +17,8 @@ class Table:
 
     A table with an ``event_time`` is stored in one folder per day of that column. The rows of a
     ``dense`` table are unfolded from lists and compress up to a hundredfold. Spark takes any number
-    of them for a small table, so joins must keep it from broadcasting them.
+    of them for a small table, so joins must keep it from broadcasting them. The files of a
+    ``compact`` table are compressed harder.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     key: tuple[str, ...]
     event_time: str | None = None
     dense: bool = field(default=False, kw_only=True)
+    compact: bool = field(default=False, kw_only=True)
 
     @property
     def columns(self) -> list[str]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from railmill.sources import files
 
@@ -30,13 +30,21 @@ def new_path(spark: SparkSession, label: str) -> str:
     return _unused(_WORKSPACE.get() or shared_folder(spark), label)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a Parquet table at a :func:`new_path` and read on from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
-    also gives later steps column pruning and its true size.
+    also gives later steps column pruning and its true size. For ``compact``, see :func:`writer`.
     """
-    return _stored(rows, new_path(rows.sparkSession, "step"))
+    return _stored(rows, new_path(rows.sparkSession, "step"), compact)
+
+
+def writer(rows: DataFrame, compact: bool) -> DataFrameWriter:
+    """A writer of Parquet files, which with ``compact`` compresses harder.
+
+    That is meant for bulk data only, as Spark decides on broadcasts by the size of the files.
+    """
+    return rows.write.option("compression", "zstd") if compact else rows.write
 
 
 @contextmanager
@@ -58,6 +66,6 @@ def _unused(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    writer(rows, compact).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

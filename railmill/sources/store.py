@@ -20,7 +20,7 @@ from railmill.operators.sieve import Sieve, token
 from railmill.sources import files
 from railmill.sources.periods import Periods, within
 from railmill.sources.schemas import Table
-from railmill.sources.scratch import new_path
+from railmill.sources.scratch import new_path, writer
 
 Changes = Mapping[Table, DataFrame] | None
 Folder = str | os.PathLike | None
@@ -133,7 +133,9 @@ def write_table(table: Table, rows: DataFrame, path: str, *split_by: str) -> Non
     if table.event_time:
         # Rebalancing gathers a day into few files, but still spreads a huge day over many tasks.
         # In order of time, a reader that wants a part of the day can skip the other pages.
+        # In order of key, related rows lie side by side and compress well.
         rows = rows.withColumn("day", F.col(table.event_time).cast("date"))
         split_by = (*split_by, "day")
-        rows = rows.hint("rebalance", *split_by).sortWithinPartitions(*split_by, table.event_time)
-    rows.write.partitionBy(*split_by).parquet(path)
+        order = dict.fromkeys((*split_by, table.event_time, *table.key))
+        rows = rows.hint("rebalance", *split_by).sortWithinPartitions(*order)
+    writer(rows, table.compact).partitionBy(*split_by).parquet(path)

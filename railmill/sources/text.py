@@ -22,10 +22,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write flat rows to a new folder of CSV files."""
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write flat rows to a new folder of CSV files, plain or with a codec such as 'gzip'."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path, lineSep="\n")
+    writer.csv(path, lineSep="\n", compression=compression)
 
 
 def as_csv(*columns: str) -> Column:

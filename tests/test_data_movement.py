@@ -3,9 +3,19 @@
 from collections import Counter
 from contextlib import contextmanager
 
+import pytest
+from pyspark.sql import functions as F
+
 from railmill.changes.additions import database_append
+from railmill.database import catalog
+from railmill.database.enforcing import check_rows
+from railmill.operators import sieve
+from railmill.sources.text import read_csv, write_csv
 from tests import builders as make
-from tests.support import tuples
+from tests.support import in_any_order, settings, tuples
+
+ROWS = 6000
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -46,3 +56,43 @@ def test_an_append_broadcasts_no_seats(spark, make_railway, output):
     assert tuples(summary, "unchanged", "orphaned", "rows_after") == [(2000, 2000, 2000)]
     assert spark.read.parquet(f"{output}/seat_quarantine").count() == 2000
     assert 0 < moved["broadcast"] < len(coaches)
+
+
+def test_checking_shuffles_one_token_of_a_sound_row(spark):
+    number = F.col("id")
+    refunds = spark.range(ROWS).select(
+        F.greatest(number, F.lit(2)).cast("string").alias("refund_id"),
+        F.when(number.isin(0, 7), "none").otherwise("1").alias("pnr"),
+        number.cast("string").alias("reason_code"),
+        F.when(number == 8, -1).otherwise(1).cast("decimal(12,2)").alias("refund_amount"),
+        F.lit(make.START.date()).alias("refund_date"),
+        number.alias("precedence"),
+    )
+    refunds, tickets = refunds.union(refunds.where("precedence = 9")), spark.sql("select '1' pnr")
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        checked = check_rows(refunds, catalog.TICKET_REFUND, lambda _parent: tickets)
+        found = tuples(checked, "reason_code", "outcome")
+    assert len(found) == ROWS
+    assert sorted(row for row in found if row[1] != "loaded") == [
+        ("0", "unknown_pnr"),
+        ("2", "duplicate_key"),
+        ("7", "unknown_pnr"),
+        ("8", "out_of_range_refund_amount"),
+    ]
+    assert 0 < moved["shuffled"] < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("blocks", [1, sieve.MAX_BLOCKS])
+def test_copies_are_dropped_exactly_however_full_the_sieve_is(spark, monkeypatch, blocks):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", blocks)
+    rows = [(number % 700, "a") for number in range(1000)] + [(5, "b"), *[(None, None)] * 2]
+    found = sieve.drop_copies(spark.createDataFrame(rows, "key int, value string"), ["key"])
+    assert in_any_order(tuples(found)) == in_any_order(set(rows))
+
+
+def test_packed_csv_files_are_read_like_plain_ones(spark, tmp_path):
+    rows, folder = [("Z1", 'Two\n"lines"', ""), ("Z2", "South", None)], tmp_path / "zone.csv"
+    write_csv(spark.createDataFrame(rows, catalog.ZONE.ddl), str(folder), "gzip")
+    assert {path.suffix for path in folder.glob("part-*")} == {".gz"}
+    found = tuples(read_csv(spark, str(folder), catalog.ZONE))
+    assert sorted(found) == [(*row, None) for row in rows]
