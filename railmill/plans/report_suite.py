@@ -1,7 +1,7 @@
 """Run the standard reports for one reporting time and publish each to its own folder."""
 
 import inspect
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import datetime
 from threading import Lock
 
@@ -26,7 +26,7 @@ from railmill.reports import (
 )
 from railmill.sources import files
 from railmill.sources.railway import FrameRailway, Railway, Source, open_railway
-from railmill.sources.scratch import materialise, workspace
+from railmill.sources.scratch import materialise, workspace, writer
 from railmill.sources.store import Folder
 
 STANDARD_REPORTS = {
@@ -124,7 +124,7 @@ def report_suite_run(
         clock = {"now": now} if "now" in inspect.signature(report).parameters else {}
         rows = report(spark, railway, **clock, **options.get(name, {}))
         with files.publishing(spark, folder, name) as draft:
-            rows.write.parquet(draft)
+            writer(rows, compact=True).parquet(draft)
 
     with workspace(spark):
         run_each(spark, publish, [name for name in names if name not in finished])
@@ -132,13 +132,13 @@ def report_suite_run(
 
 
 class _CleanedOnce(Railway):
-    """A railway that stores a shared feed without its repeats when it is first asked for it."""
+    """A railway that cleans a shared feed, or stores a shared step, when first asked for it."""
 
     def __init__(self, raw: Railway):
         super().__init__(raw.spark, raw.origin, raw.repeating)
         self._raw = raw
-        self._locks = {name: Lock() for name in SHARED_FEEDS if name in raw.repeating}
-        self._cleaned: dict[str, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
+        self._made: dict[Hashable, DataFrame] = {}
 
     def delivered(self, name: str) -> DataFrame:
         return self._raw.delivered(name)
@@ -147,10 +147,23 @@ class _CleanedOnce(Railway):
         return self._raw.padded(name)
 
     def rows(self, name: str, *columns: str, among: DataFrame | None = None) -> DataFrame:
-        if name not in self._locks:
+        if name not in SHARED_FEEDS or name not in self.repeating:
             return self._raw.rows(name, *columns, among=among)
-        with self._locks[name]:
-            if name not in self._cleaned:
-                self._cleaned[name] = materialise(self._raw.rows(name))
-        cleaned = FrameRailway(self.spark, self._cleaned, repeating=())
+        whole = self._once(name, lambda: self._raw.whole(name))
+        cleaned = FrameRailway(self.spark, {name: whole}, repeating=())
         return cleaned.rows(name, *columns, among=among)
+
+    def shared(
+        self,
+        alone: DataFrame,
+        step: Callable[[Railway], DataFrame],
+        part: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        rows = self._once(step, lambda: materialise(step(self), compact=True))
+        return (part(rows) if part else rows).select(alone.columns)
+
+    def _once(self, key: Hashable, make: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._made:
+                self._made[key] = make()
+        return self._made[key]

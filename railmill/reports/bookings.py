@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from railmill.clock import DEFAULT_NOW
 from railmill.entities.places import join_station
 from railmill.entities.runs import by_run
+from railmill.entities.sales import ticket_facts
 from railmill.functions.amounts import AMOUNT, ratio
 from railmill.functions.labels import first_label
 from railmill.functions.times import SECONDS_PER_HOUR, seconds_between, time_or_now, timestamp
 from railmill.operators.joins import join_skewed
 from railmill.operators.narrowing import Wanted, narrow
 from railmill.operators.ranking import number_rows
-from railmill.sources.railway import Source, open_railway
+from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import RAW_TABLES, RUN, SCHEDULED_RUN
 from railmill.sources.scratch import materialise
 
@@ -52,13 +53,14 @@ def pnr_details(
         return railway.rows(name, *columns, among=among)
 
     # The feeds are joined while the rows are narrow; names are attached after those shuffles.
-    runs = related("schedules", "ending_ts").withColumn("journey_hours", hours)
     tickets = (
-        tickets.join(runs, list(RUN))
+        tickets.join(related("schedules", "ending_ts"), list(RUN))
         .join(related("payments"), "transaction_id")
         .join(related("registered_users", "user_name", "email", "phone"), "user_id")
-        .join(railway.rows("trains", "train_name", "train_type"), "train_id")
     )
+    if pnrs is None:
+        tickets = _shared_trips(railway, tickets, "scheduled AND paid AND registered")
+    tickets = tickets.join(railway.rows("trains", "train_name", "train_type"), "train_id")
     for end, city in (("boarding_station", "from_city"), ("destination_station", "to_city")):
         tickets = join_station(tickets, railway, end, **{end: "station_name", city: "city"})
     return tickets.select(
@@ -74,7 +76,7 @@ def pnr_details(
         "to_city",
         F.col("starting_ts").alias("journey_start"),
         F.col("ending_ts").alias("journey_end"),
-        "journey_hours",
+        hours.alias("journey_hours"),
         "passenger_count",
         F.col("amount").alias("ticket_fare"),
         "payment_method",
@@ -92,10 +94,12 @@ def user_trip_history(
     """
     railway = open_railway(spark, source)
     tickets = by_run(railway.rows("tickets", *_JOURNEY, "booking_ts", "passenger_count"))
+    trips = join_skewed(narrow(tickets, users, "user_id"), railway.keys("schedules"), RUN)
+    trips = trips.join(railway.rows("registered_users", "user_name"), "user_id")
+    if users is None:
+        trips = _shared_trips(railway, trips, "scheduled AND registered")
     trips = (
-        join_skewed(narrow(tickets, users, "user_id"), railway.keys("schedules"), RUN)
-        .join(railway.rows("registered_users", "user_name"), "user_id")
-        .join(railway.rows("trains", "train_name"), "train_id")
+        trips.join(railway.rows("trains", "train_name"), "train_id")
         .transform(join_station, railway, "boarding_station", from_station="station_name")
         .transform(join_station, railway, "destination_station", to_station="station_name")
     )
@@ -127,11 +131,10 @@ def upcoming_passenger_journeys(
     passengers = railway.rows("passengers", "passenger_name", "gender", "dob").where(
         F.col("dob").isNotNull()
     )
-    tickets = by_run(railway.rows("tickets", *_JOURNEY)).where(
-        F.col("starting_ts") >= timestamp(now)
-    )
+    tickets = by_run(railway.rows("tickets", *_JOURNEY))
     journeys = (
-        join_skewed(tickets, railway.keys("schedules"), RUN)
+        _shared_trips(railway, join_skewed(tickets, railway.keys("schedules"), RUN), "scheduled")
+        .where(F.col("starting_ts") >= timestamp(now))
         .join(railway.rows("trains", "train_name"), "train_id")
         .join(narrow(passengers, travellers, "passenger_name", "dob"), "pnr")
     )
@@ -160,3 +163,7 @@ def passengers_by_pnr(spark: SparkSession, source: Source, *, pnrs: Wanted = Non
         .select("pnr", "passenger_id", "user_id", "passenger_name", "dob")
         .orderBy("pnr", "passenger_id")
     )
+
+
+def _shared_trips(railway: Railway, trips: DataFrame, known: str) -> DataFrame:
+    return railway.shared(trips, ticket_facts, lambda facts: by_run(facts.where(known)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railmill.entities.runs import REPORT_ORDER, current_delays
 from railmill.functions.amounts import or_zero, rounded_mean
 from railmill.operators.ranking import top
-from railmill.sources.railway import Source, open_railway
+from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import RUN
 
 DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
@@ -19,7 +19,7 @@ def route_delays(spark: SparkSession, source: Source) -> DataFrame:
     """
     railway = open_railway(spark, source)
     per_route = (
-        current_delays(railway)
+        railway.shared(_stop_delays(railway), _stop_delays)
         .join(railway.rows("schedules", "route_id"), list(RUN))
         .groupBy("route_id")
         .agg(*_delay_figures())
@@ -35,7 +35,7 @@ def top_delayed_stations(spark: SparkSession, source: Source, *, limit: int = 5)
     """The stations with the highest mean current delay; ties go to more reports."""
     railway = open_railway(spark, source)
     per_station = (
-        current_delays(railway)
+        railway.shared(_stop_delays(railway), _stop_delays)
         .groupBy("station_id")
         .agg(*_delay_figures())
     )
@@ -87,5 +87,9 @@ def approx_delay_percentiles(
     )
 
 
+def _stop_delays(railway: Railway) -> DataFrame:
+    return current_delays(railway).drop(*REPORT_ORDER)
+
+
 def _delay_figures() -> list[Column]:
     return [rounded_mean("delay_minutes").alias("avg_delay_minutes"), F.count("*").alias("reports")]

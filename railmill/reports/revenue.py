@@ -7,11 +7,12 @@ ones count, and refunds are deducted only where a report says so.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railmill.clock import DEFAULT_NOW
 from railmill.entities.places import join_station
+from railmill.entities.sales import paid, ticket_facts
 from railmill.entities.stock import coaches, seat_price
 from railmill.functions.amounts import TOTAL, or_zero, percent, ratio, rounded_mean, total
 from railmill.functions.times import time_or_now
@@ -76,11 +77,10 @@ def daily_revenue(spark: SparkSession, source: Source, *, now: datetime = DEFAUL
     A payment without a time counts for today.
     """
     railway = open_railway(spark, source)
-    payments = railway.rows("payments", "amount", "payment_time").withColumn(
-        "payment_date", time_or_now("payment_time", now).cast("date")
-    )
+    day = time_or_now("payment_time", now).cast("date")
     return (
-        _takings_by(railway, payments, "payment_date")
+        _takings_by(railway, "payment_time", day)
+        .withColumnRenamed("payment_time", "payment_date")
         .withColumnsRenamed({"total_revenue": "daily_revenue", "avg_amount": "avg_ticket_price"})
         .orderBy(F.desc("payment_date"))
     )
@@ -89,8 +89,7 @@ def daily_revenue(spark: SparkSession, source: Source, *, now: datetime = DEFAUL
 def payment_method_share(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, customers and share of revenue of each payment method, as it is spelled."""
     railway = open_railway(spark, source)
-    payments = railway.rows("payments", "amount", "payment_method")
-    methods = materialise(_takings_by(railway, payments, "payment_method"))
+    methods = materialise(_takings_by(railway, "payment_method", F.col("payment_method")))
     all_revenue = methods.agg(total("total_revenue")).scalar()
     return (
         methods.withColumnRenamed("avg_amount", "avg_transaction")
@@ -168,9 +167,10 @@ def _sales_by(railway: Railway, column: str, *, passengers: bool = True) -> Data
     Counting booking numbers keeps them in the join, where they make a hot payment visible.
     """
     counts = ["passenger_count"] if passengers else []
+    tickets = railway.rows("tickets", "transaction_id", column, *counts)
+    sales = tickets.join(railway.rows("payments", "amount"), "transaction_id")
     return (
-        railway.rows("tickets", "transaction_id", column, *counts)
-        .join(railway.rows("payments", "amount"), "transaction_id")
+        railway.shared(sales, ticket_facts, paid)
         .groupBy(column)
         .agg(
             F.count("pnr").alias("total_bookings"),
@@ -196,21 +196,23 @@ def _zone_sales(railway: Railway, count: str) -> DataFrame:
     )
 
 
-def _takings_by(railway: Railway, payments: DataFrame, column: str) -> DataFrame:
-    """Payments summed by a column. Customers are counted apart, as tickets may share a payment."""
+def _takings_by(railway: Railway, column: str, group: Column) -> DataFrame:
+    """Payments summed by a ``group`` that is derived from a column and takes its name.
+
+    Customers are counted apart, as tickets may share a payment.
+    """
+    payments = railway.rows("payments", "amount", column)
     # The join implies this filter; stating it for both uses lets them share one shuffle.
     payments = payments.where(F.col("transaction_id").isNotNull())
-    takings = payments.groupBy(column).agg(
+    takings = payments.groupBy(group.alias(column)).agg(
         F.count("*").alias("total_transactions"),
         total("amount").alias("total_revenue"),
         rounded_mean("amount").alias("avg_amount"),
     )
+    payers = railway.delivered("tickets").select("transaction_id", "user_id").distinct()
     customers = (
-        railway.delivered("tickets")
-        .select("transaction_id", "user_id")
-        .distinct()
-        .join(payments, "transaction_id")
-        .groupBy(column)
+        railway.shared(payers.join(payments, "transaction_id"), ticket_facts, paid)
+        .groupBy(group.alias(column))
         .agg(F.count_distinct("user_id").alias("unique_customers"))
     )
     return takings.join(customers, column, "left").select(

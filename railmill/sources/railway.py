@@ -2,7 +2,7 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,19 @@ class Railway(ABC):
         rows = self.delivered(name).select(table.columns)
         return drop_copies(rows, table.key) if name in self.repeating else rows
 
+    def shared(
+        self,
+        alone: DataFrame,
+        step: Callable[["Railway"], DataFrame],
+        part: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Rows that several reports have in common.
+
+        A single report gets them its own way, ``alone``. Where many run together, ``step`` is
+        computed once for all, and each takes the same rows from that, or from a ``part`` of it.
+        """
+        return alone
+
     def padded(self, name: str) -> DataFrame:
         """A register, plus an otherwise null row for each parent that none of its rows names.
 

@@ -10,9 +10,11 @@ from railmill.changes.additions import database_append
 from railmill.database import catalog
 from railmill.database.enforcing import check_rows
 from railmill.operators import sieve
+from railmill.plans.report_suite import STANDARD_REPORTS, report_suite_run
 from railmill.sources.text import read_csv, write_csv
+from railmill.specification import specification_sql
 from tests import builders as make
-from tests.support import in_any_order, settings, tuples
+from tests.support import assert_matches_sql, in_any_order, settings, tuples, write_tables
 
 ROWS = 6000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,3 +98,30 @@ def test_packed_csv_files_are_read_like_plain_ones(spark, tmp_path):
     assert {path.suffix for path in folder.glob("part-*")} == {".gz"}
     found = tuples(read_csv(spark, str(folder), catalog.ZONE))
     assert sorted(found) == [(*row, None) for row in rows]
+
+
+@pytest.fixture(scope="module")
+def busy(tmp_path_factory):
+    """Many bookings on one run. The first is delivered twice, and the last wants its seat."""
+    numbers, coaches = [*range(ROWS + 1), 0], ROWS // 100
+    tables = make.sound_tables(
+        trains=[make.train(coaches=[make.coach(f"C{number}", 100) for number in range(coaches)])],
+        tickets=[make.ticket(str(n)) for n in numbers],
+        payments=[make.payment(f"X{n}") for n in numbers],
+        passengers=[
+            make.passenger(str(n), coach_code=f"C{n % ROWS // 100}", seat_number=str(n % 100 + 1))
+            for n in numbers
+        ],
+    )
+    return write_tables(tmp_path_factory.mktemp("busy"), tables)
+
+
+def test_the_suite_joins_tickets_and_payments_once(spark, busy, output):
+    names = ["zone_revenue", "train_revenue", "top_spenders", "daily_revenue"]
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        report_suite_run(spark, busy, output_dir=output, names=names)
+    for name in names:
+        published = spark.read.parquet(f"{output}/{name}")
+        assert assert_matches_sql(published, busy, specification_sql(STANDARD_REPORTS[name])) == 1
+    # Both feeds move as tokens, the payments once, and the tickets to run, payment and account.
+    assert round(moved["shuffled"] / ROWS, 1) == 6
