@@ -129,11 +129,13 @@ def _unknown_parents(
     def dangling(name: str, link: ForeignKey) -> DataFrame:
         named, parents = rows.select(*link.columns).dropna(), parent_rows(link.parent)
         if link.parent is catalog.SEAT:
-            keys = _with_held_seat(named, parents).where("_held IS NULL").drop("_held").distinct()
+            keys = _unknown_seats(named, parents)
         else:
             # Keys compress so well that file sizes would tempt Spark into huge broadcasts.
-            known = parents.select(*link.parent.key).toDF(*link.columns).hint("merge")
-            keys = named.distinct().join(known, list(link.columns), "left_anti")
+            # It would run an anti join before the distinct, and so shuffle a value per row.
+            known = parents.select(*link.parent.key, F.lit(True)).toDF(*link.columns, "_known")
+            keys = named.distinct().join(known.hint("merge"), list(link.columns), "left")
+            keys = keys.where("_known IS NULL").drop("_known")
         others = {column: F.lit(None) for column in columns if column not in link.columns}
         return keys.withColumns({**others, "_link": F.lit(name)})
 
@@ -146,6 +148,15 @@ def _unknown_parents(
     }
 
 
+def _unknown_seats(named: DataFrame, seats: DataFrame) -> DataFrame:
+    """The distinct ``named`` seats that do not exist. A coach's numbers travel as one row."""
+    coach = list(catalog.COACH.key)
+    listed = seats.groupBy(coach).agg(F.collect_list("seat_number").alias("_numbers"))
+    exists = F.array_contains("_numbers", F.col("seat_number")).eqNullSafe(True)
+    paired = named.join(listed.hint("merge"), coach, "left")
+    return paired.where(~exists).drop("_numbers").distinct()
+
+
 def _shared_values(
     rows: DataFrame, contests: Sequence[tuple[str, ...]], stored: DataFrame | None
 ) -> Sieve:

@@ -10,6 +10,7 @@ from railmill.changes.additions import database_append
 from railmill.database import catalog
 from railmill.database.enforcing import check_rows
 from railmill.operators import sieve
+from railmill.plans.database import constrained_database_load
 from railmill.plans.report_suite import STANDARD_REPORTS, report_suite_run
 from railmill.sources.text import read_csv, write_csv
 from railmill.specification import specification_sql
@@ -125,3 +126,11 @@ def test_the_suite_joins_tickets_and_payments_once(spark, busy, output):
         assert assert_matches_sql(published, busy, specification_sql(STANDARD_REPORTS[name])) == 1
     # Both feeds move as tokens, the payments once, and the tickets to run, payment and account.
     assert round(moved["shuffled"] / ROWS, 1) == 6
+
+
+def test_a_constrained_load_shuffles_only_the_keys_of_sound_bookings(spark, busy):
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        counts = {name: rest for name, *rest in tuples(constrained_database_load(spark, busy))}
+    assert counts["payment"] == counts["tickets"] == counts["passenger"] == [ROWS + 1, 0]
+    # Per booking: four tokens, the seat, and five keys to check tickets, passengers and refunds.
+    assert moved["shuffled"] // ROWS == 10
