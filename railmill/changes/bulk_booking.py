@@ -20,6 +20,7 @@ from railmill.operators.combining import union_all
 from railmill.operators.concurrency import run_each
 from railmill.operators.joins import flag_outranked, join_skewed
 from railmill.operators.ranking import first_per_key
+from railmill.operators.sieve import join_few, sharing
 from railmill.sources.railway import Railway, Source, open_railway
 from railmill.sources.schemas import SCHEDULED_RUN
 from railmill.sources.scratch import materialise, workspace
@@ -64,8 +65,8 @@ def booking_ingest(
     railway.verify(*(ROW_FOR_ROW[table] for table in _PARTS))
 
     def clean(table: Relation) -> DataFrame:
-        rows = compare_with_stored(railway.rows(ROW_FOR_ROW[table]), table, store)
-        return materialise(table.with_defaults(rows, now))
+        rows = compare_with_stored(railway.whole(ROW_FOR_ROW[table]), table, store)
+        return materialise(table.with_defaults(rows, now), compact=True)
 
     with workspace(spark) as keep:
         parts = dict(zip(_PARTS, run_each(spark, clean, _PARTS), strict=True))
@@ -111,16 +112,16 @@ def _judge(parts: Parts, store: Store, known: Railway) -> Parts:
         .groupBy("pnr")
         .agg(F.element_at(F.lit(FAULTS), first_fault).alias("fault"))
     )
-    sound = bookings.join(faults, "pnr", "left_anti")
+    sound = join_few(bookings, faults, "pnr").where("fault IS NULL")
     faults = faults.unionByName(materialise(_seats_taken(passengers, sound, store)))
 
-    # A payment shares the fate of its earliest ticket, the only one that can be accepted.
-    paid_for = tickets.join(faults, "pnr", "left").fillna({"fault": ACCEPTED})
-    fates = paid_for.groupBy("transaction_id").agg(F.min_by("fault", _rank()).alias("fault"))
+    fates = materialise(_payment_faults(payments, join_few(tickets, faults, "pnr")))
     found = {
-        PAYMENT: parts[PAYMENT].join(fates, "transaction_id", "left").fillna({"fault": NO_TICKET}),
-        TICKETS: parts[TICKETS].join(faults, "pnr", "left"),
-        PASSENGER: parts[PASSENGER].join(faults, "pnr", "left"),
+        PAYMENT: join_few(parts[PAYMENT], fates, "transaction_id").withColumn(
+            "fault", F.when(F.isnull("transaction_id"), NO_TICKET).otherwise(F.col("fault"))
+        ),
+        TICKETS: join_few(parts[TICKETS], faults, "pnr"),
+        PASSENGER: join_few(parts[PASSENGER], faults, "pnr"),
     }
     redelivered = first_label({DUPLICATE_KEY: F.col("conflicting"), ACCEPTED: F.col("stored")})
     outcome = F.coalesce(redelivered, "fault", F.lit(ACCEPTED))
@@ -136,6 +137,13 @@ def _failing(rows: DataFrame, fault: str) -> DataFrame:
     return rows.select("pnr", F.lit(fault).alias("fault"))
 
 
+def _too_late(claims: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The numbers of the new tickets that claim what a stored or an earlier one claims."""
+    rivals = materialise(sharing(claims, *on).distinct())
+    late = flag_outranked(rivals.where("rank.new"), "late", on, "rank", rivals).where("late")
+    return late.select("rank.pnr").distinct()
+
+
 def _ticket_faults(
     tickets: DataFrame, payments: DataFrame, store: Store, known: Railway
 ) -> DataFrame:
@@ -145,13 +153,12 @@ def _ticket_faults(
     paid_with = tickets.select("transaction_id")
     payments = payments.select(PAYMENT.columns).unionByName(store.matching(PAYMENT, paid_with))
     payable = payments.where(~PAYMENT.out_of_bounds("amount")).select("transaction_id")
-    claims = tickets.select("pnr", "transaction_id", _rank())
-    rivals = store.matching(TICKETS, paid_with).select("pnr", "transaction_id", _rank(stored=True))
-    reusing = flag_outranked(claims, "late", ["transaction_id"], "rank", claims.union(rivals))
+    claims = tickets.select("transaction_id", _rank())
+    rivals = store.matching(TICKETS, paid_with).select("transaction_id", _rank(stored=True))
     stations = known.keys("stations")
     failures = [
         ("bad_payment", lacking(payable, "transaction_id")),
-        ("payment_reused", reusing.where("late")),
+        ("payment_reused", _too_late(claims.union(rivals), ["transaction_id"])),
         ("unknown_user", lacking(known.keys("registered_users"), "user_id")),
         ("unknown_station", lacking(stations, "boarding_station")),
         ("unknown_station", lacking(stations, "destination_station")),
@@ -161,6 +168,18 @@ def _ticket_faults(
     return union_all(_failing(rows, fault) for fault, rows in failures)
 
 
+def _payment_faults(payments: DataFrame, tickets: DataFrame) -> DataFrame:
+    """A payment shares the fate of its earliest ticket, the only one that can be accepted."""
+    earliest = F.min_by(F.coalesce("fault", F.lit(ACCEPTED)), _rank()).alias("fault")
+    return (
+        payments.select("transaction_id")
+        .distinct()
+        .join(tickets.groupBy("transaction_id").agg(earliest), "transaction_id", "left")
+        .fillna({"fault": NO_TICKET})
+        .where(F.col("fault") != ACCEPTED)
+    )
+
+
 def _passenger_faults(passengers: DataFrame, bookings: DataFrame, known: Railway) -> DataFrame:
     """A seat is checked against the size of its coach, which spares generating all seats."""
     sizes = coaches(known.rows("trains")).select(*COACH.key, seat_count().alias("seats"))
@@ -182,9 +201,8 @@ def _seats_taken(passengers: DataFrame, sound: DataFrame, store: Store) -> DataF
     wanted = join_skewed(passengers, sound.select("pnr", *SCHEDULED_RUN, _rank()), ["pnr"])
     on_same_runs = store.matching(TICKETS, sound.select(*SCHEDULED_RUN))
     held = store.read(PASSENGER).join(on_same_runs, "pnr").select(*_SEAT_ON_RUN, _rank(stored=True))
-    wanted = materialise(wanted.select(held.columns).distinct())
-    taken = flag_outranked(wanted, "late", _SEAT_ON_RUN, "rank", wanted.union(held)).where("late")
-    return _failing(taken.select("rank.pnr").distinct(), "seat_taken")
+    claims = materialise(wanted.select(held.columns).union(held), compact=True)
+    return _failing(_too_late(claims, _SEAT_ON_RUN), "seat_taken")
 
 
 def _verdicts(tickets: DataFrame, passengers: DataFrame, store: Store) -> DataFrame:

@@ -81,3 +81,16 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     flagged = sieve.flag(rows, "_shared", token(*key))
     once = materialise(flagged.where("_shared").distinct())
     return flagged.where("NOT _shared").unionByName(once).drop("_shared")
+
+
+def sharing(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have the same values in the columns as another, and perhaps a few more."""
+    return Sieve(materialise(repeated(rows, *columns))).take(rows, token(*columns))
+
+
+def join_few(rows: DataFrame, few: DataFrame, *on: str) -> DataFrame:
+    """A left join with a stored table that matches a small share of the rows. Only those move."""
+    flagged = Sieve(few.select(token(*on))).flag(rows, "_listed", token(*on))
+    joined = flagged.where("_listed").drop("_listed").join(few.hint("merge"), list(on), "left")
+    others = flagged.where("NOT _listed").drop("_listed")
+    return joined.unionByName(others, allowMissingColumns=True)

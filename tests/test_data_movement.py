@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railmill.changes.additions import database_append
+from railmill.changes.bulk_booking import booking_ingest
 from railmill.database import catalog
 from railmill.database.enforcing import check_rows
 from railmill.operators import sieve
@@ -134,3 +135,11 @@ def test_a_constrained_load_shuffles_only_the_keys_of_sound_bookings(spark, busy
     assert counts["payment"] == counts["tickets"] == counts["passenger"] == [ROWS + 1, 0]
     # Per booking: four tokens, the seat, and five keys to check tickets, passengers and refunds.
     assert moved["shuffled"] // ROWS == 10
+
+
+def test_bulk_booking_shuffles_only_the_keys_of_sound_bookings(spark, busy):
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        verdicts = dict(tuples(booking_ingest(spark, busy), "pnr", "outcome"))
+    assert verdicts == dict.fromkeys(map(str, range(ROWS)), "accepted") | {str(ROWS): "seat_taken"}
+    # Per booking: five tokens, five look-ups in registers, and five joins of two feeds' keys.
+    assert moved["shuffled"] < 20.5 * ROWS
